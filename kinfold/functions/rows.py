@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from kinfold.functions.names import column
+from kinfold.functions.names import column, quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,15 +19,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows exactly the columns of `schema`, matched by name; missing ones are null."""
+    if rows.columns == schema.names:
+        return rows
     present = {name.lower() for name in rows.columns}
-    return rows.select(
-        *(
-            (column(f.name) if f.name.lower() in present else F.lit(None).cast(f.dataType)).alias(
-                f.name
-            )
-            for f in schema
-        )
-    )
+    if missing := [field for field in schema if field.name.lower() not in present]:
+        rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
+    return rows.selectExpr(*map(quoted, schema.names))
 
 
 def comparable(value: Column, kind: DataType) -> Column:

@@ -98,17 +98,16 @@ def settle(
     just changed, and the aggregate `merge` folds a node's offers into its value. The whole
     frontier moves in each step, so the number of steps follows the graph's depth, not its size.
     """
-    state = scratch.save(start.withColumn("changed", F.lit(True)), n_changed=F.count("*"))
+    value, before = F.col("value"), F.col("before")
+    folded = merge("value").alias("value"), F.any_value(before, True).alias("before")
+    changed, n_changed = (~value.eqNullSafe(before)).alias("changed"), F.count_if("changed")
+    state = scratch.save(start.withColumn("changed", F.lit(True)), n_changed=n_changed)
     while state.measures["n_changed"]:
-        known = state.rows.select("node", "value", F.col("value").alias("before"))
+        known = state.rows.select("node", value, value.alias("before"))
         offered = offers(state.rows.filter("changed").drop("changed"))
-        merged = (
-            union_all([known, offered])
-            .groupBy("node")
-            .agg(merge("value").alias("value"), F.any_value("before", True).alias("before"))
-            .select("node", "value", (~F.col("value").eqNullSafe(F.col("before"))).alias("changed"))
-        )
-        previous, state = state, scratch.save(merged, n_changed=F.count_if("changed"))
+        merged = union_all([known, offered]).groupBy("node").agg(*folded)
+        previous = state
+        state = scratch.save(merged.select("node", value, changed), n_changed=n_changed)
         previous.discard()
     return state.rows.drop("changed")
 

@@ -8,9 +8,8 @@ from dataclasses import replace
 from kinfold import scratch
 from kinfold.errors import InvalidCall, VerificationError
 from kinfold.jobs.run import Move, Run, Split, TableOutcome
-from kinfold.operators.integrity import stranded_report
+from kinfold.operators.integrity import count_rows, stranded_report
 from kinfold.operators.paths import retained_rows, target_of
-from kinfold.operators.reports import count_rows
 from kinfold.operators.requests import OPERATIONS
 from kinfold.operators.selection import Selection, checked_routes
 from kinfold.plans.relations import Catalogue, Relation, Tables, find_table
@@ -33,15 +32,16 @@ def archive_schema(
     archive_schema: str,
     *,
     run_id: int,
+    read_back: bool = True,
     **options: object,
 ) -> dict[str, TableOutcome]:
     """Archive or delete the master rows where `key_column` is `key_value`, with their dependants.
 
-    An empty `operation` means "archive". The value is read as the column's type. For `options` see
-    `archive_cascade`.
+    An empty `operation` means "archive". The value is read as the column's type. For
+    `read_back` see `Run`, and for the other `options` see `archive_cascade`.
     """
     seed = Seed.equals(warehouse.live, master_table, key_column, key_value)
-    run = Run(warehouse, run_id, archive_schema)
+    run = Run(warehouse, run_id, archive_schema, read_back)
     return archive_cascade(run, catalogue, seed, operation=operation or "archive", **options)
 
 

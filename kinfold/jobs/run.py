@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from kinfold import scratch
 from kinfold.errors import InvalidCall, RunPaused, VerificationError
-from kinfold.operators.integrity import compare_checksums
+from kinfold.operators.integrity import count_rows, unbalanced_tables
 from kinfold.plans.relations import Tables
 from kinfold.plans.routes import Routes
 from kinfold.session import side_by_side
@@ -63,6 +63,9 @@ class Run:
     rows. Calling a job again with the same `run_id` resumes an interrupted run, reusing its
     finished copies, and changes nothing after a finished one.
 
+    Before publishing, a run checks that the row counts add up. With `read_back` it also reads
+    everything that it wrote and compares checksums with the input; a resumed run always does.
+
     `on_step` is called with `("copied", table)` and `("stored", table)` as the run goes on. It may
     raise `RunPaused` to stop the run; any other error rolls the run back.
     """
@@ -70,6 +73,7 @@ class Run:
     warehouse: Warehouse
     run_id: int
     archive_schema: str = "archive"
+    read_back: bool = False
     on_step: Callable[[str, str], None] | None = None
     parallel_tables: int = 8
 
@@ -148,32 +152,30 @@ class Run:
         names = {t: s.archive_name or t for t, s in move.splits.items() if s.archived is not None}
         basis = f"{call} from version {self.live.version}"
         self.archive.withdraw(self.run_id, unless_basis=basis)
+        resumed = any(self.archive.part_of(name, self.run_id) for name in names.values())
         for wave in waves:
             self._copy({names[t]: move.splits[t] for t in wave if t in names}, basis)
-        copies = {table: self.archive.written_by(name, self.run_id) for table, name in names.items()}
-        n_archived = {t: self.archive.part_of(name, self.run_id).n_rows for t, name in names.items()}
+        n_archived = dict.fromkeys(move.splits, 0)
+        n_archived |= {t: self.archive.part_of(names[t], self.run_id).n_rows for t in names}
 
-        changed = {
-            table: split
-            for table, split in move.splits.items()
-            if n_archived.get(table) or split.deleted is not None
-        }
+        changed = {t: s for t, s in move.splits.items() if n_archived[t] or s.deleted is not None}
         staged: dict[str, TableState] = {}
         # Once the copies are safe, the order in which the rest is written no longer matters.
         for wave in [list(changed)] if names else waves:
             staged |= self._store({table: changed[table] for table in wave if table in changed})
-        retained = {table: self.live.read(table, state) for table, state in staged.items()}
-        n_removed = self._verify(changed, copies, staged)
-        if move.check:
-            removed = {table: copies.get(table, split.deleted) for table, split in changed.items()}
-            move.check(removed, {**self.live, **retained})
+
+        n_deleted = self._check_counts(changed, staged, n_archived) if changed else {}
+        if changed and (self.read_back or resumed or move.check):
+            copies = {t: self.archive.written_by(names[t], self.run_id) for t in names}
+            if self.read_back or resumed:
+                self._check_contents(changed, staged, copies)
+            if move.check:
+                removed = {t: copies.get(t, split.deleted) for t, split in changed.items()}
+                retained = {table: self.live.read(table, staged[table]) for table in staged}
+                move.check(removed, {**self.live, **retained})
 
         outcomes = {
-            table: TableOutcome(
-                names.get(table),
-                n_archived.get(table, 0),
-                n_removed.get(table, 0) - n_archived.get(table, 0),
-            )
+            table: TableOutcome(names.get(table), n_archived[table], n_deleted.get(table, 0))
             for wave in waves
             for table in wave
         }
@@ -204,25 +206,26 @@ class Run:
             self._report("stored", table)
         return staged
 
-    def _verify(
-        self, splits: dict[str, Split], copies: Tables, staged: dict[str, TableState]
+    def _check_counts(
+        self, splits: dict[str, Split], staged: dict[str, TableState], n_archived: dict[str, int]
     ) -> dict[str, int]:
-        """Check the written files against the input, and count the rows that left each table."""
-        if not splits:
-            return {}
-        written = {table: state.only(state.parts[-1]) for table, state in staged.items()}
-        pieces = {
-            table: [
-                rows
-                for rows in (self.live.read(table, written[table]), copies.get(table), split.deleted)
-                if rows is not None
-            ]
-            for table, split in splits.items()
-        }
-        sums = compare_checksums({t: split.before for t, split in splits.items()}, pieces).collect()
-        if faulty := sorted(row.table_name for row in sums if not row.equal):
-            raise VerificationError(f"the written rows differ from the input in {faulty}")
-        return {row.table_name: row.n_before - written[row.table_name].parts[0].n_rows for row in sums}
+        """The rows deleted per table: those of the input that were written to neither side."""
+        n_before = count_rows({table: split.before for table, split in splits.items()})
+        n_deleted = {t: n_before[t] - n_archived[t] - staged[t].parts[-1].n_rows for t in splits}
+        for table, n_rows in n_deleted.items():
+            if n_rows < 0 or (n_rows > 0 and splits[table].deleted is None):
+                raise VerificationError(f"the rows written for {table} are off by {-n_rows:+d}")
+        return n_deleted
+
+    def _check_contents(
+        self, splits: dict[str, Split], staged: dict[str, TableState], copies: Tables
+    ) -> None:
+        pieces = {}
+        for table, split in splits.items():
+            written = self.live.read(table, staged[table].only(staged[table].parts[-1]))
+            pieces[table] = [p for p in (written, copies.get(table), split.deleted) if p is not None]
+        if faulty := unbalanced_tables({t: split.before for t, split in splits.items()}, pieces):
+            raise VerificationError(f"the rows written differ from the input in {faulty}")
 
     def _for_each(self, stage: Callable[[str], TableState], names: list[str]) -> dict[str, TableState]:
         states = side_by_side(self.warehouse.spark, stage, names, self.parallel_tables)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from kinfold import scratch
 from kinfold.functions.rows import union_all
+from kinfold.operators.integrity import count_rows
 from kinfold.operators.paths import select_along
-from kinfold.operators.reports import count_rows
 from kinfold.operators.selection import Selection, with_ancestors
 from kinfold.plans.relations import Relation, Tables
 from kinfold.plans.routes import Routes

@@ -46,6 +46,12 @@ def key_value(columns: Sequence[str]) -> Column:
     return keys[0] if len(keys) == 1 else F.to_json(F.array(*(k.cast("string") for k in keys)))
 
 
+def count_rows(tables: Tables) -> dict[str, int]:
+    """The number of rows of each table, from one Spark job."""
+    names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
+    return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())
+
+
 def count_by_key(**sides: tuple[DataFrame, Sequence[str]]) -> DataFrame:
     """One row per non-null key of any side, with each side's number of rows under its name.
 
@@ -139,26 +145,15 @@ def reconcile(before: DataFrame, archived: DataFrame, retained: DataFrame) -> Da
     return copies.agg(*(F.zeroifnull(F.sum(n)).alias(name) for name, n in totals.items()))
 
 
-def compare_checksums(before: Tables, after: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
-    """A cheap `reconcile` for many tables: it scans the rows but shuffles only sums of hashes.
+def unbalanced_tables(before: Tables, after: Mapping[str, Sequence[DataFrame]]) -> list[str]:
+    """The tables whose rows differ, as a multiset, from those of their pieces in `after`.
 
-    `after` lists the pieces into which each table was split. Per `table_name` with any rows:
-    `n_before`, `n_after`, and `equal`, which is wrongly true with a chance of about 2^-64.
+    A cheap `reconcile`: it scans the rows but shuffles only sums of their 64-bit hashes.
     """
     hashed = []
     for name, rows in before.items():
-        digest = row_hash(rows.schema).alias("hash")
-        for sign, piece in [(1, rows), *((-1, piece) for piece in after[name])]:
-            hashed.append(piece.select(F.lit(name).alias("table_name"), F.lit(sign).alias("sign"), digest))
-    was = F.col("sign") > 0
-    n_before, n_after = F.count_if(was), F.count_if(~was)
-    balance = F.sum(F.col("hash").cast("decimal(20,0)") * F.col("sign"))
-    return (
-        union_all(hashed)
-        .groupBy("table_name")
-        .agg(
-            n_before.alias("n_before"),
-            n_after.alias("n_after"),
-            ((n_before == n_after) & (balance == 0)).alias("equal"),
-        )
-    )
+        table, digest = F.lit(name).alias("table"), row_hash(rows.schema).cast("decimal(20,0)")
+        hashed.append(rows.select(table, (-digest).alias("hash")))
+        hashed += [piece.select(table, digest.alias("hash")) for piece in after[name]]
+    balances = union_all(hashed).groupBy("table").agg(F.sum("hash"))
+    return sorted(table for table, balance in balances.collect() if balance != 0)

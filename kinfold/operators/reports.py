@@ -19,12 +19,6 @@ from kinfold.plans.seeds import Seed
 from kinfold.session import side_by_side, small_frame
 
 
-def count_rows(tables: Tables) -> dict[str, int]:
-    """The number of rows of each table, from one Spark job."""
-    names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
-    return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())
-
-
 def stack_keys(tables: Tables, *others: Column | str) -> DataFrame:
     """All rows of several tables as `table_name`, `row_key` (the first column) and `others`."""
     return union_all(

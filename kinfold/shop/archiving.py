@@ -61,7 +61,8 @@ def archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_schema_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the island customers over every route, checking that no row loses a parent."""
     shop = Shop(spark, data_dir)
-    run, islands = shop.run(), shop.seed("customers", "territory", "islands")
+    run = Run(shop.warehouse, run_id=1, read_back=True)
+    islands = shop.seed("customers", "territory", "islands")
     cascade.archive_cascade(run, shop.catalogue, islands, check_orphans=True)
     return rows_per_key(n_rows=run.archive)
 
