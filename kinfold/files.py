@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -69,10 +70,23 @@ class OwnFolder:
         self.name = prefix + uuid4().hex
         self.path = f"{parent.rstrip('/')}/{self.name}"
 
+    @cached_property
+    def size(self) -> int:
+        """The bytes in the folder, once it has been written."""
+        system, location = _resolve(self._spark, self.path)
+        return system.getContentSummary(location).getLength()
+
     def remove(self) -> None:
         system, location = _resolve(self._spark, self.path)
         system.delete(location, True)
 
+    def move(self, source: str, target: str) -> None:
+        """Move one of this folder's entries to another place within it."""
+        system, old = _resolve(self._spark, f"{self.path}/{source}")
+        _, new = _resolve(self._spark, f"{self.path}/{target}")
+        if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+            raise OSError(f"could not move {source} to {target} in {self.path}")
+
     def remove_at_exit(self) -> None:
         system, location = _resolve(self._spark, self.path)
         system.mkdirs(location)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kinfold.functions.names import quoted, text_literal
+
 
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, list(conditions) or [F.lit(False)])
@@ -23,6 +25,13 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def is_one_of(name: str, texts: Collection[str]) -> Column:
+    """Like `isin` for a long list of texts, which `isin` would hand to the JVM one by one."""
+    if not texts:
+        return F.lit(False)
+    return F.expr(f"{quoted(name)} IN ({', '.join(map(text_literal, texts))})")
+
+
 def whole_number(text: Column) -> Column:
     """The BIGINT spelled by 1 to 18 ASCII digits; null for any other text."""
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))

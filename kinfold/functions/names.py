@@ -11,6 +11,11 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def text_literal(value: str) -> str:
+    """A SQL string literal in which every character is taken literally."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def column(name: str) -> Column:
     """The top-level column of that name, even if the name contains a dot."""
     return F.col(quoted(name))

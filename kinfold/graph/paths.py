@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kinfold import scratch
 from kinfold.functions.rows import union_all
 from kinfold.graph.traversal import LinkIndex, nodes_of, require_node, spread
+from kinfold.operators.joins import lookup
 
 
 def travellable(edges: DataFrame) -> DataFrame:
@@ -71,8 +72,8 @@ def _routes_from_source(tree: DataFrame, source: object) -> DataFrame:
     )
     state = scratch.save(first, n_open=F.count_if(is_open))
     while state.measures["n_open"]:
-        above = state.rows.toDF("top", "next_top", "earlier")
-        longer = state.rows.filter(is_open).join(above, "top")
+        above = state.view(state.rows.toDF("top", "next_top", "earlier"))
+        longer = lookup(state.rows.filter(is_open), above, ["top"])
         longer = longer.select("node", "next_top", F.concat("earlier", "steps"))
         routes = state.rows.filter(~is_open).union(longer)
         previous, state = state, scratch.save(routes, n_open=F.count_if(is_open))

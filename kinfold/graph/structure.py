@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from kinfold import scratch
 from kinfold.errors import CycleError
 from kinfold.functions.rows import union_all
 from kinfold.graph.traversal import LinkIndex, nodes_of, spread
+from kinfold.operators.joins import find_hot_keys, lookup
 
 
 class Levels(NamedTuple):
@@ -76,18 +78,18 @@ def components(edges: DataFrame) -> DataFrame:
             F.explode(F.array("src", "dst")).alias("node"), winner.alias("group")
         )
         choice = F.min_by("group", F.xxhash64(F.lit(len(merges)), "group")).alias("group")
-        merges.append(scratch.save(offers.groupBy("node").agg(choice)).rows)
+        merges.append(scratch.save(offers.groupBy("node").agg(choice)))
         contracted = _with_groups(graph.rows, merges[-1]).select("src_group", "dst_group")
         previous, graph = graph, scratch.save(_undirected(contracted.toDF("src", "dst")))
         previous.discard()
 
     groups = None
-    for merge in reversed([nodes_of(edges).withColumn("group", F.col("node")), *merges]):
-        if groups is not None:
-            later = merge.join(groups.toDF("group", "final"), "group", "left")
-            merge = later.select("node", F.coalesce("final", "group").alias("group"))
-        groups = merge
-    return _named_groups(scratch.save(groups).rows, "component")
+    for merge in reversed(merges):
+        groups = merge if groups is None else scratch.save(_regrouped(merge.rows, groups))
+    alone = nodes_of(edges).withColumn("group", F.col("node"))
+    if groups is not None:
+        alone = alone.join(groups.rows, "node", "left_anti").union(groups.rows)
+    return _named_groups(scratch.save(alone).rows, "component")
 
 
 def cycles(edges: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def cycles(edges: DataFrame) -> DataFrame:
     graph = _trimmed(edges.select("src", "dst").filter(F.col("src") != F.col("dst")).distinct())
     while graph.n_rows:
         colours = _first_relatives(graph.rows, salt=len(found))
-        done = colours.filter(F.col("group.ancestor") == F.col("group.descendant"))
+        done = colours.rows.filter(F.col("group.ancestor") == F.col("group.descendant"))
         found.append(done.select("node", F.col("group.ancestor").alias("group")))
         undecided = _with_groups(graph.rows, colours).filter(
             (F.col("src_group") == F.col("dst_group"))
@@ -127,16 +129,24 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.filter(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
-def _with_groups(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def _with_groups(edges: DataFrame, groups: scratch.Saved) -> DataFrame:
     """The edges between nodes that have a `group`, with `src_group` and `dst_group`."""
+    joined = edges
     for end in ("src", "dst"):
-        edges = edges.join(groups.select("node", "group").toDF(end, f"{end}_group"), end)
-    return edges
+        of_end = groups.view(groups.rows.toDF(end, f"{end}_group"))
+        joined = lookup(joined, of_end, [end], hot_keys=partial(find_hot_keys, edges, [end]))
+    return joined
+
+
+def _regrouped(members: DataFrame, later: scratch.Saved) -> DataFrame:
+    """Each node with the group into which its own group was later merged, if it was."""
+    merged = lookup(members, later.view(later.rows.toDF("group", "final")), ["group"], "left")
+    return merged.select("node", F.coalesce("final", "group").alias("group"))
 
 
 def _named_groups(groups: DataFrame, name: str) -> DataFrame:
     summary = groups.groupBy("group").agg(F.min("node").alias(name), F.count("*").alias("n_nodes"))
-    return groups.join(scratch.save(summary).rows, "group").drop("group")
+    return lookup(groups, scratch.save(summary), ["group"]).drop("group")
 
 
 def _trimmed(edges: DataFrame) -> scratch.Saved:
@@ -147,7 +157,7 @@ def _trimmed(edges: DataFrame) -> scratch.Saved:
         passable = ends.groupBy("node").agg((F.min("end") < F.max("end")).alias("group"))
         passable = scratch.save(passable.filter("group"))
         previous = graph
-        graph = scratch.save(_with_groups(graph.rows, passable.rows).select("src", "dst"))
+        graph = scratch.save(_with_groups(graph.rows, passable).select("src", "dst"))
         passable.discard()
         previous.discard()
         if graph.n_rows > 0.75 * previous.n_rows:
@@ -155,13 +165,13 @@ def _trimmed(edges: DataFrame) -> scratch.Saved:
     return graph
 
 
-def _first_relatives(edges: DataFrame, salt: int) -> DataFrame:
+def _first_relatives(edges: DataFrame, salt: int) -> scratch.Saved:
     """Per node, a `group` of its first `ancestor` and first `descendant`, itself included.
 
     Both are found in one traversal, of the graph side by side with its reverse.
     """
 
-    def side(downward: bool | Column, name: str) -> Column:
+    def side(downward: bool, name: str) -> Column:
         return F.struct(F.lit(downward).alias("downward"), F.col(name).alias("name"))
 
     both = union_all(
@@ -177,4 +187,4 @@ def _first_relatives(edges: DataFrame, salt: int) -> DataFrame:
     )
     group = F.struct(ancestor.alias("ancestor"), descendant.alias("descendant"))
     colours = firsts.groupBy(F.col("node.name").alias("node")).agg(group.alias("group"))
-    return scratch.save(colours).rows
+    return scratch.save(colours)

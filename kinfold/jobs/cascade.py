@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from kinfold import scratch
 from kinfold.errors import InvalidCall, VerificationError
+from kinfold.functions.keys import is_one_of
 from kinfold.jobs.run import Move, Run, Split, TableOutcome
 from kinfold.operators.integrity import count_rows, stranded_report
 from kinfold.operators.paths import retained_rows, target_of
@@ -18,7 +19,7 @@ from kinfold.plans.seeds import Seed
 from kinfold.session import side_by_side
 from kinfold.sources.base import Source
 from kinfold.sources.log import LogEntry, RunLog
-from kinfold.sources.store import FILE, TableStore, checked_name
+from kinfold.sources.store import FILE, TableStore, checked_name, files_of
 from kinfold.sources.warehouse import Warehouse
 
 
@@ -143,21 +144,20 @@ def split_table(selection: Selection, table: str) -> Split:
 
 
 def split_files(selection: Selection, table: str) -> Split:
-    """Like `split_table` for a table in a store, but limited to the files with a selected row.
-
-    Finding them reads only key columns, and yields no more names than Spark has already listed.
-    """
+    """Like `split_table` for a table in a store, but limited to the files with a selected row."""
     rows = selection.tables.read(table, with_file=True)
-    files = sorted(row[0] for row in selection.selected(table, rows).select(FILE).distinct().collect())
-    before = rows.filter(rows[FILE].isin(files)).drop(FILE)
+    files = files_of(selection.selected(table, rows))
+    before = rows.filter(is_one_of(FILE, files)).drop(FILE)
     retained, archived = selection.retained(table, before), selection.selected(table, before)
     return Split(before, retained, archived, files=files)
 
 
 def route_warnings(catalogue: Catalogue, routes: Routes, master: str, tables: Tables) -> list[LogEntry]:
-    """Warnings for the tables without a route and the catalogue rows that are not followed."""
+    """Warn of tables without a route, catalogue rows that are not followed, and circles."""
     unreached = sorted({*catalogue.named_tables, *tables} - routes.hops.keys())
-    return [LogEntry.no_path(master, table) for table in unreached] + [
-        LogEntry("skipped", "warning", None, None, f"skipped relation {relation_id}: {status}")
-        for relation_id, status in catalogue.skipped
-    ]
+    warnings = [LogEntry.no_path(master, table) for table in unreached]
+    for relation_id, status in catalogue.skipped:
+        warnings.append(LogEntry.warning("skipped", f"skipped relation {relation_id}: {status}"))
+    for relation in routes.circular():
+        warnings.append(LogEntry.warning("circle", f"followed {relation} in a circle"))
+    return warnings

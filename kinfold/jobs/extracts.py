@@ -13,6 +13,7 @@ from kinfold.functions.keys import unit_hash
 from kinfold.functions.names import column
 from kinfold.functions.rows import union_all
 from kinfold.operators.attribution import Attribution
+from kinfold.operators.joins import lookup
 from kinfold.operators.keysets import LABEL
 from kinfold.operators.selection import cascade, checked_routes, with_ancestors
 from kinfold.plans.relations import Relation, Tables, find_table
@@ -45,7 +46,7 @@ def extract_with_parents(
     """
     selection = cascade(tables, relations, seed)
     marked = {**tables, **{t: selection.marked(t, IN_CASCADE) for t in selection.routes.hops}}
-    closure = with_ancestors(marked, relations, IN_CASCADE)
+    closure = with_ancestors(marked, relations, IN_CASCADE, selection.hot_keys)
     store.put_all({t: closure.selected(t, selection.marked(t, IN_CASCADE)) for t in tables})
 
 
@@ -136,6 +137,6 @@ def _in_parts(records: DataFrame, max_bytes: int) -> DataFrame:
     if (saved.measures["size"] or 0) <= max_bytes:
         return saved.rows.withColumn("part", F.lit(1))
     needed = saved.rows.groupBy("seed").agg(F.ceil(size / max_bytes).alias("_parts"))
-    oversized = scratch.save(needed.filter(F.col("_parts") > 1)).rows
+    oversized = scratch.save(needed.filter(F.col("_parts") > 1))
     part = 1 + F.pmod(F.xxhash64("_id"), F.coalesce("_parts", F.lit(1)))
-    return saved.rows.join(oversized, "seed", "left").withColumn("part", part.cast("int"))
+    return lookup(saved.rows, oversized, ["seed"], "left").withColumn("part", part.cast("int"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 from kinfold import scratch
 from kinfold.functions.rows import union_all
+from kinfold.jobs.cascade import split_table
 from kinfold.jobs.run import Move, Run, Split, TableOutcome
-from kinfold.operators.attribution import Attribution
+from kinfold.operators.joins import lookup
 from kinfold.operators.keysets import LABEL
-from kinfold.operators.queue import queue_seeds
+from kinfold.operators.queue import attribute_requests, first_claims
 from kinfold.operators.requests import RAW_COLUMNS, SEED_COLUMNS
-from kinfold.operators.selection import LabelledSelection
 from kinfold.plans.relations import Relation, Tables
 from kinfold.sources.base import Layout
 
@@ -61,12 +62,12 @@ def apply_requests(
     tables = run.live if linked_in is None else linked_in
 
     def prepare() -> Move:
-        selection = LabelledSelection(tables, *queue_seeds(tables, relations, accepted, claim))
+        selection, winner = first_claims(tables, relations, accepted, claim), F.col(LABEL)
 
         def split(table: str) -> Split:
-            rows, deletes = run.live[table], F.col(f"{LABEL}.deletes")
+            rows, deletes = run.live[table], winner["deletes"]
             claimed = selection.labelled(table, rows=rows)
-            filed = claimed.withColumn("archive_schema", F.col(f"{LABEL}.archive_schema"))
+            filed = claimed.withColumn("archive_schema", winner["archive_schema"])
             return Split(
                 before=rows,
                 retained=selection.retained(table, rows),
@@ -94,33 +95,27 @@ def apply_table_requests(run: Run, relations: Sequence[Relation], accepted: Data
             accepted.groupBy(*same_rows, "target_table").agg(first),
             targets=F.collect_set("target_table"),
         )
-        routes, seeds = queue_seeds(
-            run.live, relations, distinct.rows, F.col("seed"), F.col("route").alias("_route")
-        )
-        reach = Attribution(run.live, routes, seeds, route=F.col("_route"))
-        arrivals = {t: reach.arrivals(t) for t in sorted(distinct.measures["targets"] or routes.hops)}
-
-        labels = union_all(rows.select(LABEL).dropna() for rows in arrivals.values())
-        selected = reach.sum_per_seed(labels.groupBy(LABEL).count(), n_selected=F.col("count"))
+        reach = attribute_requests(run.live, relations, distinct.rows, F.col("seed")).arrivals()
+        selected = reach.sum_per_seed(reach.weights(), n_selected=F.col("n_rows"))
         counts = distinct.rows.join(selected, "seed").select(*same_rows, "n_selected")
-        run.warehouse.records.add("table_request_counts", counts, run.run_id)
-
-        def split(table: str) -> Split:
-            rows, taken, winner = arrivals[table], F.col(LABEL).isNotNull(), reach.first_seed()
-            filing = {name: winner[name] for name in ("requestid", "archive_name")}
-            return Split(
-                before=run.live[table],
-                retained=rows.filter(~taken).drop(LABEL),
-                archived=rows.filter(taken).withColumns(filing).drop(LABEL),
+        per_request = lookup(accepted, scratch.save(counts), same_rows).select("requestid", "n_selected")
+        run.warehouse.records.add("table_request_counts", per_request, run.run_id)
+
+        winners = reach.first_seeds()
+        splits = {
+            table: replace(
+                split_table(winners, table),
+                archived=winners.labelled(table).select("*", f"{LABEL}.*").drop(LABEL),
                 layout=Layout(divide_by=("archive_name",)),
             )
-
-        return Move(routes, {table: split(table) for table in arrivals})
+            for table in sorted(distinct.measures["targets"] or reach.routes.hops)
+        }
+        return Move(reach.routes, splits)
 
     outcomes = run.execute("apply table requests", prepare)
     moved = union_all(run.archive.written_by(t, run.run_id).select("requestid") for t in outcomes)
     return (
-        accepted.join(run.recorded("table_request_counts"), same_rows, "left")
+        accepted.join(run.recorded("table_request_counts"), "requestid", "left")
         .join(moved.groupBy("requestid").agg(F.count("*").alias("n_moved")), "requestid", "left")
         .fillna(0, ["n_selected", "n_moved"])
     )

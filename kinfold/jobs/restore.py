@@ -13,8 +13,8 @@ from kinfold.functions.names import column
 from kinfold.functions.rows import conform, union_all
 from kinfold.jobs.run import Run
 from kinfold.operators.history import greatest_row, latest_per_key, unfinished_runs
-from kinfold.operators.integrity import count_by_key
-from kinfold.operators.keysets import KeySet
+from kinfold.operators.integrity import count_by_key, per_relation
+from kinfold.operators.keysets import KeySet, key_names, keys_of
 from kinfold.operators.paths import retained_rows, seed_rows
 from kinfold.plans.relations import Relation
 from kinfold.plans.routes import Routes
@@ -53,6 +53,34 @@ def restore_run(run: Run, relations: Sequence[Relation] = ()) -> dict[str, int]:
     return counts
 
 
+def restore_conflicts(run: Run, relations: Sequence[Relation]) -> DataFrame:
+    """The other runs that hold parents of this run's rows, and so should be restored with it.
+
+    Per relation and `other_run`: `n_keys` parent keys that are neither live nor part of this run,
+    and this run's `n_rows` that refer to them. A key in several runs counts for the latest.
+    """
+    archive, run_column = run.archive, column(run.archive.run_column)
+
+    def report(relation: Relation) -> DataFrame:
+        children = archive.read_run(relation.child, run.run_id)
+        wanted, columns = KeySet.of(children, relation.child_columns), relation.parent_columns
+        live, archived = (wanted.members(t[relation.parent], columns) for t in (run.live, archive))
+        sides = [
+            keys_of(children, relation.child_columns, F.lit(1).alias("n_rows")),
+            keys_of(live, columns, F.lit(run.run_id).alias("run")),
+            keys_of(archived, columns, run_column.alias("run")),
+        ]
+        keys = union_all(sides).groupBy(*key_names(columns)).agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.when(F.bool_and(F.col("run") != run.run_id), F.max("run")).alias("other_run"),
+        )
+        by_run = keys.dropna().groupBy("other_run")
+        return by_run.agg(F.count("*").alias("n_keys"), F.sum("n_rows").alias("n_rows"))
+
+    among = [r for r in relations if r.parent in archive and r.child in archive]
+    return per_relation(archive.spark, among, report, "other_run bigint, n_keys bigint, n_rows bigint")
+
+
 def restore_records(run: Run, taken: Seed, table: str, key: str, order_by: Sequence[str]) -> DataFrame:
     """Bring single records back from any runs, without overwriting those that are live.
 

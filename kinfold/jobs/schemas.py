@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from kinfold import files
-from kinfold.functions.names import quoted
+from kinfold.functions.names import quoted, text_literal
 from kinfold.jobs.cascade import archive_schema
 from kinfold.jobs.run import TableOutcome
 from kinfold.plans.relations import Catalogue
@@ -87,7 +87,7 @@ def _add_run_partition(archive: Archive, name: str, run_id: int, schema: str, ro
     _create_table(spark, table, archive[name].schema, [archive.run_column], f"{home}/{name}")
     spark.sql(
         f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({archive.run_column} = {run_id:d}) "
-        f"LOCATION {_text(archive.path(name, archive.part_of(name, run_id)))}"
+        f"LOCATION {text_literal(archive.path(name, archive.part_of(name, run_id)))}"
     )
 
 
@@ -104,12 +104,15 @@ def _switch(live: TableStore, schema: str, table: str, run_id: int) -> None:
         if partitions:
             spark.catalog.recoverPartitions(successor)
         spark.sql(f"ALTER TABLE {current} RENAME TO {backup}")
+        if partitions:
+            # Renaming a managed table moves its folder, which not every catalog tells the partitions.
+            spark.sql(f"REPAIR TABLE {backup} SYNC PARTITIONS")
     if spark.catalog.tableExists(successor):
         spark.sql(f"ALTER TABLE {successor} RENAME TO {current}")
 
 
 def _create_schema(spark: SparkSession, schema: str, path: str) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {_text(path)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {text_literal(path)}")
 
 
 def _create_table(
@@ -119,9 +122,5 @@ def _create_table(
     partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {partitioning} "
-        f"LOCATION {_text(path)}"
+        f"LOCATION {text_literal(path)}"
     )
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,4 +1,4 @@
-"""Jobs that rewrite an archive table itself."""
+"""Jobs that change an archive itself."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from kinfold.functions.rows import comparable, union_all
 from kinfold.operators.history import greatest_row
 from kinfold.operators.paths import retained_rows
 from kinfold.plans.seeds import Seed
+from kinfold.session import side_by_side
 from kinfold.sources.archive import Archive
+from kinfold.sources.store import TableState, files_of
 
 
 def merge_into_archive(
@@ -62,3 +64,23 @@ def purge_archive(archive: Archive, seed: Seed) -> None:
     """
     with scratch.scope():
         archive.put(seed.table, retained_rows(archive, [], seed))
+
+
+def expire_partitions(archive: Archive, partition_column: str, below: int) -> None:
+    """Drop the partitions below a value, such as years past retention, without rewriting a file."""
+    names = [name for name in archive if partition_column in archive.layout(name).partition_by]
+
+    def without_expired(name: str) -> TableState:
+        rows = archive.read(name, with_file=True)
+        return archive.state(name).without_files(files_of(rows.filter(rows[partition_column] < below)))
+
+    archive.publish(dict(zip(names, side_by_side(archive.spark, without_expired, names))))
+
+
+def compact_archive(archive: Archive, name: str, sort_by: Sequence[str] = ()) -> None:
+    """Merge an archive table's many small run folders into full files, sorted for quick lookups.
+
+    Runs can still be read and restored afterwards. Resume or abandon unfinished runs first.
+    """
+    packed = archive[name].hint("rebalance", *sort_by[:1])
+    archive.put(name, packed.sortWithinPartitions(*sort_by, archive.run_column))

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold import scratch
+from kinfold.learning.logistic import fit_logistic, probability
 
 FEATURES = ("silence", "events", "span", "missed_gaps", "last_quarter", "last_year")
 
@@ -46,7 +43,7 @@ def activity(events: DataFrame, as_of: date, horizon_days: int = 365) -> DataFra
     return histories.filter(F.col("n_events") > 0)
 
 
-def fit_dormancy(events: DataFrame, as_of: date, horizon_days: int = 365) -> PipelineModel:
+def fit_dormancy(events: DataFrame, as_of: date, horizon_days: int = 365) -> DataFrame:
     """Learn from the situation one horizon before `as_of`, whose outcome is known by then."""
     known = events.filter(F.col("at").cast("date") < F.lit(as_of))
     examples = activity(known, as_of - timedelta(horizon_days), horizon_days).select(
@@ -56,18 +53,11 @@ def fit_dormancy(events: DataFrame, as_of: date, horizon_days: int = 365) -> Pip
     prior = events.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double"), *(F.lit(0.0) for _ in FEATURES)
     )
-    pipeline = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-            LogisticRegression(regParam=0.001, maxIter=30, tol=1e-5),
-        ]
-    )
     with scratch.scope():
-        return pipeline.fit(scratch.save(examples.union(prior)).rows)
+        examples = scratch.save(examples.union(prior)).rows
+        return fit_logistic(examples, FEATURES, regParam=0.001, maxIter=30, tol=1e-5)
 
 
-def score_dormancy(model: PipelineModel, histories: DataFrame) -> DataFrame:
+def score_dormancy(model: DataFrame, histories: DataFrame) -> DataFrame:
     """Replace the `FEATURES` of `activity` by `score`, the probability of staying inactive."""
-    kept = [name for name in histories.columns if name not in FEATURES]
-    score = F.round(vector_to_array("probability")[1], 6)
-    return model.transform(histories).select(*kept, score.alias("score"))
+    return histories.withColumn("score", F.round(probability(model), 6)).drop(*FEATURES)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from kinfold import scratch
 from kinfold.functions.keys import whole_number
 from kinfold.functions.names import column
+from kinfold.learning.logistic import fit_logistic, probability
 from kinfold.operators.profiling import shared_values, value_counts
 from kinfold.plans.relations import Relation, Tables
 
@@ -108,13 +107,13 @@ def _scored(pairs: scratch.Saved) -> DataFrame:
     )
     class_size = F.when(F.col("label") == 1, n_declared).otherwise(pairs.n_rows - n_declared) + 1
     examples = pairs.rows.select(*anchors.columns).union(anchors).withColumn("weight", 1 / class_size)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = LogisticRegression(
+    model = fit_logistic(
+        examples,
+        FEATURES,
         weightCol="weight",
         regParam=0.05,
         maxIter=25,
         tol=1e-4,
         lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES)),
-    ).fit(assembler.transform(examples))
-    terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, FEATURES))
-    return pairs.rows.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
+    )
+    return pairs.rows.withColumn("score", probability(model))

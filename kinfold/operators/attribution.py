@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import replace
+from collections.abc import Iterable
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinfold import scratch
+from kinfold.errors import InvalidCall
 from kinfold.functions.rows import union_all
+from kinfold.operators.joins import lookup
 from kinfold.operators.keysets import LABEL, KeySet
 from kinfold.operators.selection import LabelledSelection
 from kinfold.plans.relations import Relation, Tables
@@ -22,12 +24,12 @@ MAX_TAGS_PER_KEY = 32
 class Attribution(LabelledSelection):
     """A selection in which each row knows all the seeds that reach it.
 
-    A seed's `label` is its identity and appears as column `seed` in the results. A row's label is
-    a short list of tags, and a tag normally names one seed. A key that gathers more than
-    `max_tags` tags passes on a single tag instead, a *hub*, whose member seeds are saved once in a
-    table of their own. So when a million seeds share one key with a million dependants, no step
-    pairs the seeds with the dependants: rows are totalled per hub, and the totals are handed to
-    the members afterwards. Results are exact either way.
+    A seed's label is its identity and appears as column `seed` in the results. A row's label is a
+    short list of tags, and a tag normally names one seed. A key that gathers more than `max_tags`
+    tags passes on a single tag instead, a *hub*, whose member seeds are saved once in a table of
+    their own. So when a million seeds share one key with a million dependants, no step pairs the
+    seeds with the dependants: rows are totalled per hub, and the totals are handed to the members
+    afterwards. Results are exact either way.
 
     `route`, an expression like the seeds' labels, confines each seed to a list of relation ids.
     """
@@ -40,33 +42,40 @@ class Attribution(LabelledSelection):
         route: Column | None = None,
         max_tags: int = MAX_TAGS_PER_KEY,
     ):
+        ids = {relation.relation_id for relation in routes.relations}
+        if route is not None and len(ids) < len(routes.relations):
+            raise InvalidCall("seeds can be confined to routes only if relations have distinct ids")
         self._max_tags = max_tags
-        self._lane = [] if route is None else ["route"]
+        self._route_field = [] if route is None else ["route"]
         self._members: list[DataFrame] = []
-        lane = [route.alias(name) for name in self._lane]
-        no_hub = F.lit(None).cast("string")
-        tagged = [seed.relabelled(lambda label: F.array(_tag(label, no_hub, *lane))) for seed in seeds]
-        super().__init__(tables, routes, tagged, across=self._passing)
-
-    @staticmethod
-    def first_seed() -> Column:
-        """The least seed that reaches a labelled row."""
-        return F.array_min(F.col(f"{LABEL}.seed"))
-
-    def arrivals(self, table: str, rows: DataFrame | None = None) -> DataFrame:
-        """All rows, labelled by the seeds whose route ends in this table; null if there are none."""
-        onward = F.lit([r.relation_id for r in self.routes.leaving(table)]).cast("array<bigint>")
-        probe = self._probe(table, rows)
-        ending = F.filter(probe.label, lambda tag: ~F.arrays_overlap(tag["route"], onward))
-        return probe.rows.withColumn(LABEL, F.when(F.size(ending) > 0, ending)).drop(*probe.helpers)
+        rest = F.lit(None).cast("string"), *(route.alias(name) for name in self._route_field)
+        tagged = [seed.relabelled(lambda label: F.array(_tag(label, *rest))) for seed in seeds]
+        super().__init__(tables, routes, tagged, across=None if route is None else _passing)
+
+    def arrivals(self) -> Attribution:
+        """For confined seeds: a view in which a seed counts only in the table where its route ends."""
+
+        def ending(table: str, tags: Column) -> Column:
+            onward = F.lit([r.relation_id for r in self.routes.leaving(table)]).cast("array<bigint>")
+            return _some(F.filter(tags, lambda tag: ~F.arrays_overlap(tag["route"], onward)))
+
+        view = copy(self)
+        view._entries = self._relabelled_entries(ending)
+        return view
+
+    def first_seeds(self) -> LabelledSelection:
+        """A view in which each row is labelled with just the least seed that reaches it."""
+        view = LabelledSelection(self.tables, self.routes, seeds=[])
+        view.hot_keys = self.hot_keys
+        view._entries = self._relabelled_entries(lambda _, tags: F.array_min(tags["seed"]))
+        return view
 
     def weights(self) -> DataFrame:
-        """The selected rows of all tables, counted in `n_rows` by `table_name` and label."""
-        labels = union_all(
-            self.labelled(table).select(F.lit(table).alias("table_name"), LABEL)
+        """The selected rows of all tables, reduced to `table_name`, `n_rows` and their label."""
+        return union_all(
+            self.tallies(table).filter("hit").select(F.lit(table).alias("table_name"), "n_rows", LABEL)
             for table in self.routes.hops
         )
-        return labels.groupBy("table_name", LABEL).agg(F.count("*").alias("n_rows"))
 
     def footprints(self) -> DataFrame:
         """One row per seed that selects anything, with its number of rows in a column per table."""
@@ -82,39 +91,42 @@ class Attribution(LabelledSelection):
         sums = [F.sum(name).alias(name) for name in measures]
         if self._members:
             singles, crowds, members = self._split(scratch.save(values).rows)
-            shares = crowds.groupBy("_crowd").agg(*sums)
-            values = union_all([singles, scratch.save(shares).rows.join(members, "_crowd")])
+            shares = scratch.save(crowds.groupBy("_crowd").agg(*sums))
+            values = union_all([singles, lookup(members, shares, ["_crowd"])])
         else:
             values = _one_row_per_tag(values)
         return values.groupBy("seed").agg(*sums)
 
-    def sum_over_seeds(self, labelled: DataFrame, facts: DataFrame) -> DataFrame:
+    def sum_over_seeds(self, labelled: DataFrame, facts: scratch.Saved) -> DataFrame:
         """Add to each labelled row the sums of `facts` over the seeds that reach it.
 
         `facts` has one row for every `seed`, and numbers in all its other columns.
         """
-        sums = [F.sum(name).alias(name) for name in facts.columns if name != "seed"]
+        sums = [F.sum(name).alias(name) for name in facts.rows.columns if name != "seed"]
         labels = labelled.select(LABEL).distinct()
         if self._members:
-            singles, crowds, members = self._split(labels)
-            of_crowd = scratch.save(members.join(facts, "seed").groupBy("_crowd").agg(*sums)).rows
-            shares = union_all([singles.join(facts, "seed"), crowds.join(of_crowd, "_crowd")])
+            singles, crowds, members = self._split(scratch.save(labels).rows)
+            of_crowd = scratch.save(lookup(members, facts, ["seed"]).groupBy("_crowd").agg(*sums))
+            shares = union_all([lookup(singles, facts, ["seed"]), lookup(crowds, of_crowd, ["_crowd"])])
         else:
-            shares = _one_row_per_tag(labels).join(facts, "seed")
-        return labelled.join(scratch.save(shares.groupBy(LABEL).agg(*sums)).rows, LABEL)
+            shares = lookup(_one_row_per_tag(labels), facts, ["seed"])
+        return lookup(labelled, scratch.save(shares.groupBy(LABEL).agg(*sums)), [LABEL])
 
     def count_seeds(self, labelled: DataFrame, name: str) -> DataFrame:
         """Add to each labelled row the number of distinct seeds that reach it."""
+        one_per_tag = F.size(LABEL).cast("bigint")
         if not self._members:
-            return labelled.withColumn(name, F.size(LABEL).cast("bigint"))
-        seeds = union_all([_one_row_per_tag(labelled), *self._members]).select("seed").distinct()
-        return self.sum_over_seeds(labelled, scratch.save(seeds).rows.withColumn(name, F.lit(1)))
+            return labelled.withColumn(name, one_per_tag)
+        crowded, plain = labelled.filter(F.size(_hubs()) > 0), labelled.filter(F.size(_hubs()) == 0)
+        seeds = union_all([_one_row_per_tag(crowded), *self._members]).select("seed").distinct()
+        counted = self.sum_over_seeds(crowded, scratch.save(seeds.withColumn(name, F.lit(1))))
+        return plain.withColumn(name, one_per_tag).unionByName(counted)
 
     def one_row_per_seed(self, labelled: DataFrame) -> DataFrame:
         """Each labelled row once for every seed that reaches it."""
         if not self._members:
             return _one_row_per_tag(labelled).drop(LABEL)
-        singles, crowds, members = self._split(labelled)
+        singles, crowds, members = self._split(scratch.save(labelled).rows)
         return union_all([singles, crowds.join(members, "_crowd")]).drop(LABEL, "_crowd")
 
     def _split(self, labelled: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -122,63 +134,76 @@ class Attribution(LabelledSelection):
 
         Returns a row per remaining seed, the rows that have a crowd, and the crowds' members.
         """
-        rows = labelled.withColumn("_crowd", F.sort_array(F.array_compact(F.col(f"{LABEL}.hub"))))
+        rows = labelled.withColumn("_crowd", _hubs())
         crowds, plain = rows.filter(F.size("_crowd") > 0), rows.filter(F.size("_crowd") == 0)
-        hubs = crowds.select("_crowd").distinct().withColumn("hub", F.explode("_crowd"))
-        members = hubs.join(union_all(self._members), "hub").select("_crowd", "seed").distinct()
-        members = scratch.save(members).rows
-        outsiders = _one_row_per_tag(crowds).join(members, ["_crowd", "seed"], "left_anti")
-        return union_all([_one_row_per_tag(plain), outsiders]), crowds, members
-
-    def _passing(self, tags: Column, relation: Relation) -> Column:
-        if not self._lane:
-            return tags
-        return F.filter(tags, lambda tag: F.array_contains(tag["route"], relation.relation_id))
+        hubs = scratch.save(crowds.select("_crowd").distinct().withColumn("hub", F.explode("_crowd")))
+        members = lookup(union_all(self._members), hubs, ["hub"]).select("_crowd", "seed")
+        members = scratch.save(members.distinct())
+        outsiders = lookup(_one_row_per_tag(crowds), members, ["_crowd", "seed"], "left_anti")
+        return union_all([_one_row_per_tag(plain), outsiders]), crowds, members.rows
+
+    def _differ(self, earlier: KeySet, later: KeySet) -> bool:
+        n_earlier, n_later = (
+            self.count_seeds(keys.rows, "_seeds").agg(F.sum("_seeds")).first()
+            for keys in (earlier, later)
+        )
+        return n_earlier != n_later
 
     def _merge_in_row(self, labels: list[Column]) -> Column:
         return F.array_distinct(F.concat(*(F.coalesce(tags, F.array()) for tags in labels)))
 
     def _merge_by_key(self, labelled: DataFrame, keys: list[str]) -> KeySet:
-        group = [*keys, *self._lane]
-        tags = labelled.select(*keys, F.inline(LABEL))
+        group = [*keys, *self._route_field]
+        tags = labelled.select(*keys, F.inline_outer(LABEL))
         # Spark applies this rank limit before the shuffle, so a hot key sends few rows. Keys that
         # reach the limit become hubs, whose members are then taken from all of `tags`.
         rank = F.row_number().over(Window.partitionBy(*group).orderBy("seed", "hub"))
         leading = tags.withColumn("_rank", rank).filter(F.col("_rank") <= self._max_tags + 1)
-        crowded = F.count("*") > self._max_tags
-        as_hub = F.array(_tag(F.col("seed"), F.uuid(), *self._lane))
-        merged = (
-            leading.groupBy(*group)
-            .agg(
-                F.sort_array(F.collect_set(F.struct("seed", "hub", *self._lane))).alias(LABEL),
-                F.min("seed").alias("seed"),
-                crowded.alias("_crowded"),
-            )
-            .withColumn(LABEL, F.when(F.col("_crowded"), as_hub).otherwise(F.col(LABEL)))
-            .withColumn("_new_hubs", F.when(F.col("_crowded"), F.col(LABEL)))
+        gathered = leading.groupBy(*group).agg(
+            F.sort_array(F.collect_set(F.struct("seed", "hub", *self._route_field))).alias(LABEL),
+            F.min("seed").alias("seed"),
+            (F.count("*") > self._max_tags).alias("_crowded"),
+        )
+        hub = F.array(_tag(F.col("seed"), F.uuid(), *self._route_field))
+        merged = gathered.withColumn("_new_hubs", F.when(F.col("_crowded"), hub)).select(
+            *keys, F.coalesce("_new_hubs", LABEL).alias(LABEL), "_new_hubs"
         )
-        if self._lane:
+        if self._route_field:
             lists = [F.flatten(F.collect_list(name)).alias(name) for name in (LABEL, "_new_hubs")]
             merged = merged.groupBy(*keys).agg(*lists)
-        saved = scratch.save(
-            merged.select(*keys, LABEL, "_new_hubs"), n_hubs=F.count_if(F.size("_new_hubs") > 0)
-        )
+        saved = scratch.save(merged, n_hubs=F.count_if(F.size("_new_hubs") > 0))
         if saved.measures["n_hubs"]:
             hubs = saved.rows.select(*keys, F.inline("_new_hubs"))
-            self._record_members(tags.join(hubs.select(*group, F.col("hub").alias("_new")), group))
-        return KeySet(replace(saved, rows=saved.rows.drop("_new_hubs")))
+            hubs = scratch.save(hubs.select(*group, F.col("hub").alias("_new")))
+            self._record_members(lookup(tags, hubs, group).select("_new", "seed", "hub"))
+        return KeySet(saved.view(saved.rows.drop("_new_hubs")))
 
     def _record_members(self, folded: DataFrame) -> None:
-        """Save the seeds behind the tags that were folded into each new hub."""
-        tags = folded.select("_new", "seed", "hub").distinct()
-        members = [tags] + [tags.drop("seed").join(older, "hub") for older in list(self._members)]
-        flat = union_all(members).select(F.col("_new").alias("hub"), "seed").distinct()
-        self._members.append(scratch.save(flat).rows)
+        """Save the seeds behind the tags, single or hub, that were folded into each new hub."""
+        saved = scratch.save(folded.distinct(), n_nested=F.count("hub"))
+        members = saved.rows.select("_new", "seed")
+        if saved.measures["n_nested"]:
+            nested = scratch.save(saved.rows.select("_new", "hub").dropna())
+            inherited = lookup(union_all(list(self._members)), nested, ["hub"]).select("_new", "seed")
+            members = scratch.save(members.union(inherited).distinct()).rows
+        self._members.append(members.toDF("hub", "seed"))
 
 
-def _tag(seed: Column, hub: Column, *lane: Column | str) -> Column:
+def _tag(seed: Column, hub: Column, *route: Column | str) -> Column:
     """For a hub, `seed` is its least member, so every tag's `seed` does reach the row."""
-    return F.struct(seed.alias("seed"), hub.alias("hub"), *lane)
+    return F.struct(seed.alias("seed"), hub.alias("hub"), *route)
+
+
+def _hubs() -> Column:
+    return F.sort_array(F.array_compact(F.col(f"{LABEL}.hub")))
+
+
+def _some(tags: Column) -> Column:
+    return F.when(F.size(tags) > 0, tags)
+
+
+def _passing(tags: Column, relation: Relation) -> Column:
+    return _some(F.filter(tags, lambda tag: F.array_contains(tag["route"], relation.relation_id)))
 
 
 def _one_row_per_tag(labelled: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold import scratch
+from kinfold.functions.names import column
 from kinfold.functions.rows import union_all
 from kinfold.operators.integrity import count_rows
+from kinfold.operators.joins import HotKeys
 from kinfold.operators.paths import select_along
 from kinfold.operators.selection import Selection, with_ancestors
 from kinfold.plans.relations import Relation, Tables
@@ -56,11 +58,7 @@ def _selected_in_samples(
     tables: Tables, routes: Routes, seed: Seed, rates: Mapping[str, float], random_seed: int
 ) -> dict[str, int]:
     spark = tables[seed.table].sparkSession
-    links = {}
-    for table in routes.hops:
-        names = {c for r in routes.entering(table) for c in r.child_columns}
-        names |= {c for r in routes.leaving(table) for c in r.parent_columns}
-        links[table] = tables[table].select(*sorted(names))
+    links = {t: tables[t].select(*map(column, routes.link_columns(t))) for t in routes.hops}
     masters = select_along(tables, [], seed).marked(seed.table, "_seed")
     links[seed.table] = masters.select(*links[seed.table].columns, "_seed")
 
@@ -72,7 +70,7 @@ def _selected_in_samples(
     for table, sample in samples.items():
         others = [links[table]] if routes.leaving(table) else []
         flagged[table] = union_all([sample.withColumn("_drawn", F.lit(True)), *others])
-    lineage = with_ancestors(flagged, routes.relations, "_drawn")
+    lineage = with_ancestors(flagged, routes.relations, "_drawn", HotKeys(tables))
     relevant = {table: lineage.selected(table) for table in routes.hops}
-    selection = Selection(relevant, routes, [Seed(seed.table, F.col("_seed"))])
+    selection = Selection(relevant, routes, [Seed(seed.table, F.col("_seed"))], lineage.hot_keys)
     return count_rows({table: selection.selected(table, rows) for table, rows in samples.items()})

@@ -9,16 +9,12 @@ from pyspark.sql import functions as F
 
 from kinfold.functions.rows import comparable_rows, row_hash, union_all
 from kinfold.operators.keysets import KeySet, key_names, keys_of
-from kinfold.plans.relations import Relation, Tables, ids_by_link
+from kinfold.plans.relations import Relation, Tables, ids_by_link, session_of
 from kinfold.session import side_by_side, small_frame
 
 _MISSING_SCHEMA = "missing_value bigint, child_table string, n_rows bigint"
 
 
-def session_of(tables: Tables) -> SparkSession:
-    return tables[next(iter(tables))].sparkSession
-
-
 def per_relation(
     spark: SparkSession,
     relations: Iterable[Relation],
@@ -89,7 +85,7 @@ def orphan_report(tables: Tables, relations: Iterable[Relation]) -> DataFrame:
     """Per relation and `missing_value`, the number of orphans in `child_table` that hold it."""
 
     def report(relation: Relation) -> DataFrame:
-        return _missing(family_sizes(tables, relation).filter(F.col("n_parents") == 0), relation)
+        return _missing(family_sizes(tables, relation), relation)
 
     return per_relation(session_of(tables), relations, report, _MISSING_SCHEMA)
 
@@ -102,18 +98,16 @@ def stranded_report(removed: Tables, retained: Tables, relations: Iterable[Relat
     lost = dict(zip(parents, side_by_side(spark, lambda p: KeySet.of(removed[p[0]], p[1]), parents)))
 
     def report(relation: Relation) -> DataFrame:
-        keys = lost[relation.parent, relation.parent_columns]
-        at_stake = {
-            relation.parent: keys.members(retained[relation.parent], relation.parent_columns),
-            relation.child: keys.members(retained[relation.child], relation.child_columns),
-        }
-        return _missing(family_sizes(at_stake, relation).filter(F.col("n_parents") == 0), relation)
+        # Spark moves this join below the counting only if the lost keys are few enough to broadcast.
+        keys = lost[relation.parent, relation.parent_columns].rows
+        families = family_sizes(retained, relation).join(keys, keys.columns, "left_semi")
+        return _missing(families, relation)
 
     return per_relation(spark, relations, report, _MISSING_SCHEMA)
 
 
 def _missing(families: DataFrame, relation: Relation) -> DataFrame:
-    return families.select(
+    return families.filter(F.col("n_parents") == 0).select(
         key_value(relation.child_columns).alias("missing_value"),
         F.lit(relation.child).alias("child_table"),
         F.col("n_children").alias("n_rows"),

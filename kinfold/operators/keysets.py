@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegralType, StringType
 from kinfold import scratch
 from kinfold.functions.keys import all_of, holds
 from kinfold.functions.names import column
+from kinfold.operators.joins import lookup
 
 LABEL = "_label"
 
@@ -42,11 +43,11 @@ def keys_of(rows: DataFrame, columns: Sequence[str], *others: Column | str) -> D
 class KeySet:
     """Distinct keys in a scratch table, optionally each with a `LABEL`.
 
-    Keys are distinct, so a join with them never multiplies rows. No join is hinted: Spark sees the
-    set's stored size and broadcasts it only below its own threshold.
+    Keys are distinct, so a join with them never multiplies rows.
     """
 
     def __init__(self, saved: scratch.Saved):
+        self.saved = saved
         self.rows = saved.rows
         self.n_keys = saved.n_rows
         self._listed = None
@@ -59,15 +60,25 @@ class KeySet:
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> KeySet:
         return cls(scratch.save(keys_of(rows, columns).distinct()))
 
-    def probe(self, rows: DataFrame, columns: Sequence[str], suffix: str = "") -> Probe:
+    def relabelled(self, change: Callable[[Column], Column]) -> KeySet:
+        """The keys with their labels passed through `change`; those it makes null are left out."""
+        rows = self.rows.withColumn(LABEL, change(F.col(LABEL))).filter(F.col(LABEL).isNotNull())
+        return KeySet(self.saved.view(rows))
+
+    def probe(
+        self,
+        rows: DataFrame,
+        columns: Sequence[str],
+        suffix: str = "",
+        hot_keys: Callable[[], list[int]] | None = None,
+    ) -> Probe:
         """Look each row's `columns` up. `suffix` keeps several probes of the same rows apart."""
         if self._listed is not None:
             return Probe(rows, column(columns[0]).isin(self._listed))
         helpers = [f"{name}_probe{suffix}" for name in self.rows.columns]
-        equal = all_of(column(name) == F.col(key) for name, key in zip(columns, helpers))
-        label = F.col(helpers[-1]) if len(helpers) > len(columns) else None
-        joined = rows.join(self.rows.toDF(*helpers), equal, "left")
-        return Probe(joined, F.col(helpers[0]).isNotNull(), label, helpers)
+        keys, label = helpers[: len(columns)], helpers[len(columns) :]
+        joined = lookup(rows, self.saved.view(self.rows.toDF(*helpers)), columns, "left", keys, hot_keys)
+        return Probe(joined, F.col(keys[0]).isNotNull(), F.col(*label) if label else None, helpers)
 
     def members(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The rows whose key is in the set."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold import scratch
+from kinfold.operators.joins import shuffle_width
 from kinfold.operators.keysets import LABEL, KeySet, key_names, keys_of
 from kinfold.operators.selection import Selection
 from kinfold.plans.relations import Relation, Tables, find_table
@@ -71,7 +72,6 @@ def path_join(tables: Tables, path: Sequence[Relation], seed: Seed) -> DataFrame
         starts = F.sequence(F.lit(0), F.col(LABEL) - 1, F.lit(COPIES_PER_PIECE))
         size = F.least(F.col(LABEL) - F.col("_start"), F.lit(COPIES_PER_PIECE))
         pieces = rows.withColumn("_start", F.explode(starts)).withColumn(LABEL, size)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = pieces.drop("_start").repartition(tasks)
+        rows = pieces.drop("_start").repartition(shuffle_width(rows.sparkSession))
     copies = F.explode(F.array_repeat(F.lit(True), F.col(LABEL).cast("int")))
     return rows.withColumn("_copy", copies).drop("_copy", LABEL)

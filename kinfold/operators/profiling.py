@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from kinfold.functions.keys import any_of
 from kinfold.functions.names import column
 from kinfold.functions.rows import union_all
-from kinfold.operators.integrity import family_sizes, per_relation, session_of
-from kinfold.plans.relations import Relation, Tables
+from kinfold.operators.integrity import family_sizes, per_relation
+from kinfold.operators.keysets import KeySet
+from kinfold.plans.relations import Relation, Tables, session_of
 
 
 def relation_profile(tables: Tables, relations: Iterable[Relation]) -> DataFrame:
@@ -117,13 +118,32 @@ def discover_relations(
 
     Columns are named as lower-case `table.column`, in `parents` and in the result.
     """
-    candidates = {
-        table: {f"{table}.{n.lower()}": column(n) for n, kind in rows.dtypes if kind == key_type}
-        for table, rows in tables.items()
-    }
     return (
-        shared_values(value_counts(tables, candidates))
+        shared_values(value_counts(tables, _columns_of_type(tables, key_type)))
         .filter(F.col("parent").isin(*parents))
         .filter(F.col("n_found") * 100 >= F.col("n_values") * min_percent)
         .select("parent", "child", "n_values", "n_found")
     )
+
+
+def find_mentions(tables: Tables, values: DataFrame) -> DataFrame:
+    """Where any of `values`, a table of one column, occurs in a column of the same type.
+
+    It searches every such column, declared as a relation or not, so after an erasure it finds what
+    the catalogue has missed. Per `table_name` and `column_name`: `n_values` found, on `n_rows`.
+    """
+    ((name, kind),) = values.dtypes
+    counts = value_counts(tables, _columns_of_type(tables, kind))
+    where = F.split("candidate", r"\.", 2)
+    return (
+        counts.join(KeySet.of(values, [name]).rows.toDF("value"), "value", "left_semi")
+        .groupBy(where[0].alias("table_name"), where[1].alias("column_name"))
+        .agg(F.count("*").alias("n_values"), F.sum("n_rows").alias("n_rows"))
+    )
+
+
+def _columns_of_type(tables: Tables, kind: str) -> dict[str, dict[str, Column]]:
+    return {
+        table: {f"{table}.{name.lower()}": column(name) for name, its in rows.dtypes if its == kind}
+        for table, rows in tables.items()
+    }

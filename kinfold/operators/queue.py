@@ -12,41 +12,41 @@ from pyspark.sql import functions as F
 
 from kinfold import scratch
 from kinfold.operators.attribution import Attribution
+from kinfold.operators.joins import lookup
 from kinfold.operators.keysets import LABEL
 from kinfold.operators.requests import OPERATIONS, SEED_COLUMNS
+from kinfold.operators.selection import LabelledSelection
 from kinfold.plans.relations import Relation, Tables, find_column
 from kinfold.plans.routes import Routes
 from kinfold.plans.seeds import Seed
 
+_ROUTE = "_route"
 
-def queue_seeds(
-    tables: Tables,
-    relations: Sequence[Relation],
-    requests: DataFrame,
-    label: Column,
-    *carried: Column,
-) -> tuple[Routes, list[Seed]]:
-    """A labelled seed for each master column that the requests name, and the routes from them all.
 
-    Only the names of those columns leave the cluster; the values stay in the seeds' key tables,
-    together with the `carried` columns.
-    """
-    named = sorted(map(tuple, requests.select("master_table", "key_column").distinct().collect()))
-    some_table = next(iter(tables))
-    seeds = []
-    for table, name in named or [(some_table, tables[some_table].columns[0])]:
-        field = find_column(tables, table, name)
-        mine = requests.filter((F.col("master_table") == table) & (F.col("key_column") == name))
-        value = F.col("key_value").try_cast(field.dataType).alias(field.name)
-        keys = mine.select(value, label.alias(LABEL), *carried)
-        seeds.append(Seed.among(tables, table, keys, field.name, label=F.col(LABEL)))
-    return Routes.from_masters(relations, [seed.table for seed in seeds]), seeds
+def attribute_requests(
+    tables: Tables, relations: Sequence[Relation], requests: DataFrame, label: Column
+) -> Attribution:
+    """Which requests, named by `label`, reach each row. A `route` column confines a request to it."""
+    routes, seeds = _queue_seeds(tables, relations, requests, label)
+    confined = "route" in requests.columns or routes.circular()
+    return Attribution(tables, routes, seeds, F.col(_ROUTE) if confined else None)
+
+
+def first_claims(
+    tables: Tables, relations: Sequence[Relation], requests: DataFrame, claim: Column
+) -> LabelledSelection:
+    """The rows that any request selects, each labelled with the least `claim` on it."""
+    routes, seeds = _queue_seeds(tables, relations, requests, claim)
+    if routes.circular():
+        # A circle may carry a request into any master but its own, so claims must be kept apart.
+        return Attribution(tables, routes, seeds, F.col(_ROUTE)).first_seeds()
+    return LabelledSelection(tables, routes, seeds)
 
 
 def rows_per_request(tables: Tables, relations: Sequence[Relation], requests: DataFrame) -> DataFrame:
     """Per request and `table_name` with a route from its master, the `n_rows` that it selects."""
     distinct, reach = _resolve(tables, relations, requests)
-    counts = distinct.join(reach.footprints(), "seed", "left").select(
+    counts = distinct.rows.join(reach.footprints(), "seed", "left").select(
         *SEED_COLUMNS, F.array(*(F.zeroifnull(table) for table in reach.routes.hops)).alias("counts")
     )
     reached = [
@@ -70,7 +70,8 @@ def request_overlap(tables: Tables, relations: Sequence[Relation], requests: Dat
     """
     distinct, reach = _resolve(tables, relations, requests)
     weights = reach.weights().groupBy(LABEL).agg(F.sum("n_rows").alias("n_rows"))
-    claimed = reach.sum_over_seeds(scratch.save(weights).rows, distinct.select("seed", *OPERATIONS))
+    requests_per_seed = distinct.view(distinct.rows.select("seed", *OPERATIONS))
+    claimed = reach.sum_over_seeds(scratch.save(weights).rows, requests_per_seed)
 
     def rows_if(condition: Column) -> Column:
         return F.when(condition, F.col("n_rows"))
@@ -83,7 +84,7 @@ def request_overlap(tables: Tables, relations: Sequence[Relation], requests: Dat
         to_delete=rows_if(F.col("delete") > 0),
     )
     contested = F.when(F.col("operation") == "archive", F.col("to_delete"))
-    return _per_request(requests, distinct.join(totals, "seed", "left")).select(
+    return _per_request(requests, distinct.rows.join(totals, "seed", "left")).select(
         "requestid",
         "operation",
         F.zeroifnull("n_rows").alias("n_rows"),
@@ -92,15 +93,38 @@ def request_overlap(tables: Tables, relations: Sequence[Relation], requests: Dat
     )
 
 
+def _queue_seeds(
+    tables: Tables, relations: Sequence[Relation], requests: DataFrame, label: Column
+) -> tuple[Routes, list[Seed]]:
+    """A labelled seed for each master column that the requests name, and the routes from them all.
+
+    Only the names of those columns leave the cluster; the values stay in the seeds' key tables.
+    """
+    named = sorted(map(tuple, requests.select("master_table", "key_column").distinct().collect()))
+    some_table = next(iter(tables))
+    seeds = []
+    for table, name in named or [(some_table, tables[some_table].columns[0])]:
+        field = find_column(tables, table, name)
+        allowed = [r.relation_id for r in Routes.from_master(relations, table).relations]
+        route = F.col("route") if "route" in requests.columns else F.lit(allowed)
+        keys = requests.filter((F.col("master_table") == table) & (F.col("key_column") == name)).select(
+            F.col("key_value").try_cast(field.dataType).alias(field.name),
+            label.alias(LABEL),
+            route.cast("array<bigint>").alias(_ROUTE),
+        )
+        seeds.append(Seed.among(tables, table, keys, field.name, label=F.col(LABEL)))
+    return Routes.from_masters(relations, [seed.table for seed in seeds]), seeds
+
+
 def _resolve(
     tables: Tables, relations: Sequence[Relation], requests: DataFrame
-) -> tuple[DataFrame, Attribution]:
+) -> tuple[scratch.Saved, Attribution]:
     """The distinct seeds, each named by its first request and with its requests per operation."""
     per_operation = [F.count_if(F.col("operation") == name).alias(name) for name in OPERATIONS]
     distinct = requests.groupBy(*SEED_COLUMNS).agg(F.min("requestid").alias("seed"), *per_operation)
-    distinct = scratch.save(distinct).rows
-    return distinct, Attribution(tables, *queue_seeds(tables, relations, distinct, F.col("seed")))
+    distinct = scratch.save(distinct)
+    return distinct, attribute_requests(tables, relations, distinct.rows, F.col("seed"))
 
 
 def _per_request(requests: DataFrame, per_seed: DataFrame) -> DataFrame:
-    return requests.join(scratch.save(per_seed).rows, list(SEED_COLUMNS))
+    return lookup(requests, scratch.save(per_seed), SEED_COLUMNS)

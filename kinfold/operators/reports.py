@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinfold import scratch
 from kinfold.functions.keys import key_sum
 from kinfold.functions.names import column
 from kinfold.functions.rows import union_all
@@ -45,9 +46,8 @@ def control_totals(names: Iterable[str], **sides: Tables) -> DataFrame:
     """
     stacked, totals = [], []
     for side, tables in sides.items():
-        present = {name: rows for name, rows in tables.items()}
-        if present:
-            keys = stack_keys(present, F.lit(True).alias(f"in_{side}"))
+        if tables:
+            keys = stack_keys(tables, F.lit(True).alias(f"in_{side}"))
             stacked.append(keys.withColumnRenamed("row_key", f"{side}_key"))
         totals.append(F.count(f"in_{side}").alias(f"n_{side}"))
         totals.append(key_sum(F.col(f"{side}_key")).alias(f"{side}_key_sum"))
@@ -59,15 +59,15 @@ def control_totals(names: Iterable[str], **sides: Tables) -> DataFrame:
 
 def impact_report(selection: Selection) -> DataFrame:
     """Per table: whether it is `reachable`, and its `n_total`, `n_selected` and `n_retained` rows."""
-    marks = [
-        selection.marked(table, "_hit").select(F.lit(table).alias("table_name"), "_hit")
-        for table in selection.tables
-    ]
-    blanks = small_frame(marks[0].sparkSession, zip(selection.tables), "table_name string")
+    tallies = [selection.tallies(t).withColumn("table_name", F.lit(t)) for t in selection.tables]
+    blanks = small_frame(tallies[0].sparkSession, zip(selection.tables), "table_name string")
     return (
-        union_all([*marks, blanks])
+        union_all([*tallies, blanks])
         .groupBy("table_name")
-        .agg(F.count("_hit").alias("n_total"), F.count_if("_hit").alias("n_selected"))
+        .agg(
+            F.zeroifnull(F.sum("n_rows")).alias("n_total"),
+            F.zeroifnull(F.sum(F.when(F.col("hit"), F.col("n_rows")))).alias("n_selected"),
+        )
         .select(
             "table_name",
             F.col("table_name").isin(*selection.routes.hops).alias("reachable"),
@@ -96,11 +96,13 @@ def explain_selection(
     hop. The best chain is the least in that order.
     """
     routes = Routes.from_master(relations, seed.table)
-    # Wrapping the key in a struct makes null a key value like any other.
-    keyed = {
-        table: tables[table].withColumn("_row", F.struct(column(keys[table]).alias("key")))
-        for table in routes.hops
-    }
+    keyed = {}
+    for table in routes.hops:
+        rows, key = tables[table], column(keys[table])
+        if table != seed.table and routes.link_columns(table) == [keys[table].lower()]:
+            rows = scratch.save(rows.select(key).distinct()).rows
+        # Wrapping the key in a struct makes null a key value like any other.
+        keyed[table] = rows.withColumn("_row", F.struct(key.alias("key")))
     origin = column(keys[seed.table])
 
     def chain(hops: Column, start: Column, relation_id: int | None) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,23 +11,18 @@ from pyspark.sql import functions as F
 
 from kinfold import scratch
 from kinfold.functions.keys import all_of, any_of, holds
+from kinfold.functions.names import column
+from kinfold.operators.joins import HotKeys, fits_broadcast
 from kinfold.operators.keysets import LABEL, KeySet, Probe, key_names, keys_of
-from kinfold.plans.relations import Relation, Tables, find_table
+from kinfold.plans.relations import Relation, Tables, find_table, session_of
 from kinfold.plans.routes import Routes
 from kinfold.plans.seeds import KeyTable, Seed
 from kinfold.session import side_by_side
 
-
-@dataclass(frozen=True, eq=False)
-class _Entry:
-    """One way into a table: a seed on it, or a relation from a table with selected rows."""
-
-    origin: Seed | Relation
-    lookups: Sequence[tuple[tuple[str, ...], KeySet]]
+_Lookups = list[tuple[tuple[str, ...], KeySet]]
 
 
 class _Match(NamedTuple):
-    origin: Seed | Relation
     hit: Column
     label: Column | None
 
@@ -38,29 +33,25 @@ class Selection:
     Building a selection reads only key columns: parent by parent, it saves the distinct keys of
     the selected rows. Each table is then split by looking its rows up in those key sets. Rows need
     no identity for that, so a row reached by several routes is selected once, while a row that is
-    stored twice is selected twice.
+    stored twice is selected twice. Relations that form a circle are followed until they add nothing.
 
     Every method can be applied to other `rows` with the table's columns, such as a later version
     of the table or some of its files.
     """
 
-    def __init__(self, tables: Tables, routes: Routes, seeds: Iterable[Seed]):
+    def __init__(
+        self, tables: Tables, routes: Routes, seeds: Iterable[Seed], hot_keys: HotKeys | None = None
+    ):
         self.tables = tables
         self.routes = routes
-        self._entries: dict[str, list[_Entry]] = {table: [] for table in routes.hops}
-        waves = routes.parents_first()
-        if not waves:
-            return
-        spark = tables[waves[0][0]].sparkSession
-        for entry in side_by_side(spark, self._seed_entry, [s for s in seeds if s.table in routes]):
-            self._entries[entry.origin.table].append(entry)
-        for wave in waves:
-            leaving = [relation for table in wave for relation in routes.leaving(table)]
-            wanted = sorted({(r.parent, r.parent_columns) for r in leaving})
-            keys = dict(zip(wanted, side_by_side(spark, lambda w: self.keys(*w), wanted)))
-            for r in leaving:
-                lookup = r.child_columns, keys[r.parent, r.parent_columns]
-                self._entries[r.child].append(_Entry(r, [lookup]))
+        self.hot_keys = hot_keys or HotKeys(tables)
+        # The ways into each table, seeds and relations, with the key sets that they look rows up in.
+        self._entries: dict[str, dict[Seed | Relation, _Lookups]] = {t: {} for t in routes.hops}
+        seeds = [seed for seed in seeds if seed.table in routes]
+        for seed, lookups in zip(seeds, side_by_side(session_of(tables), self._seed_lookups, seeds)):
+            self._entries[seed.table][seed] = lookups
+        for wave in routes.parents_first():
+            self._pass_keys_on(wave)
 
     def selected(self, table: str, rows: DataFrame | None = None) -> DataFrame:
         """The selected rows of a table, unchanged; none if the table has no route."""
@@ -77,34 +68,81 @@ class Selection:
         probe = self._probe(table, rows)
         return probe.rows.withColumn(name, holds(probe.hit)).drop(*probe.helpers)
 
+    def tallies(self, table: str) -> DataFrame:
+        """The table reduced to `n_rows`, `hit` and any label, for when only counts are wanted.
+
+        If a single key decides about the rows and they would have to be shuffled, they are counted
+        per key first.
+        """
+        rows, entries = self.tables[table], self._entries.get(table, {})
+        lookups = [lookup for found in entries.values() for lookup in found]
+        by_key = (
+            len({columns for columns, _ in lookups}) == 1
+            and not any(isinstance(origin, Seed) and origin.reads_rows for origin in entries)
+            and not all(fits_broadcast(keys.saved) for _, keys in lookups)
+        )
+        if by_key:
+            rows = rows.groupBy(*map(column, lookups[0][0])).agg(F.count("*").alias("_n_rows"))
+        probe = self._probe(table, rows, has_hot_keys=not by_key)
+        n_rows = F.col("_n_rows") if by_key else F.lit(1).cast("bigint")
+        label = [] if probe.label is None else [probe.label.alias(LABEL)]
+        return probe.rows.select(n_rows.alias("n_rows"), probe.hit.alias("hit"), *label)
+
     def keys(self, table: str, columns: Sequence[str]) -> KeySet:
         """The values that the selected rows of a table have in `columns`."""
         return KeySet.of(self.selected(table), columns)
 
+    def _pass_keys_on(self, wave: list[str]) -> None:
+        """Give the children of a wave's tables the keys of those tables' selected rows."""
+        leaving = [relation for table in wave for relation in self.routes.leaving(table)]
+        passed: dict[tuple, KeySet] = {}
+        changed = {table for table in wave if self._entries[table]}
+        while changed:
+            wanted = sorted({(r.parent, r.parent_columns) for r in leaving if r.parent in changed})
+            found = side_by_side(session_of(self.tables), lambda key: self.keys(*key), wanted)
+            news = {
+                key: keys
+                for key, keys in zip(wanted, found)
+                if key not in passed or self._differ(passed[key], keys)
+            }
+            passed |= news
+            followed = [r for r in leaving if (r.parent, r.parent_columns) in news]
+            for r in followed:
+                keys = self._crossing(news[r.parent, r.parent_columns], r)
+                self._entries[r.child][r] = [(r.child_columns, keys)]
+            changed = {relation.child for relation in followed} & set(wave)
+
+    def _crossing(self, keys: KeySet, relation: Relation) -> KeySet:
+        return keys
+
+    def _differ(self, earlier: KeySet, later: KeySet) -> bool:
+        return earlier.n_keys != later.n_keys
+
     def _seed_keys(self, keys: KeyTable) -> KeySet:
         return KeySet.of(keys.rows, keys.columns)
 
     def _row_label(self, matches: list[_Match]) -> Column | None:
         return None
 
-    def _seed_entry(self, seed: Seed) -> _Entry:
-        return _Entry(seed, [(keys.columns, self._seed_keys(keys)) for keys in seed.key_tables])
+    def _seed_lookups(self, seed: Seed) -> _Lookups:
+        return [(keys.columns, self._seed_keys(keys)) for keys in seed.key_tables]
 
-    def _probe(self, table: str, rows: DataFrame | None) -> Probe:
+    def _probe(self, table: str, rows: DataFrame | None, has_hot_keys: bool = True) -> Probe:
         rows = self.tables[table] if rows is None else rows
         matches, helpers = [], []
         # Entries on the same columns are joined one after the other, so they share a shuffle.
-        for entry in sorted(self._entries.get(table, ()), key=lambda e: [c for c, _ in e.lookups]):
+        entries = self._entries.get(table, {}).items()
+        for origin, lookups in sorted(entries, key=lambda entry: [names for names, _ in entry[1]]):
             hits, label = [], None
-            if isinstance(entry.origin, Seed):
-                label = entry.origin.label
-                hits = [] if entry.origin.condition is None else [entry.origin.condition]
-            for columns, keys in entry.lookups:
-                probe = keys.probe(rows, columns, str(len(helpers)))
+            if isinstance(origin, Seed):
+                hits, label = [] if origin.condition is None else [origin.condition], origin.label
+            for columns, keys in lookups:
+                hot_keys = partial(self.hot_keys.of, table, columns) if has_hot_keys else list
+                probe = keys.probe(rows, columns, str(len(helpers)), hot_keys)
                 rows, label = probe.rows, label if probe.label is None else probe.label
                 hits.append(probe.hit)
                 helpers += probe.helpers
-            matches.append(_Match(entry.origin, all_of(hits), label))
+            matches.append(_Match(all_of(hits), label))
         label = self._row_label(matches) if matches else None
         return Probe(rows, any_of(match.hit for match in matches), label, helpers)
 
@@ -123,9 +161,9 @@ class LabelledSelection(Selection):
         routes: Routes,
         seeds: Iterable[Seed],
         greatest: bool = False,
-        across: Callable[[Column, Relation], Column] = lambda label, relation: label,
+        across: Callable[[Column, Relation], Column] | None = None,
     ):
-        self._of_rows, self._of_columns = (F.max, F.greatest) if greatest else (F.min, F.least)
+        self._merge_rows, self._merge_columns = (F.max, F.greatest) if greatest else (F.min, F.least)
         self._across = across
         super().__init__(tables, routes, seeds)
 
@@ -137,6 +175,12 @@ class LabelledSelection(Selection):
     def keys(self, table: str, columns: Sequence[str]) -> KeySet:
         return self._merge_by_key(keys_of(self.labelled(table), columns, LABEL), key_names(columns))
 
+    def _crossing(self, keys: KeySet, relation: Relation) -> KeySet:
+        return keys.relabelled(lambda label: self._across(label, relation)) if self._across else keys
+
+    def _differ(self, earlier: KeySet, later: KeySet) -> bool:
+        return super()._differ(earlier, later) or not later.rows.exceptAll(earlier.rows).isEmpty()
+
     def _seed_keys(self, keys: KeyTable) -> KeySet:
         if keys.label is None:
             return super()._seed_keys(keys)
@@ -144,27 +188,35 @@ class LabelledSelection(Selection):
         return self._merge_by_key(labelled, key_names(keys.columns))
 
     def _merge_by_key(self, labelled: DataFrame, keys: list[str]) -> KeySet:
-        return KeySet(scratch.save(labelled.groupBy(*keys).agg(self._of_rows(LABEL).alias(LABEL))))
+        return KeySet(scratch.save(labelled.groupBy(*keys).agg(self._merge_rows(LABEL).alias(LABEL))))
 
     def _merge_in_row(self, labels: list[Column]) -> Column:
-        return self._of_columns(*labels)
+        return self._merge_columns(*labels)
 
     def _row_label(self, matches: list[_Match]) -> Column:
-        offered = [
-            F.when(hit, self._across(label, origin) if isinstance(origin, Relation) else label)
-            for origin, hit, label in matches
-        ]
+        offered = [F.when(hit, label) for hit, label in matches]
         return offered[0] if len(offered) == 1 else self._merge_in_row(offered)
 
+    def _relabelled_entries(self, change: Callable[[str, Column], Column]) -> dict:
+        """The entries with each table's labels passed through `change`, once per key."""
+        entries: dict[str, dict[Seed | Relation, _Lookups]] = {table: {} for table in self._entries}
+        for table, ways_in in self._entries.items():
+            of_table = partial(change, table)
+            for origin, lookups in ways_in.items():
+                entries[table][origin.relabelled(of_table) if isinstance(origin, Seed) else origin] = [
+                    (columns, keys.relabelled(of_table) if LABEL in keys.rows.columns else keys)
+                    for columns, keys in lookups
+                ]
+        return entries
+
 
 def checked_routes(
     tables: Tables, relations: Iterable[Relation], master: str, paths: str = "all"
 ) -> Routes:
-    """`Routes.from_master`, after refusing unknown names and relations that form a circle."""
+    """`Routes.from_master`, after refusing unknown names and keys that cannot be compared."""
     routes = Routes.from_master(relations, find_table(tables, master), paths)
     for relation in routes.relations:
         relation.check(tables)
-    routes.parents_first()
     return routes
 
 
@@ -175,8 +227,10 @@ def cascade(
     return Selection(tables, checked_routes(tables, relations, seed.table, paths), [seed])
 
 
-def with_ancestors(tables: Tables, relations: Iterable[Relation], flag: str) -> Selection:
+def with_ancestors(
+    tables: Tables, relations: Iterable[Relation], flag: str, hot_keys: HotKeys | None = None
+) -> Selection:
     """The rows in which column `flag` is true and, transitively, all their parent rows."""
     seeds = [Seed(table, F.col(flag)) for table, rows in tables.items() if flag in rows.columns]
     routes = Routes.from_masters([r.reversed() for r in relations], [s.table for s in seeds])
-    return Selection(tables, routes, seeds)
+    return Selection(tables, routes, seeds, hot_keys)

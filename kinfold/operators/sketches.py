@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.rows import union_all
-from kinfold.operators.integrity import family_sizes, key_value, per_relation, session_of
+from kinfold.operators.integrity import family_sizes, key_value, per_relation
 from kinfold.operators.keysets import key_names, keys_of
-from kinfold.plans.relations import Relation, Tables
+from kinfold.plans.relations import Relation, Tables, session_of
 
 # Every input split yields a sketch. They are merged in this many groups first, so that no single
 # task has to fetch the sketches of all splits.

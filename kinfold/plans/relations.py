@@ -6,7 +6,7 @@ import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType, NumericType, StructField
 
@@ -22,6 +22,10 @@ CATALOGUE_SCHEMA = (
 MAX_CATALOGUE_ROWS = 100_000
 
 
+def session_of(tables: Tables) -> SparkSession:
+    return getattr(tables, "spark", None) or next(iter(tables.values())).sparkSession
+
+
 def find_table(tables: Tables, name: str) -> str:
     """The lower-case name of a table, which must exist."""
     if name.lower() not in tables:

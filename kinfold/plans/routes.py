@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from kinfold.errors import CycleError, InvalidCall
+from kinfold.errors import InvalidCall
 from kinfold.plans.relations import Relation, Tables, find_table, ids_by_link
 
 
@@ -72,13 +72,26 @@ class Routes:
     def entering(self, table: str) -> list[Relation]:
         return [r for r in self.relations if r.child == table]
 
+    def link_columns(self, table: str) -> list[str]:
+        """The columns of a table that any followed relation joins on."""
+        entering = {name for r in self.entering(table) for name in r.child_columns}
+        return sorted(entering.union(*(r.parent_columns for r in self.leaving(table))))
+
     def parents_first(self) -> list[list[str]]:
-        """The reached tables in waves; every table's parents lie in earlier waves."""
-        return _waves(self.hops, [(r.parent, r.child) for r in self.relations])
+        """The reached tables in waves, each table's parents lying in earlier waves.
+
+        Tables that depend on each other in a circle share a wave.
+        """
+        return _waves(self.hops, self.relations)
 
     def children_first(self) -> list[list[str]]:
-        """The reached tables in waves; every table's children lie in earlier waves."""
-        return _waves(self.hops, [(r.child, r.parent) for r in self.relations])
+        """Like `parents_first`, but with each table's children lying in earlier waves."""
+        return _waves(self.hops, [relation.reversed() for relation in self.relations])
+
+    def circular(self) -> list[Relation]:
+        """The relations that lie on a circle."""
+        wave_of = {table: n for n, wave in enumerate(self.parents_first()) for table in wave}
+        return [r for r in self.relations if wave_of[r.parent] == wave_of[r.child]]
 
     def __contains__(self, table: str) -> bool:
         return table in self.hops
@@ -87,12 +100,14 @@ class Routes:
         return "; ".join(map(str, self.relations))
 
 
-def _waves(tables: Iterable[str], precedes: list[tuple[str, str]]) -> list[list[str]]:
+def _waves(tables: Iterable[str], relations: Sequence[Relation]) -> list[list[str]]:
     waiting, waves = set(tables), []
     while waiting:
-        ready = waiting - {later for earlier, later in precedes if earlier in waiting}
+        pending = [r for r in relations if r.parent in waiting]
+        ready = waiting - {r.child for r in pending}
         if not ready:
-            raise CycleError(f"the relations among {sorted(waiting)} form a circle")
+            below = {table: Routes.from_masters(pending, [table]) for table in waiting}
+            ready = {t for t in waiting if all(o in below[t] for o in waiting if t in below[o])}
         waves.append(sorted(ready))
         waiting -= ready
     return waves

@@ -68,6 +68,11 @@ class Seed:
         """Rows for which any condition is true."""
         return cls(find_table(tables, table), condition)
 
+    @property
+    def reads_rows(self) -> bool:
+        """Whether the seed looks at more of a master row than the columns of its key tables."""
+        return self.condition is not None or self.label is not None
+
     def narrowed_to(self, other: Seed) -> Seed:
         """The rows that are seeds of both."""
         conditions = [seed.condition for seed in (self, other) if seed.condition is not None]

@@ -12,7 +12,7 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -73,6 +73,10 @@ class Saved:
     measures: dict[str, Any]
     folder: OwnFolder
 
+    def view(self, rows: DataFrame) -> Saved:
+        """The same table seen through a projection or filter of its rows."""
+        return replace(self, rows=rows)
+
     def discard(self) -> None:
         self.folder.remove()
 

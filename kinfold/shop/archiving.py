@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from contextlib import suppress
 from dataclasses import replace
 from uuid import uuid4
@@ -11,15 +12,21 @@ from pyspark.sql import functions as F
 
 from kinfold.errors import RunPaused, VerificationError
 from kinfold.functions.names import quoted
-from kinfold.functions.rows import union_all
 from kinfold.jobs import cascade, restore, schemas
 from kinfold.jobs.run import Run
+from kinfold.operators.integrity import count_rows
 from kinfold.operators.reports import control_totals, rows_per_key, stack_keys
 from kinfold.plans.relations import CATALOGUE_SCHEMA, Catalogue
 from kinfold.plans.routes import Routes
 from kinfold.plans.seeds import Seed
 from kinfold.session import small_frame
-from kinfold.shop.schema import LINES_OF_ORDER, ORDERS_OF_CUSTOMER, REFUNDS_OF_ORDER, Shop
+from kinfold.shop.schema import (
+    LINES_OF_ORDER,
+    ORDERS_OF_CUSTOMER,
+    REFUNDS_OF_ORDER,
+    Shop,
+    by_referenceid,
+)
 from kinfold.sources.base import Layout, SchemaSource
 from kinfold.sources.warehouse import Warehouse
 
@@ -197,21 +204,24 @@ def restore_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archive_small_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The everyday call: move customer 207, rewriting only the files that hold any of its rows.
+def restore_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive voucher payments, then trial customers; which parents would the first run now miss?"""
+    shop = Shop(spark, data_dir)
+    first, second = shop.run(1), shop.run(2)
+    cascade.archive_cascade(first, shop.catalogue, shop.seed("payments", "paymethod", "voucher"))
+    cascade.archive_cascade(second, shop.catalogue, shop.seed("customers", "segment", "trial"))
+    return by_referenceid(restore.restore_conflicts(first, shop.relations))
 
-    The live copy is clustered by each table's first column, so that those are few.
-    """
+
+def archive_small_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The everyday call: move customer 207, rewriting only the files that hold any of its rows."""
     shop = Shop(spark, data_dir)
     run = shop.run()
-    run.live.put_all(
-        {
-            table: rows.repartitionByRange(
-                max(MIN_FILES_PER_TABLE, rows.rdd.getNumPartitions()), rows.columns[0]
-            )
-            for table, rows in shop.tables.items()
-        }
-    )
+    layouts = {
+        table: Layout(max_rows_per_file=math.ceil(n_rows / MIN_FILES_PER_TABLE))
+        for table, n_rows in count_rows(shop.tables).items()
+    }
+    run.live.put_all(shop.tables, layouts)
     customer = shop.seed("customers", "customernumber", 207)
     cascade.archive_cascade(run, shop.catalogue, customer, changed_files_only=True)
     left = control_totals(shop.tables, table_retained=run.live).select("table_name", "n_table_retained")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinfold.operators import integrity, profiling
 from kinfold.operators.selection import cascade
-from kinfold.shop.schema import BUSINESS_TABLES, Shop, by_referenceid
+from kinfold.shop.schema import BUSINESS_TABLES, REFUNDS_OF_LINE, Shop, by_referenceid
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,17 @@ def discover_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = [f"{table}.{shop.tables[table].columns[0]}" for table in keyed]
     found = profiling.discover_relations(shop.tables, keys)
     return found.withColumn("declared", F.concat_ws(">", "parent", "child").isin(declared))
+
+
+def refunds_without_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refunds that name an order line, by order and line number, that does not exist."""
+    return integrity.orphan_rows(Shop(spark, data_dir).tables, REFUNDS_OF_LINE)
+
+
+def erasure_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the ids of the customers on the erasure list would survive their cascade."""
+    shop = Shop(spark, data_dir)
+    erased = cascade(shop.tables, shop.relations, shop.listed("erase"))
+    remaining = {table: erased.retained(table) for table in shop.tables}
+    remaining["archived_orders"] = shop.read("archived_orders")
+    return profiling.find_mentions(remaining, erased.selected("customers").select("customerid"))

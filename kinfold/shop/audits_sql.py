@@ -1,6 +1,6 @@
 """What the jobs in `audits` must return."""
 
-from kinfold.shop.cascade_sql import SHOP, spread_shortest, stacked, total
+from kinfold.shop.cascade_sql import SHOP, on_list, seeds, spread, spread_shortest, stacked, total
 
 _MISSING = "SELECT referenceid, value AS missing_value, table_name AS child_table, count(*) AS n_rows"
 _ARCHIVED_VALUES = stacked(
@@ -66,3 +66,17 @@ SELECT *, EXISTS (
   SELECT 1 FROM known WHERE parent_table || '.' || parent_column = parent
     AND child_table || '.' || child_column = child) AS declared
 FROM pairs WHERE n_found * 10 >= n_values * 9"""
+
+REFUNDS_WITHOUT_LINE = """
+SELECT * FROM refunds ANTI JOIN orderdetails USING (orderid, linenumber)
+WHERE orderid IS NOT NULL AND linenumber IS NOT NULL"""
+
+ERASURE_LEFTOVERS = f"""{SHOP},
+{spread("picked", seeds("customers", on_list("erase")))},
+remaining(name, value) AS (
+  SELECT table_name || '.' || column_name, value FROM cells ANTI JOIN picked USING (table_name, rid)
+  UNION ALL {_ARCHIVED_VALUES})
+SELECT split_part(name, '.', 1) AS table_name, split_part(name, '.', 2) AS column_name,
+  count(DISTINCT value) AS n_values, count(*) AS n_rows
+FROM remaining WHERE value IN (SELECT customerid FROM customers WHERE {on_list("erase")})
+GROUP BY name"""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,11 +71,10 @@ def predict_dormancy(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in ("customer_orders", "archived_orders")
     )
     events = scratch.save(orders.dropna().distinct().drop("orderid").toDF("owner", "at")).rows
-    as_of, path = date(TRIAL_YEAR, 1, 1), f"{shop.work_dir}/dormancy_model"
+    as_of = date(TRIAL_YEAR, 1, 1)
     horizon_days = (date(TRIAL_YEAR + 1, 1, 1) - as_of).days
-    dormancy.fit_dormancy(events, as_of, horizon_days).save(path)
-    histories = dormancy.activity(events, as_of, horizon_days)
-    scored = dormancy.score_dormancy(PipelineModel.load(path), histories)
+    model = shop.store("models").put("dormancy", dormancy.fit_dormancy(events, as_of, horizon_days))
+    scored = dormancy.score_dormancy(model, dormancy.activity(events, as_of, horizon_days))
     return scored.toDF("customerid", "n_orders", "last_orderedat", "dormant", "score")
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from kinfold import scratch
 from kinfold.functions.keys import key_sum
 from kinfold.functions.rows import comparable_rows, union_all
-from kinfold.jobs import extracts, policies, sweeps
+from kinfold.jobs import extracts, policies, sweeps, upkeep
 from kinfold.jobs.cascade import archive_cascade
+from kinfold.operators.joins import lookup
 from kinfold.operators.reports import control_totals, rows_per_key, stack_keys
 from kinfold.plans.relations import Tables
 from kinfold.shop.schema import (
@@ -22,6 +23,7 @@ from kinfold.shop.schema import (
     REFUNDS_OF_PAYMENT,
     Shop,
 )
+from kinfold.sources.archive import Archive
 from kinfold.sources.base import FolderSource
 
 
@@ -35,11 +37,14 @@ def archive_with_holds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_aged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the orders from before 2021 with their dependants, filed by order year."""
-    shop = Shop(spark, data_dir)
-    run, cutoff = shop.run(), date(2021, 1, 1)
-    policies.archive_aged(run, shop.catalogue, "customer_orders", "orderedat", cutoff, "order_year")
-    totals = _totals_per(F.col("order_year"), run.archive)
-    return totals.select("table_name", "order_year", "n_rows", "key_sum")
+    return _totals_per_year(_aged_archive(Shop(spark, data_dir)))
+
+
+def expire_archived_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of that archive once the years before 2020 are dropped as past retention."""
+    archive = _aged_archive(Shop(spark, data_dir))
+    upkeep.expire_partitions(archive, "order_year", below=2020)
+    return _totals_per_year(archive)
 
 
 def archive_dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,10 +153,21 @@ def sample_with_dependants(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = store["orderdetails"].groupBy("orderid").agg(F.count("*").alias("n_lines"))
     orders = store["customer_orders"].select("customerid", "orderid").distinct()
     n_lines = F.zeroifnull(F.sum("n_lines")).alias("n_lines")
-    counts = _per_customer(store, orders.join(scratch.save(lines).rows, "orderid"), n_lines)
+    counts = _per_customer(store, lookup(orders, scratch.save(lines), ["orderid"]), n_lines)
     return counts.filter(F.col("n_customers") > 0)
 
 
+def _aged_archive(shop: Shop) -> Archive:
+    run, cutoff = shop.run(), date(2021, 1, 1)
+    policies.archive_aged(run, shop.catalogue, "customer_orders", "orderedat", cutoff, "order_year")
+    return run.archive
+
+
+def _totals_per_year(archive: Archive) -> DataFrame:
+    totals = _totals_per(F.col("order_year"), archive)
+    return totals.select("table_name", "order_year", "n_rows", "key_sum")
+
+
 def _totals_per(group: Column, archive: Tables) -> DataFrame:
     keys = stack_keys(archive, group)
     return keys.groupBy(keys.columns[-1], "table_name").agg(

@@ -27,6 +27,8 @@ ARCHIVE_AGED_ORDERS = f"""{SHOP},
 {spread("picked", seeds("customer_orders", "orderedat < '2021-01-01'", label="year(orderedat)"))}
 SELECT table_name, label::INT AS order_year, {_BY_LEAST_LABEL}"""
 
+EXPIRE_ARCHIVED_YEARS = f"{ARCHIVE_AGED_ORDERS} HAVING label >= 2020"
+
 ARCHIVE_DORMANT_CUSTOMERS = f"""{SHOP},
 active AS (
   SELECT customerid FROM customer_orders WHERE orderedat >= '2022-01-01'

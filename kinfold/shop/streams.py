@@ -106,7 +106,7 @@ def stream_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def _feed(shop: Shop, job: Callable[..., DataStreamWriter], **schemas: str) -> None:
     source = shop.source(*schemas)
     tables = [shop.spark.read.schema(s).parquet(source.location(t)) for t, s in schemas.items()]
-    backfill(tables, job, f"{shop.work_dir}/feed")
+    backfill(tables, job, shop.work_dir)
 
 
 def _maintain(

@@ -48,16 +48,9 @@ class Archive(TableStore):
         run = F.lit(run_id) if filed_under is None else column(filed_under)
         rows = rows.withColumn(self.run_column, run.cast("bigint")).drop(filed_under or "")
         state = self.state(name) if name in self else TableState(rows.schema.jsonValue(), layout)
-        folders = (*state.layout.partition_by, *state.layout.divide_by)
-        return self.stage_onto(
-            name,
-            _without(state, run_id),
-            # Selected rows are scattered thinly over the input's splits; pack them into full files.
-            rows.hint("rebalance", *map(column, folders)),
-            run_id=run_id,
-            basis=basis,
-            mixed=filed_under is not None,
-        )
+        state = replace(_without(state, run_id), layout=state.layout.extended_by(layout))
+        mixed = filed_under is not None
+        return self.stage_onto(name, state, rows, pack=True, run_id=run_id, basis=basis, mixed=mixed)
 
     def add(self, name: str, rows: DataFrame, run_id: int, basis: str | None = None) -> None:
         """Stage and publish one run's rows for one table."""
@@ -97,12 +90,18 @@ class Archive(TableStore):
         return 1 if greatest is None else greatest + 1
 
     def withdraw(self, run_id: int, unless_basis: str | None = None) -> None:
-        """Take back whatever a run has written, except copies with the given basis."""
-        names = [name for name in self if self.part_of(name, run_id)]
+        """Take back whatever a run has written, except copies with the given basis.
+
+        Folders that this very object wrote for the run are removed; others become `superseded`.
+        """
+        parts = {name: part for name in self if (part := self.part_of(name, run_id))}
         if unless_basis is not None:
-            names = [name for name in names if not self.has_copy(name, run_id, unless_basis)]
-        if names:
-            self.publish({name: _without(self.state(name), run_id) for name in names})
+            parts = {name: part for name, part in parts.items() if part.tags["basis"] != unless_basis}
+        if parts:
+            self.publish({name: _without(self.state(name), run_id) for name in parts})
+        for part in parts.values():
+            if part.folder in self._published:
+                self._published.pop(part.folder).remove()
 
     def remove_run(self, run_id: int, names: Iterable[str]) -> None:
         """Remove the rows filed under a run. Only shared folders that hold some are rewritten."""

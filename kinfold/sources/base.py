@@ -20,11 +20,25 @@ class Layout:
     """How a table's files are spread over folders.
 
     `partition_by` is Spark's usual partitioning. It turns empty text into null, so free text goes
-    in `divide_by`: there the value stays in the files and only lends the folder a safe name.
+    in `divide_by`: there the value stays in the files and only lends the folder a safe name. A
+    `max_rows_per_file` above 0 keeps files small, so that removing a few rows rewrites little.
     """
 
     partition_by: tuple[str, ...] = ()
     divide_by: tuple[str, ...] = ()
+    max_rows_per_file: int = 0
+
+    @classmethod
+    def from_json(cls, layout: dict) -> Layout:
+        return cls(tuple(layout["partition_by"]), tuple(layout["divide_by"]), layout["max_rows_per_file"])
+
+    def extended_by(self, other: Layout) -> Layout:
+        """A layout with the folders of both."""
+        return Layout(
+            tuple(dict.fromkeys(self.partition_by + other.partition_by)),
+            tuple(dict.fromkeys(self.divide_by + other.divide_by)),
+            other.max_rows_per_file or self.max_rows_per_file,
+        )
 
 
 class Source(Mapping[str, DataFrame]):

@@ -34,6 +34,10 @@ class LogEntry(NamedTuple):
     def no_path(cls, master: str, table: str) -> LogEntry:
         return cls("no_path", "warning", table, 0, f"no path from {master} to {table}")
 
+    @classmethod
+    def warning(cls, event: str, message: str) -> LogEntry:
+        return cls(event, "warning", None, None, message)
+
     @classmethod
     def finished(cls, message: str) -> LogEntry:
         return cls("finished", "info", None, None, message)

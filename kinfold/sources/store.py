@@ -9,7 +9,7 @@ number of tables, at the moment that file appears.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from kinfold import files
 from kinfold.errors import ConcurrentWriteError, InvalidCall
+from kinfold.functions.keys import is_one_of
 from kinfold.functions.names import column, folder_name
 from kinfold.functions.rows import conform, union_all
 from kinfold.session import side_by_side
@@ -35,6 +36,7 @@ class Part:
 
     folder: str
     n_rows: int
+    layout: Layout
     tags: dict[str, Any]
 
 
@@ -52,12 +54,15 @@ class TableState:
         """Just these parts of the table."""
         return TableState(self.schema, self.layout, parts)
 
+    def without_files(self, paths: Iterable[str]) -> TableState:
+        return replace(self, dropped_files=(*self.dropped_files, *paths))
+
     @classmethod
     def from_json(cls, state: dict) -> TableState:
         return cls(
             state["schema"],
-            Layout(**{name: tuple(columns) for name, columns in state["layout"].items()}),
-            tuple(Part(**part) for part in state["parts"]),
+            Layout.from_json(state["layout"]),
+            tuple(Part(**part | {"layout": Layout.from_json(part["layout"])}) for part in state["parts"]),
             state["on_base"],
             tuple(state["dropped_files"]),
         )
@@ -74,7 +79,8 @@ class TableStore(Source):
         super().__init__(spark)
         self.root = files.qualified(spark, root)
         self._base = base
-        self._written: dict[str, files.OwnFolder] = {}
+        self._staged: dict[str, files.OwnFolder] = {}
+        self._published: dict[str, files.OwnFolder] = {}
         if base is not None:
             files.ensure_apart(spark, self.root, base.locations())
         self.refresh()
@@ -129,15 +135,15 @@ class TableStore(Source):
         state = state or self.state(name)
         schema = StructType.fromJson(state.schema)
         scans = [self._base[name]] if state.on_base else []
-        if state.parts:
-            scans.append(self._scan(name, state, division or {}))
+        for layout in dict.fromkeys(part.layout for part in state.parts):
+            scans.append(self._scan(name, state, layout, division or {}))
         if not scans:
             nothing = conform(self.spark.range(0).drop("id"), schema)
             return nothing.withColumn(FILE, F.lit("")) if with_file else nothing
         if with_file or state.dropped_files:
             scans = [
                 scan.withColumn(FILE, scan.metadataColumn("_metadata")["file_path"]).filter(
-                    ~F.col(FILE).isin(*state.dropped_files)
+                    ~is_one_of(FILE, state.dropped_files)
                 )
                 for scan in scans
             ]
@@ -151,21 +157,27 @@ class TableStore(Source):
         empty = TableState(rows.schema.jsonValue(), layout or self.layout(name))
         return self.stage_onto(name, empty, rows)
 
-    def stage_onto(self, name: str, state: TableState, rows: DataFrame, **tags: Any) -> TableState:
-        """Write `rows` as one more part of `state`. Columns match by name; new ones are added."""
-        schema = _widened(StructType.fromJson(state.schema), rows.schema)
-        folders = {_folder_column(key): folder_name(column(key)) for key in state.layout.divide_by}
-        folder = files.OwnFolder(self.spark, f"{self.root}/{checked_name(name)}", f"{_PART}=")
-        self._written[folder.name] = folder
+    def stage_onto(
+        self, name: str, state: TableState, rows: DataFrame, pack: bool = False, **tags: Any
+    ) -> TableState:
+        """Write `rows` as one more part of `state`. Columns match by name; new ones are added.
+
+        `pack` shuffles the rows into full files, for rows that are scattered thinly over many tasks.
+        """
+        schema, layout = _widened(StructType.fromJson(state.schema), rows.schema), state.layout
+        divisions = {_folder_column(key): folder_name(column(key)) for key in layout.divide_by}
+        folders = [*layout.partition_by, *divisions]
+        rows = conform(rows, schema)
+        if divisions:
+            rows = rows.withColumns(divisions)
+        if pack:
+            rows = rows.hint("rebalance", *map(column, folders))
+        target = files.OwnFolder(self.spark, f"{self.root}/{checked_name(name)}", f"{_PART}=")
+        self._staged[target.name] = target
         observation = Observation()
-        (
-            conform(rows, schema)
-            .withColumns(folders)
-            .observe(observation, F.count("*").alias("n_rows"))
-            .write.partitionBy(*state.layout.partition_by, *folders)
-            .parquet(folder.path)
-        )
-        part = Part(folder.name, observation.get["n_rows"], tags)
+        writer = rows.observe(observation, F.count("*").alias("n_rows")).write.partitionBy(*folders)
+        writer.option("maxRecordsPerFile", layout.max_rows_per_file).parquet(target.path)
+        part = Part(target.name, observation.get["n_rows"], layout, tags)
         return replace(state, schema=schema.jsonValue(), parts=(*state.parts, part))
 
     def stage_append(
@@ -174,9 +186,7 @@ class TableStore(Source):
         """Write `rows` as an addition to the table, or as the replacement of some of its files."""
         if name not in self:
             return self.stage(name, rows)
-        state = self.state(name)
-        state = replace(state, dropped_files=(*state.dropped_files, *instead_of_files))
-        return self.stage_onto(name, state, rows)
+        return self.stage_onto(name, self.state(name).without_files(instead_of_files), rows)
 
     def stage_merge(
         self,
@@ -207,24 +217,30 @@ class TableStore(Source):
         for name, state in changes.items():
             self._opened.pop(name, None)
             for part in state.parts:
-                self._written.pop(part.folder, None)
+                if part.folder in self._staged:
+                    self._published[part.folder] = self._staged.pop(part.folder)
 
     def put(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace one table by `rows`, and return it as read back."""
         self.publish({name: self.stage(name, rows, layout)})
         return self[name]
 
-    def put_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def put_all(
+        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None
+    ) -> None:
         """Replace several tables, writing them side by side and publishing them together."""
-        staged = side_by_side(self.spark, lambda name: self.stage(name, tables[name]), tables)
-        self.publish(dict(zip(tables, staged)))
+
+        def stage(name: str) -> TableState:
+            return self.stage(name, tables[name], (layouts or {}).get(name))
+
+        self.publish(dict(zip(tables, side_by_side(self.spark, stage, tables))))
 
     def discard_staged(self) -> None:
         """Remove the folders that this object has written and that were never published."""
         self.refresh()
         in_use = {part.folder for state in self._tables.values() for part in state.parts}
-        while self._written:
-            name, folder = self._written.popitem()
+        while self._staged:
+            name, folder = self._staged.popitem()
             if name not in in_use:
                 folder.remove()
 
@@ -245,14 +261,15 @@ class TableStore(Source):
     def _open(self, name: str) -> DataFrame:
         return self.read(name) if name in self._tables else self._base[name]
 
-    def _scan(self, name: str, state: TableState, division: Mapping[str, Any]) -> DataFrame:
+    def _scan(self, name: str, state: TableState, layout: Layout, division: Mapping) -> DataFrame:
+        """The parts that were written in one layout."""
         schema = StructType.fromJson(state.schema).add(_PART, "string")
-        for key in state.layout.divide_by:
+        for key in layout.divide_by:
             schema.add(_folder_column(key), "string")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        rows = reader.parquet(*(self.path(name, part) for part in state.parts))
-        for key, value in division.items():
-            rows = rows.filter(column(_folder_column(key)).eqNullSafe(folder_name(F.lit(value))))
+        rows = reader.parquet(*(self.path(name, part) for part in state.parts if part.layout == layout))
+        for key in division.keys() & layout.divide_by:
+            rows = rows.filter(column(_folder_column(key)).eqNullSafe(folder_name(F.lit(division[key]))))
         return rows
 
     def _record_path(self, version: int) -> str:
@@ -262,6 +279,11 @@ class TableStore(Source):
         return json.loads(files.read_text(self.spark, self._record_path(version)))
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that hold any of these rows: no more names than Spark has already listed."""
+    return sorted(row[0] for row in rows.select(FILE).distinct().collect())
+
+
 def _folder_column(name: str) -> str:
     return f"_{name}"
 

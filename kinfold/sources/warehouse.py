@@ -38,3 +38,9 @@ class Warehouse:
             root = f"{self.root}/archives/{name}"
             self._archives[name] = Archive(self.spark, root, base, run_column)
         return self._archives[name]
+
+    def superseded(self) -> list[str]:
+        """The paths that no live, archive or record table reads any more."""
+        names = files.list_names(self.spark, f"{self.root}/archives")
+        stores = [self.live, self.records, *map(self.archive, names)]
+        return [path for store in stores for path in store.superseded()]

@@ -37,12 +37,14 @@ def follow_distances(edges: DataFrame, source: object, distances: KeyedTable) ->
         no_gain = (F.col("node") == F.col("known")) & (F.col("dist") <= F.col("value"))
 
         def gains(nodes: DataFrame, over: DataFrame) -> DataFrame:
-            offers = over.join(nodes.withColumnRenamed("node", "src"), "src").select(
-                F.col("dst").alias("node"), (F.col("value") + F.col("cost")).alias("value")
+            offers = (
+                over.join(nodes.withColumnRenamed("node", "src"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.min(F.col("value") + F.col("cost")).alias("value"))
             )
             return offers.join(known.toDF("known", "dist"), no_gain, "left_anti")
 
-        first = gains(known, new_links).groupBy("node").agg(F.min("value").alias("value"))
+        first = gains(known, new_links)
         lowered = settle(first, lambda nodes: gains(nodes, all_links)).toDF("node", "dist")
         changed = lowered if distances.exists() else union_all([lowered, origin])
         return {_LINKS: links, distances.name: distances.stage_upsert(changed)}

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from kinfold import scratch
+from kinfold.files import OwnFolder, list_names
 from kinfold.session import side_by_side
 from kinfold.sources.keyed import KeyedTable
 from kinfold.sources.store import TableState, TableStore
@@ -41,11 +43,22 @@ def backfill(
     after each delivery and resumes from its checkpoint, as it would on a schedule.
     """
     spark = tables[0].sparkSession
-    inboxes = [f"{folder}/inbox_{position}" for position in range(len(tables))]
-    for portions in zip(*(rows.randomSplit([1.0] * deliveries, seed=0) for rows in tables)):
-        side_by_side(spark, lambda p: p[0].write.mode("append").parquet(p[1]), zip(portions, inboxes))
-        streams = [read_inbox(spark, inbox, rows.schema) for inbox, rows in zip(inboxes, tables)]
-        drain(job(*streams), f"{folder}/checkpoint")
+    feed = OwnFolder(spark, folder, "feed-")
+
+    def divide(position: int) -> None:
+        rows, outbox = tables[position], f"{feed.path}/outbox_{position}"
+        numbered = rows.withColumn("_delivery", F.floor(F.rand(seed=0) * deliveries))
+        numbered.write.partitionBy("_delivery").parquet(outbox)
+        for empty in {f"_delivery={n}" for n in range(deliveries)} - set(list_names(spark, outbox)):
+            rows.filter(F.lit(False)).write.parquet(f"{outbox}/{empty}")
+
+    side_by_side(spark, divide, range(len(tables)))
+    for delivery in range(deliveries):
+        streams = []
+        for position, rows in enumerate(tables):
+            feed.move(f"outbox_{position}/_delivery={delivery}", f"inbox_{position}/{delivery}")
+            streams.append(read_inbox(spark, f"{feed.path}/inbox_{position}/*", rows.schema))
+        drain(job(*streams), f"{feed.path}/checkpoint")
 
 
 def for_each_batch(
