@@ -50,7 +50,6 @@ def _move(warehouse: Warehouse, catalogue: Catalogue, options: argparse.Namespac
         options.archive,
         run_id=options.run_id,
         paths=options.paths,
-        changed_files_only=options.changed_files_only,
     )
     return _outcomes(_run(warehouse, options))
 
@@ -111,8 +110,6 @@ def _parser() -> argparse.ArgumentParser:
     run = argparse.ArgumentParser(add_help=False)
     run.add_argument("--run-id", type=int, required=True, help="give it again to resume the run")
     run.add_argument("--archive", default="archive", help="the archive schema")
-    rewrite = argparse.ArgumentParser(add_help=False)
-    rewrite.add_argument("--changed-files-only", action="store_true", help="best for few rows")
     queue = argparse.ArgumentParser(add_help=False)
     queue.add_argument("queue", help="the table of JSON requests")
     queue.add_argument("--entrypoint", choices=("schema", "table"), default="schema")
@@ -120,8 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, action, parents, purpose in (
         ("dry-run", _dry_run, [seed], "count the rows that a call would move"),
-        ("archive", _move, [seed, run, rewrite], "move a seed and its dependants to an archive"),
-        ("delete", _move, [seed, run, rewrite], "delete a seed and its dependants"),
+        ("archive", _move, [seed, run], "move a seed and its dependants to an archive"),
+        ("delete", _move, [seed, run], "delete a seed and its dependants"),
         ("requests", _queue, [queue, run], "carry out a queue of requests as one run"),
         ("restore", _restore, [run], "put a run's rows back"),
         ("abandon", _abandon, [run], "withdraw the copies of an unfinished run"),

@@ -93,5 +93,5 @@ def nearest_root(edges: DataFrame) -> DataFrame:
         at_home = F.struct(F.lit(0).cast("bigint").alias("dist"), F.col("node").alias("root"))
         roots = nodes.join(entered, "node", "left_anti").withColumn("value", at_home)
         onward = F.col("value").withField("dist", F.col("value.dist") + F.col("cost"))
-        reached = spread(index, roots, onward)
+        reached = spread(index, roots, onward).rows
     return nodes.join(reached, "node", "left").select("node", "value.root", "value.dist")

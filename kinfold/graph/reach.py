@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from kinfold import scratch
 from kinfold.functions.rows import union_all
 from kinfold.graph.traversal import LinkIndex, nodes_of, require_node, spread
+from kinfold.operators.joins import lookup
 
 
 def descendants(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` that any of the `sources` reaches, themselves included, with the fewest `hops`."""
     with LinkIndex(edges.select("src", "dst")) as index:
-        return _hops_from(index, sources.select("node").distinct())
+        return _hops_from(index, sources.select("node").distinct()).rows
 
 
-def _hops_from(index: LinkIndex, sources: DataFrame) -> DataFrame:
+def _hops_from(index: LinkIndex, sources: DataFrame) -> scratch.Saved:
     reached = spread(index, sources.withColumn("value", F.lit(0)), F.col("value") + 1)
-    return reached.withColumnRenamed("value", "hops")
+    return reached.view(reached.rows.withColumnRenamed("value", "hops"))
 
 
 def unreachable_nodes(edges: DataFrame, source: object, over: DataFrame | None = None) -> DataFrame:
@@ -35,11 +36,11 @@ def exclusive_dependants(edges: DataFrame, source: object) -> DataFrame:
     start = require_node(edges, source)
     with LinkIndex(edges.select("src", "dst").filter(F.col("dst") != source)) as index:
         inside = _hops_from(index, start)
-        outside = nodes_of(index.links).join(inside, "node", "left_anti")
-        entered = index.follow(outside).select(F.col("dst").alias("node")).distinct()
-        entered = entered.join(inside, "node", "left_semi").withColumn("value", F.lit(True))
-        shared = spread(index, entered)
-    return inside.join(shared, "node", "left").select(
+        starts_inside = inside.view(inside.rows.select(F.col("node").alias("src")))
+        from_outside = lookup(index.links, starts_inside, ["src"], "left_anti")
+        entered = from_outside.select(F.col("dst").alias("node"), F.lit(True).alias("value")).distinct()
+        shared = spread(index, entered.join(inside.rows, "node", "left_semi"))
+    return inside.rows.join(shared.rows, "node", "left").select(
         "node", "hops", F.isnull("value").alias("exclusive")
     )
 
@@ -59,8 +60,8 @@ def approx_descendant_counts(edges: DataFrame, log2_entries: int = 10) -> DataFr
             nodes_of(edges).groupBy("node").agg(itself),
             merge=lambda offered: F.theta_union_agg(offered, log2_entries),
         )
-        estimates = sketches.select("node", F.theta_sketch_estimate("value").alias("est_reach"))
-        children = index.links.select(F.col("dst").alias("node"), F.lit(True).alias("is_child"))
+        estimates = sketches.rows.select("node", F.theta_sketch_estimate("value").alias("est_reach"))
+        children = index.links.distinct().select(F.col("dst").alias("node"), F.lit(True).alias("is_child"))
         counts = (
             union_all([estimates, children])
             .groupBy("node")

@@ -52,7 +52,7 @@ def graph_levels(edges: DataFrame, allow_cycles: bool = False) -> Levels:
             if not state.measures["n_ready"]:
                 break
             ranked = state.rows.filter(ready).select("node", F.lit(level).alias("level"))
-            rest = waiting(state.rows.filter(blocked), ends(index.follow(ranked), -1))
+            rest = waiting(state.rows.filter(blocked), ends(index.follow(state.view(ranked)), -1))
             rows = union_all([rest, ranked, state.rows.filter(F.isnull("waiting"))])
             previous, state = state, scratch.save(rows, **figures)
             previous.discard()
@@ -186,5 +186,5 @@ def _first_relatives(edges: DataFrame, salt: int) -> scratch.Saved:
         for downward in (True, False)
     )
     group = F.struct(ancestor.alias("ancestor"), descendant.alias("descendant"))
-    colours = firsts.groupBy(F.col("node.name").alias("node")).agg(group.alias("group"))
+    colours = firsts.rows.groupBy(F.col("node.name").alias("node")).agg(group.alias("group"))
     return scratch.save(colours)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +10,14 @@ from pyspark.sql import functions as F
 from kinfold import scratch
 from kinfold.errors import InvalidCall
 from kinfold.functions.rows import union_all
-
-MIN_LINKS_PER_TASK = 20_000
-MAX_LINKS_PER_TASK = 4_000_000
+from kinfold.operators.joins import (
+    SALT,
+    find_hot_keys,
+    fits_broadcast,
+    shuffle_width,
+    with_every_salt,
+    with_salt,
+)
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -30,68 +34,48 @@ def require_node(edges: DataFrame, node: object) -> DataFrame:
 
 
 class LinkIndex:
-    """A graph's links, partitioned once so that each step of a traversal moves only its frontier.
+    """A graph's links, prepared for being followed many times. Use it in a `with` block.
 
-    Self-links are left out and parallel links are merged into the cheapest. Links lie in the
-    partition of their start node, except those of *hubs*, nodes with more links than fit in one
-    partition, which are dealt out over all partitions. Use it in a `with` block.
+    While the frontier is small it is broadcast, and the links are only scanned. Once it outgrows
+    that, the links are partitioned by their start node, once, and from then on each step moves only
+    the frontier. The links of a node with very many are dealt out over all partitions.
     """
 
-    def __init__(self, edges: DataFrame, min_links_per_task: int = MIN_LINKS_PER_TASK):
-        links = edges.filter(F.col("src") != F.col("dst"))
-        if "cost" in edges.columns:
-            links = links.groupBy("src", "dst").agg(F.min("cost").cast("bigint").alias("cost"))
-        else:
-            links = links.select("src", "dst").distinct()
-        self._saved = scratch.save(links)
-        self.links, n_links = self._saved.rows, self._saved.n_rows
-
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        self._n_lanes = max(
-            math.ceil(n_links / MAX_LINKS_PER_TASK), min(cores, n_links // min_links_per_task), 1
-        )
-        self._hubs = []
-        if self._n_lanes > 1:
-            # There are fewer hubs than partitions, since each has over a partition's share.
-            degrees = self.links.groupBy("src").count()
-            hubs = degrees.filter(F.col("count") > n_links / self._n_lanes)
-            self._hubs = [row.src for row in hubs.collect()]
-        lane = F.when(self._is_hub(), F.pmod(F.hash("dst"), F.lit(self._n_lanes))).otherwise(0)
-        self._indexed = (
-            self.links.withColumn("_lane", lane)
-            .repartition(self._n_lanes, *self._join_keys())
-            .sortWithinPartitions(*self._join_keys())
-            .persist()
-        )
-        self._indexed.count()
-
-    def follow(self, frontier: DataFrame) -> DataFrame:
-        """Each link that leaves a frontier `node`, with the frontier's other columns."""
-        starts = frontier.withColumnRenamed("node", "src")
-        if self._hubs:
-            last_lane = F.when(self._is_hub(), self._n_lanes - 1).otherwise(0)
-            starts = starts.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
-        return self._indexed.join(starts, self._join_keys()).drop("_lane")
-
-    def _is_hub(self) -> Column:
-        return F.col("src").isin(self._hubs)
-
-    def _join_keys(self) -> list[str]:
-        return ["src", "_lane"] if self._hubs else ["src"]
+    def __init__(self, edges: DataFrame):
+        self.links = edges.filter(F.col("src") != F.col("dst"))
+        self._partitioned: DataFrame | None = None
+        self._hubs: list[int] = []
+
+    def follow(self, frontier: scratch.Saved) -> DataFrame:
+        """Each link, self-links aside, that leaves a frontier `node`, with that node's columns."""
+        starts = frontier.rows.withColumnRenamed("node", "src")
+        if self._partitioned is None:
+            if fits_broadcast(frontier):
+                return self.links.join(F.broadcast(starts), "src")
+            self._partition()
+        starts = with_every_salt(starts, ["src"], self._hubs, self.links.select("src").schema)
+        return self._partitioned.join(starts, ["src", SALT]).drop(SALT)
+
+    def _partition(self) -> None:
+        self._hubs = find_hot_keys(self.links, ["src"])
+        salted = with_salt(self.links, ["src"], self._hubs)
+        placed = salted.repartition(shuffle_width(salted.sparkSession), "src", SALT)
+        self._partitioned = placed.sortWithinPartitions("src", SALT).persist()
+        self._partitioned.count()
 
     def __enter__(self) -> LinkIndex:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._indexed.unpersist()
-        self._saved.discard()
+        if self._partitioned is not None:
+            self._partitioned.unpersist()
 
 
 def settle(
     start: DataFrame,
-    offers: Callable[[DataFrame], DataFrame],
+    offers: Callable[[scratch.Saved], DataFrame],
     merge: Callable[[str], Column] = F.min,
-) -> DataFrame:
+) -> scratch.Saved:
     """Let nodes offer values to other nodes until no node's value changes any more.
 
     All tables have the columns `node` and `value`. `offers` is given the nodes whose value has
@@ -104,12 +88,12 @@ def settle(
     state = scratch.save(start.withColumn("changed", F.lit(True)), n_changed=n_changed)
     while state.measures["n_changed"]:
         known = state.rows.select("node", value, value.alias("before"))
-        offered = offers(state.rows.filter("changed").drop("changed"))
+        offered = offers(state.view(state.rows.filter("changed").drop("changed")))
         merged = union_all([known, offered]).groupBy("node").agg(*folded)
         previous = state
         state = scratch.save(merged.select("node", value, changed), n_changed=n_changed)
         previous.discard()
-    return state.rows.drop("changed")
+    return state.view(state.rows.drop("changed"))
 
 
 def spread(
@@ -117,9 +101,7 @@ def spread(
     start: DataFrame,
     along: Column | None = None,
     merge: Callable[[str], Column] = F.min,
-) -> DataFrame:
+) -> scratch.Saved:
     """`settle` values along links. `along` is the offer, from the start's `value` and the link."""
-    offer = (F.col("value") if along is None else along).alias("value")
-    return settle(
-        start, lambda nodes: index.follow(nodes).select(F.col("dst").alias("node"), offer), merge
-    )
+    offer = F.col("dst").alias("node"), (F.col("value") if along is None else along).alias("value")
+    return settle(start, lambda nodes: index.follow(nodes).select(*offer), merge)

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from kinfold import scratch
 from kinfold.errors import InvalidCall, VerificationError
-from kinfold.functions.keys import is_one_of
-from kinfold.jobs.run import Move, Run, Split, TableOutcome
+from kinfold.jobs.moves import Move, TableOutcome
+from kinfold.jobs.run import Run
+from kinfold.jobs.splits import Split, split_table
 from kinfold.operators.integrity import count_rows, stranded_report
 from kinfold.operators.paths import retained_rows, target_of
 from kinfold.operators.requests import OPERATIONS
-from kinfold.operators.selection import Selection, checked_routes
+from kinfold.operators.selection import Selection, cascade, checked_routes
 from kinfold.plans.relations import Catalogue, Relation, Tables, find_table
 from kinfold.plans.routes import Routes
 from kinfold.plans.seeds import Seed
 from kinfold.session import side_by_side
 from kinfold.sources.base import Source
 from kinfold.sources.log import LogEntry, RunLog
-from kinfold.sources.store import FILE, TableStore, checked_name, files_of
+from kinfold.sources.store import TableStore, checked_name
 from kinfold.sources.warehouse import Warehouse
 
 
@@ -30,7 +31,7 @@ def archive_schema(
     master_table: str,
     key_column: str,
     key_value: object,
-    archive_schema: str,
+    target_schema: str,
     *,
     run_id: int,
     read_back: bool = True,
@@ -38,11 +39,11 @@ def archive_schema(
 ) -> dict[str, TableOutcome]:
     """Archive or delete the master rows where `key_column` is `key_value`, with their dependants.
 
-    An empty `operation` means "archive". The value is read as the column's type. For
-    `read_back` see `Run`, and for the other `options` see `archive_cascade`.
+    An empty `operation` means "archive". The value is read as the column's type. For `read_back`
+    see `Run`, and for the other `options` see `archive_cascade`.
     """
     seed = Seed.equals(warehouse.live, master_table, key_column, key_value)
-    run = Run(warehouse, run_id, archive_schema, read_back)
+    run = Run(warehouse, run_id, target_schema, read_back)
     return archive_cascade(run, catalogue, seed, operation=operation or "archive", **options)
 
 
@@ -54,20 +55,20 @@ def archive_cascade(
     operation: str = "archive",
     paths: str = "all",
     prefix: str = "",
-    changed_files_only: bool = False,
+    changed_files_only: bool | None = None,
     check_orphans: bool = False,
 ) -> dict[str, TableOutcome]:
     """Move any seed's rows and their dependants out of the live tables.
 
     operation: "archive" keeps a copy in archive tables named `prefix` + table; "delete" keeps none.
     paths: follow "all" routes to a table, or only the "shortest".
-    changed_files_only: rewrite only the files that hold a selected row; right for narrow seeds.
+    changed_files_only: rewrite only the files with a selected row; the default for narrow seeds.
     check_orphans: fail rather than leave a row without its parent over a followed relation.
     """
     if operation not in OPERATIONS:
         raise InvalidCall(f"operation must be one of {OPERATIONS}, not {operation!r}")
     routes = checked_routes(run.live, catalogue.relations, seed.table, paths)
-    names = {table: checked_name(prefix.lower() + table) for table in routes.hops}
+    archive_names = {table: checked_name(prefix.lower() + table) for table in routes.hops}
 
     def refuse_new_orphans(removed: Tables, retained: Tables) -> None:
         if not stranded_report(removed, retained, routes.relations).isEmpty():
@@ -76,22 +77,20 @@ def archive_cascade(
     def prepare() -> Move:
         selection = Selection(run.live, routes, [seed])
 
-        def split(table: str) -> Split:
-            whole = split_files(selection, table) if changed_files_only else split_table(selection, table)
-            if operation == "archive":
-                return replace(whole, archive_name=names[table])
-            return replace(whole, archived=None, deleted=None if whole.files == [] else whole.archived)
+        def split_of(table: str) -> Split:
+            split = split_table(selection, table, changed_files_only)
+            if operation == "delete":
+                return split.without_copy()
+            return replace(split, archive_name=archive_names[table])
 
-        splits = dict(zip(names, side_by_side(run.warehouse.spark, split, names)))
+        splits = side_by_side(run.warehouse.spark, split_of, routes.hops)
         warnings = route_warnings(catalogue, routes, seed.table, run.live)
         return Move(routes, splits, warnings, refuse_new_orphans if check_orphans else None)
 
     return run.execute(f"{operation} {seed} over {routes}", prepare)
 
 
-def cascade_delete(
-    run: Run, catalogue: Catalogue, seed: Seed, **options: object
-) -> dict[str, TableOutcome]:
+def cascade_delete(run: Run, catalogue: Catalogue, seed: Seed, **options: object) -> dict[str, TableOutcome]:
     """Delete a seed's rows and their dependants without keeping a copy."""
     return archive_cascade(run, catalogue, seed, operation="delete", **options)
 
@@ -100,7 +99,8 @@ def archive_table(
     run: Run, seed: Seed, path: Sequence[Relation], target: str, archive_name: str | None = None
 ) -> TableOutcome:
     """Move only `target`'s rows that `path` links to the seed, to the archive table of that name."""
-    target, routes = find_table(run.live, target), Routes.along(run.live, seed.table, path)
+    target = find_table(run.live, target)
+    routes = Routes.along(run.live, seed.table, path)
     if target != target_of(path, seed):
         raise InvalidCall(f"the path ends at {target_of(path, seed)!r}, not at {target!r}")
     name = checked_name((archive_name or target).lower())
@@ -112,14 +112,13 @@ def archive_table(
     return run.execute(f"archive {target} as {name} for {seed} over {routes}", prepare)[target]
 
 
-def write_retained(
-    source: Source, seed: Seed, output: str, path: Sequence[Relation] = ()
-) -> TableStore:
+def write_retained(source: Source, seed: Seed, output: str, path: Sequence[Relation] = ()) -> TableStore:
     """Store one table without the rows linked to a seed, in its present layout, under `output`.
 
     The result shows all tables of `source`, which itself stays as it is.
     """
-    store, target = TableStore(source.spark, output, source), target_of(path, seed)
+    store = TableStore(source.spark, output, source)
+    target = target_of(path, seed)
     with scratch.scope():
         store.put(target, retained_rows(source, path, seed), source.layout(target))
     return store
@@ -129,30 +128,17 @@ def log_dry_run(
     log: RunLog, run_id: int, tables: Tables, catalogue: Catalogue, seed: Seed, paths: str = "all"
 ) -> None:
     """Log how many rows a run would select per table, and warn of each table without a route."""
-    routes = checked_routes(tables, catalogue.relations, seed.table, paths)
     with scratch.scope():
-        selection = Selection(tables, routes, [seed])
-        counts = count_rows({table: selection.selected(table) for table in routes.hops})
+        selection = cascade(tables, catalogue.relations, seed, paths)
+        counts = count_rows({table: selection.selected(table) for table in selection.routes.hops})
     entries = [LogEntry.rows("selected", table, n_rows) for table, n_rows in counts.items()]
-    entries += [LogEntry.no_path(seed.table, t) for t in catalogue.named_tables if t not in routes]
-    log.record(run_id, entries)
-
-
-def split_table(selection: Selection, table: str) -> Split:
-    """Archive a table's selected rows and retain the others."""
-    return Split(selection.tables[table], selection.retained(table), selection.selected(table))
-
-
-def split_files(selection: Selection, table: str) -> Split:
-    """Like `split_table` for a table in a store, but limited to the files with a selected row."""
-    rows = selection.tables.read(table, with_file=True)
-    files = files_of(selection.selected(table, rows))
-    before = rows.filter(is_one_of(FILE, files)).drop(FILE)
-    retained, archived = selection.retained(table, before), selection.selected(table, before)
-    return Split(before, retained, archived, files=files)
+    unreached = [table for table in catalogue.named_tables if table not in counts]
+    log.record(run_id, entries + [LogEntry.no_path(seed.table, table) for table in unreached])
 
 
-def route_warnings(catalogue: Catalogue, routes: Routes, master: str, tables: Tables) -> list[LogEntry]:
+def route_warnings(
+    catalogue: Catalogue, routes: Routes, master: str, tables: Iterable[str] = ()
+) -> list[LogEntry]:
     """Warn of tables without a route, catalogue rows that are not followed, and circles."""
     unreached = sorted({*catalogue.named_tables, *tables} - routes.hops.keys())
     warnings = [LogEntry.no_path(master, table) for table in unreached]

@@ -13,8 +13,10 @@ from kinfold import scratch
 from kinfold.functions.names import column
 from kinfold.functions.rows import union_all
 from kinfold.graph.reach import descendants
-from kinfold.jobs.cascade import archive_cascade, route_warnings, split_table
-from kinfold.jobs.run import Move, Run, Split, TableOutcome
+from kinfold.jobs.cascade import archive_cascade, route_warnings
+from kinfold.jobs.moves import Move, TableOutcome
+from kinfold.jobs.run import Run
+from kinfold.jobs.splits import Split, split_table
 from kinfold.operators.batching import assign_batches
 from kinfold.operators.integrity import count_by_key, missing_keys
 from kinfold.operators.paths import seed_rows
@@ -116,17 +118,15 @@ def archive_with_holds(
     """
     routes = checked_routes(run.live, catalogue.relations, seed.table)
     hold_routes = checked_routes(run.live, catalogue.relations, hold.table)
-    spark = run.warehouse.spark
 
     def prepare() -> Move:
-        wanted, held = side_by_side(
-            spark, lambda start: Selection(run.live, *start), [(routes, [seed]), (hold_routes, [hold])]
-        )
+        wanted = Selection(run.live, routes, [seed])
+        held = Selection(run.live, hold_routes, [hold], wanted.hot_keys)
 
         def candidates_of(table: str) -> DataFrame:
             return scratch.save(held.marked(table, "_held", wanted.selected(table))).rows
 
-        candidates = dict(zip(routes.hops, side_by_side(spark, candidates_of, routes.hops)))
+        candidates = side_by_side(run.warehouse.spark, candidates_of, routes.hops)
         blocking = with_ancestors(candidates, routes.relations, "_held")
         blocked = {table: blocking.selected(table).drop("_held") for table in routes.hops}
         run.warehouse.records.add_all({f"blocked_{t}": r for t, r in blocked.items()}, run.run_id)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from kinfold import scratch
 from kinfold.functions.rows import union_all
-from kinfold.jobs.cascade import split_table
-from kinfold.jobs.run import Move, Run, Split, TableOutcome
+from kinfold.jobs.moves import Move, TableOutcome
+from kinfold.jobs.run import Run
+from kinfold.jobs.splits import Split, split_table
 from kinfold.operators.joins import lookup
 from kinfold.operators.keysets import LABEL
 from kinfold.operators.queue import attribute_requests, first_claims

@@ -45,7 +45,7 @@ def restore_run(run: Run, relations: Sequence[Relation] = ()) -> dict[str, int]:
         among = [r for r in relations if r.parent in names and r.child in names]
         staged: dict[str, TableState] = {}
         for wave in Routes.from_masters(among, names).parents_first():
-            staged |= zip(wave, side_by_side(live.spark, stage, wave, run.parallel_tables))
+            staged |= side_by_side(live.spark, stage, wave, run.parallel_tables)
         live.publish(staged, label, {table: state.parts[-1].n_rows for table, state in staged.items()})
     archive.remove_run(run.run_id, names.values())
     counts = live.note(label)

@@ -1,60 +1,21 @@
-"""The steps that every move shares: copy, store what is left, verify, publish, log."""
+"""A numbered run: what makes a move resumable, undoable and logged."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from kinfold import scratch
-from kinfold.errors import InvalidCall, RunPaused, VerificationError
-from kinfold.operators.integrity import count_rows, unbalanced_tables
-from kinfold.plans.relations import Tables
-from kinfold.plans.routes import Routes
-from kinfold.session import side_by_side
+from kinfold.errors import ConcurrentWriteError, InvalidCall, RunPaused
+from kinfold.jobs.moves import Move, Mover, TableOutcome
 from kinfold.sources.archive import Archive
-from kinfold.sources.base import Layout
 from kinfold.sources.log import LogEntry
-from kinfold.sources.store import TableState, TableStore
+from kinfold.sources.store import TableStore
 from kinfold.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
-class Split:
-    """How a run divides the rows `before` of one table into retained, archived and deleted rows.
-
-    If `files` is given, `before` is the content of just these files, and the table's other files
-    stay as they are. The last three fields say how the archived rows are filed.
-    """
-
-    before: DataFrame
-    retained: DataFrame
-    archived: DataFrame | None = None
-    deleted: DataFrame | None = None
-    files: Sequence[str] | None = None
-    archive_name: str | None = None
-    layout: Layout = Layout()
-    filed_under: str | None = None
-
-
-@dataclass(frozen=True)
-class Move:
-    """What a run is to do. `check` is given the removed and retained tables before publication."""
-
-    routes: Routes
-    splits: dict[str, Split]
-    warnings: Sequence[LogEntry] = ()
-    check: Callable[[Tables, Tables], None] | None = None
-
-
-class TableOutcome(NamedTuple):
-    archive_name: str | None
-    n_archived: int
-    n_deleted: int
-
-
 @dataclass(frozen=True)
 class Run:
     """One numbered run against a warehouse, archiving into the schema `archive_schema`.
@@ -113,21 +74,12 @@ class Run:
         """Carry out the move that `prepare` describes. `call` says in words what was asked."""
         call = f"{call} into {self.archive_schema.lower()}"
         if not self.is_published():
-            try:
-                with scratch.scope():
-                    self._attempt(call, prepare())
-            except RunPaused:
-                self._discard_staged()
-                raise
-            except Exception as error:
-                self.abandon()
-                self.warehouse.log.record(self.run_id, [LogEntry.failed(error)])
-                raise
+            self._attempt(call, prepare)
         note = self.live.note(self.label)
         if note["call"] != call:
             raise InvalidCall(f"run {self.run_id} was used for another call: {note['call']}")
-        outcomes = self.outcomes()
         entries = [LogEntry(*warning) for warning in note["warnings"]]
+        outcomes = self.outcomes()
         for table, outcome in outcomes.items():
             if outcome.archive_name:
                 entries.append(LogEntry.rows("archived", table, outcome.n_archived))
@@ -147,93 +99,22 @@ class Run:
         if not self.is_published():
             self.archive.withdraw(self.run_id)
 
-    def _attempt(self, call: str, move: Move) -> None:
-        waves = [[t for t in wave if t in move.splits] for wave in move.routes.children_first()]
-        names = {t: s.archive_name or t for t, s in move.splits.items() if s.archived is not None}
-        basis = f"{call} from version {self.live.version}"
-        self.archive.withdraw(self.run_id, unless_basis=basis)
-        resumed = any(self.archive.part_of(name, self.run_id) for name in names.values())
-        for wave in waves:
-            self._copy({names[t]: move.splits[t] for t in wave if t in names}, basis)
-        n_archived = dict.fromkeys(move.splits, 0)
-        n_archived |= {t: self.archive.part_of(names[t], self.run_id).n_rows for t in names}
-
-        changed = {t: s for t, s in move.splits.items() if n_archived[t] or s.deleted is not None}
-        staged: dict[str, TableState] = {}
-        # Once the copies are safe, the order in which the rest is written no longer matters.
-        for wave in [list(changed)] if names else waves:
-            staged |= self._store({table: changed[table] for table in wave if table in changed})
-
-        n_deleted = self._check_counts(changed, staged, n_archived) if changed else {}
-        if changed and (self.read_back or resumed or move.check):
-            copies = {t: self.archive.written_by(names[t], self.run_id) for t in names}
-            if self.read_back or resumed:
-                self._check_contents(changed, staged, copies)
-            if move.check:
-                removed = {t: copies.get(t, split.deleted) for t, split in changed.items()}
-                retained = {table: self.live.read(table, staged[table]) for table in staged}
-                move.check(removed, {**self.live, **retained})
-
-        outcomes = {
-            table: TableOutcome(names.get(table), n_archived[table], n_deleted.get(table, 0))
-            for wave in waves
-            for table in wave
-        }
-        note = {"call": call, "tables": outcomes, "warnings": list(move.warnings)}
-        self.live.publish(staged, self.label, note)
-
-    def _copy(self, splits: dict[str, Split], basis: str) -> None:
-        def stage(name: str) -> TableState:
-            split = splits[name]
-            return self.archive.stage_run(
-                name, split.archived, self.run_id, split.layout, basis, split.filed_under
-            )
-
-        names = [name for name in splits if not self.archive.has_copy(name, self.run_id, basis)]
-        for name, state in self._for_each(stage, names).items():
-            self.archive.publish({name: state})
-            self._report("copied", name)
-
-    def _store(self, splits: dict[str, Split]) -> dict[str, TableState]:
-        def stage(table: str) -> TableState:
-            split = splits[table]
-            if split.files is None:
-                return self.live.stage(table, split.retained)
-            return self.live.stage_append(table, split.retained, instead_of_files=split.files)
-
-        staged = self._for_each(stage, list(splits))
-        for table in staged:
-            self._report("stored", table)
-        return staged
-
-    def _check_counts(
-        self, splits: dict[str, Split], staged: dict[str, TableState], n_archived: dict[str, int]
-    ) -> dict[str, int]:
-        """The rows deleted per table: those of the input that were written to neither side."""
-        n_before = count_rows({table: split.before for table, split in splits.items()})
-        n_deleted = {t: n_before[t] - n_archived[t] - staged[t].parts[-1].n_rows for t in splits}
-        for table, n_rows in n_deleted.items():
-            if n_rows < 0 or (n_rows > 0 and splits[table].deleted is None):
-                raise VerificationError(f"the rows written for {table} are off by {-n_rows:+d}")
-        return n_deleted
-
-    def _check_contents(
-        self, splits: dict[str, Split], staged: dict[str, TableState], copies: Tables
-    ) -> None:
-        pieces = {}
-        for table, split in splits.items():
-            written = self.live.read(table, staged[table].only(staged[table].parts[-1]))
-            pieces[table] = [p for p in (written, copies.get(table), split.deleted) if p is not None]
-        if faulty := unbalanced_tables({t: split.before for t, split in splits.items()}, pieces):
-            raise VerificationError(f"the rows written differ from the input in {faulty}")
-
-    def _for_each(self, stage: Callable[[str], TableState], names: list[str]) -> dict[str, TableState]:
-        states = side_by_side(self.warehouse.spark, stage, names, self.parallel_tables)
-        return dict(zip(names, states))
-
-    def _report(self, step: str, table: str) -> None:
-        if self.on_step:
-            self.on_step(step, table)
+    def _attempt(self, call: str, prepare: Callable[[], Move]) -> None:
+        mover = Mover(self.live, self.archive, self.run_id, self.on_step, self.parallel_tables)
+        try:
+            with scratch.scope():
+                move = prepare()
+                staged, outcomes = mover.stage(move, call, self.read_back)
+            note = {"call": call, "tables": outcomes, "warnings": list(move.warnings)}
+            self.live.publish(staged, self.label, note)
+        except (RunPaused, ConcurrentWriteError):
+            # The copies stay: a later attempt, or the other writer, may be relying on them.
+            self._discard_staged()
+            raise
+        except Exception as error:
+            self.abandon()
+            self.warehouse.log.record(self.run_id, [LogEntry.failed(error)])
+            raise
 
     def _discard_staged(self) -> None:
         self.live.discard_staged()

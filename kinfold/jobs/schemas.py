@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from kinfold import files
+from kinfold.errors import InvalidCall
 from kinfold.functions.names import quoted, text_literal
 from kinfold.jobs.cascade import archive_schema
 from kinfold.jobs.run import TableOutcome
 from kinfold.plans.relations import Catalogue
-from kinfold.sources.archive import Archive
+from kinfold.sources.archive import RUN_COLUMN, Archive
 from kinfold.sources.base import FolderSource, SchemaSource
 from kinfold.sources.store import TableStore
 from kinfold.sources.warehouse import Warehouse
@@ -38,6 +39,7 @@ def archive_between_schemas(
     schema are created. Only then does each changed source table give its name to the retained
     rows. The old table stays, as `<table>_before_run_<id>`, until its owner drops it.
     """
+    _check_archive_tables(source.spark, target_schema, [prefix.lower() + table for table in source])
     folder = files.qualified(source.spark, f"{root}/run_{run_id}")
     warehouse = Warehouse(_Unswitched(source, run_id), folder)
     call = operation, master_table, key_column, key_value, target_schema
@@ -80,11 +82,22 @@ def _successor_name(table: str, run_id: int) -> str:
     return f"{table}_after_run_{run_id}"
 
 
+def _check_archive_tables(spark: SparkSession, schema: str, names: Sequence[str]) -> None:
+    if spark.catalog.databaseExists(quoted(schema)):
+        existing = SchemaSource(spark, schema)
+        for name in existing.keys() & names:
+            if existing.layout(name).partition_by != (RUN_COLUMN,):
+                raise InvalidCall(f"{schema}.{name} must be partitioned by {RUN_COLUMN} alone")
+
+
 def _add_run_partition(archive: Archive, name: str, run_id: int, schema: str, root: str) -> None:
     spark, table = archive.spark, quoted(schema, name)
     home = files.qualified(spark, f"{root}/{schema.lower()}.db")
     _create_schema(spark, schema, home)
     _create_table(spark, table, archive[name].schema, [archive.run_column], f"{home}/{name}")
+    present = {column.lower() for column in spark.table(table).columns}
+    if gained := [field for field in archive[name].schema if field.name.lower() not in present]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(gained).toDDL()})")
     spark.sql(
         f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({archive.run_column} = {run_id:d}) "
         f"LOCATION {text_literal(archive.path(name, archive.part_of(name, run_id)))}"

@@ -12,8 +12,9 @@ from kinfold import scratch
 from kinfold.errors import VerificationError
 from kinfold.functions.names import column
 from kinfold.functions.rows import union_all
-from kinfold.jobs.cascade import split_table
-from kinfold.jobs.run import Move, Run, TableOutcome
+from kinfold.jobs.moves import Move, TableOutcome
+from kinfold.jobs.run import Run
+from kinfold.jobs.splits import split_table
 from kinfold.operators.integrity import missing_keys, orphan_report
 from kinfold.operators.keysets import LABEL, key_names, keys_of
 from kinfold.operators.selection import LabelledSelection

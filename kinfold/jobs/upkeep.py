@@ -15,7 +15,7 @@ from kinfold.operators.paths import retained_rows
 from kinfold.plans.seeds import Seed
 from kinfold.session import side_by_side
 from kinfold.sources.archive import Archive
-from kinfold.sources.store import TableState, files_of
+from kinfold.sources.store import FILE, TableState
 
 
 def merge_into_archive(
@@ -45,15 +45,14 @@ def merge_into_archive(
         comparable(new[f.name], f.dataType).eqNullSafe(comparable(old[f.name], f.dataType))
         for f in incoming.drop(key).schema
     )
-    action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
     merged = candidates.withColumn("_keep", new.isNull() | unchanged).select(
-        key,
-        *(F.when(F.col("_keep"), old[c]).otherwise(new[c]).alias(c) for c in values.columns),
-        action.alias("_action"),
+        key, *(F.when(F.col("_keep"), old[c]).otherwise(new[c]).alias(c) for c in values.columns)
     )
-    merged = scratch.save(merged).rows
-    archive.put(name, merged.drop("_action"))
-    return merged.select(key, F.col("_action").alias("action"))
+    archive.put(name, merged)
+
+    n_new, n_all = F.count("_new"), F.count("*")
+    action = F.when(n_new == 0, "kept").when(n_new == n_all, "inserted").otherwise("updated")
+    return both.groupBy(key).agg(action.alias("action"))
 
 
 def purge_archive(archive: Archive, seed: Seed) -> None:
@@ -72,9 +71,10 @@ def expire_partitions(archive: Archive, partition_column: str, below: int) -> No
 
     def without_expired(name: str) -> TableState:
         rows = archive.read(name, with_file=True)
-        return archive.state(name).without_files(files_of(rows.filter(rows[partition_column] < below)))
+        expired = rows.filter(rows[partition_column] < below).select(FILE).distinct()
+        return archive.state(name).without_files(path for (path,) in expired.collect())
 
-    archive.publish(dict(zip(names, side_by_side(archive.spark, without_expired, names))))
+    archive.publish(side_by_side(archive.spark, without_expired, names))
 
 
 def compact_archive(archive: Archive, name: str, sort_by: Sequence[str] = ()) -> None:

@@ -65,7 +65,7 @@ def _selected_in_samples(
     def draw(table: str) -> DataFrame:
         return scratch.save(links[table].sample(rates[table], random_seed)).rows
 
-    samples = dict(zip(rates, side_by_side(spark, draw, rates)))
+    samples = side_by_side(spark, draw, rates)
     flagged = dict(links)
     for table, sample in samples.items():
         others = [links[table]] if routes.leaving(table) else []

@@ -94,12 +94,12 @@ def stranded_report(removed: Tables, retained: Tables, relations: Iterable[Relat
     """Like `orphan_report` on the retained tables, but only for parents that were removed."""
     spark = session_of(retained)
     relations = [r for r in relations if r.parent in removed]
-    parents = sorted({(r.parent, r.parent_columns) for r in relations})
-    lost = dict(zip(parents, side_by_side(spark, lambda p: KeySet.of(removed[p[0]], p[1]), parents)))
+    parents = sorted({r.parent_key for r in relations})
+    lost = side_by_side(spark, lambda key: KeySet.of(removed[key.table], key.columns), parents)
 
     def report(relation: Relation) -> DataFrame:
         # Spark moves this join below the counting only if the lost keys are few enough to broadcast.
-        keys = lost[relation.parent, relation.parent_columns].rows
+        keys = lost[relation.parent_key].rows
         families = family_sizes(retained, relation).join(keys, keys.columns, "left_semi")
         return _missing(families, relation)
 

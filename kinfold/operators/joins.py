@@ -5,15 +5,16 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from kinfold.functions.keys import all_of
 from kinfold.functions.names import column
 from kinfold.plans.relations import Tables
 from kinfold.scratch import Saved
 
+SALT = "_salt"
 SAMPLE_RATE = 0.01
 MIN_SAMPLED_ROWS = 20
 MAX_SALTED_KEYS = 100
@@ -35,7 +36,7 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> list[int]:
 
     They are estimated from a sample, and only steer how a join is spread, never what it returns.
     """
-    sample = rows.select(_key_hash(columns).alias("key")).sample(SAMPLE_RATE, seed=0)
+    sample = rows.select(F.xxhash64(*map(column, columns)).alias("key")).sample(SAMPLE_RATE, seed=0)
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_SALTED_KEYS + 1))
     half_partition = counts.pop(None, 0) / shuffle_width(rows.sparkSession) / 2
     return [key for key, n_rows in counts.items() if n_rows >= max(half_partition, MIN_SAMPLED_ROWS)]
@@ -70,29 +71,37 @@ def lookup(
     those keys. Adaptive execution alone is not enough for that. It judges skew by compressed size,
     in which a run of equal keys is tiny, and it will not split a join whose partitioning is reused.
     """
-    left, right, salt = list(on), list(table_keys or on), []
+    left, right, other, salts = list(on), list(table_keys or on), table.rows, []
     if fits_broadcast(table):
-        other = F.broadcast(table.rows)
-    elif hot := hot_keys() if hot_keys else find_hot_keys(rows, on):
-        width = shuffle_width(rows.sparkSession)
-        # Unlike a random number, the partition id is the same when a lost task is run again.
-        mine = F.when(_key_hash(left).isin(hot), F.spark_partition_id() % width).otherwise(0)
-        kinds = rows.select(*map(column, left)).schema
-        last = F.when(_key_hash(right, kinds).isin(hot), width - 1).otherwise(0)
-        salt = ["_salt", "_table_salt" if table_keys else "_salt"]
-        rows = rows.withColumn(salt[0], mine)
-        other = table.rows.withColumn(salt[1], F.explode(F.sequence(F.lit(0), last)))
-        left, right = [*left, salt[0]], [*right, salt[1]]
-    else:
-        other = table.rows
+        other = F.broadcast(other)
+    elif hot := (hot_keys() if hot_keys else find_hot_keys(rows, on)):
+        salts = [SALT, f"{SALT}_copy" if table_keys else SALT]
+        other = with_every_salt(other, right, hot, rows.select(*map(column, left)).schema)
+        other = other.withColumnRenamed(SALT, salts[1])
+        rows = with_salt(rows, left, hot)
+        left, right = [*left, salts[0]], [*right, salts[1]]
     equal = all_of(column(a) == column(b) for a, b in zip(left, right)) if table_keys else left
     joined = rows.join(other, equal, how)
-    return joined.drop(*salt) if salt else joined
+    return joined.drop(*salts) if salts else joined
 
 
-def _key_hash(columns: Sequence[str], like: StructType | None = None) -> Column:
-    """The key's hash. `like` gives the types to read it as, so that equal keys hash alike."""
-    values = map(column, columns)
-    if like is not None:
-        values = (value.try_cast(field.dataType) for value, field in zip(values, like))
-    return F.xxhash64(*values)
+def with_salt(rows: DataFrame, columns: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """Add `SALT`: 0 for most rows, and a number that varies by input partition for hot keys.
+
+    Unlike a random number, the partition id is the same when a lost task is run again.
+    """
+    varying = F.spark_partition_id() % shuffle_width(rows.sparkSession)
+    is_hot = F.xxhash64(*map(column, columns)).isin(hot)
+    return rows.withColumn(SALT, F.when(is_hot, varying).otherwise(0))
+
+
+def with_every_salt(
+    table: DataFrame, columns: Sequence[str], hot: Sequence[int], hashed_as: StructType
+) -> DataFrame:
+    """The other side of `with_salt`. `hashed_as` has the types of the keys that `hot` came from."""
+    keys = [
+        column(name).try_cast(field.dataType) if isinstance(field.dataType, NumericType) else column(name)
+        for name, field in zip(columns, hashed_as)
+    ]
+    last = F.when(F.xxhash64(*keys).isin(hot), shuffle_width(table.sparkSession) - 1).otherwise(0)
+    return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))

@@ -14,7 +14,7 @@ from kinfold.functions.rows import union_all
 from kinfold.operators.attribution import Attribution
 from kinfold.operators.keysets import LABEL
 from kinfold.operators.selection import LabelledSelection, Selection
-from kinfold.plans.relations import Relation, Tables
+from kinfold.plans.relations import Relation, Tables, session_of
 from kinfold.plans.routes import Routes
 from kinfold.plans.seeds import Seed
 from kinfold.session import side_by_side, small_frame
@@ -103,37 +103,42 @@ def explain_selection(
             rows = scratch.save(rows.select(key).distinct()).rows
         # Wrapping the key in a struct makes null a key value like any other.
         keyed[table] = rows.withColumn("_row", F.struct(key.alias("key")))
-    origin = column(keys[seed.table])
+    origin = seed.labelled(column(keys[seed.table]))
+    halves = side_by_side(
+        session_of(tables), lambda find: find(keyed, routes, origin), [_chains, _seed_counts]
+    )
+    return (
+        union_all(halves.values())
+        .groupBy("table_name", F.col("_row.key").alias("row_key"))
+        .agg(F.max("n_seeds").alias("n_seeds"), F.min("chain").alias("chain"))
+        .select("table_name", "row_key", "n_seeds", "chain.*")
+    )
+
+
+def _chains(tables: Tables, routes: Routes, origin: Seed) -> DataFrame:
+    """The best `chain` that leads to each selected row."""
 
     def chain(hops: Column, start: Column, relation_id: int | None) -> Column:
         last = F.lit(relation_id).cast("bigint")
         return F.struct(hops.alias("hops"), start.alias("seed_key"), last.alias("relation_id"))
 
-    def best_chains() -> DataFrame:
-        chains = LabelledSelection(
-            keyed,
-            routes,
-            [seed.labelled(chain(F.lit(0), origin, None))],
-            across=lambda c, relation: chain(c["hops"] + 1, c["seed_key"], relation.relation_id),
-        )
-        return union_all(
-            chains.labelled(t, "chain").select(F.lit(t).alias("table_name"), "_row", "chain")
-            for t in routes.hops
-        )
+    def extended(so_far: Column, relation: Relation) -> Column:
+        return chain(so_far["hops"] + 1, so_far["seed_key"], relation.relation_id)
 
-    def seed_counts() -> DataFrame:
-        reach = Attribution(keyed, routes, [seed.labelled(origin)])
-        by_key = side_by_side(spark, lambda t: reach.keys(t, ["_row"]).rows, routes.hops)
-        labelled = union_all(
-            rows.toDF("_row", LABEL).withColumn("table_name", F.lit(table))
-            for table, rows in zip(routes.hops, by_key)
-        )
-        return reach.count_seeds(labelled, "n_seeds").drop(LABEL)
+    start = origin.relabelled(lambda key: chain(F.lit(0), key, None))
+    chains = LabelledSelection(tables, routes, [start], across=extended)
+    return union_all(
+        chains.labelled(table, "chain").select(F.lit(table).alias("table_name"), "_row", "chain")
+        for table in routes.hops
+    )
 
-    spark = tables[seed.table].sparkSession
-    return (
-        union_all(side_by_side(spark, lambda part: part(), [best_chains, seed_counts]))
-        .groupBy("table_name", F.col("_row.key").alias("row_key"))
-        .agg(F.max("n_seeds").alias("n_seeds"), F.min("chain").alias("chain"))
-        .select("table_name", "row_key", "n_seeds", "chain.*")
+
+def _seed_counts(tables: Tables, routes: Routes, origin: Seed) -> DataFrame:
+    """The `n_seeds` that reach any row of each key."""
+    reach = Attribution(tables, routes, [origin])
+    by_key = side_by_side(session_of(tables), lambda table: reach.keys(table, ["_row"]), routes.hops)
+    labelled = union_all(
+        keys.rows.toDF("_row", LABEL).withColumn("table_name", F.lit(table))
+        for table, keys in by_key.items()
     )
+    return reach.count_seeds(labelled, "n_seeds").drop(LABEL)

@@ -14,7 +14,7 @@ from kinfold.functions.keys import all_of, any_of, holds
 from kinfold.functions.names import column
 from kinfold.operators.joins import HotKeys, fits_broadcast
 from kinfold.operators.keysets import LABEL, KeySet, Probe, key_names, keys_of
-from kinfold.plans.relations import Relation, Tables, find_table, session_of
+from kinfold.plans.relations import Key, Relation, Tables, find_table, session_of
 from kinfold.plans.routes import Routes
 from kinfold.plans.seeds import KeyTable, Seed
 from kinfold.session import side_by_side
@@ -48,7 +48,7 @@ class Selection:
         # The ways into each table, seeds and relations, with the key sets that they look rows up in.
         self._entries: dict[str, dict[Seed | Relation, _Lookups]] = {t: {} for t in routes.hops}
         seeds = [seed for seed in seeds if seed.table in routes]
-        for seed, lookups in zip(seeds, side_by_side(session_of(tables), self._seed_lookups, seeds)):
+        for seed, lookups in side_by_side(session_of(tables), self._seed_lookups, seeds).items():
             self._entries[seed.table][seed] = lookups
         for wave in routes.parents_first():
             self._pass_keys_on(wave)
@@ -92,24 +92,25 @@ class Selection:
         """The values that the selected rows of a table have in `columns`."""
         return KeySet.of(self.selected(table), columns)
 
+    def n_keys_into(self, table: str) -> int:
+        """How many keys select rows of a table: a measure of how wide the selection is there."""
+        return sum(keys.n_keys for found in self._entries[table].values() for _, keys in found)
+
     def _pass_keys_on(self, wave: list[str]) -> None:
         """Give the children of a wave's tables the keys of those tables' selected rows."""
         leaving = [relation for table in wave for relation in self.routes.leaving(table)]
-        passed: dict[tuple, KeySet] = {}
+        passed: dict[Key, KeySet] = {}
         changed = {table for table in wave if self._entries[table]}
         while changed:
-            wanted = sorted({(r.parent, r.parent_columns) for r in leaving if r.parent in changed})
+            wanted = sorted({relation.parent_key for relation in leaving if relation.parent in changed})
             found = side_by_side(session_of(self.tables), lambda key: self.keys(*key), wanted)
-            news = {
-                key: keys
-                for key, keys in zip(wanted, found)
-                if key not in passed or self._differ(passed[key], keys)
-            }
-            passed |= news
-            followed = [r for r in leaving if (r.parent, r.parent_columns) in news]
-            for r in followed:
-                keys = self._crossing(news[r.parent, r.parent_columns], r)
-                self._entries[r.child][r] = [(r.child_columns, keys)]
+            is_new = {key for key in found if key not in passed or self._differ(passed[key], found[key])}
+            passed |= found
+            followed = [relation for relation in leaving if relation.parent_key in is_new]
+            for relation in followed:
+                keys = self._crossing(found[relation.parent_key], relation)
+                self._entries[relation.child][relation] = [(relation.child_columns, keys)]
+            # Only a circle leads back into the same wave.
             changed = {relation.child for relation in followed} & set(wave)
 
     def _crossing(self, keys: KeySet, relation: Relation) -> KeySet:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,11 @@ def find_column(tables: Tables, table: str, name: str) -> StructField:
     raise InvalidCall(f"table {table!r} has no column {name!r}")
 
 
+class Key(NamedTuple):
+    table: str
+    columns: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class Relation:
     """Child rows depend on the parent rows with equal, non-null values in these columns."""
@@ -64,9 +70,13 @@ class Relation:
         )
 
     @property
-    def link(self) -> tuple:
+    def parent_key(self) -> Key:
+        return Key(self.parent, self.parent_columns)
+
+    @property
+    def link(self) -> tuple[Key, Key]:
         """What the relation joins; equal for a relation that is entered twice."""
-        return self.parent, self.parent_columns, self.child, self.child_columns
+        return self.parent_key, Key(self.child, self.child_columns)
 
     def reversed(self) -> Relation:
         return replace(

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import contextvars
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,11 +16,15 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+STORED_BYTES_PER_PARTITION = 256 << 20
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when an aggregation on the same key follows the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Broadcasting some ten million keys is far cheaper than shuffling the table that they filter.
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Key sets are narrow, so hashing them is cheaper than sorting the wide rows they filter.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams drop nothing as late, so their state must be able to outgrow the heap.
@@ -46,6 +50,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def sized_for(largest_table_bytes: int) -> dict[str, str]:
+    """Settings that keep shuffle partitions small enough, given the largest table's size on disk."""
+    partitions = max(8, largest_table_bytes // STORED_BYTES_PER_PARTITION)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few rows of metadata into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)
@@ -55,19 +65,17 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], limit: int = 8
-) -> list[Result]:
+) -> dict[Item, Result]:
     """Run independent Spark actions at once, so that one's last tasks don't idle the cluster.
 
-    Results come in the order of `items`. An error is raised once every action has ended.
+    Returns each item's result, in the order of `items`. An error is raised once all have ended.
     """
     items = list(items)
     if len(items) < 2 or limit < 2:
-        return [action(item) for item in items]
+        return {item: action(item) for item in items}
     with ThreadPoolExecutor(limit) as pool:
-        futures = [
-            pool.submit(
-                contextvars.copy_context().run, inheritable_thread_target(spark)(action), item
-            )
+        futures = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
-        ]
-    return [future.result() for future in futures]
+        }
+    return {item: future.result() for item, future in futures.items()}

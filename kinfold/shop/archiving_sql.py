@@ -72,16 +72,6 @@ SELECT table_name, count(master) AS n_restored, count(*) FILTER (NOT hit) AS n_l
   count(*) FILTER (hit) AS n_archived, {key_sum("NOT hit")} AS live_key_sum
 FROM marked LEFT JOIN undone USING (table_name, rid) GROUP BY table_name"""
 
-RESTORE_CONFLICTS = f"""{SHOP},
-{spread("run1", seeds("payments", "paymethod = 'voucher'"))},
-{spread("run2", seeds("customers", "segment = 'trial'"), without="run1")},
-taken AS (
-  SELECT referenceid, value FROM parent_cells LEFT JOIN run2 USING (table_name, rid)
-  GROUP BY referenceid, value HAVING count(master) = count(*))
-SELECT referenceid, 2::BIGINT AS other_run, count(DISTINCT value) AS n_keys, count(*) AS n_rows
-FROM child_cells SEMI JOIN run1 USING (table_name, rid) SEMI JOIN taken USING (referenceid, value)
-SEMI JOIN relations USING (referenceid) GROUP BY referenceid"""
-
 ARCHIVE_SMALL_CUSTOMER = f"""{SHOP},
 {spread("picked", seeds("customers", "customernumber = 207"))}, {MARKED},
 remaining AS (SELECT table_name, count(*) FILTER (NOT hit) AS n FROM marked GROUP BY table_name)

@@ -63,7 +63,7 @@ pairs AS (
     'refunds.refundid', 'products.productid')
   GROUP BY ALL)
 SELECT *, EXISTS (
-  SELECT 1 FROM known WHERE parent_table || '.' || parent_column = parent
+  SELECT 1 FROM declared WHERE parent_table || '.' || parent_column = parent
     AND child_table || '.' || child_column = child) AS declared
 FROM pairs WHERE n_found * 10 >= n_values * 9"""
 

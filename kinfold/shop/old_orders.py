@@ -15,6 +15,7 @@ from kinfold.operators.integrity import count_by_key
 from kinfold.operators.paths import seed_rows
 from kinfold.plans.seeds import Seed
 from kinfold.shop.schema import ORDER_TIES, Shop
+from kinfold.sources.base import Layout
 
 LIVE = "customer_orders"
 ARCHIVED = "archived_orders"
@@ -63,6 +64,16 @@ def purge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def expire_archived_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File the archive by order year and drop the years before 2021; the copies left per year."""
+    shop = Shop(spark, data_dir)
+    archive = shop.warehouse.archive("archive", run_column="runid")
+    by_year = shop.read(ARCHIVED).withColumn("order_year", F.year("orderedat"))
+    archive.put(ARCHIVED, by_year, Layout(partition_by=("order_year",)))
+    upkeep.expire_partitions(archive, "order_year", below=2021)
+    return archive[ARCHIVED].groupBy("order_year").agg(F.count("*").alias("n_left"))
+
+
 def restore_listed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring back the archived orders of the customers on the restore list, unless they are live."""
     shop = Shop(spark, data_dir)

@@ -41,6 +41,10 @@ FROM (
   SELECT runid, {_customer_on("erase")} AND NOT {_customer_on("hold")} AS purged FROM archived_orders)
 GROUP BY runid"""
 
+EXPIRE_ARCHIVED_YEARS = """
+SELECT year(orderedat)::INT AS order_year, count(*) AS n_left
+FROM archived_orders WHERE orderedat IS NULL OR orderedat >= '2021-01-01' GROUP BY 1"""
+
 RESTORE_LISTED_CUSTOMERS = f"""{SHOP}
 SELECT {_SUMMARY}, runid,
   if(orderid IN (SELECT orderid FROM customer_orders), 'already_live', 'restored') AS action

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kinfold import scratch
 from kinfold.functions.keys import key_sum
 from kinfold.functions.rows import comparable_rows, union_all
-from kinfold.jobs import extracts, policies, sweeps, upkeep
+from kinfold.jobs import extracts, policies, sweeps
 from kinfold.jobs.cascade import archive_cascade
 from kinfold.operators.joins import lookup
 from kinfold.operators.reports import control_totals, rows_per_key, stack_keys
@@ -23,8 +23,7 @@ from kinfold.shop.schema import (
     REFUNDS_OF_PAYMENT,
     Shop,
 )
-from kinfold.sources.archive import Archive
-from kinfold.sources.base import FolderSource
+from kinfold.sources.base import open_source
 
 
 def archive_with_holds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +36,11 @@ def archive_with_holds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_aged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the orders from before 2021 with their dependants, filed by order year."""
-    return _totals_per_year(_aged_archive(Shop(spark, data_dir)))
-
-
-def expire_archived_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of that archive once the years before 2020 are dropped as past retention."""
-    archive = _aged_archive(Shop(spark, data_dir))
-    upkeep.expire_partitions(archive, "order_year", below=2020)
-    return _totals_per_year(archive)
+    shop = Shop(spark, data_dir)
+    run, cutoff = shop.run(), date(2021, 1, 1)
+    policies.archive_aged(run, shop.catalogue, "customer_orders", "orderedat", cutoff, "order_year")
+    totals = _totals_per(F.col("order_year"), run.archive)
+    return totals.select("table_name", "order_year", "n_rows", "key_sum")
 
 
 def archive_dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +111,7 @@ def sweep_late_children(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A snapshot of the customers as read back, with each map shown as its sorted entries."""
     store = Shop(spark, data_dir).store("snapshots")
-    snapshot = extracts.snapshot_table(FolderSource(spark, data_dir), "CUSTOMERS", store)
+    snapshot = extracts.snapshot_table(open_source(spark, data_dir), "CUSTOMERS", store)
     return comparable_rows(snapshot, snapshot.schema)
 
 
@@ -157,17 +153,6 @@ def sample_with_dependants(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.filter(F.col("n_customers") > 0)
 
 
-def _aged_archive(shop: Shop) -> Archive:
-    run, cutoff = shop.run(), date(2021, 1, 1)
-    policies.archive_aged(run, shop.catalogue, "customer_orders", "orderedat", cutoff, "order_year")
-    return run.archive
-
-
-def _totals_per_year(archive: Archive) -> DataFrame:
-    totals = _totals_per(F.col("order_year"), archive)
-    return totals.select("table_name", "order_year", "n_rows", "key_sum")
-
-
 def _totals_per(group: Column, archive: Tables) -> DataFrame:
     keys = stack_keys(archive, group)
     return keys.groupBy(keys.columns[-1], "table_name").agg(

@@ -27,8 +27,6 @@ ARCHIVE_AGED_ORDERS = f"""{SHOP},
 {spread("picked", seeds("customer_orders", "orderedat < '2021-01-01'", label="year(orderedat)"))}
 SELECT table_name, label::INT AS order_year, {_BY_LEAST_LABEL}"""
 
-EXPIRE_ARCHIVED_YEARS = f"{ARCHIVE_AGED_ORDERS} HAVING label >= 2020"
-
 ARCHIVE_DORMANT_CUSTOMERS = f"""{SHOP},
 active AS (
   SELECT customerid FROM customer_orders WHERE orderedat >= '2022-01-01'
@@ -75,8 +73,11 @@ orphans AS (
   SELECT DISTINCT 0 AS is_orphan, table_name, rid
   FROM child_cells SEMI JOIN relations USING (referenceid)
   ANTI JOIN parent_cells USING (referenceid, value) WHERE value IS NOT NULL),
-{spread("picked", "FROM orphans")},
-moved AS (SELECT DISTINCT table_name, rid, true AS hit FROM picked)
+moved(table_name, rid, hit) AS (
+  SELECT table_name, rid, true FROM orphans
+  UNION
+  SELECT child_table, child_rid, true
+  FROM moved JOIN links ON parent_table = table_name AND parent_rid = rid)
 SELECT table_name, count(is_orphan) AS n_orphans, count(hit) - count(is_orphan) AS n_dependants,
   count(rid) - count(hit) AS n_retained, {key_sum("hit")} AS key_sum
 FROM business LEFT JOIN stored USING (table_name) LEFT JOIN moved USING (table_name, rid)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kinfold import scratch
 from kinfold.operators.reports import control_totals
 from kinfold.operators.requests import REQUEST_SCHEMA
 from kinfold.shop.links import HEAD_OFFICE
@@ -44,10 +43,10 @@ def stream_route_details(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     output = f"{shop.work_dir}/lines"
     orders = shop.read("customer_orders"), shop.read("archived_orders")
-    places = scratch.save(children.parent_places(*orders, "orderid")).rows
+    places = children.parent_places(*orders, "orderid")
     _feed(
         shop,
-        lambda lines: children.route_children(lines, places, "orderid", output),
+        lambda lines: children.route_children(lines, places, "orderid", output, shop.read("orderdetails")),
         orderdetails=LINE_SCHEMA,
     )
     routed = spark.read.schema(f"{LINE_SCHEMA}, destination string").parquet(output)

@@ -15,6 +15,8 @@ from kinfold.session import side_by_side
 from kinfold.sources.base import Layout, Source
 from kinfold.sources.store import Part, TableState, TableStore
 
+RUN_COLUMN = "run_id"
+
 
 class Archive(TableStore):
     """Each run has one folder per table, so it can be retried, read or withdrawn on its own.
@@ -24,7 +26,7 @@ class Archive(TableStore):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, base: Source | None = None, run_column: str = "run_id"
+        self, spark: SparkSession, root: str, base: Source | None = None, run_column: str = RUN_COLUMN
     ):
         super().__init__(spark, root, base)
         self.run_column = run_column
@@ -58,10 +60,11 @@ class Archive(TableStore):
 
     def add_all(self, tables: Mapping[str, DataFrame], run_id: int, basis: str | None = None) -> None:
         """Stage one run's rows for several tables side by side, and publish them together."""
-        staged = side_by_side(
-            self.spark, lambda name: self.stage_run(name, tables[name], run_id, basis=basis), tables
-        )
-        self.publish(dict(zip(tables, staged)))
+
+        def stage(name: str) -> TableState:
+            return self.stage_run(name, tables[name], run_id, basis=basis)
+
+        self.publish(side_by_side(self.spark, stage, tables))
 
     def part_of(self, name: str, run_id: int) -> Part | None:
         """The folder that a run has written for a table, if any."""

@@ -143,7 +143,7 @@ class SchemaSource(Source):
         super().__init__(spark)
         self.schema = schema or spark.catalog.currentDatabase()
         if not spark.catalog.databaseExists(quoted(self.schema)):
-            raise InvalidCall(f"unknown schema {self.schema!r}")
+            raise InvalidCall(f"there is no schema {self.schema!r}")
         listed = spark.sql(f"SHOW TABLES IN {quoted(self.schema)}").collect()
         self.stored_names = {r.tableName.lower(): r.tableName for r in listed if not r.isTemporary}
 
@@ -171,7 +171,7 @@ class SchemaSource(Source):
 
 
 def open_source(spark: SparkSession, source: str | None = None) -> Source:
-    """A folder if `source` looks like a path, else the schema of that name, else the current one."""
-    if source and "/" in source:
+    """The folder at `source` if there is one, else the schema of that name or the current one."""
+    if source and files.list_names(spark, source):
         return FolderSource(spark, source)
     return SchemaSource(spark, source)

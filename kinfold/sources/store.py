@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Any
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from kinfold.functions.keys import is_one_of
 from kinfold.functions.names import column, folder_name
 from kinfold.functions.rows import conform, union_all
 from kinfold.session import side_by_side
-from kinfold.sources.base import Layout, Source
+from kinfold.sources.base import FolderSource, Layout, Source
 
 FILE = "_file"
 MAX_PARTS = 16
@@ -52,7 +53,7 @@ class TableState:
 
     def only(self, *parts: Part) -> TableState:
         """Just these parts of the table."""
-        return TableState(self.schema, self.layout, parts)
+        return replace(self, parts=parts, on_base=False)
 
     def without_files(self, paths: Iterable[str]) -> TableState:
         return replace(self, dropped_files=(*self.dropped_files, *paths))
@@ -84,11 +85,12 @@ class TableStore(Source):
         if base is not None:
             files.ensure_apart(spark, self.root, base.locations())
         self.refresh()
+        self._check_dropped_files()
 
     def refresh(self) -> None:
         """Move on to the newest published version."""
         listed = files.list_names(self.spark, f"{self.root}/_versions")
-        self.version = max((int(n[:-5]) for n in listed if n.endswith(".json")), default=0)
+        self.version = max((int(n.removesuffix(".json")) for n in listed if n.endswith(".json")), default=0)
         record = self._record(self.version) if self.version else {"tables": {}, "labels": {}}
         self._tables = {name: TableState.from_json(s) for name, s in record["tables"].items()}
         self._labels: dict[str, int] = record["labels"]
@@ -105,6 +107,14 @@ class TableStore(Source):
             return self._tables[name].layout
         return self._base.layout(name) if name in self else Layout()
 
+    def replaceable_files(self, name: str) -> int:
+        """How many files a table has, if they can be replaced one by one; otherwise 0."""
+        state = self.state(name)
+        if state.on_base and not isinstance(self._base, FolderSource):
+            return 0
+        dropped = {urlparse(path).path for path in state.dropped_files}
+        return sum(urlparse(path).path not in dropped for path in self[name].inputFiles())
+
     def state(self, name: str) -> TableState:
         if name in self._tables:
             return self._tables[name]
@@ -233,7 +243,7 @@ class TableStore(Source):
         def stage(name: str) -> TableState:
             return self.stage(name, tables[name], (layouts or {}).get(name))
 
-        self.publish(dict(zip(tables, side_by_side(self.spark, stage, tables))))
+        self.publish(side_by_side(self.spark, stage, tables))
 
     def discard_staged(self) -> None:
         """Remove the folders that this object has written and that were never published."""
@@ -249,7 +259,9 @@ class TableStore(Source):
 
         Until then they still hold the rows that were deleted, which matters for erasure.
         """
-        paths = [path for state in self._tables.values() for path in state.dropped_files]
+        paths = [unquote(path) for state in self._tables.values() for path in state.dropped_files]
+        if isinstance(self._base, FolderSource):
+            paths += [self._base.location(name) for name in self._base if not self.state(name).on_base]
         for name in files.list_names(self.spark, self.root):
             if name != "_versions":
                 parts = self._tables[name].parts if name in self._tables else ()
@@ -258,6 +270,14 @@ class TableStore(Source):
                 paths += [f"{self.root}/{name}/{folder}" for folder in unused]
         return sorted(paths)
 
+    def _check_dropped_files(self) -> None:
+        """Dropped files are known by their full paths; under other paths their rows would return."""
+        dropped = {unquote(path) for state in self._tables.values() for path in state.dropped_files}
+        if dropped:
+            homes = tuple(files.qualified(self.spark, path) for path in self.locations())
+            if strays := [path for path in dropped if not path.startswith(homes)]:
+                raise InvalidCall(f"open the tables where they lay when {min(strays)} was dropped")
+
     def _open(self, name: str) -> DataFrame:
         return self.read(name) if name in self._tables else self._base[name]
 
@@ -279,11 +299,6 @@ class TableStore(Source):
         return json.loads(files.read_text(self.spark, self._record_path(version)))
 
 
-def files_of(rows: DataFrame) -> list[str]:
-    """The files that hold any of these rows: no more names than Spark has already listed."""
-    return sorted(row[0] for row in rows.select(FILE).distinct().collect())
-
-
 def _folder_column(name: str) -> str:
     return f"_{name}"
 

@@ -6,7 +6,7 @@ import re
 
 from kinfold import files
 from kinfold.errors import InvalidCall
-from kinfold.sources.archive import Archive
+from kinfold.sources.archive import RUN_COLUMN, Archive
 from kinfold.sources.base import Source
 from kinfold.sources.log import RunLog
 from kinfold.sources.store import TableStore
@@ -29,7 +29,7 @@ class Warehouse:
         self.log = RunLog(self.spark, f"{self.root}/log")
         self._archives: dict[str, Archive] = {}
 
-    def archive(self, name: str, base: Source | None = None, run_column: str = "run_id") -> Archive:
+    def archive(self, name: str, base: Source | None = None, run_column: str = RUN_COLUMN) -> Archive:
         """The archive schema of that name. `base` and `run_column` count when it is first opened."""
         if not re.fullmatch(r"\w+", name):
             raise InvalidCall(f"{name!r} is no schema name: use letters, digits and '_'")

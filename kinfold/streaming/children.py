@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kinfold import scratch
 from kinfold.errors import InvalidCall
+from kinfold.functions.keys import holds
 from kinfold.functions.rows import union_all
+from kinfold.operators.joins import find_hot_keys, lookup
 from kinfold.sources.store import TableState, TableStore
 from kinfold.streaming.inbox import publish_each_batch
 
@@ -16,28 +18,30 @@ FLAGGED = "flagged"
 _COVER = "cover"
 
 
-def parent_places(live: DataFrame, archived: DataFrame, key: str) -> DataFrame:
+def parent_places(live: DataFrame, archived: DataFrame, key: str) -> scratch.Saved:
     """One row per parent `key`, with `is_live` false if it is only in the archive."""
     both = union_all(
-        rows.select(key, F.lit(rows is live).alias("is_live")) for rows in (live, archived)
+        rows.select(key, F.lit(is_live).alias("is_live"))
+        for rows, is_live in ((live, True), (archived, False))
     )
-    return both.dropna().groupBy(key).agg(F.max("is_live").alias("is_live"))
+    return scratch.save(both.dropna().groupBy(key).agg(F.max("is_live").alias("is_live")))
 
 
-def route_children(children: DataFrame, places: DataFrame, key: str, output: str) -> DataStreamWriter:
+def route_children(
+    children: DataFrame, places: scratch.Saved, key: str, output: str, typical: DataFrame
+) -> DataStreamWriter:
     """Append each child under `output` to the `destination` live, archive or quarantine.
 
-    A child follows its parent, as given by `parent_places`; one without a key stays live. `places`
-    is read in every batch, so it should be a stored table.
+    A child follows its parent, as given by `parent_places`; one without a key stays live.
+    `typical` is a stored table of such children, from which the stream's hot keys are taken.
     """
     destination = (
         F.when(F.col(key).isNull() | F.col("is_live"), "live")
         .when(~F.col("is_live"), "archive")
         .otherwise("quarantine")
     )
-    routed = children.join(places, key, "left").select(
-        *children.columns, destination.alias("destination")
-    )
+    placed = lookup(children, places, [key], "left", hot_keys=lambda: find_hot_keys(typical, [key]))
+    routed = placed.select(*children.columns, destination.alias("destination"))
     return routed.writeStream.format("parquet").partitionBy("destination").option("path", output)
 
 
@@ -51,50 +55,36 @@ def watch_orphans(
     """
     if days < 1:
         raise InvalidCall("the tolerance must be at least one day")
-    child = F.struct(*children.columns).alias("child")
-    both = union_all([children.select(key, time, child), parents.select(key, time)])
+    at, tolerance = F.col(time), F.make_dt_interval(F.lit(days))
+    period = F.floor(F.unix_date(at.cast("date")) / days)
+    slot = [key, "_period"]
 
-    def period(moment: Column) -> Column:
-        return F.floor(F.unix_date(moment.cast("date")) / days)
+    def widest(cover: DataFrame) -> DataFrame:
+        return cover.groupBy(*slot).agg(F.min("_since").alias("_since"), F.max("_until").alias("_until"))
 
     def cover_of(arrivals: DataFrame) -> DataFrame:
         """An arrival covers all of its own period, the end of the last and the start of the next."""
-        at, tolerance = F.col(time), F.make_dt_interval(F.lit(days))
-        since, until = at - tolerance, at + tolerance
-        spans = arrivals.select(
-            F.col(key).alias("_key"),
-            F.explode(F.lit([-1, 0, 1])).alias("_shift"),
-            period(at).alias("_period"),
-            since.alias("_since"),
-            until.alias("_until"),
-        )
         shift = F.col("_shift")
-        return merged(
-            spans.withColumns(
-                {
-                    "_period": F.col("_period") + shift,
-                    "_since": F.when(shift <= 0, F.col("_since")),
-                    "_until": F.when(shift > 0, F.col("_until")),
-                }
-            )
+        spans = arrivals.withColumn("_shift", F.explode(F.lit([-1, 0, 1]))).select(
+            key,
+            (period + shift).alias("_period"),
+            F.when(shift <= 0, at - tolerance).alias("_since"),
+            F.when(shift > 0, at + tolerance).alias("_until"),
         )
-
-    def merged(cover: DataFrame) -> DataFrame:
-        widest = F.min("_since").alias("_since"), F.max("_until").alias("_until")
-        return cover.groupBy("_key", "_period").agg(*widest)
-
-    def uncovered(rows: DataFrame, cover: DataFrame) -> DataFrame:
-        at = F.col(time)
-        here = (F.col(key) == F.col("_key")) & (period(at) == F.col("_period"))
-        return rows.join(cover, here & ((at >= F.col("_since")) | (at <= F.col("_until"))), "left_anti")
+        return widest(spans)
 
     def stage(batch: DataFrame) -> dict[str, TableState]:
-        new_cover = scratch.save(cover_of(batch.filter(F.isnull("child")))).rows
-        cover = store.stage_merge(_COVER, new_cover, merged)
-        arrived = batch.filter(F.col("child").isNotNull()).select("child.*")
-        flagged = uncovered(arrived, store.read(_COVER, cover))
+        cover = store.stage_merge(_COVER, cover_of(batch.filter(F.isnull("child"))), widest)
+        undecided = batch.filter(F.col("child").isNotNull()).select("child.*")
         if FLAGGED in store:
-            flagged = flagged.unionByName(uncovered(store[FLAGGED], new_cover))
-        return {_COVER: cover, FLAGGED: store.stage(FLAGGED, flagged)}
+            undecided = undecided.unionByName(store[FLAGGED])
+        undecided = undecided.withColumn("_period", period)
+        needed = scratch.save(undecided.select(*slot).distinct())
+        relevant = lookup(store.read(_COVER, cover), needed, slot, "left_semi", hot_keys=list)
+        checked = lookup(undecided, scratch.save(widest(relevant)), slot, "left")
+        flagged = checked.filter(~holds((at >= F.col("_since")) | (at <= F.col("_until"))))
+        return {_COVER: cover, FLAGGED: store.stage(FLAGGED, flagged.select(*children.columns))}
 
+    child = F.struct(*children.columns).alias("child")
+    both = union_all([children.select(key, time, child), parents.select(key, time)])
     return publish_each_batch(both.dropna(subset=[key, time]), store, stage)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kinfold import scratch
 from kinfold.functions.rows import union_all
 from kinfold.graph.paths import travellable
-from kinfold.graph.traversal import settle
+from kinfold.graph.traversal import LinkIndex, settle
+from kinfold.operators.joins import lookup
 from kinfold.sources.keyed import KeyedTable
 from kinfold.sources.store import TableState
 from kinfold.streaming.inbox import publish_each_batch
@@ -27,25 +29,23 @@ def follow_distances(edges: DataFrame, source: object, distances: KeyedTable) ->
     origin = store.spark.range(1, numPartitions=1).select(name.alias("node"), F.col("id").alias("dist"))
 
     def cheapest(links: DataFrame) -> DataFrame:
-        return links.groupBy("src", "dst").agg(F.min("cost").cast("bigint").alias("cost"))
+        return links.groupBy("src", "dst").agg(F.min("cost").alias("cost"))
 
     def stage(batch: DataFrame) -> dict[str, TableState]:
-        links = store.stage_merge(_LINKS, cheapest(batch), cheapest)
-        all_links, new_links = (store.read(_LINKS, s) for s in (links, links.only(links.parts[-1])))
+        links = store.stage_merge(_LINKS, batch, cheapest)
         # An outdated revision is a longer distance, which can neither win nor block an offer.
-        known = (distances.revisions() if distances.exists() else origin).toDF("node", "value")
+        known = (distances.revisions() if distances.exists() else origin).toDF("known", "dist")
         no_gain = (F.col("node") == F.col("known")) & (F.col("dist") <= F.col("value"))
 
-        def gains(nodes: DataFrame, over: DataFrame) -> DataFrame:
-            offers = (
-                over.join(nodes.withColumnRenamed("node", "src"), "src")
-                .groupBy(F.col("dst").alias("node"))
-                .agg(F.min(F.col("value") + F.col("cost")).alias("value"))
-            )
-            return offers.join(known.toDF("known", "dist"), no_gain, "left_anti")
+        def gains(followed: DataFrame) -> DataFrame:
+            offer = F.min(F.col("value") + F.col("cost")).alias("value")
+            offers = followed.groupBy(F.col("dst").alias("node")).agg(offer)
+            return offers.join(known, no_gain, "left_anti")
 
-        first = gains(known, new_links)
-        lowered = settle(first, lambda nodes: gains(nodes, all_links)).toDF("node", "dist")
+        starts = known.toDF("src", "value").join(batch.select("src").distinct(), "src", "left_semi")
+        first = gains(lookup(batch, scratch.save(starts), ["src"]))
+        with LinkIndex(store.read(_LINKS, links)) as index:
+            lowered = settle(first, lambda nodes: gains(index.follow(nodes))).rows.toDF("node", "dist")
         changed = lowered if distances.exists() else union_all([lowered, origin])
         return {_LINKS: links, distances.name: distances.stage_upsert(changed)}
 

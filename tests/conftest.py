@@ -6,6 +6,9 @@ from kinfold import Catalogue, FolderSource, Relation, Warehouse, build_session
 from kinfold.session import small_frame
 from tests.support import CHAIN, write_tables
 
+# The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+            "spark.driver.extraJavaOptions": f"{QUICK_JIT} -Dderby.stream.error.file={folder}/derby.log",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -62,8 +65,20 @@ def warehouse(chain, tmp_path):
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def configure(spark):
+    """Changes a session setting until the test ends."""
+    earlier = {}
+
+    def change(name, value):
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcast(configure):
     """Makes every join shuffle, as it would with large key sets."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -58,14 +58,11 @@ def test_a_hierarchy_with_a_loop_ends(frame, run_on):
     assert set(bag(run.live["accounts"])) == {(4, 4), (5, None)}
 
 
-def test_batches_match_a_plain_running_total(spark):
+def test_batches_match_a_plain_running_total(spark, configure):
     weights = spark.range(5000, numPartitions=4).withColumn("weight", F.col("id") % 7 * F.col("id") + 1)
     *before, total = accumulate((key % 7 * key + 1 for key in range(5000)), initial=0)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        batches = dict(assign_batches(weights, "id", 5).drop("weight").collect())
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    batches = dict(assign_batches(weights, "id", 5).drop("weight").collect())
     assert batches == {key: 1 + 5 * earlier // total for key, earlier in enumerate(before)}
 
 

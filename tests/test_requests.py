@@ -48,6 +48,7 @@ def test_a_cascade_request_gets_its_first_fault(queue, chain):
         ("bad_entrypoint", ("Schema", *cascade_request()[1:])),
         ("bad_json", ("schema", cascade_request()[1], '{"schema": cold}')),
         ("bad_json", ("schema", None, "{}")),
+        ("bad_json", ("schema", '{"masterkeyval": ' + "[" * 30_000, "{}")),
         ("bad_operation", cascade_request(operation="DELETE", mastertable="")),
         ("missing_field", cascade_request(masterkeyval="")),
         ("missing_field", cascade_request(schema=None)),

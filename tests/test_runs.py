@@ -18,8 +18,9 @@ from kinfold import (
     archive_table,
     restore_run,
 )
+from kinfold.jobs.moves import Move
 from kinfold.jobs.restore import restore_conflicts
-from kinfold.jobs.run import Move, Split
+from kinfold.jobs.splits import Split
 from kinfold.plans.routes import Routes
 from tests.support import CHAIN, bag, contents, sizes, write_tables
 
@@ -163,12 +164,15 @@ def test_only_files_with_selected_rows_are_rewritten(spark, catalogue, tmp_path,
         write_tables(tmp_path / "in put" / table, {f"row{n}": (schema, [r]) for n, r in enumerate(rows)})
     source = FolderSource(spark, str(tmp_path / "in put"))
     warehouse = Warehouse(source, str(tmp_path / "warehouse"))
-    options = {"changed_files_only": True}
 
-    archive_schema(warehouse, catalogue, operation, *CALL, "vault", run_id=1, **options)
+    archive_schema(warehouse, catalogue, operation, *CALL, "vault", run_id=1)
     assert sizes(reopened(warehouse).live) == LEFT
     assert Counter(Path(path).parent.name for path in warehouse.superseded()) == MOVED
-    archive_schema(warehouse, catalogue, operation, "customers", "name", "Lee", "vault", run_id=2, **options)
+    archive_schema(warehouse, catalogue, operation, "customers", "name", "Lee", "vault", run_id=2)
     assert sizes(warehouse.live) == {**LEFT, "customers": 2}
     assert len(warehouse.superseded()) == sum(MOVED.values()) + 1
     assert sizes(source) == {"customers": 4, "orders": 5, "details": 5}
+
+    (tmp_path / "alias").symlink_to(tmp_path / "in put")
+    with pytest.raises(InvalidCall):
+        Warehouse(FolderSource(spark, str(tmp_path / "alias")), warehouse.root)

@@ -26,10 +26,8 @@ def largest_share(rows):
 
 
 @pytest.fixture
-def fixed_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
+def fixed_partitions(configure):
+    configure("spark.sql.adaptive.enabled", "false")
 
 
 def test_a_narrow_seed_is_pushed_into_every_scan(chain, catalogue, capsys):
@@ -82,9 +80,14 @@ def test_a_hub_node_is_spread_and_links_are_not_shuffled_again(
     spark, frame, no_broadcast, fixed_partitions, capsys
 ):
     start = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id"))
-    edges = spark.range(4000).select(start.alias("src"), (F.col("id") + 1).alias("dst"))
-    with LinkIndex(edges, min_links_per_task=100) as index:
-        followed = index.follow(frame("node bigint", (-1,), (1,)))
-        assert followed.count() == 2001
-        assert largest_share(followed) < 1 or spark.sparkContext.defaultParallelism < 4
+    edges = spark.range(N_ROWS, numPartitions=16).select(start.alias("src"), (F.col("id") + 1).alias("dst"))
+    with LinkIndex(edges) as index:
+        followed = index.follow(scratch.save(frame("node bigint", (-1,), (1,))))
+        assert followed.count() == N_ROWS // 2 + 1
+        assert largest_share(followed) <= 0.5
         assert plan_of(followed, capsys).count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_lists_and_structs_can_be_salted_keys(skewed, no_broadcast):
+    rows = skewed.select(F.array(F.struct(F.coalesce("key", F.lit(0)).alias("id"))).alias("key"))
+    assert lookup(rows, scratch.save(rows.distinct()), ["key"]).count() == N_ROWS
