@@ -78,9 +78,9 @@ def archive_cascade(
         selection = Selection(run.live, routes, [seed])
 
         def split_of(table: str) -> Split:
-            split = split_table(selection, table, changed_files_only)
+            split = split_table(run.live, selection, table, changed_files_only=changed_files_only)
             if operation == "delete":
-                return split.without_copy()
+                return split.deleting(split.archived)
             return replace(split, archive_name=archive_names[table])
 
         splits = side_by_side(run.warehouse.spark, split_of, routes.hops)
@@ -106,7 +106,7 @@ def archive_table(
     name = checked_name((archive_name or target).lower())
 
     def prepare() -> Move:
-        split = split_table(Selection(run.live, routes, [seed]), target)
+        split = split_table(run.live, Selection(run.live, routes, [seed]), target)
         return Move(routes, {target: replace(split, archive_name=name)})
 
     return run.execute(f"archive {target} as {name} for {seed} over {routes}", prepare)[target]

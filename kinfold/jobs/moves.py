@@ -107,10 +107,7 @@ class Mover:
 
     def _store(self, move: Move, waves: list[list[str]]) -> dict[str, TableState]:
         def store(table: str) -> TableState:
-            split = move.splits[table]
-            if split.files is None:
-                return self.live.stage(table, split.retained)
-            return self.live.stage_append(table, split.retained, instead_of_files=split.files)
+            return move.splits[table].stage_retained(self.live, table)
 
         staged: dict[str, TableState] = {}
         for wave in waves:

@@ -16,7 +16,7 @@ from kinfold.graph.reach import descendants
 from kinfold.jobs.cascade import archive_cascade, route_warnings
 from kinfold.jobs.moves import Move, TableOutcome
 from kinfold.jobs.run import Run
-from kinfold.jobs.splits import Split, split_table
+from kinfold.jobs.splits import split_table
 from kinfold.operators.batching import assign_batches
 from kinfold.operators.integrity import count_by_key, missing_keys
 from kinfold.operators.paths import seed_rows
@@ -41,12 +41,9 @@ def archive_aged(
 
     def prepare() -> Move:
         selection = LabelledSelection(run.live, routes, [seed])
+        by_year = Layout(partition_by=(year_column,))
         splits = {
-            table: replace(
-                split_table(selection, table),
-                archived=selection.labelled(table, year_column),
-                layout=Layout(partition_by=(year_column,)),
-            )
+            table: replace(split_table(run.live, selection, table, year_column), layout=by_year)
             for table in routes.hops
         }
         return Move(routes, splits, route_warnings(catalogue, routes, seed.table, run.live))
@@ -97,8 +94,7 @@ def archive_emptied_parents(run: Run, catalogue: Catalogue, seed: Seed, relation
     The second cascade is the run that follows `run`. Parents that never had children stay.
     """
     relation.check(run.live)
-    first, second = archive_cascade(run, catalogue, seed), run.following()
-    if relation.child not in first:
+    if relation.child not in archive_cascade(run, catalogue, seed):
         return
     sides = {
         "left": run.live[relation.child],
@@ -106,7 +102,7 @@ def archive_emptied_parents(run: Run, catalogue: Catalogue, seed: Seed, relation
     }
     emptied = missing_keys(sides, Relation.on("left", "moved", *relation.child_columns))
     parents = Seed.among(run.live, relation.parent, emptied.toDF(*relation.parent_columns))
-    archive_cascade(second, catalogue, parents)
+    archive_cascade(run.following(), catalogue, parents)
 
 
 def archive_with_holds(
@@ -122,22 +118,18 @@ def archive_with_holds(
     def prepare() -> Move:
         wanted = Selection(run.live, routes, [seed])
         held = Selection(run.live, hold_routes, [hold], wanted.hot_keys)
+        splits = {table: split_table(run.live, wanted, table) for table in routes.hops}
 
         def candidates_of(table: str) -> DataFrame:
-            return scratch.save(held.marked(table, "_held", wanted.selected(table))).rows
+            return scratch.save(held.marked(table, "_held", splits[table].archived)).rows
 
-        candidates = side_by_side(run.warehouse.spark, candidates_of, routes.hops)
+        candidates = side_by_side(run.warehouse.spark, candidates_of, splits)
         blocking = with_ancestors(candidates, routes.relations, "_held")
-        blocked = {table: blocking.selected(table).drop("_held") for table in routes.hops}
-        run.warehouse.records.add_all({f"blocked_{t}": r for t, r in blocked.items()}, run.run_id)
-        splits = {
-            table: Split(
-                before=run.live[table],
-                retained=wanted.retained(table).unionByName(blocked[table]),
-                archived=blocking.retained(table).drop("_held"),
-            )
-            for table in routes.hops
-        }
+        blocked = {f"blocked_{table}": blocking.selected(table).drop("_held") for table in splits}
+        run.warehouse.records.add_all(blocked, run.run_id)
+        for table, split in splits.items():
+            retained = split.retained.unionByName(run.recorded(f"blocked_{table}"))
+            splits[table] = replace(split, retained=retained, archived=blocking.retained(table).drop("_held"))
         return Move(routes, splits, route_warnings(catalogue, routes, seed.table, run.live))
 
     run.execute(f"archive {seed} but hold {hold} over {routes}", prepare)
@@ -166,9 +158,11 @@ def archive_in_batches(
         return assign_batches(weights, key, n_batches)
 
     plan = run.record(f"{seed.table}_batches", make_plan)
-    for batch in range(1, n_batches + 1):
+    for batch in range(1, n_batches):
         share = Seed.among(run.live, seed.table, plan.filter(F.col("batch") == batch), key)
         archive_cascade(run.following(batch - 1), catalogue, seed.narrowed_to(share))
+    # The last batch is all that is left of the seed, which includes rows without a key.
+    archive_cascade(run.following(n_batches - 1), catalogue, seed)
 
 
 def _moment(tables: Tables, table: str, name: str, when: date) -> Column:

@@ -19,6 +19,7 @@ from kinfold.operators.keysets import LABEL
 from kinfold.operators.queue import attribute_requests, first_claims
 from kinfold.operators.requests import RAW_COLUMNS, SEED_COLUMNS
 from kinfold.plans.relations import Relation, Tables
+from kinfold.session import side_by_side
 from kinfold.sources.base import Layout
 
 
@@ -35,7 +36,8 @@ def file_requests(run: Run, checked: DataFrame, name: str = "requests") -> Queue
     names = f"accepted_{name}", f"quarantined_{name}"
     if not run.warehouse.records.part_of(names[0], run.run_id):
         with scratch.scope():
-            rows, valid = scratch.save(checked.distinct()).rows, F.col("status") == "valid"
+            rows = scratch.save(checked.distinct()).rows
+            valid = F.col("status") == "valid"
             accepted = rows.filter(valid).drop(*RAW_COLUMNS)
             quarantined = rows.filter(~valid).select("requestid", "status", *RAW_COLUMNS)
             run.warehouse.records.add_all(dict(zip(names, (accepted, quarantined))), run.run_id)
@@ -63,21 +65,17 @@ def apply_requests(
     tables = run.live if linked_in is None else linked_in
 
     def prepare() -> Move:
-        selection, winner = first_claims(tables, relations, accepted, claim), F.col(LABEL)
-
-        def split(table: str) -> Split:
-            rows, deletes = run.live[table], winner["deletes"]
-            claimed = selection.labelled(table, rows=rows)
-            filed = claimed.withColumn("archive_schema", winner["archive_schema"])
-            return Split(
-                before=rows,
-                retained=selection.retained(table, rows),
-                archived=filed.filter(~deletes).drop(LABEL),
-                deleted=claimed.filter(deletes).drop(LABEL),
-                layout=Layout(divide_by=("archive_schema",)),
-            )
-
-        return Move(selection.routes, {table: split(table) for table in selection.routes.hops})
+        selection = first_claims(tables, relations, accepted, claim)
+        winner = F.col(LABEL)
+
+        def split_of(table: str) -> Split:
+            split = split_table(run.live, selection, table, LABEL)
+            deleted = split.archived.filter(winner["deletes"]).drop(LABEL)
+            archived = split.archived.filter(~winner["deletes"]).select("*", f"{LABEL}.archive_schema")
+            split = split.deleting(deleted, archived.drop(LABEL))
+            return replace(split, layout=Layout(divide_by=("archive_schema",)))
+
+        return Move(selection.routes, side_by_side(run.warehouse.spark, split_of, selection.routes.hops))
 
     return run.execute("apply cascade requests", prepare)
 
@@ -103,15 +101,14 @@ def apply_table_requests(run: Run, relations: Sequence[Relation], accepted: Data
         run.warehouse.records.add("table_request_counts", per_request, run.run_id)
 
         winners = reach.first_seeds()
-        splits = {
-            table: replace(
-                split_table(winners, table),
-                archived=winners.labelled(table).select("*", f"{LABEL}.*").drop(LABEL),
-                layout=Layout(divide_by=("archive_name",)),
-            )
-            for table in sorted(distinct.measures["targets"] or reach.routes.hops)
-        }
-        return Move(reach.routes, splits)
+
+        def split_of(table: str) -> Split:
+            split = split_table(run.live, winners, table, LABEL)
+            archived = split.archived.select("*", f"{LABEL}.*").drop(LABEL)
+            return replace(split, archived=archived, layout=Layout(divide_by=("archive_name",)))
+
+        targets = sorted(distinct.measures["targets"] or reach.routes.hops)
+        return Move(reach.routes, side_by_side(run.warehouse.spark, split_of, targets))
 
     outcomes = run.execute("apply table requests", prepare)
     moved = union_all(run.archive.written_by(t, run.run_id).select("requestid") for t in outcomes)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from kinfold.errors import InvalidCall
 from kinfold.functions.names import column
 from kinfold.functions.rows import conform, union_all
 from kinfold.jobs.run import Run
+from kinfold.jobs.splits import stage_without
 from kinfold.operators.history import greatest_row, latest_per_key, unfinished_runs
-from kinfold.operators.integrity import count_by_key, per_relation
+from kinfold.operators.integrity import count_by_key, count_rows, per_relation
 from kinfold.operators.keysets import KeySet, key_names, keys_of
-from kinfold.operators.paths import retained_rows, seed_rows
-from kinfold.plans.relations import Relation
+from kinfold.operators.paths import seed_rows, select_along
+from kinfold.plans.relations import Relation, Tables
 from kinfold.plans.routes import Routes
 from kinfold.plans.seeds import Seed
 from kinfold.session import side_by_side
@@ -28,28 +30,33 @@ def restore_run(run: Run, relations: Sequence[Relation] = ()) -> dict[str, int]:
     """Undo `run`: add its archived rows to the live tables, parents first, and drop the copies.
 
     Only the restored rows are written; the live tables are not rewritten. Returns their number per
-    table. Restoring the run again changes nothing.
+    table. Restoring the run again finds no rows and changes nothing.
     """
     live, archive = run.live, run.archive
     if not run.is_published() and any(archive.part_of(name, run.run_id) for name in archive):
         raise InvalidCall(f"run {run.run_id} never finished; resume or abandon it instead")
     names = {table: table for table in archive if table in live}
-    names |= {t: outcome.archive_name for t, outcome in run.outcomes().items() if outcome.archive_name}
-    label = f"restore of {run.label} from {run.archive_schema.lower()}"
+    names |= {table: name for table, (name, _, _) in run.outcomes().items() if name in archive}
+    copies = {table: archive.read_run(name, run.run_id) for table, name in names.items()}
+    counts = {table: n_rows for table, n_rows in count_rows(copies).items() if n_rows}
+    if not counts:
+        return {}
 
     def stage(table: str) -> TableState:
-        rows = archive.read_run(names[table], run.run_id)
-        return live.stage_append(table, conform(rows, live[table].schema))
+        return live.stage_append(table, conform(copies[table], live[table].schema))
 
+    # A label that only the live tables have marks a restore that stopped halfway.
+    labels = (f"restore {n} of {run.label} from {run.archive_schema.lower()}" for n in count(1))
+    label = next(label for label in labels if not archive.has_published(label))
     if not live.has_published(label):
-        among = [r for r in relations if r.parent in names and r.child in names]
+        among = [r for r in relations if r.parent in counts and r.child in counts]
         staged: dict[str, TableState] = {}
-        for wave in Routes.from_masters(among, names).parents_first():
+        for wave in Routes.from_masters(among, counts).parents_first():
             staged |= side_by_side(live.spark, stage, wave, run.parallel_tables)
-        live.publish(staged, label, {table: state.parts[-1].n_rows for table, state in staged.items()})
-    archive.remove_run(run.run_id, names.values())
-    counts = live.note(label)
-    run.warehouse.log.record(run.run_id, [LogEntry.rows("restored", *c) for c in counts.items()])
+        live.publish(staged, label)
+    archive.remove_run(run.run_id, [names[table] for table in counts], label)
+    entries = [LogEntry.rows("restored", table, n_rows) for table, n_rows in counts.items()]
+    run.warehouse.log.record(run.run_id, entries)
     return counts
 
 
@@ -65,6 +72,7 @@ def restore_conflicts(run: Run, relations: Sequence[Relation]) -> DataFrame:
         children = archive.read_run(relation.child, run.run_id)
         wanted, columns = KeySet.of(children, relation.child_columns), relation.parent_columns
         live, archived = (wanted.members(t[relation.parent], columns) for t in (run.live, archive))
+        # A live parent counts as one of this run's own: either way it is there after the restore.
         sides = [
             keys_of(children, relation.child_columns, F.lit(1).alias("n_rows")),
             keys_of(live, columns, F.lit(run.run_id).alias("run")),
@@ -84,101 +92,90 @@ def restore_conflicts(run: Run, relations: Sequence[Relation]) -> DataFrame:
 def restore_records(run: Run, taken: Seed, table: str, key: str, order_by: Sequence[str]) -> DataFrame:
     """Bring single records back from any runs, without overwriting those that are live.
 
-    `taken` selects rows of an archive table. Per `key` the greatest of them by `order_by` joins
-    the live `table`, and all of them leave the archive, unless the key is live already. Returns
-    those greatest rows with an `action` of `restored` or `already_live`.
+    `taken` selects rows of an archive table. Per non-null `key` the greatest of them by `order_by`
+    joins the live `table`, and all of them leave the archive, unless the key is live already.
+    Returns those greatest rows with an `action` of `restored` or `already_live`.
     """
 
     def decide() -> DataFrame:
-        latest = scratch.save(latest_per_key(seed_rows(run.archive, taken), key, order_by)).rows
-        live = KeySet.of(KeySet.of(latest, [key]).members(run.live[table], [key]), [key])
-        probe = live.probe(latest, [key])
-        action = F.when(probe.hit, "already_live").otherwise("restored")
-        return probe.rows.withColumn("action", action).drop(*probe.helpers)
-
-    def remaining() -> DataFrame:
-        returned = Seed.among(run.archive, taken.table, _restored(decisions), key)
-        return retained_rows(run.archive, [], taken.narrowed_to(returned))
+        copies = seed_rows(run.archive, taken).dropna(subset=[key])
+        latest = scratch.save(latest_per_key(copies, key, order_by)).rows
+        live_rows = KeySet.of(latest, [key]).members(run.live[table], [key])
+        is_live = KeySet.of(live_rows, [key]).probe(latest, [key])
+        action = F.when(is_live.hit, "already_live").otherwise("restored")
+        return is_live.rows.withColumn("action", action).drop(*is_live.helpers)
 
     decisions = run.record(f"{table}_restores", decide)
-    _put_back(run, table, decisions, taken.table, remaining)
+    returned = Seed.among(run.archive, taken.table, _restored(decisions), key)
+    _put_back(run, table, _restored(decisions), leaving=taken.narrowed_to(returned))
     return decisions
 
 
-def roll_back_unfinished(
-    run: Run, messages: DataFrame, table: str, archive_name: str, key: str
-) -> DataFrame:
+def roll_back_unfinished(run: Run, messages: DataFrame, table: str, archive_name: str, key: str) -> DataFrame:
     """Withdraw the copies of the earlier runs that `messages` never shows finishing.
 
     Returns one row per withdrawn `key`, its latest withdrawn copy, with `n_withdrawn` and `action`:
     `still_live`, `still_archived`, or `restored` if that copy had to return to the live table.
+    Copies without a key stay, since nothing tells whether their rows exist elsewhere.
     """
-    run_column = run.archive.run_column
+    archive, run_column = run.archive, run.archive.run_column
 
     def find_runs() -> DataFrame:
         counts = count_by_key(
-            unfinished=(unfinished_runs(messages), ["runid"]),
-            n_rows=(run.archive[archive_name], [run_column]),
+            unfinished=(unfinished_runs(messages), ["runid"]), n_rows=(archive[archive_name], [run_column])
         )
-        return counts.filter(F.col("unfinished") > 0).drop("unfinished").toDF("run", "n_rows")
+        return counts.filter(F.col("unfinished") > 0).drop("unfinished").toDF(run_column, "n_rows")
 
     runs = run.record(f"{table}_unfinished_runs", find_runs)
+    keyed = Seed.where(archive, archive_name, column(key).isNotNull())
+    leaving = keyed.narrowed_to(Seed.among(archive, archive_name, runs, run_column))
 
     def decide() -> DataFrame:
-        withdrawn = unfinished.members(run.archive[archive_name], [run_column])
-        kept = unfinished.others(run.archive[archive_name], [run_column])
-        keys = KeySet.of(withdrawn, [key])
-        places = {"still_live": run.live[table], "still_archived": kept}
-        elsewhere = [
-            keys.members(rows, [key]).select(key, F.lit(place).alias("action"))
-            for place, rows in places.items()
-        ]
-        is_copy = F.isnull("action")
-        found = [F.when(F.count_if(F.col("action") == place) > 0, place) for place in places]
-        return (
-            union_all([withdrawn, *elsewhere])
-            .groupBy(key)
-            .agg(
-                greatest_row(withdrawn.drop(key), [run_column], is_copy).alias("_row"),
-                F.count_if(is_copy).alias("n_withdrawn"),
-                F.coalesce(*found, F.lit("restored")).alias("action"),
-            )
-            .select(key, "_row.*", "n_withdrawn", "action")
-        )
+        selection = select_along(archive, [], leaving)
+        places = {"still_live": run.live[table], "still_archived": selection.retained(archive_name)}
+        return _fate_of_withdrawn(selection.selected(archive_name), places, key, run_column)
+
+    decisions = run.record(f"{table}_rollbacks", decide)
+    _put_back(run, table, _restored(decisions), leaving)
+    entry = {
+        "event": F.lit("rolled_back"),
+        "severity": F.lit("warning"),
+        "table_name": F.lit(table),
+        "message": F.format_string("rolled back unfinished run %d", run_column),
+    }
+    run.warehouse.log.record_rows(run.run_id, runs.withColumns(entry))
+    return decisions
+
 
-    with scratch.scope():
-        unfinished = KeySet.of(runs, ["run"])
-        decisions = run.record(f"{table}_rollbacks", decide)
-        _put_back(
-            run,
-            table,
-            decisions,
-            archive_name,
-            lambda: unfinished.others(run.archive[archive_name], [run_column]),
+def _fate_of_withdrawn(withdrawn: DataFrame, places: Tables, key: str, run_column: str) -> DataFrame:
+    """Per key, its latest copy and as `action` the first of `places` that still has the key."""
+    keys = KeySet.of(withdrawn, [key])
+    elsewhere = [
+        keys.members(rows, [key]).select(key, F.lit(place).alias("_place")) for place, rows in places.items()
+    ]
+    is_copy = F.isnull("_place")
+    found = [F.when(F.count_if(F.col("_place") == place) > 0, place) for place in places]
+    return (
+        union_all([withdrawn, *elsewhere])
+        .groupBy(key)
+        .agg(
+            greatest_row(withdrawn.drop(key), [run_column], is_copy).alias("_row"),
+            F.count_if(is_copy).alias("n_withdrawn"),
+            F.coalesce(*found, F.lit("restored")).alias("action"),
         )
-    entries = runs.withColumns(
-        {
-            "event": F.lit("rolled_back"),
-            "severity": F.lit("warning"),
-            "table_name": F.lit(table),
-            "message": F.format_string("rolled back unfinished run %d", "run"),
-        }
+        .select(key, "_row.*", "n_withdrawn", "action")
     )
-    run.warehouse.log.record_rows(run.run_id, entries)
-    return decisions
 
 
 def _restored(decisions: DataFrame) -> DataFrame:
     return decisions.filter(F.col("action") == "restored")
 
 
-def _put_back(
-    run: Run, table: str, decisions: DataFrame, archive_name: str, remaining: Callable[[], DataFrame]
-) -> None:
+def _put_back(run: Run, table: str, rows: DataFrame, leaving: Seed) -> None:
+    """Add `rows` to the live table, then take the `leaving` rows out of the archive; each once."""
     label = f"{run.label} restoring {table}"
     if not run.live.has_published(label):
-        rows = conform(_restored(decisions), run.live[table].schema)
-        run.live.publish({table: run.live.stage_append(table, rows)}, label)
+        staged = run.live.stage_append(table, conform(rows, run.live[table].schema))
+        run.live.publish({table: staged}, label)
     if not run.archive.has_published(label):
-        with scratch.scope():
-            run.archive.publish({archive_name: run.archive.stage(archive_name, remaining())}, label)
+        run.archive.publish({leaving.table: stage_without(run.archive, leaving)}, label)

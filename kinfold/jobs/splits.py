@@ -7,10 +7,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from kinfold import scratch
 from kinfold.functions.keys import is_one_of
+from kinfold.operators.paths import select_along
 from kinfold.operators.selection import Selection
+from kinfold.plans.seeds import Seed
 from kinfold.sources.base import Layout
-from kinfold.sources.store import FILE, TableStore
+from kinfold.sources.store import FILE, TableState, TableStore
 
 # With more selecting keys per file than this, too few files would be spared to repay the search.
 MAX_KEYS_PER_FILE = 100
@@ -35,27 +38,46 @@ class Split:
     layout: Layout = Layout()
     filed_under: str | None = None
 
-    def without_copy(self) -> Split:
-        """The same split, deleting the rows instead of archiving them."""
-        return replace(self, archived=None, deleted=None if self.files == [] else self.archived)
+    def deleting(self, rows: DataFrame, archived: DataFrame | None = None) -> Split:
+        """The same split, with `rows` deleted and only `archived` copied."""
+        return replace(self, archived=archived, deleted=None if self.files == [] else rows)
 
+    def stage_retained(self, store: TableStore, table: str) -> TableState:
+        if self.files is None:
+            return store.stage(table, self.retained)
+        return store.stage_append(table, self.retained, instead_of_files=self.files)
 
-def split_table(selection: Selection, table: str, changed_files_only: bool | None = None) -> Split:
-    """Archive the selected rows of a table in a store, and retain the others.
 
-    With `changed_files_only`, the default for a narrow selection, a pass over the key columns first
+def split_table(
+    store: TableStore,
+    selection: Selection,
+    table: str,
+    label: str | None = None,
+    changed_files_only: bool | None = None,
+) -> Split:
+    """Archive the selected rows of a stored table, and retain the others.
+
+    `label` names a column in which the archived rows keep the label of a labelled selection. With
+    `changed_files_only`, the default for a narrow selection, a pass over the key columns first
     finds the files that hold a selected row, and only these are read in full and rewritten.
     """
-    store: TableStore = selection.tables
     before, files = store[table], None
     n_files = store.replaceable_files(table)
     if changed_files_only is None:
         changed_files_only = selection.n_keys_into(table) <= MAX_KEYS_PER_FILE * n_files
     if changed_files_only and n_files > 1:
         rows = store.read(table, with_file=True)
-        too_many = min(n_files, MAX_REPLACED_FILES - len(store.state(table).dropped_files))
-        found = selection.selected(table, rows).select(FILE).distinct().take(too_many)
-        if len(found) < too_many:
+        allowance = max(0, MAX_REPLACED_FILES - len(store.state(table).dropped_files))
+        found = selection.selected(table, rows).select(FILE).distinct().take(allowance)
+        if len(found) < min(n_files, allowance):
             files = sorted(path for (path,) in found)
             before = rows.filter(is_one_of(FILE, files)).drop(FILE)
-    return Split(before, selection.retained(table, before), selection.selected(table, before), files=files)
+    archived = selection.labelled(table, label, before) if label else selection.selected(table, before)
+    return Split(before, selection.retained(table, before), archived, files=files)
+
+
+def stage_without(store: TableStore, seed: Seed) -> TableState:
+    """Stage a stored table without a seed's rows."""
+    with scratch.scope():
+        split = split_table(store, select_along(store, [], seed), seed.table)
+        return split.stage_retained(store, seed.table)

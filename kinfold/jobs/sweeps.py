@@ -42,10 +42,7 @@ def sweep_orphans(run: Run, relations: Sequence[Relation]) -> dict[str, TableOut
         orphans = [Seed.among(run.live, r.child, missing_keys(run.live, r)) for r in links]
         seeds = [seed.labelled(F.lit(0)) for seed in orphans]
         selection = LabelledSelection(run.live, routes, seeds, across=lambda hops, _: hops + 1)
-        splits = {
-            t: replace(split_table(selection, t), archived=selection.labelled(t, ORPHAN_HOPS))
-            for t in routes.hops
-        }
+        splits = {table: split_table(run.live, selection, table, ORPHAN_HOPS) for table in routes.hops}
         return Move(routes, splits, check=refuse_orphans)
 
     return run.execute(f"sweep orphans over {routes}", prepare)
@@ -78,8 +75,8 @@ def sweep_late_children(
             seeds.append(Seed.among(run.live, r.child, keys, *r.child_columns, label=F.col(LABEL)))
         selection = LabelledSelection(run.live, routes, seeds, greatest=True)
         splits = {
-            t: replace(split_table(selection, t), archived=selection.labelled(t), filed_under=LABEL)
-            for t in routes.hops
+            table: replace(split_table(run.live, selection, table, LABEL), filed_under=LABEL)
+            for table in routes.hops
         }
         return Move(routes, splits)
 

@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold import scratch
 from kinfold.functions.keys import all_of
 from kinfold.functions.rows import comparable, union_all
+from kinfold.jobs.splits import stage_without
 from kinfold.operators.history import greatest_row
-from kinfold.operators.paths import retained_rows
 from kinfold.plans.seeds import Seed
 from kinfold.session import side_by_side
 from kinfold.sources.archive import Archive
@@ -61,8 +60,7 @@ def purge_archive(archive: Archive, seed: Seed) -> None:
     The earlier files are listed by `archive.superseded()`; the erasure is complete once their owner
     has removed them.
     """
-    with scratch.scope():
-        archive.put(seed.table, retained_rows(archive, [], seed))
+    archive.publish({seed.table: stage_without(archive, seed)})
 
 
 def expire_partitions(archive: Archive, partition_column: str, below: int) -> None:

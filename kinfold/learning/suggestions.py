@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold import scratch
-from kinfold.functions.keys import whole_number
+from kinfold.functions.keys import all_of, whole_number
 from kinfold.functions.names import column
 from kinfold.learning.logistic import fit_logistic, probability
 from kinfold.operators.profiling import shared_values, value_counts
@@ -63,7 +63,7 @@ def _candidates(tables: Tables) -> dict[str, dict[str, Column]]:
     }
 
     def hashed(*values: Column) -> Column:
-        return F.when(~F.exists(F.array(*values), F.isnull), F.xxhash64(*values))
+        return F.when(all_of(value.isNotNull() for value in values), F.xxhash64(*values))
 
     candidates: dict[str, dict[str, Column]] = {}
     for table, rows in tables.items():

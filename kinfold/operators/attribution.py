@@ -48,6 +48,7 @@ class Attribution(LabelledSelection):
         self._max_tags = max_tags
         self._route_field = [] if route is None else ["route"]
         self._members: list[DataFrame] = []
+        self._seed_totals: dict[KeySet, int | None] = {}
         rest = F.lit(None).cast("string"), *(route.alias(name) for name in self._route_field)
         tagged = [seed.relabelled(lambda label: F.array(_tag(label, *rest))) for seed in seeds]
         super().__init__(tables, routes, tagged, across=None if route is None else _passing)
@@ -118,9 +119,12 @@ class Attribution(LabelledSelection):
         if not self._members:
             return labelled.withColumn(name, one_per_tag)
         crowded, plain = labelled.filter(F.size(_hubs()) > 0), labelled.filter(F.size(_hubs()) == 0)
-        seeds = union_all([_one_row_per_tag(crowded), *self._members]).select("seed").distinct()
-        counted = self.sum_over_seeds(crowded, scratch.save(seeds.withColumn(name, F.lit(1))))
-        return plain.withColumn(name, one_per_tag).unionByName(counted)
+        labels = scratch.save(crowded.select(LABEL).distinct()).rows
+        singles, crowds, members = self._split(labels)
+        sizes = scratch.save(members.groupBy("_crowd").agg(F.count("*").alias(name)))
+        shares = union_all([singles.withColumn(name, F.lit(1)), lookup(crowds, sizes, ["_crowd"])])
+        counts = scratch.save(shares.groupBy(LABEL).agg(F.sum(name).alias(name)))
+        return plain.withColumn(name, one_per_tag).unionByName(lookup(crowded, counts, [LABEL]))
 
     def one_row_per_seed(self, labelled: DataFrame) -> DataFrame:
         """Each labelled row once for every seed that reaches it."""
@@ -143,11 +147,12 @@ class Attribution(LabelledSelection):
         return union_all([_one_row_per_tag(plain), outsiders]), crowds, members.rows
 
     def _differ(self, earlier: KeySet, later: KeySet) -> bool:
-        n_earlier, n_later = (
-            self.count_seeds(keys.rows, "_seeds").agg(F.sum("_seeds")).first()
-            for keys in (earlier, later)
-        )
-        return n_earlier != n_later
+        """Seeds only ever join a key, so the sets differ exactly if their numbers of them do."""
+        if earlier.n_keys != later.n_keys:
+            return True
+        for keys in {earlier, later} - self._seed_totals.keys():
+            self._seed_totals[keys] = self.count_seeds(keys.rows, "_seeds").agg(F.sum("_seeds")).first()[0]
+        return self._seed_totals[earlier] != self._seed_totals[later]
 
     def _merge_in_row(self, labels: list[Column]) -> Column:
         return F.array_distinct(F.concat(*(F.coalesce(tags, F.array()) for tags in labels)))

@@ -44,6 +44,8 @@ def key_value(columns: Sequence[str]) -> Column:
 
 def count_rows(tables: Tables) -> dict[str, int]:
     """The number of rows of each table, from one Spark job."""
+    if not tables:
+        return {}
     names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
     return dict.fromkeys(tables, 0) | dict(names.groupBy("name").count().collect())
 

@@ -77,19 +77,17 @@ def value_counts(tables: Tables, candidates: Mapping[str, Mapping[str, Column]])
 
     `candidates` maps each table to named expressions on it, all of one type.
     """
+    names = [name for named in candidates.values() for name in named]
+    # Rows carry a candidate's number rather than its name until they have been counted.
     values = union_all(
         tables[table].select(
-            F.explode(F.create_map(*(part for n, v in named.items() for part in (F.lit(n), v))))
+            F.inline(F.array(*(_numbered(names.index(name), value) for name, value in named.items())))
         )
         for table, named in candidates.items()
         if named
     )
-    return (
-        values.toDF("candidate", "value")
-        .dropna()
-        .groupBy("candidate", "value")
-        .agg(F.count("*").alias("n_rows"))
-    )
+    counts = values.filter(F.col("value").isNotNull()).groupBy("number", "value").count()
+    return counts.select(F.get(F.lit(names), "number"), "value", "count").toDF("candidate", "value", "n_rows")
 
 
 def shared_values(counts: DataFrame) -> DataFrame:
@@ -147,3 +145,7 @@ def _columns_of_type(tables: Tables, kind: str) -> dict[str, dict[str, Column]]:
         table: {f"{table}.{name.lower()}": column(name) for name, its in rows.dtypes if its == kind}
         for table, rows in tables.items()
     }
+
+
+def _numbered(number: int, value: Column) -> Column:
+    return F.struct(F.lit(number).alias("number"), value.alias("value"))

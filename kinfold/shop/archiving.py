@@ -7,7 +7,7 @@ from contextlib import suppress
 from dataclasses import replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold.errors import RunPaused, VerificationError
@@ -51,7 +51,7 @@ def archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         retained=warehouse.live,
     ).select(
         "table_name",
-        F.coalesce(*(F.when(F.col("table_name") == t, n) for t, n in hops.items())).alias("hops"),
+        _of_table(hops).alias("hops"),
         "n_before",
         "n_archived",
         "n_retained",
@@ -188,10 +188,9 @@ def restore_run(spark: SparkSession, data_dir: str) -> DataFrame:
     cascade.archive_cascade(first, shop.catalogue, shop.seed("customers", "segment", "trial"))
     cascade.archive_cascade(second, shop.catalogue, shop.seed("customer_orders", "status", "cancelled"))
     restored = restore.restore_run(first, shop.relations)
-    n_restored = F.coalesce(*(F.when(F.col("table_name") == t, n) for t, n in restored.items()))
     return control_totals(shop.tables, live=first.live, archived=first.archive).select(
         "table_name",
-        F.zeroifnull(n_restored.cast("bigint")).alias("n_restored"),
+        F.zeroifnull(_of_table(restored).cast("bigint")).alias("n_restored"),
         "n_live",
         "n_archived",
         "live_key_sum",
@@ -231,3 +230,8 @@ def write_retained(spark: SparkSession, data_dir: str) -> DataFrame:
     live.put("customer_orders", shop.read("customer_orders"), Layout(divide_by=("channel",)))
     counter = Seed.equals(live, "customer_orders", "channel", "counter")
     return cascade.write_retained(live, counter, f"{shop.work_dir}/retained")["customer_orders"]
+
+
+def _of_table(numbers: dict[str, int]) -> Column:
+    """The number for a report row's table, or null."""
+    return F.coalesce(F.lit(None), *(F.when(F.col("table_name") == t, n) for t, n in numbers.items()))

@@ -106,21 +106,20 @@ class Archive(TableStore):
             if part.folder in self._published:
                 self._published.pop(part.folder).remove()
 
-    def remove_run(self, run_id: int, names: Iterable[str]) -> None:
-        """Remove the rows filed under a run. Only shared folders that hold some are rewritten."""
-        changes = {}
-        for name in names:
+    def remove_run(self, run_id: int, names: Iterable[str], label: str | None = None) -> None:
+        """Remove the rows filed under a run. Folders of many runs are rewritten if they hold any."""
+        of_run = column(self.run_column) == run_id
+
+        def without_run(name: str) -> TableState:
             state = self.state(name)
-            others = tuple(p for p in _without(state, run_id).parts if not _is_mixed(p))
             shared = replace(state, parts=tuple(filter(_is_mixed, state.parts)))
-            rows, of_run = self.read(name, shared), column(self.run_column) == run_id
+            rows = self.read(name, shared)
             if (shared.parts or shared.on_base) and not rows.filter(of_run).isEmpty():
                 shared = self.stage(name, rows.filter(~holds(of_run)))
-            remaining = replace(shared, parts=shared.parts + others)
-            if {p.folder for p in remaining.parts} != {p.folder for p in state.parts}:
-                changes[name] = remaining
-        if changes:
-            self.publish(changes)
+            others = tuple(part for part in _without(state, run_id).parts if not _is_mixed(part))
+            return replace(state, parts=shared.parts + others, on_base=shared.on_base)
+
+        self.publish(side_by_side(self.spark, without_run, names), label)
 
 
 def _is_mixed(part: Part) -> bool:

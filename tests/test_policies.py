@@ -147,6 +147,16 @@ def test_a_compacted_archive_can_still_be_purged_and_restored(chain, catalogue,
     assert archive["details"].collect() == [(11, "b", 2)]
 
 
+def test_purged_rows_stay_purged_when_another_run_is_removed(spark, frame, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    archive.put("t", frame("id int, run_id bigint", (1, 1), (2, 2)))
+    archive.add("t", frame("id int", (3,), (4,)), 3)
+    upkeep.purge_archive(archive, Seed.equals(archive, "t", "id", 3))
+    assert len(archive.superseded()) == 1
+    archive.remove_run(1, ["t"])
+    assert sorted(archive["t"].collect()) == [(2, 2), (4, 3)]
+
+
 @pytest.fixture
 def old_run(frame, run_on):
     run = run_on(orders=frame("id int, owner int, channel string", (1, 7, "web"))).following(100)

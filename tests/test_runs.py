@@ -1,6 +1,7 @@
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,13 +52,29 @@ def test_archive_and_restore_are_exact_inverses(chain, catalogue, warehouse):
     archived, live = contents(warehouse.archive("vault"), "run_id"), contents(warehouse.live)
     assert {table: archived[f"old_{table}"] + live[table] for table in chain} == contents(chain)
 
-    for _ in range(2):
+    for restored in (MOVED, {}):
         run = Run(reopened(warehouse), 1, "vault")
-        assert restore_run(run, catalogue.relations) == MOVED
+        assert restore_run(run, catalogue.relations) == restored
         assert contents(run.live) == contents(chain) and not any(sizes(run.archive).values())
     assert all(run.live[table].dtypes == chain[table].dtypes for table in chain)
 
 
+def test_neither_an_early_nor_an_interrupted_restore_loses_or_doubles_rows(
+    chain, catalogue, warehouse, monkeypatch
+):
+    run = Run(warehouse, 2)
+    archive_cascade(Run(warehouse, 1), catalogue, Seed.equals(chain, "details", "product", "none"))
+    assert restore_run(run) == {}
+    archive_cascade(run, catalogue, Seed.equals(chain, "details", "product", "a"))
+    monkeypatch.setattr(run.archive, "remove_run", Mock(side_effect=OSError))
+    with pytest.raises(OSError):
+        restore_run(run)
+
+    run = Run(reopened(warehouse), 2)
+    restore_run(run)
+    assert bag(run.live["details"]) == bag(chain["details"]) and run.archive["details"].isEmpty()
+
+
 def test_children_are_copied_first_and_nothing_is_removed_before_that(chain, catalogue, warehouse):
     steps = []
     run = Run(warehouse, 1, on_step=lambda *step: steps.append((*step, warehouse.live.version)))
