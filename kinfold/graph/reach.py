@@ -18,7 +18,8 @@ def descendants(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _hops_from(index: LinkIndex, sources: DataFrame) -> scratch.Saved:
-    reached = spread(index, sources.withColumn("value", F.lit(0)), F.col("value") + 1)
+    onward = F.col("value") + F.col("cost").cast("int")
+    reached = spread(index, sources.withColumn("value", F.lit(0)), onward)
     return reached.view(reached.rows.withColumnRenamed("value", "hops"))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,8 @@ from pyspark.sql import functions as F
 from kinfold import scratch
 from kinfold.errors import CycleError
 from kinfold.functions.rows import union_all
-from kinfold.graph.traversal import LinkIndex, nodes_of, spread
+from kinfold.graph.reach import descendants
+from kinfold.graph.traversal import SHALLOW_STEPS, LinkIndex, nodes_of, spread
 from kinfold.operators.joins import find_hot_keys, lookup
 
 
@@ -48,15 +48,17 @@ def graph_levels(edges: DataFrame, allow_cycles: bool = False) -> Levels:
     with LinkIndex(edges.select("src", "dst")) as index:
         everyone = nodes_of(edges).withColumn("waiting", F.lit(0))
         state = scratch.save(waiting(everyone, ends(index.links, 1)), **figures)
-        for level in count():
-            if not state.measures["n_ready"]:
-                break
+        level = 0
+        while state.measures["n_ready"] and level < SHALLOW_STEPS:
             ranked = state.rows.filter(ready).select("node", F.lit(level).alias("level"))
             rest = waiting(state.rows.filter(blocked), ends(index.follow(state.view(ranked)), -1))
             rows = union_all([rest, ranked, state.rows.filter(F.isnull("waiting"))])
             previous, state = state, scratch.save(rows, **figures)
             previous.discard()
+            level += 1
     levels = Levels(state.rows.select("node", "level"), state.measures["n_blocked"])
+    if state.measures["n_ready"]:
+        levels = _deep_levels(index.links, state, level)
     if levels.fault and not allow_cycles:
         raise levels.fault
     return levels
@@ -124,6 +126,19 @@ def cycles(edges: DataFrame) -> DataFrame:
     return named.filter((F.col("n_nodes") > 1) | F.col("has_loop")).drop("has_loop")
 
 
+def _deep_levels(links: DataFrame, state: scratch.Saved, level: int) -> Levels:
+    """Finish a deep graph without a step per level: set cycles aside, then take longest paths."""
+    unranked = state.rows.filter(F.isnull("level"))
+    links = scratch.save(lookup(links, state.view(unranked.select("node").toDF("src")), ["src"])).rows
+    behind_cycles = scratch.save(descendants(links, cycles(links)).select("node").toDF("dst"))
+    start = unranked.filter(F.col("waiting") == 0).select("node", F.lit(level).alias("value"))
+    with LinkIndex(scratch.save(lookup(links, behind_cycles, ["dst"], "left_anti")).rows) as index:
+        longest = spread(index, start, F.col("value") + F.col("cost").cast("int"), F.max)
+    merged = state.rows.join(longest.rows, "node", "left")
+    n_unranked = state.measures["n_ready"] + state.measures["n_blocked"] - longest.n_rows
+    return Levels(merged.select("node", F.coalesce("level", "value").alias("level")), n_unranked)
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     return edges.filter(F.col("src") != F.col("dst")).select(*ends).distinct()

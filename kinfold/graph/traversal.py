@@ -14,11 +14,14 @@ from kinfold.operators.joins import (
     SALT,
     find_hot_keys,
     fits_broadcast,
+    lookup,
     shuffle_width,
     with_every_salt,
     with_salt,
 )
 
+SHALLOW_STEPS = 20
+
 
 def nodes_of(edges: DataFrame) -> DataFrame:
     """Every name at either end of an edge, as `node`."""
@@ -38,11 +41,15 @@ class LinkIndex:
 
     While the frontier is small it is broadcast, and the links are only scanned. Once it outgrows
     that, the links are partitioned by their start node, once, and from then on each step moves only
-    the frontier. The links of a node with very many are dealt out over all partitions.
+    the frontier. The links of a node with very many are dealt out over all partitions. Links
+    without a `cost` cost 1.
     """
 
     def __init__(self, edges: DataFrame):
-        self.links = edges.filter(F.col("src") != F.col("dst"))
+        cost = F.col("cost") if "cost" in edges.columns else F.lit(1)
+        self.links = edges.filter(F.col("src") != F.col("dst")).withColumn("cost", cost.cast("bigint"))
+        self._n_leaps = 0
+        self._shortcuts: list[scratch.Saved] = []
         self._partitioned: DataFrame | None = None
         self._hubs: list[int] = []
 
@@ -56,6 +63,37 @@ class LinkIndex:
         starts = with_every_salt(starts, ["src"], self._hubs, self.links.select("src").schema)
         return self._partitioned.join(starts, ["src", SALT]).drop(SALT)
 
+    def leap(self, frontier: scratch.Saved) -> DataFrame:
+        """Like `follow`, for traversals to which a whole path is as good as a link of its cost.
+
+        Once a traversal has lasted `SHALLOW_STEPS`, each call adds shortcuts of twice the length,
+        so that a chain of n nodes takes some 2 log2(n) further steps instead of n.
+        """
+        self._n_leaps += 1
+        if self._n_leaps > SHALLOW_STEPS:
+            self._double_shortcuts()
+        if not self._shortcuts:
+            return self.follow(frontier)
+        starts = frontier.view(frontier.rows.withColumnRenamed("node", "src"))
+        leaps = lookup(scratch.read_together(self._shortcuts), starts, ["src"])
+        return self.follow(frontier).unionByName(leaps)
+
+    def _double_shortcuts(self) -> None:
+        """Each node has at most one shortcut of each length into it, so they never multiply."""
+        if self._shortcuts:
+            longest = self._shortcuts[-1]
+        else:
+            entered = scratch.save(self.links.select(F.col("dst").alias("src")).distinct())
+            onward = lookup(self.links, entered, ["src"], "left_semi")
+            cheapest = onward.groupBy("dst").agg(F.min(F.struct("cost", "src")).alias("link"))
+            longest = scratch.save(cheapest.select("link.src", "dst", "link.cost"))
+        # With fewer shortcuts than each has hops, longer ones would only circle.
+        if longest.n_rows > 2 ** len(self._shortcuts):
+            earlier = longest.view(longest.rows.toDF("start", "src", "earlier_cost"))
+            joined = lookup(longest.rows, earlier, ["src"])
+            doubled = joined.select("start", "dst", F.col("earlier_cost") + F.col("cost"))
+            self._shortcuts.append(scratch.save(doubled.toDF("src", "dst", "cost")))
+
     def _partition(self) -> None:
         self._hubs = find_hot_keys(self.links, ["src"])
         salted = with_salt(self.links, ["src"], self._hubs)
@@ -102,6 +140,6 @@ def spread(
     along: Column | None = None,
     merge: Callable[[str], Column] = F.min,
 ) -> scratch.Saved:
-    """`settle` values along links. `along` is the offer, from the start's `value` and the link."""
+    """`settle` values along links. `along` is the offer, from the start's `value` and the `cost`."""
     offer = F.col("dst").alias("node"), (F.col("value") if along is None else along).alias("value")
-    return settle(start, lambda nodes: index.follow(nodes).select(*offer), merge)
+    return settle(start, lambda nodes: index.leap(nodes).select(*offer), merge)

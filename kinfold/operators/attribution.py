@@ -47,7 +47,7 @@ class Attribution(LabelledSelection):
             raise InvalidCall("seeds can be confined to routes only if relations have distinct ids")
         self._max_tags = max_tags
         self._route_field = [] if route is None else ["route"]
-        self._members: list[DataFrame] = []
+        self._members: list[scratch.Saved] = []
         self._seed_totals: dict[KeySet, int | None] = {}
         rest = F.lit(None).cast("string"), *(route.alias(name) for name in self._route_field)
         tagged = [seed.relabelled(lambda label: F.array(_tag(label, *rest))) for seed in seeds]
@@ -141,7 +141,7 @@ class Attribution(LabelledSelection):
         rows = labelled.withColumn("_crowd", _hubs())
         crowds, plain = rows.filter(F.size("_crowd") > 0), rows.filter(F.size("_crowd") == 0)
         hubs = scratch.save(crowds.select("_crowd").distinct().withColumn("hub", F.explode("_crowd")))
-        members = lookup(union_all(self._members), hubs, ["hub"]).select("_crowd", "seed")
+        members = lookup(self._all_members(), hubs, ["hub"]).select("_crowd", "seed")
         members = scratch.save(members.distinct())
         outsiders = lookup(_one_row_per_tag(crowds), members, ["_crowd", "seed"], "left_anti")
         return union_all([_one_row_per_tag(plain), outsiders]), crowds, members.rows
@@ -185,13 +185,15 @@ class Attribution(LabelledSelection):
 
     def _record_members(self, folded: DataFrame) -> None:
         """Save the seeds behind the tags, single or hub, that were folded into each new hub."""
-        saved = scratch.save(folded.distinct(), n_nested=F.count("hub"))
-        members = saved.rows.select("_new", "seed")
-        if saved.measures["n_nested"]:
-            nested = scratch.save(saved.rows.select("_new", "hub").dropna())
-            inherited = lookup(union_all(list(self._members)), nested, ["hub"]).select("_new", "seed")
-            members = scratch.save(members.union(inherited).distinct()).rows
-        self._members.append(members.toDF("hub", "seed"))
+        members = scratch.save(folded.distinct(), n_nested=F.count("hub"))
+        if members.measures["n_nested"]:
+            nested = scratch.save(members.rows.select("_new", "hub").dropna())
+            inherited = lookup(self._all_members(), nested, ["hub"])
+            members = scratch.save(members.rows.unionByName(inherited).drop("hub").distinct())
+        self._members.append(members)
+
+    def _all_members(self) -> DataFrame:
+        return scratch.read_together(list(self._members)).select(F.col("_new").alias("hub"), "seed")
 
 
 def _tag(seed: Column, hub: Column, *route: Column | str) -> Column:

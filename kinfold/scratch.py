@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -94,3 +94,9 @@ def save(rows: DataFrame, reader: SparkSession | None = None, **measures: Column
     observed = observation.get
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     return Saved(stored, observed.pop("n_rows"), observed, folder)
+
+
+def read_together(tables: Sequence[Saved]) -> DataFrame:
+    """The rows of several saved tables with the same columns, in a single scan."""
+    first = tables[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(table.folder.path for table in tables))

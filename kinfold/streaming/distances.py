@@ -45,7 +45,7 @@ def follow_distances(edges: DataFrame, source: object, distances: KeyedTable) ->
         starts = known.toDF("src", "value").join(batch.select("src").distinct(), "src", "left_semi")
         first = gains(lookup(batch, scratch.save(starts), ["src"]))
         with LinkIndex(store.read(_LINKS, links)) as index:
-            lowered = settle(first, lambda nodes: gains(index.follow(nodes))).rows.toDF("node", "dist")
+            lowered = settle(first, lambda nodes: gains(index.leap(nodes))).rows.toDF("node", "dist")
         changed = lowered if distances.exists() else union_all([lowered, origin])
         return {_LINKS: links, distances.name: distances.stage_upsert(changed)}
 

@@ -4,7 +4,8 @@ from collections import Counter
 import pytest
 
 from kinfold import CycleError, InvalidCall
-from kinfold.graph import paths, reach, structure
+from kinfold.graph import paths, reach, structure, traversal
+from kinfold.graph.traversal import SHALLOW_STEPS, LinkIndex, settle
 from tests.support import bag, distances_from
 
 SCHEMA = "src string, dst string, cost int"
@@ -120,6 +121,29 @@ def test_a_long_chain_is_one_component(spark):
     assert bag(structure.components(chain).drop("node")) == {(0, 501): 501}
 
 
+def test_a_deep_graph_takes_far_fewer_steps_than_it_has_levels(frame):
+    links = [(node, node + 1, 2_000_000_000) for node in range(2000)] + [(2000, 1500, 1), (0, 700, 5)]
+    steps = []
+    with LinkIndex(frame("src int, dst int, cost int", *links)) as index:
+
+        def offers(frontier):
+            steps.append(frontier)
+            return index.leap(frontier).selectExpr("dst AS node", "value + cost AS value")
+
+        found = settle(frame("node int, value bigint", (0, 0)), offers)
+    assert dict(found.rows.collect()) == distances_from(links, 0)
+    assert len(steps) < SHALLOW_STEPS + 25
+
+
+def test_levels_beyond_the_shallow_steps_are_still_longest_distances(frame, monkeypatch):
+    for module in (structure, traversal):
+        monkeypatch.setattr(module, "SHALLOW_STEPS", 2)
+    links = [(node, node + 1) for node in range(12)] + [(0, 5), (3, 7), (11, 10), (6, 12)]
+    levels = structure.graph_levels(frame("src int, dst int", *links), allow_cycles=True)
+    assert dict(levels.rows.collect()) == {node: node if node < 10 else None for node in range(13)}
+    assert levels.n_unranked == 3
+
+
 def test_an_empty_graph_has_no_structure(frame):
     edges = frame(SCHEMA)
     assert structure.graph_levels(edges).rows.isEmpty()
