@@ -17,7 +17,7 @@ from kinfold.jobs.run import Run
 from kinfold.operators.reports import impact_report
 from kinfold.operators.requests import check_cascade_requests, check_table_requests
 from kinfold.operators.selection import cascade
-from kinfold.plans.relations import Catalogue, find_table
+from kinfold.plans.relations import Catalogue, Tables, find_table
 from kinfold.plans.seeds import Seed
 from kinfold.session import build_session
 from kinfold.sources.base import open_source
@@ -56,20 +56,22 @@ def _move(warehouse: Warehouse, catalogue: Catalogue, options: argparse.Namespac
 
 def _dry_run(warehouse: Warehouse, catalogue: Catalogue, options: argparse.Namespace) -> list[dict]:
     seed = Seed.equals(warehouse.live, options.table, options.column, options.value)
-    named = {seed.table, *catalogue.named_tables}
-    tables = {name: rows for name, rows in warehouse.live.items() if name in named}
+    tables = _live_tables(warehouse, [seed.table, *catalogue.named_tables])
     report = impact_report(cascade(tables, catalogue.relations, seed, options.paths))
     return [row.asDict() for row in sorted(report.collect())]
 
 
 def _queue(warehouse: Warehouse, catalogue: Catalogue, options: argparse.Namespace) -> list[dict]:
-    run, live, relations = _run(warehouse, options), warehouse.live, catalogue.relations
-    requests = live[find_table(live, options.queue)]
+    run = _run(warehouse, options)
+    relations = catalogue.relations
+    requests = warehouse.source[find_table(warehouse.source, options.queue)]
+    # Requests come from others, so they may name only the tables of the catalogue.
+    tables = _live_tables(warehouse, catalogue.named_tables)
     if options.entrypoint == "schema":
-        queue = file_requests(run, check_cascade_requests(requests, live))
+        queue = file_requests(run, check_cascade_requests(requests, tables))
         apply_requests(run, relations, queue.accepted)
     else:
-        queue = file_requests(run, check_table_requests(requests, live, relations), "table_requests")
+        queue = file_requests(run, check_table_requests(requests, tables, relations), "table_requests")
         apply_table_requests(run, relations, queue.accepted)
     return _outcomes(run)
 
@@ -88,6 +90,10 @@ def _superseded(warehouse: Warehouse, _: Catalogue, options: argparse.Namespace)
     return [{"path": path} for path in warehouse.superseded()]
 
 
+def _live_tables(warehouse: Warehouse, names: Sequence[str]) -> Tables:
+    return {name: warehouse.live[name] for name in names if name in warehouse.live}
+
+
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> Run:
     return Run(warehouse, options.run_id, options.archive)
 

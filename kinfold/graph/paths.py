@@ -76,7 +76,8 @@ def _routes_from_source(tree: DataFrame, source: object) -> DataFrame:
         longer = lookup(state.rows.filter(is_open), above, ["top"])
         longer = longer.select("node", "next_top", F.concat("earlier", "steps"))
         routes = state.rows.filter(~is_open).union(longer)
-        previous, state = state, scratch.save(routes, n_open=F.count_if(is_open))
+        previous = state
+        state = scratch.save(routes, n_open=F.count_if(is_open))
         previous.discard()
     return state.rows
 

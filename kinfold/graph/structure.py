@@ -35,7 +35,8 @@ def graph_levels(edges: DataFrame, allow_cycles: bool = False) -> Levels:
     Self-links are ignored. Nodes on or behind a cycle have no level, which is an error unless
     `allow_cycles` is set. Each step ranks the nodes that no longer wait for any parent.
     """
-    ready, blocked = F.col("waiting") == 0, F.col("waiting") > 0
+    ready = F.col("waiting") == 0
+    blocked = F.col("waiting") > 0
     figures = {"n_ready": F.count_if(ready), "n_blocked": F.count_if(blocked)}
 
     def waiting(*changes: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def graph_levels(edges: DataFrame, allow_cycles: bool = False) -> Levels:
             ranked = state.rows.filter(ready).select("node", F.lit(level).alias("level"))
             rest = waiting(state.rows.filter(blocked), ends(index.follow(state.view(ranked)), -1))
             rows = union_all([rest, ranked, state.rows.filter(F.isnull("waiting"))])
-            previous, state = state, scratch.save(rows, **figures)
+            previous = state
+            state = scratch.save(rows, **figures)
             previous.discard()
             level += 1
     levels = Levels(state.rows.select("node", "level"), state.measures["n_blocked"])
@@ -82,7 +84,8 @@ def components(edges: DataFrame) -> DataFrame:
         choice = F.min_by("group", F.xxhash64(F.lit(len(merges)), "group")).alias("group")
         merges.append(scratch.save(offers.groupBy("node").agg(choice)))
         contracted = _with_groups(graph.rows, merges[-1]).select("src_group", "dst_group")
-        previous, graph = graph, scratch.save(_undirected(contracted.toDF("src", "dst")))
+        previous = graph
+        graph = scratch.save(_undirected(contracted.toDF("src", "dst")))
         previous.discard()
 
     groups = None

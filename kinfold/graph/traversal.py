@@ -122,7 +122,8 @@ def settle(
     """
     value, before = F.col("value"), F.col("before")
     folded = merge("value").alias("value"), F.any_value(before, True).alias("before")
-    changed, n_changed = (~value.eqNullSafe(before)).alias("changed"), F.count_if("changed")
+    changed = (~value.eqNullSafe(before)).alias("changed")
+    n_changed = F.count_if("changed")
     state = scratch.save(start.withColumn("changed", F.lit(True)), n_changed=n_changed)
     while state.measures["n_changed"]:
         known = state.rows.select("node", value, value.alias("before"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from kinfold import scratch
@@ -84,7 +84,7 @@ def archive_cascade(
             return replace(split, archive_name=archive_names[table])
 
         splits = side_by_side(run.warehouse.spark, split_of, routes.hops)
-        warnings = route_warnings(catalogue, routes, seed.table, run.live)
+        warnings = route_warnings(catalogue, routes, seed.table)
         return Move(routes, splits, warnings, refuse_new_orphans if check_orphans else None)
 
     return run.execute(f"{operation} {seed} over {routes}", prepare)
@@ -136,12 +136,9 @@ def log_dry_run(
     log.record(run_id, entries + [LogEntry.no_path(seed.table, table) for table in unreached])
 
 
-def route_warnings(
-    catalogue: Catalogue, routes: Routes, master: str, tables: Iterable[str] = ()
-) -> list[LogEntry]:
-    """Warn of tables without a route, catalogue rows that are not followed, and circles."""
-    unreached = sorted({*catalogue.named_tables, *tables} - routes.hops.keys())
-    warnings = [LogEntry.no_path(master, table) for table in unreached]
+def route_warnings(catalogue: Catalogue, routes: Routes, master: str) -> list[LogEntry]:
+    """Warn of catalogue tables without a route, catalogue rows that are not followed, and circles."""
+    warnings = [LogEntry.no_path(master, table) for table in catalogue.named_tables if table not in routes]
     for relation_id, status in catalogue.skipped:
         warnings.append(LogEntry.warning("skipped", f"skipped relation {relation_id}: {status}"))
     for relation in routes.circular():

@@ -2,33 +2,18 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from kinfold import scratch
 from kinfold.functions.keys import unit_hash
 from kinfold.functions.names import column
-from kinfold.functions.rows import union_all
-from kinfold.operators.attribution import Attribution
-from kinfold.operators.joins import lookup
-from kinfold.operators.keysets import LABEL
-from kinfold.operators.selection import cascade, checked_routes, with_ancestors
+from kinfold.operators.selection import cascade, with_ancestors
 from kinfold.plans.relations import Relation, Tables, find_table
 from kinfold.plans.seeds import Seed
 from kinfold.sources.store import TableStore
 
 IN_CASCADE = "in_cascade"
-MAX_DOCUMENT_BYTES = 256 << 20
-
-_LOSSLESS_JSON = {
-    "ignoreNullFields": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
-_DOCUMENT_FIELD = ',"document":'
 
 
 def snapshot_table(source: Tables, name: str, store: TableStore) -> DataFrame:
@@ -66,77 +51,3 @@ def sample_with_dependants(
     drawn = Seed.where(tables, master, unit_hash(column(key), salt) < fraction)
     selection = cascade(tables, relations, drawn)
     store.put_all({table: selection.selected(table) for table in tables})
-
-
-def export_documents(
-    tables: Tables,
-    relations: Sequence[Relation],
-    seed: Seed,
-    key: str,
-    output: str,
-    indexes: Mapping[str, tuple[str, str]] | None = None,
-    max_bytes: int = MAX_DOCUMENT_BYTES,
-) -> DataFrame:
-    """Write a JSON line for each seed `key`, holding all of its rows, and read the lines back.
-
-    A line has the key, `part`, `n_rows` and `document`, an object with an array of rows per table.
-    `indexes` adds lists of the distinct values in a (table, column), e.g. the order numbers. A
-    document that would outgrow `max_bytes` is spread over several lines, numbered by `part`.
-    `output` must not exist yet.
-    """
-    indexes = indexes or {}
-    routes = checked_routes(tables, relations, seed.table)
-
-    def as_json(reach: Attribution, table: str) -> DataFrame:
-        whole_row = F.struct(*map(column, tables[table].columns))
-        return reach.labelled(table).select(
-            LABEL,
-            F.lit(table).alias("_table"),
-            F.to_json(whole_row, _LOSSLESS_JSON).alias("_json"),
-            *(column(c).alias(name) for name, (t, c) in indexes.items() if t == table),
-        )
-
-    def rows_of(table: str) -> Column:
-        texts = F.collect_list(F.when(F.col("_table") == table, F.col("_json")))
-        return F.concat(F.lit(f"{json.dumps(table)}:["), F.array_join(texts, ","), F.lit("]"))
-
-    with scratch.scope():
-        reach = Attribution(tables, routes, [seed.labelled(column(key))])
-        unreached = [tables[t].select(column(c).alias(n)).limit(0) for n, (t, c) in indexes.items()]
-        records = union_all([*(as_json(reach, table) for table in routes.hops), *unreached])
-        body = F.concat(F.lit("{"), F.concat_ws(",", *map(rows_of, routes.hops)), F.lit("}"))
-        documents = (
-            _in_parts(reach.one_row_per_seed(records), max_bytes)
-            .groupBy(F.col("seed").alias(key), "part")
-            .agg(
-                F.count("*").alias("n_rows"),
-                *(F.sort_array(F.collect_set(name)).alias(name) for name in indexes),
-                body.alias("document"),
-            )
-        )
-        header = documents.drop("document")
-        opening = F.regexp_replace(F.to_json(F.struct(*header.columns), _LOSSLESS_JSON), r"\}\z", "")
-        line = F.concat(opening, F.lit(_DOCUMENT_FIELD), "document", F.lit("}"))
-        documents.select(line).write.text(output)
-
-    halves = F.split("value", _DOCUMENT_FIELD, 2)
-    return (
-        documents.sparkSession.read.text(output)
-        .select(
-            F.from_json(F.concat(halves[0], F.lit("}")), header.schema).alias("header"),
-            F.left(halves[1], F.length(halves[1]) - 1).alias("document"),
-        )
-        .select("header.*", "document")
-    )
-
-
-def _in_parts(records: DataFrame, max_bytes: int) -> DataFrame:
-    """Add `part`, dealing out an oversized seed's records so that no task has to hold them all."""
-    size = F.sum(F.octet_length("_json"))
-    saved = scratch.save(records.withColumn("_id", F.monotonically_increasing_id()), size=size)
-    if (saved.measures["size"] or 0) <= max_bytes:
-        return saved.rows.withColumn("part", F.lit(1))
-    needed = saved.rows.groupBy("seed").agg(F.ceil(size / max_bytes).alias("_parts"))
-    oversized = scratch.save(needed.filter(F.col("_parts") > 1))
-    part = 1 + F.pmod(F.xxhash64("_id"), F.coalesce("_parts", F.lit(1)))
-    return lookup(saved.rows, oversized, ["seed"], "left").withColumn("part", part.cast("int"))

@@ -46,7 +46,7 @@ def archive_aged(
             table: replace(split_table(run.live, selection, table, year_column), layout=by_year)
             for table in routes.hops
         }
-        return Move(routes, splits, route_warnings(catalogue, routes, seed.table, run.live))
+        return Move(routes, splits, route_warnings(catalogue, routes, seed.table))
 
     return run.execute(f"archive {seed} by year over {routes}", prepare)
 
@@ -130,7 +130,7 @@ def archive_with_holds(
         for table, split in splits.items():
             retained = split.retained.unionByName(run.recorded(f"blocked_{table}"))
             splits[table] = replace(split, retained=retained, archived=blocking.retained(table).drop("_held"))
-        return Move(routes, splits, route_warnings(catalogue, routes, seed.table, run.live))
+        return Move(routes, splits, route_warnings(catalogue, routes, seed.table))
 
     run.execute(f"archive {seed} but hold {hold} over {routes}", prepare)
     return {table: run.recorded(f"blocked_{table}") for table in routes.hops}

@@ -66,11 +66,13 @@ def restore_conflicts(run: Run, relations: Sequence[Relation]) -> DataFrame:
     Per relation and `other_run`: `n_keys` parent keys that are neither live nor part of this run,
     and this run's `n_rows` that refer to them. A key in several runs counts for the latest.
     """
-    archive, run_column = run.archive, column(run.archive.run_column)
+    archive = run.archive
+    run_column = column(run.archive.run_column)
 
     def report(relation: Relation) -> DataFrame:
         children = archive.read_run(relation.child, run.run_id)
-        wanted, columns = KeySet.of(children, relation.child_columns), relation.parent_columns
+        wanted = KeySet.of(children, relation.child_columns)
+        columns = relation.parent_columns
         live, archived = (wanted.members(t[relation.parent], columns) for t in (run.live, archive))
         # A live parent counts as one of this run's own: either way it is there after the restore.
         sides = [
@@ -118,7 +120,8 @@ def roll_back_unfinished(run: Run, messages: DataFrame, table: str, archive_name
     `still_live`, `still_archived`, or `restored` if that copy had to return to the live table.
     Copies without a key stay, since nothing tells whether their rows exist elsewhere.
     """
-    archive, run_column = run.archive, run.archive.run_column
+    archive = run.archive
+    run_column = run.archive.run_column
 
     def find_runs() -> DataFrame:
         counts = count_by_key(

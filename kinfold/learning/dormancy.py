@@ -26,7 +26,8 @@ def activity(events: DataFrame, as_of: date, horizon_days: int = 365) -> DataFra
         return F.log1p(F.count_if(past & (days_ago <= days)))
 
     n_events = F.count_if(past)
-    silence, age = F.min(F.when(past, days_ago)), F.max(days_ago)
+    silence = F.min(F.when(past, days_ago))
+    age = F.max(days_ago)
     # One extra month-long gap keeps the usual gap defined for owners with a single event.
     usual_gap = (age - silence + 30) / F.greatest(n_events, F.lit(1))
     histories = events.groupBy("owner").agg(

@@ -18,7 +18,15 @@ from kinfold.plans.relations import Relation, Tables
 
 INTEGER_TYPES = ("bigint", "int", "smallint")
 # Each feature lies between 0 and 1, and more of it speaks for a dependency.
-FEATURES = ("containment", "coverage", "parent_uniqueness", "direction", "name_likeness", "evidence")
+FEATURES = (
+    "containment",
+    "coverage",
+    "spread",
+    "parent_uniqueness",
+    "direction",
+    "name_likeness",
+    "evidence",
+)
 MIN_SHARED_VALUES = 3
 
 
@@ -35,12 +43,13 @@ def suggest_relations(
     """
     known = [f"{_name(r.parent, r.parent_columns)}>{_name(r.child, r.child_columns)}" for r in declared]
     is_declared = F.concat_ws(">", "parent", "child").isin(known)
+    is_backwards = F.concat_ws(">", "child", "parent").isin(known)
     pairs = scratch.save(
         _pair_features(tables).withColumn("label", is_declared.cast("double")),
-        n_declared=F.count_if(F.col("label") == 1),
+        n_declared=F.count_if(is_declared),
     )
     best = F.max(F.struct("label", "score", "parent", *FEATURES)).alias("best")
-    chosen = _scored(pairs).groupBy("child").agg(best).select("child", "best.*")
+    chosen = _scored(pairs).filter(~is_backwards).groupBy("child").agg(best).select("child", "best.*")
     parent, child = (F.split(side, r"\.", 2) for side in ("parent", "child"))
     return chosen.filter((F.col("label") == 0) & (F.col("score") >= min_score)).select(
         parent[0].alias("tablename"),
@@ -56,7 +65,7 @@ def _name(table: str, columns: Sequence[str]) -> str:
 
 
 def _candidates(tables: Tables) -> dict[str, dict[str, Column]]:
-    """Each candidate's values as 64-bit hashes, so that long texts are not shuffled."""
+    """Each candidate's values as BIGINT: a number stands for itself, anything else is hashed."""
     integers = {
         table: sorted(name.lower() for name, kind in rows.dtypes if kind in INTEGER_TYPES)
         for table, rows in tables.items()
@@ -67,30 +76,36 @@ def _candidates(tables: Tables) -> dict[str, dict[str, Column]]:
 
     candidates: dict[str, dict[str, Column]] = {}
     for table, rows in tables.items():
-        keys = [(name,) for name in integers[table]] + [
-            pair
-            for pair in combinations(integers[table], 2)
-            if sum(set(pair) <= set(names) for names in integers.values()) > 1
-        ]
-        named = {_name(table, key): hashed(*(column(c).cast("bigint") for c in key)) for key in keys}
+        numbers = {name: column(name).cast("bigint") for name in integers[table]}
+        named = {_name(table, [name]): number for name, number in numbers.items()}
+        for pair in combinations(numbers, 2):
+            if sum(set(pair) <= set(names) for names in integers.values()) > 1:
+                named[_name(table, pair)] = hashed(*(numbers[name] for name in pair))
         for name in (name for name, kind in rows.dtypes if kind == "string"):
             text = F.nullif(F.trim(column(name)), F.lit(""))
-            named[_name(table, [name])] = F.coalesce(hashed(whole_number(text)), hashed(text))
+            named[_name(table, [name])] = F.coalesce(whole_number(text), hashed(text))
         candidates[table] = named
     return candidates
 
 
 def _pair_features(tables: Tables) -> DataFrame:
     counts = scratch.save(value_counts(tables, _candidates(tables))).rows
-    profiles = counts.groupBy("candidate").agg(F.count("*"), F.count("*") / F.sum("n_rows"))
+    quartiles = F.percentile_approx(F.col("value").cast("double"), [0.25, 0.5, 0.75], 100)
+    profiles = counts.groupBy("candidate").agg(
+        F.count("*").alias("values"),
+        (F.count("*") / F.sum("n_rows")).alias("uniqueness"),
+        quartiles.alias("quartiles"),
+    )
+    profiles = scratch.save(profiles).rows
     pairs = shared_values(counts).filter(F.col("n_found") >= MIN_SHARED_VALUES)
     for side in ("parent", "child"):
-        pairs = pairs.join(profiles.toDF(side, f"{side}_values", f"{side}_uniqueness"), side)
+        pairs = pairs.join(profiles.toDF(side, *(f"{side}_{name}" for name in profiles.columns[1:])), side)
     parent, child = (F.substring_index(side, ".", -1) for side in ("parent", "child"))
     longer_name = F.greatest(F.length(parent), F.length(child))
     features = {
         "containment": F.col("n_found") / F.col("child_values"),
         "coverage": F.col("n_found") / F.col("parent_values"),
+        "spread": _spread(F.col("parent_quartiles"), F.col("child_quartiles")),
         "direction": (F.col("parent_values") >= F.col("child_values")).cast("double"),
         "name_likeness": 1 - F.levenshtein(parent, child) / longer_name,
         "evidence": 1 - 1 / F.sqrt("n_found"),
@@ -98,6 +113,15 @@ def _pair_features(tables: Tables) -> DataFrame:
     return pairs.withColumns(features).select("parent", "child", *FEATURES)
 
 
+def _spread(parent: Column, child: Column) -> Column:
+    """How alike the quartiles are.
+
+    A true child draws from all of its parent's range; unrelated counters overlap only at the low end.
+    """
+    distance = sum(F.abs(parent[position] - child[position]) for position in range(3)) / 3
+    return F.greatest(1 - F.try_divide(distance, parent[2] - parent[0]), F.lit(0.0))
+
+
 def _scored(pairs: scratch.Saved) -> DataFrame:
     """Fit and apply the model. Both classes weigh the same, as most true pairs may be undeclared."""
     n_declared = pairs.measures["n_declared"]

@@ -118,7 +118,8 @@ class Attribution(LabelledSelection):
         one_per_tag = F.size(LABEL).cast("bigint")
         if not self._members:
             return labelled.withColumn(name, one_per_tag)
-        crowded, plain = labelled.filter(F.size(_hubs()) > 0), labelled.filter(F.size(_hubs()) == 0)
+        crowded = labelled.filter(F.size(_hubs()) > 0)
+        plain = labelled.filter(F.size(_hubs()) == 0)
         labels = scratch.save(crowded.select(LABEL).distinct()).rows
         singles, crowds, members = self._split(labels)
         sizes = scratch.save(members.groupBy("_crowd").agg(F.count("*").alias(name)))
@@ -139,7 +140,8 @@ class Attribution(LabelledSelection):
         Returns a row per remaining seed, the rows that have a crowd, and the crowds' members.
         """
         rows = labelled.withColumn("_crowd", _hubs())
-        crowds, plain = rows.filter(F.size("_crowd") > 0), rows.filter(F.size("_crowd") == 0)
+        crowds = rows.filter(F.size("_crowd") > 0)
+        plain = rows.filter(F.size("_crowd") == 0)
         hubs = scratch.save(crowds.select("_crowd").distinct().withColumn("hub", F.explode("_crowd")))
         members = lookup(self._all_members(), hubs, ["hub"]).select("_crowd", "seed")
         members = scratch.save(members.distinct())

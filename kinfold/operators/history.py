@@ -89,7 +89,8 @@ def monthly_stock(lifetimes: DataFrame, first: date, last: date) -> DataFrame:
     def first_counted(time: Column) -> Column:
         return F.greatest(F.add_months(F.trunc(time.cast("date"), "month"), 1), F.lit(first))
 
-    placed, left = F.col("placed_at"), F.col("left_at")
+    placed = F.col("placed_at")
+    left = F.col("left_at")
     changes = lifetimes.filter(placed.isNotNull()).select(
         F.posexplode(
             F.array(

@@ -148,7 +148,8 @@ def unbalanced_tables(before: Tables, after: Mapping[str, Sequence[DataFrame]])
     """
     hashed = []
     for name, rows in before.items():
-        table, digest = F.lit(name).alias("table"), row_hash(rows.schema).cast("decimal(20,0)")
+        table = F.lit(name).alias("table")
+        digest = row_hash(rows.schema).cast("decimal(20,0)")
         hashed.append(rows.select(table, (-digest).alias("hash")))
         hashed += [piece.select(table, digest.alias("hash")) for piece in after[name]]
     balances = union_all(hashed).groupBy("table").agg(F.sum("hash"))

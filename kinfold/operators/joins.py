@@ -71,7 +71,10 @@ def lookup(
     those keys. Adaptive execution alone is not enough for that. It judges skew by compressed size,
     in which a run of equal keys is tiny, and it will not split a join whose partitioning is reused.
     """
-    left, right, other, salts = list(on), list(table_keys or on), table.rows, []
+    left = list(on)
+    right = list(table_keys or on)
+    other = table.rows
+    salts = []
     if fits_broadcast(table):
         other = F.broadcast(other)
     elif hot := (hot_keys() if hot_keys else find_hot_keys(rows, on)):
@@ -79,7 +82,8 @@ def lookup(
         other = with_every_salt(other, right, hot, rows.select(*map(column, left)).schema)
         other = other.withColumnRenamed(SALT, salts[1])
         rows = with_salt(rows, left, hot)
-        left, right = [*left, salts[0]], [*right, salts[1]]
+        left = [*left, salts[0]]
+        right = [*right, salts[1]]
     equal = all_of(column(a) == column(b) for a, b in zip(left, right)) if table_keys else left
     joined = rows.join(other, equal, how)
     return joined.drop(*salts) if salts else joined

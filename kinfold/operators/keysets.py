@@ -76,7 +76,8 @@ class KeySet:
         if self._listed is not None:
             return Probe(rows, column(columns[0]).isin(self._listed))
         helpers = [f"{name}_probe{suffix}" for name in self.rows.columns]
-        keys, label = helpers[: len(columns)], helpers[len(columns) :]
+        keys = helpers[: len(columns)]
+        label = helpers[len(columns) :]
         joined = lookup(rows, self.saved.view(self.rows.toDF(*helpers)), columns, "left", keys, hot_keys)
         return Probe(joined, F.col(keys[0]).isNotNull(), F.col(*label) if label else None, helpers)
 

@@ -46,7 +46,8 @@ def related_rows_multipath(
     tables: Tables, relations: Iterable[Relation], seed: Seed, target: str
 ) -> DataFrame:
     """The rows of `target` that any route selects; `by_shortest` marks those the shortest finds."""
-    target, relations = find_table(tables, target), list(relations)
+    target = find_table(tables, target)
+    relations = list(relations)
     every, shortest = (
         Selection(tables, Routes.from_master(relations, seed.table, p).leading_to(target), [seed])
         for p in ("all", "shortest")
@@ -61,7 +62,8 @@ def path_join(tables: Tables, path: Sequence[Relation], seed: Seed) -> DataFrame
     hop never meet in one task. Copies are made last, and spread out if a row needs very many.
     """
     Routes.along(tables, seed.table, path)
-    rows, most = seed_rows(tables, seed).withColumn(LABEL, F.lit(1).cast("bigint")), 1
+    rows = seed_rows(tables, seed).withColumn(LABEL, F.lit(1).cast("bigint"))
+    most = 1
     for hop in path:
         by_key = keys_of(rows, hop.parent_columns, LABEL).groupBy(*key_names(hop.parent_columns))
         matches = scratch.save(by_key.agg(F.sum(LABEL).alias(LABEL)), most=F.max(LABEL))

@@ -17,7 +17,8 @@ from kinfold.plans.relations import Relation, Tables, session_of
 
 def relation_profile(tables: Tables, relations: Iterable[Relation]) -> DataFrame:
     """Per relation: repeated and childless parent keys, null and orphaned children, join size."""
-    parents, children = F.col("n_parents"), F.col("n_children")
+    parents = F.col("n_parents")
+    children = F.col("n_children")
     figures = {
         "n_parent_keys": F.count_if(parents > 0),
         "n_repeated_keys": F.count_if(parents > 1),

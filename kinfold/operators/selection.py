@@ -74,7 +74,8 @@ class Selection:
         If a single key decides about the rows and they would have to be shuffled, they are counted
         per key first.
         """
-        rows, entries = self.tables[table], self._entries.get(table, {})
+        rows = self.tables[table]
+        entries = self._entries.get(table, {})
         lookups = [lookup for found in entries.values() for lookup in found]
         by_key = (
             len({columns for columns, _ in lookups}) == 1
@@ -131,16 +132,18 @@ class Selection:
     def _probe(self, table: str, rows: DataFrame | None, has_hot_keys: bool = True) -> Probe:
         rows = self.tables[table] if rows is None else rows
         matches, helpers = [], []
-        # Entries on the same columns are joined one after the other, so they share a shuffle.
+        # Entries on the same columns are joined one after the other, so they can share a shuffle.
         entries = self._entries.get(table, {}).items()
         for origin, lookups in sorted(entries, key=lambda entry: [names for names, _ in entry[1]]):
             hits, label = [], None
             if isinstance(origin, Seed):
-                hits, label = [] if origin.condition is None else [origin.condition], origin.label
+                hits = [] if origin.condition is None else [origin.condition]
+                label = origin.label
             for columns, keys in lookups:
                 hot_keys = partial(self.hot_keys.of, table, columns) if has_hot_keys else list
                 probe = keys.probe(rows, columns, str(len(helpers)), hot_keys)
-                rows, label = probe.rows, label if probe.label is None else probe.label
+                rows = probe.rows
+                label = label if probe.label is None else probe.label
                 hits.append(probe.hit)
                 helpers += probe.helpers
             matches.append(_Match(all_of(hits), label))

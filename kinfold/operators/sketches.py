@@ -87,7 +87,8 @@ def approx_hot_keys(tables: Tables, relations: Iterable[Relation], share: float
     off by less than a quarter of the share, and the cut lies at three quarters.
     """
     cut = 0.75 * share
-    most, tracked = math.ceil(2 / share), math.ceil(16 / share)
+    most = math.ceil(2 / share)
+    tracked = math.ceil(16 / share)
 
     def report(relation: Relation) -> DataFrame:
         keys = keys_of(tables[relation.child], relation.child_columns)

@@ -100,7 +100,8 @@ class Relation:
                 raise InvalidCall(f"{self} joins columns that cannot be compared")
 
     def __str__(self) -> str:
-        left, right = ",".join(self.parent_columns), ",".join(self.child_columns)
+        left = ",".join(self.parent_columns)
+        right = ",".join(self.child_columns)
         return f"{self.parent}({left}) > {self.child}({right})"
 
 

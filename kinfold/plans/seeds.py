@@ -49,7 +49,8 @@ class Seed:
     @classmethod
     def one_of(cls, tables: Tables, table: str, name: str, values: Sequence[Any]) -> Seed:
         """Rows whose column equals any of a short list of values."""
-        table, field = find_table(tables, table), find_column(tables, table, name)
+        table = find_table(tables, table)
+        field = find_column(tables, table, name)
         texts = [None if value is None else str(value) for value in values]
         _check_values(tables[table], field, texts)
         literals = [F.lit(text).cast(field.dataType) for text in texts]

@@ -71,10 +71,12 @@ def archive_schema_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_between_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive cancelled orders from the current catalog schema to a second one.
 
-    The shop's files are registered in a new schema, which is current only during the call.
+    The shop's files are registered in a new schema, which is current only during the call. Both
+    schemas stay in the session's catalog, so that the results can be read by name.
     """
     shop = Shop(spark, data_dir)
-    live_schema, previous = f"shop_{uuid4().hex}", spark.catalog.currentDatabase()
+    live_schema = f"shop_{uuid4().hex}"
+    previous = spark.catalog.currentDatabase()
     cold_schema = f"{live_schema}_archive"
     schemas.register_folder(shop.tables, live_schema, f"{shop.work_dir}/{live_schema}.db")
     spark.catalog.setCurrentDatabase(live_schema)
@@ -96,7 +98,8 @@ def archive_between_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move just the order lines of trial customers, to the archive table `old_orderdetails`."""
     shop = Shop(spark, data_dir)
-    run, trial = shop.run(), shop.seed("customers", "segment", "trial")
+    run = shop.run()
+    trial = shop.seed("customers", "segment", "trial")
     path = [ORDERS_OF_CUSTOMER, LINES_OF_ORDER]
     cascade.archive_table(run, trial, path, "orderdetails", "old_orderdetails")
     return run.archive["old_orderdetails"].drop("run_id")

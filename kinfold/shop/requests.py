@@ -57,7 +57,8 @@ def apply_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     totals = union_all(places).groupBy("table_name", "outcome", "archive_schema")
     totals = totals.agg(F.count("*").alias("n_rows"), key_sum(F.col("row_key")).alias("key_sum"))
-    totals, is_input = scratch.save(totals).rows, F.col("outcome") == "input"
+    totals = scratch.save(totals).rows
+    is_input = F.col("outcome") == "input"
     deleted = totals.groupBy("table_name", F.lit("deleted"), no_schema).agg(
         *(F.sum(F.when(is_input, F.col(n)).otherwise(-F.col(n))) for n in ("n_rows", "key_sum"))
     )

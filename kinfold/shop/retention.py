@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kinfold import scratch
 from kinfold.functions.keys import key_sum
 from kinfold.functions.rows import comparable_rows, union_all
-from kinfold.jobs import extracts, policies, sweeps
+from kinfold.jobs import export, extracts, policies, sweeps
 from kinfold.jobs.cascade import archive_cascade
 from kinfold.operators.joins import lookup
 from kinfold.operators.reports import control_totals, rows_per_key, stack_keys
@@ -29,7 +29,9 @@ from kinfold.sources.base import open_source
 def archive_with_holds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the erasure list, sparing what the customers on legal hold reach or need as parents."""
     shop = Shop(spark, data_dir)
-    run, erase, hold = shop.run(), shop.listed("erase"), shop.listed("hold")
+    run = shop.run()
+    erase = shop.listed("erase")
+    hold = shop.listed("hold")
     blocked = policies.archive_with_holds(run, shop.catalogue, erase, hold)
     return rows_per_key(n_archived=run.archive, n_blocked=blocked)
 
@@ -46,7 +48,8 @@ def archive_aged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the customers who have neither ordered nor paid since the start of 2022."""
     shop = Shop(spark, data_dir)
-    run, activity = shop.run(), {"customer_orders": "orderedat", "payments": "paidat"}
+    run = shop.run()
+    activity = {"customer_orders": "orderedat", "payments": "paidat"}
     dormant = policies.dormant_seed(
         run.live, "customers", "customerid", "createdat", activity, date(2022, 1, 1)
     )
@@ -57,7 +60,8 @@ def archive_dormant_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_emptied_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the lanterns (stage 1), then the orders that are left without any line (stage 2)."""
     shop = Shop(spark, data_dir)
-    run, lanterns = shop.run(1), shop.seed("products", "productline", "lanterns")
+    run = shop.run(1)
+    lanterns = shop.seed("products", "productline", "lanterns")
     policies.archive_emptied_parents(run, shop.catalogue, lanterns, LINES_OF_ORDER)
     return _totals_per(F.col("run_id").cast("int").alias("stage"), run.archive)
 
@@ -65,7 +69,8 @@ def archive_emptied_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the lowland customers in four batches with similar numbers of orders."""
     shop = Shop(spark, data_dir)
-    run, lowlands = shop.run(1), shop.seed("customers", "territory", "lowlands")
+    run = shop.run(1)
+    lowlands = shop.seed("customers", "territory", "lowlands")
     policies.archive_in_batches(run, shop.catalogue, lowlands, ORDERS_OF_CUSTOMER, n_batches=4)
     return _totals_per(F.col("run_id").cast("int").alias("batch"), run.archive)
 
@@ -73,7 +78,8 @@ def archive_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_customer_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive customer 181 with its sub-accounts to any depth, and their dependants."""
     shop = Shop(spark, data_dir)
-    run, top = shop.run(), shop.seed("customers", "customernumber", 181)
+    run = shop.run()
+    top = shop.seed("customers", "customernumber", 181)
     family = policies.archive_hierarchy(run, shop.catalogue, top, "customerid", "parentcustomerid")
     counts = _per_customer(run.archive, family, F.max("depth").alias("depth"))
     return counts.dropna().select("customerid", "depth", "n_customers", "n_orders")
@@ -118,7 +124,8 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_with_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the disputed orders with their dependants and every parent row that these refer to."""
     shop = Shop(spark, data_dir)
-    store, disputed = shop.store("extract"), shop.seed("customer_orders", "status", "disputed")
+    store = shop.store("extract")
+    disputed = shop.seed("customer_orders", "status", "disputed")
     extracts.extract_with_parents(shop.tables, shop.relations, disputed, store)
     selected = F.col(extracts.IN_CASCADE)
     return (
@@ -131,7 +138,7 @@ def extract_with_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document with all the rows of each customer on the erasure list."""
     shop = Shop(spark, data_dir)
-    return extracts.export_documents(
+    return export.export_documents(
         shop.tables,
         shop.relations,
         shop.listed("erase"),

@@ -86,7 +86,8 @@ def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_path_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly counts of tables that runs skipped for want of a path."""
-    shop, keys = Shop(spark, data_dir), ["week_start", "master_table", "table_name"]
+    shop = Shop(spark, data_dir)
+    keys = ["week_start", "master_table", "table_name"]
     return _maintain(shop, monitors.weekly_path_warnings, keys, run_messages=MESSAGE_SCHEMA)
 
 

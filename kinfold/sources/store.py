@@ -174,7 +174,8 @@ class TableStore(Source):
 
         `pack` shuffles the rows into full files, for rows that are scattered thinly over many tasks.
         """
-        schema, layout = _widened(StructType.fromJson(state.schema), rows.schema), state.layout
+        schema = _widened(StructType.fromJson(state.schema), rows.schema)
+        layout = state.layout
         divisions = {_folder_column(key): folder_name(column(key)) for key in layout.divide_by}
         folders = [*layout.partition_by, *divisions]
         rows = conform(rows, schema)
@@ -223,7 +224,9 @@ class TableStore(Source):
             files.create_text(self.spark, self._record_path(version), record)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} has changed since it was read") from error
-        self.version, self._tables, self._labels = version, tables, labels
+        self.version = version
+        self._tables = tables
+        self._labels = labels
         for name, state in changes.items():
             self._opened.pop(name, None)
             for part in state.parts:

@@ -55,7 +55,8 @@ def watch_orphans(
     """
     if days < 1:
         raise InvalidCall("the tolerance must be at least one day")
-    at, tolerance = F.col(time), F.make_dt_interval(F.lit(days))
+    at = F.col(time)
+    tolerance = F.make_dt_interval(F.lit(days))
     period = F.floor(F.unix_date(at.cast("date")) / days)
     slot = [key, "_period"]
 

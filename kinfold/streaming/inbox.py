@@ -46,7 +46,8 @@ def backfill(
     feed = OwnFolder(spark, folder, "feed-")
 
     def divide(position: int) -> None:
-        rows, outbox = tables[position], f"{feed.path}/outbox_{position}"
+        rows = tables[position]
+        outbox = f"{feed.path}/outbox_{position}"
         numbered = rows.withColumn("_delivery", F.floor(F.rand(seed=0) * deliveries))
         numbered.write.partitionBy("_delivery").parquet(outbox)
         for empty in {f"_delivery={n}" for n in range(deliveries)} - set(list_names(spark, outbox)):

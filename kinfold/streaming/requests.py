@@ -20,7 +20,8 @@ def serve_requests(
     """Apply each batch of requests as one run; batch n is the nth run after `first_run`.
 
     A redelivered request is ignored, and a replayed batch resumes its run. Links are followed in
-    the warehouse's source tables, so the rows removed don't depend on the order of arrival.
+    the warehouse's source tables, so the rows removed don't depend on the order of arrival. Keep
+    those tables for as long as the stream runs, even once they are listed as superseded.
     """
     source = first_run.warehouse.source
 

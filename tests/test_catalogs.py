@@ -53,6 +53,15 @@ def test_runs_between_schemas_keep_names_and_partitions(spark, chain, catalogue,
     assert "customers_before_run_1" not in live
 
 
+def test_an_archive_table_without_run_partitions_is_refused(spark, catalogue, schema, tmp_path):
+    call = "archive", "orders", "orderid", 10, schema
+    with pytest.raises(InvalidCall):
+        schemas.archive_between_schemas(
+            SchemaSource(spark, schema), catalogue, *call, run_id=1, root=str(tmp_path)
+        )
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.fixture
 def database(spark, chain):
     """The chain tables in an in-memory database inside the session's own JVM."""

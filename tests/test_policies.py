@@ -19,7 +19,7 @@ from kinfold import (
     restore_run,
     seed_rows,
 )
-from kinfold.jobs import extracts, policies, restore, sweeps, upkeep
+from kinfold.jobs import export, extracts, policies, restore, sweeps, upkeep
 from kinfold.operators.batching import assign_batches
 from tests.support import bag, contents, sizes
 
@@ -102,8 +102,8 @@ def test_an_extract_adds_parents_but_not_their_other_children(spark, chain, cata
 
 
 def test_documents_hold_whole_rows_and_an_oversized_one_is_split(chain, catalogue, tmp_path):
-    export = chain, catalogue.relations, Seed("customers"), "customerid"
-    extracts.export_documents(*export, str(tmp_path / "whole"))
+    job = chain, catalogue.relations, Seed("customers"), "customerid"
+    export.export_documents(*job, str(tmp_path / "whole"))
     texts = "".join(path.read_text() for path in (tmp_path / "whole").glob("part-*"))
     whole = {line["customerid"]: line["document"] for line in map(json.loads, texts.splitlines())}
     assert whole[1]["customers"][0]["consents"] == {"mail": "yes", "calls": None}
@@ -111,7 +111,7 @@ def test_documents_hold_whole_rows_and_an_oversized_one_is_split(chain, catalogu
     order = {"orderid": 12, "customerid": 2, "total": None, "placed": placed, "receipt": None}
     assert whole[2]["orders"] == [order]
 
-    parts = extracts.export_documents(*export, str(tmp_path / "parts"), max_bytes=150)
+    parts = export.export_documents(*job, str(tmp_path / "parts"), max_bytes=150)
     pieces = [json.loads(row.document) for row in parts.filter("customerid = 1").collect()]
     assert len(pieces) > 1
     for table, rows in whole[1].items():

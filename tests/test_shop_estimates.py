@@ -189,10 +189,10 @@ def test_later_events_bear_on_no_score_even_without_history(frame):
     assert scores[0] == scores[1] and len(scores[0]) == 2
 
 
-def test_suggestions_find_plain_text_and_composite_relations(spark, small):
+def test_suggestions_find_true_relations_and_no_chance_overlaps(spark, large):
     found = {
         (row.tablename, *row.columnname, row.referredtablename, *row.referredcolumnname)
-        for row in estimates.suggest_relations(spark, small).collect()
+        for row in estimates.suggest_relations(spark, large).collect()
     }
     wanted = {
         ("customers", "customerid", "archived_orders", "customerid"),
@@ -200,3 +200,4 @@ def test_suggestions_find_plain_text_and_composite_relations(spark, small):
         ("orderdetails", "linenumber", "orderid", "refunds", "linenumber", "orderid"),
     }
     assert wanted <= found and len(found) <= 2 * len(wanted)
+    assert not {"runid", "productid", "quantity"} & {suggestion[-1] for suggestion in found}
