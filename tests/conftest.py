@@ -1,6 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
+from hypothesis import is_hypothesis_test
 
 from kinfold import Catalogue, FolderSource, Relation, Warehouse, build_session
 from kinfold.session import small_frame
@@ -8,6 +11,35 @@ from tests.support import CHAIN, write_tables
 
 # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
 QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+READ_ONLY_FIXTURES = {"spark", "frame", "chain", "catalogue", "data_root", "small", "large"}
+_OUTCOME = pytest.StashKey()
+
+
+def _parameters(item):
+    return item.callspec.params if hasattr(item, "callspec") else {}
+
+
+def _fixtures(item):
+    return signature(item.obj).parameters.keys() - _parameters(item).keys()
+
+
+def _is_read_only(item):
+    return set() < _fixtures(item) <= READ_ONLY_FIXTURES and not is_hypothesis_test(item.obj)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Runs a module's read-only tests together, since on so few rows each leaves most cores idle."""
+    if not _is_read_only(pyfuncitem):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        request = pyfuncitem.funcargs["request"]
+        with ThreadPoolExecutor(6) as pool:
+            for item in filter(_is_read_only, pyfuncitem.session.items):
+                if item.module is pyfuncitem.module:
+                    fixtures = {name: request.getfixturevalue(name) for name in _fixtures(item)}
+                    item.stash[_OUTCOME] = pool.submit(item.obj, **fixtures, **_parameters(item))
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")
