@@ -75,13 +75,15 @@ SELECT run_id, table_name, if(hops IS NULL, 'warning', 'info') AS severity, n_se
 FROM entries WHERE table_name IS NOT NULL"""
 
 EXPLAIN_SELECTION = f"""{SHOP},
-chains(table_name, rid, hops, origin, referenceid) AS (
-  SELECT 'customers', rid, 0, customerid, NULL::BIGINT
+chains(table_name, rid, origin, hops, referenceid) USING KEY (table_name, rid, origin) AS (
+  SELECT 'customers', rid, customerid, 0, NULL::BIGINT
   FROM numbered_customers WHERE territory = 'highlands'
-  UNION
-  SELECT child_table, child_rid, hops + 1, origin, l.referenceid
-  FROM chains JOIN links l ON parent_table = table_name AND parent_rid = rid
-  WHERE child_table <> 'customers')
+  UNION ALL
+  SELECT child_table, child_rid, c.origin, min(c.hops) + 1, min(l.referenceid)
+  FROM chains c JOIN links l ON parent_table = c.table_name AND parent_rid = c.rid
+  ANTI JOIN recurring.chains seen
+    ON seen.table_name = child_table AND seen.rid = child_rid AND seen.origin = c.origin
+  WHERE child_table <> 'customers' GROUP BY child_table, child_rid, c.origin)
 SELECT table_name, row_key, count(DISTINCT origin) AS n_seeds, min(hops) AS hops,
   first(origin ORDER BY hops, origin) AS seed_customerid,
   first(referenceid ORDER BY hops, origin, referenceid) AS referenceid
