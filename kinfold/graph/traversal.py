@@ -61,7 +61,7 @@ class LinkIndex:
                 return self.links.join(F.broadcast(starts), "src")
             self._partition()
         starts = with_every_salt(starts, ["src"], self._hubs, self.links.select("src").schema)
-        return self._partitioned.join(starts, ["src", SALT]).drop(SALT)
+        return self._partitioned.join(starts.hint("merge"), ["src", SALT]).drop(SALT)
 
     def leap(self, frontier: scratch.Saved) -> DataFrame:
         """Like `follow`, for traversals to which a whole path is as good as a link of its cost.
@@ -96,7 +96,7 @@ class LinkIndex:
 
     def _partition(self) -> None:
         self._hubs = find_hot_keys(self.links, ["src"])
-        salted = with_salt(self.links, ["src"], self._hubs)
+        salted = with_salt(self.links, ["src"], self._hubs, spread_by=["dst"])
         placed = salted.repartition(shuffle_width(salted.sparkSession), "src", SALT)
         self._partitioned = placed.sortWithinPartitions("src", SALT).persist()
         self._partitioned.count()

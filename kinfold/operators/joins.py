@@ -17,7 +17,7 @@ from kinfold.scratch import Saved
 SALT = "_salt"
 SAMPLE_RATE = 0.01
 MIN_SAMPLED_ROWS = 20
-MAX_SALTED_KEYS = 100
+HASHED_BYTES_PER_PARTITION = 64 << 20
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -25,20 +25,30 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: Saved) -> bool:
-    """Whether the table's size on disk is within the session's broadcast threshold."""
+    """Whether the table's size in memory is within the session's broadcast threshold."""
     setting = table.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return table.folder.size <= int(number) * 1024 ** " kmgtp".index(unit or " ")
+    return table.n_bytes <= int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+def join_strategy(table: Saved) -> str:
+    """The join hint that suits a table's size. Without one, Spark would go by its compressed files."""
+    if fits_broadcast(table):
+        return "broadcast"
+    per_partition = table.n_bytes / shuffle_width(table.rows.sparkSession)
+    return "shuffle_hash" if per_partition <= HASHED_BYTES_PER_PARTITION else "merge"
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> list[int]:
     """The hashes of the keys, null included, that would fill half a shuffle partition or more.
 
     They are estimated from a sample, and only steer how a join is spread, never what it returns.
+    There cannot be more of them than twice the number of partitions, so none is left out.
     """
+    n_halves = 2 * shuffle_width(rows.sparkSession)
     sample = rows.select(F.xxhash64(*map(column, columns)).alias("key")).sample(SAMPLE_RATE, seed=0)
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(MAX_SALTED_KEYS + 1))
-    half_partition = counts.pop(None, 0) / shuffle_width(rows.sparkSession) / 2
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(n_halves + 1))
+    half_partition = counts.pop(None, 0) / n_halves
     return [key for key, n_rows in counts.items() if n_rows >= max(half_partition, MIN_SAMPLED_ROWS)]
 
 
@@ -63,6 +73,7 @@ def lookup(
     how: str = "inner",
     table_keys: Sequence[str] | None = None,
     hot_keys: Callable[[], list[int]] | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows` to a table that has few rows per key, named `table_keys` there if not `on`.
 
@@ -70,31 +81,35 @@ def lookup(
     salted: their rows are dealt out over all partitions, each of which gets the table's rows for
     those keys. Adaptive execution alone is not enough for that. It judges skew by compressed size,
     in which a run of equal keys is tiny, and it will not split a join whose partitioning is reused.
+    See `with_salt` for `spread_by`.
     """
     left = list(on)
     right = list(table_keys or on)
     other = table.rows
     salts = []
-    if fits_broadcast(table):
-        other = F.broadcast(other)
-    elif hot := (hot_keys() if hot_keys else find_hot_keys(rows, on)):
+    strategy = join_strategy(table)
+    if strategy != "broadcast" and (hot := hot_keys() if hot_keys else find_hot_keys(rows, on)):
         salts = [SALT, f"{SALT}_copy" if table_keys else SALT]
         other = with_every_salt(other, right, hot, rows.select(*map(column, left)).schema)
         other = other.withColumnRenamed(SALT, salts[1])
-        rows = with_salt(rows, left, hot)
+        rows = with_salt(rows, left, hot, spread_by)
         left = [*left, salts[0]]
         right = [*right, salts[1]]
     equal = all_of(column(a) == column(b) for a, b in zip(left, right)) if table_keys else left
-    joined = rows.join(other, equal, how)
+    joined = rows.join(other.hint(strategy), equal, how)
     return joined.drop(*salts) if salts else joined
 
 
-def with_salt(rows: DataFrame, columns: Sequence[str], hot: Sequence[int]) -> DataFrame:
-    """Add `SALT`: 0 for most rows, and a number that varies by input partition for hot keys.
+def with_salt(
+    rows: DataFrame, columns: Sequence[str], hot: Sequence[int], spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add `SALT`: 0 for most rows, and a number that varies among the rows of a hot key.
 
-    Unlike a random number, the partition id is the same when a lost task is run again.
+    It varies by input partition and by the columns `spread_by`, which also part the rows that an
+    earlier shuffle has gathered. Unlike a random number, it is the same when a lost task is run again.
     """
-    varying = F.spark_partition_id() % shuffle_width(rows.sparkSession)
+    origin = F.xxhash64(F.spark_partition_id(), *map(column, spread_by))
+    varying = F.pmod(origin, F.lit(shuffle_width(rows.sparkSession))).cast("int")
     is_hot = F.xxhash64(*map(column, columns)).isin(hot)
     return rows.withColumn(SALT, F.when(is_hot, varying).otherwise(0))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kinfold.errors import InvalidCall
 from kinfold.files import OwnFolder
+from kinfold.functions.sizes import row_bytes
 
 _application_folders: dict[str, OwnFolder] = {}
 _application_lock = threading.Lock()
@@ -66,10 +67,14 @@ def scope() -> Iterator[None]:
 
 @dataclass(frozen=True)
 class Saved:
-    """A written intermediate table, with the figures that were taken while writing it."""
+    """A written intermediate table, with the figures that were taken while writing it.
+
+    `n_bytes` is the size of its rows in memory, not that of its files.
+    """
 
     rows: DataFrame
     n_rows: int
+    n_bytes: int
     measures: dict[str, Any]
     folder: OwnFolder
 
@@ -89,11 +94,12 @@ def save(rows: DataFrame, reader: SparkSession | None = None, **measures: Column
     spark = reader or rows.sparkSession
     folder = new_folder(spark, "table")
     observation = Observation()
+    sizes = F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes(rows.schema)}) AS n_bytes")
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.count("*").alias("n_rows"), *aggregates).write.parquet(folder.path)
+    rows.observe(observation, *sizes, *aggregates).write.parquet(folder.path)
     observed = observation.get
     stored = spark.read.schema(rows.schema).parquet(folder.path)
-    return Saved(stored, observed.pop("n_rows"), observed, folder)
+    return Saved(stored, observed.pop("n_rows"), observed.pop("n_bytes") or 0, observed, folder)
 
 
 def read_together(tables: Sequence[Saved]) -> DataFrame:

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Broadcasting some ten million keys is far cheaper than shuffling the table that they filter.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Where Spark picks a broadcast by itself, it must allow for files that unpack to many times their size.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # Key sets are narrow, so hashing them is cheaper than sorting the wide rows they filter.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The streams drop nothing as late, so their state must be able to outgrow the heap.
