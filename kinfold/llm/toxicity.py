@@ -69,8 +69,8 @@ class ToxicityModel:
             known.clear()
         new = list(dict.fromkeys(word for word in spellings.vocabulary if word not in known))
         known.update(zip(new, _margins(self.machine, new).tolist()))
-        margins = np.array([known[word] for word in spellings.vocabulary])[spellings.codes]
-        return _sigmoid(_text_features(spellings.words, margins) @ self.weights)
+        margins = np.array([known[word] for word in spellings.vocabulary])
+        return _sigmoid(_text_features(spellings, margins) @ self.weights)
 
 
 def fit_toxicity(
@@ -92,7 +92,7 @@ def fit_toxicity(
     spellings = Spellings(sample["text"].tolist())
     spellings.merge_equal()
     machine = _fit_machine(spellings, is_toxic, n_landmarks) if 0 < is_toxic.sum() < len(sample) else None
-    features = _text_features(spellings.words, _margins(machine, spellings.vocabulary)[spellings.codes])
+    features = _text_features(spellings, _margins(machine, spellings.vocabulary))
     return ToxicityModel(machine, _fit_logistic(features, is_toxic))
 
 
@@ -162,26 +162,25 @@ def _witnesses(spellings: Spellings, is_toxic: np.ndarray) -> np.ndarray:
 def _evidence(spellings: Spellings, is_toxic: np.ndarray) -> np.ndarray:
     """Per word, the log-likelihood ratio by which its best stem marks toxic texts, or else 0.
 
-    A stem counts if that ratio is beyond chance among so many words, or if at least two toxic texts
-    have no better stem, which lets a small sample teach something too.
+    Each form of a stem counts once per text. A stem is taken if its ratio is beyond chance among so
+    many words, or if at least two toxic texts have no better one, so that a small sample teaches too.
     """
-    n_texts, n_toxic = len(is_toxic), is_toxic.sum()
-    word, text = np.divmod(pd.unique(spellings.codes * n_texts + spellings.words.owners), n_texts)
+    word, text = np.divmod(pd.unique(spellings.codes * len(is_toxic) + spellings.words.owners), len(is_toxic))
+    in_toxic = is_toxic[text]
+    share = np.clip(in_toxic.sum() / max(len(text), 1), 1e-9, 1 - 1e-9)
     ratios = np.zeros(len(spellings.vocabulary))
     best_stems = np.full(len(ratios), "", object)
     for length in STEM_LENGTHS:
         stem_of, stems = pd.factorize(np.array([each[:length] for each in spellings.vocabulary], object))
-        stem, holder = np.divmod(pd.unique(stem_of[word] * n_texts + text), n_texts)
-        toxic = np.bincount(stem[is_toxic[holder]], minlength=len(stems))
-        clean = np.bincount(stem[~is_toxic[holder]], minlength=len(stems))
+        toxic = np.bincount(stem_of[word[in_toxic]], minlength=len(stems))
+        clean = np.bincount(stem_of[word[~in_toxic]], minlength=len(stems))
         ratio = sum(
-            seen * np.log(np.maximum(seen, 1) / (toxic + clean) * n_texts / among)
-            for seen, among in ((toxic, n_toxic), (clean, n_texts - n_toxic))
+            seen * np.log(np.maximum(seen, 1) / (toxic + clean) / expected)
+            for seen, expected in ((toxic, share), (clean, 1 - share))
         )
-        ratio *= (toxic / n_toxic >= MIN_LIFT * clean / (n_texts - n_toxic)) & (stems != "")
+        ratio *= (toxic / share >= MIN_LIFT * clean / (1 - share)) & (stems != "")
         better = ratio[stem_of] > ratios
         ratios[better], best_stems[better] = ratio[stem_of[better]], stems[stem_of[better]]
-    in_toxic = is_toxic[text]
     leading = pd.Series(ratios[word[in_toxic]], word[in_toxic]).groupby(text[in_toxic]).idxmax()
     leads = pd.Series(best_stems[leading.to_numpy(int)])
     often_leads = pd.Series(best_stems).isin(leads[leads.duplicated()]).to_numpy()
@@ -201,11 +200,18 @@ def _margins(machine: WordSvm | None, words: Sequence[str]) -> np.ndarray:
     return np.minimum(margins, 1)
 
 
-def _text_features(words: Words, margins: np.ndarray) -> np.ndarray:
-    """Per text: a constant, the strength of its worst word, and the amount and density of toxic words."""
-    strength = ((margins + 1) / 2) ** 3
+def _text_features(spellings: Spellings, margins: np.ndarray) -> np.ndarray:
+    """Per text: a constant, the strength of its worst word, and the amount and density of toxic words.
+
+    A repeated word adds the less the more doubtful it is, so that no near miss is repeated into a hit.
+    """
+    words = spellings.words
+    strength = (((margins + 1) / 2) ** 3)[spellings.codes]
+    suspect = np.flatnonzero(strength)
+    repeats = suspect[pd.Series(words.owners[suspect] * len(margins) + spellings.codes[suspect]).duplicated()]
+    strength[repeats] **= 3
     worst = np.zeros(len(words.counts))
-    np.maximum.at(worst, words.owners, strength)
+    np.maximum.at(worst, words.owners[suspect], strength[suspect])
     amount = words.total(strength)
     per_hundred_words = 100 * amount / (words.counts + 50)
     return np.column_stack([np.ones(len(worst)), worst, np.log1p(amount), np.log1p(4 * per_hundred_words)])
