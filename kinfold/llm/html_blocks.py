@@ -43,6 +43,7 @@ ARTICLE_NAMES = frozenset("article articlebody content entry main post story".sp
 # Words with which a class describes its element's layout or topic, as in `has-sidebar` or `tag-social`.
 QUALIFIERS = frozenset("category has layout no tag with without".split())
 
+_LINE_BREAK = "\u2028"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = regex.compile(
     rf"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -121,7 +122,7 @@ class Page:
         while self._open[-1][0] in IMPLIED_ENDS.get(tag, ()):
             self._end(self._open[-1][0])
         if tag == "br":
-            self._parts.append(" ")
+            self._break_line()
         is_self_closed = attributes.endswith("/") and tag not in BLOCK_TAGS and tag != "a"
         if tag in VOID_TAGS or is_self_closed or (tag == "a" and "href" not in attributes.lower()):
             return
@@ -134,6 +135,12 @@ class Page:
         self._open.append((tag, element))
         self._n_open[tag] += 1
 
+    def _break_line(self) -> None:
+        """Two line breaks in a row part blocks, as pages without paragraphs use them."""
+        if self._parts[-1:] == [_LINE_BREAK] or (self._parts[-2:-1] == [_LINE_BREAK] and self._parts[-1].isspace()):
+            self._finish_block()
+        self._parts.append(_LINE_BREAK)
+
     def _end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._finish_block()
