@@ -7,6 +7,8 @@ per toxic sentence on the other. A logistic fit turns a text's margins into a pr
 
 from __future__ import annotations
 
+import random
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,6 +29,7 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, STRETCH)
 # A stem can mark toxicity only if it is this many times as common in toxic texts as in clean ones.
 MIN_LIFT = 8
 CLEAN_WORDS = 20_000
+DISGUISES = 4
 VIOLATION_COST = 4.0
 CACHED_WORDS = 400_000
 _NOT_LETTERS = regex.compile(r"[^\p{L}\n]+")
@@ -140,13 +143,18 @@ def _fit_machine(spellings: Spellings, is_toxic: np.ndarray, n_landmarks: int) -
     near, far = np.split(clean, [CLEAN_WORDS // 2])
     clean = np.append(near, far[:: 2 * len(far) // CLEAN_WORDS + 1])
     landmarks = pd.unique(np.append(landmarks, clean))[:n_landmarks]
-    return WordSvm.fit(
-        kernel,
-        vocabulary[landmarks],
-        vocabulary[np.append(toxic, clean)],
-        np.repeat([1, -1], [len(toxic), len(clean)]),
-        VIOLATION_COST * np.sqrt(np.append(as_witness[toxic], as_clean[clean])),
-    )
+    disguised = toxic[:n_landmarks].repeat(DISGUISES)
+    examples = [*vocabulary[toxic], *_with_a_stray_letter(vocabulary[disguised]), *vocabulary[clean]]
+    counts = np.concatenate([as_witness[toxic], as_witness[disguised] / DISGUISES**2, as_clean[clean]])
+    signs = np.repeat([1, -1], [len(toxic) + len(disguised), len(clean)])
+    return WordSvm.fit(kernel, vocabulary[landmarks], examples, signs, VIOLATION_COST * np.sqrt(counts))
+
+
+def _with_a_stray_letter(words: Sequence[str]) -> list[str]:
+    """Disguises to learn from, which put the margin beyond them instead of just beyond the plain word."""
+    draw = random.Random(0)
+    places = (draw.randint(0, len(word)) for word in words)
+    return [word[:at] + draw.choice(string.ascii_lowercase) + word[at:] for word, at in zip(words, places)]
 
 
 def _witnesses(spellings: Spellings, is_toxic: np.ndarray) -> np.ndarray:
@@ -168,19 +176,21 @@ def _evidence(spellings: Spellings, is_toxic: np.ndarray) -> np.ndarray:
     word, text = np.divmod(pd.unique(spellings.codes * len(is_toxic) + spellings.words.owners), len(is_toxic))
     in_toxic = is_toxic[text]
     share = np.clip(in_toxic.sum() / max(len(text), 1), 1e-9, 1 - 1e-9)
-    ratios = np.zeros(len(spellings.vocabulary))
-    best_stems = np.full(len(ratios), "", object)
-    for length in STEM_LENGTHS:
-        stem_of, stems = pd.factorize(np.array([each[:length] for each in spellings.vocabulary], object))
-        toxic = np.bincount(stem_of[word[in_toxic]], minlength=len(stems))
-        clean = np.bincount(stem_of[word[~in_toxic]], minlength=len(stems))
+
+    def ratios_of(stems: np.ndarray) -> np.ndarray:
+        stem_of, distinct = pd.factorize(stems)
+        toxic = np.bincount(stem_of[word[in_toxic]], minlength=len(distinct))
+        clean = np.bincount(stem_of[word[~in_toxic]], minlength=len(distinct))
         ratio = sum(
             seen * np.log(np.maximum(seen, 1) / (toxic + clean) / expected)
             for seen, expected in ((toxic, share), (clean, 1 - share))
         )
-        ratio *= (toxic / share >= MIN_LIFT * clean / (1 - share)) & (stems != "")
-        better = ratio[stem_of] > ratios
-        ratios[better], best_stems[better] = ratio[stem_of[better]], stems[stem_of[better]]
+        return (ratio * (toxic / share >= MIN_LIFT * clean / (1 - share)) * (distinct != ""))[stem_of]
+
+    stems = np.array([[each[:length] for each in spellings.vocabulary] for length in STEM_LENGTHS], object)
+    best_stems = stems[np.argmax([ratios_of(each) for each in stems], axis=0), np.arange(stems.shape[1])]
+    # Counting again keeps a short stem from living off the words that a longer one explains better.
+    ratios = ratios_of(best_stems)
     leading = pd.Series(ratios[word[in_toxic]], word[in_toxic]).groupby(text[in_toxic]).idxmax()
     leads = pd.Series(best_stems[leading.to_numpy(int)])
     often_leads = pd.Series(best_stems).isin(leads[leads.duplicated()]).to_numpy()
@@ -201,20 +211,19 @@ def _margins(machine: WordSvm | None, words: Sequence[str]) -> np.ndarray:
 
 
 def _text_features(spellings: Spellings, margins: np.ndarray) -> np.ndarray:
-    """Per text: a constant, the strength of its worst word, and the amount and density of toxic words.
+    """Per text: a constant, and the amount and density of toxic words.
 
-    A repeated word adds the less the more doubtful it is, so that no near miss is repeated into a hit.
+    A word's strength rises smoothly from 0 to 1 with its margin. A repeated word adds the less the
+    more doubtful it is, so that no near miss is repeated into a hit.
     """
     words = spellings.words
-    strength = (((margins + 1) / 2) ** 3)[spellings.codes]
+    strength = (np.sin((margins + 1) * np.pi / 4) ** 4)[spellings.codes]
     suspect = np.flatnonzero(strength)
     repeats = suspect[pd.Series(words.owners[suspect] * len(margins) + spellings.codes[suspect]).duplicated()]
     strength[repeats] **= 3
-    worst = np.zeros(len(words.counts))
-    np.maximum.at(worst, words.owners[suspect], strength[suspect])
     amount = words.total(strength)
     per_hundred_words = 100 * amount / (words.counts + 50)
-    return np.column_stack([np.ones(len(worst)), worst, np.log1p(amount), np.log1p(4 * per_hundred_words)])
+    return np.column_stack([np.ones(len(amount)), np.log1p(amount), np.log1p(4 * per_hundred_words)])
 
 
 def _fit_logistic(features: np.ndarray, outcomes: np.ndarray, penalty: float = 0.1) -> np.ndarray:
