@@ -8,18 +8,20 @@ which the two costs are equal. It is a table with one fitted curve per table, an
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KNEES = tuple(2.0**power for power in range(-3, 22))
-MIN_EXAMPLES = 10
+# All tables together weigh as much in a table's fit as this many copies of its own.
+POOLED_WEIGHT = 1.0
 MAX_SLOPE = 2.0
 
 
 def fit_durations(copies: DataFrame) -> DataFrame:
     """Fit the curves to past copies (`table_name`, `n_rows`, `ms`) in one pass over them.
 
-    For each candidate knee the line is a least-squares fit from sums; the best fit is kept.
+    For each candidate knee the line is a least-squares fit from sums; the best fit is kept. A table's
+    sums are shrunk towards the pooled ones, which matters the less the more copies it has.
     """
     y = F.log1p("ms")
     sizes = copies.groupBy("table_name", "n_rows").agg(F.count("*").alias("n"), F.sum(y).alias("y"))
@@ -36,6 +38,11 @@ def fit_durations(copies: DataFrame) -> DataFrame:
             (F.sum(x * F.col("y")) / F.sum(n)).alias("xy"),
         )
     )
+
+    def shrunk(mean: str) -> Column:
+        pooled = F.max(F.when(F.isnull("table_name"), F.col(mean))).over(Window.partitionBy("knee"))
+        return (n * F.col(mean) + POOLED_WEIGHT * pooled) / (n + POOLED_WEIGHT)
+
     variance = F.col("xx") - F.col("x") * F.col("x")
     covariance = F.col("xy") - F.col("x") * F.col("y")
     free_slope = F.when(variance > 1e-9 * F.col("xx"), covariance / variance)
@@ -47,7 +54,7 @@ def fit_durations(copies: DataFrame) -> DataFrame:
         slope.alias("slope"),
     )
     return (
-        sums.filter((n >= MIN_EXAMPLES) | F.isnull("table_name"))
+        sums.withColumns({mean: shrunk(mean) for mean in ("x", "y", "xx", "xy")})
         .groupBy("table_name")
         .agg(F.max(fit).alias("fit"))
         .select("table_name", "fit.knee", "fit.intercept", "fit.slope")

@@ -27,7 +27,6 @@ FEATURES = (
     "name_likeness",
     "evidence",
 )
-MIN_SHARED_VALUES = 3
 
 
 def suggest_relations(
@@ -97,7 +96,7 @@ def _pair_features(tables: Tables) -> DataFrame:
         quartiles.alias("quartiles"),
     )
     profiles = scratch.save(profiles).rows
-    pairs = shared_values(counts).filter(F.col("n_found") >= MIN_SHARED_VALUES)
+    pairs = shared_values(counts)
     for side in ("parent", "child"):
         pairs = pairs.join(profiles.toDF(side, *(f"{side}_{name}" for name in profiles.columns[1:])), side)
     parent, child = (F.substring_index(side, ".", -1) for side in ("parent", "child"))
