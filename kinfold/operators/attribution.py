@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kinfold import scratch
 from kinfold.errors import InvalidCall
+from kinfold.functions.keys import holds
 from kinfold.functions.rows import union_all
 from kinfold.operators.joins import lookup
 from kinfold.operators.keysets import LABEL, KeySet
@@ -26,10 +27,13 @@ class Attribution(LabelledSelection):
 
     A seed's label is its identity and appears as column `seed` in the results. A row's label is a
     short list of tags, and a tag normally names one seed. A key that gathers more than `max_tags`
-    tags passes on a single tag instead, a *hub*, whose member seeds are saved once in a table of
-    their own. So when a million seeds share one key with a million dependants, no step pairs the
-    seeds with the dependants: rows are totalled per hub, and the totals are handed to the members
-    afterwards. Results are exact either way.
+    different tags folds them into a *hub*, whose member seeds are saved once in a table of their own.
+    So when a million seeds share one key with a million dependants, rows are totalled per hub, and
+    the totals are handed to the members afterwards. Results are exact either way.
+
+    A hub is named by its content, so keys with the same tags share one. A key's largest hubs are not
+    folded but stay in its label, so their members are not copied. A hub's members are gone through
+    again only where it meets hubs that are at least as large, once per different company.
 
     `route`, an expression like the seeds' labels, confines each seed to a list of relation ids.
     """
@@ -49,7 +53,7 @@ class Attribution(LabelledSelection):
         self._route_field = [] if route is None else ["route"]
         self._members: list[scratch.Saved] = []
         self._seed_totals: dict[KeySet, int | None] = {}
-        rest = F.lit(None).cast("string"), *(route.alias(name) for name in self._route_field)
+        rest = F.lit(None).cast("string"), F.lit(1.0), *(route.alias(name) for name in self._route_field)
         tagged = [seed.relabelled(lambda label: F.array(_tag(label, *rest))) for seed in seeds]
         super().__init__(tables, routes, tagged, across=None if route is None else _passing)
 
@@ -135,18 +139,30 @@ class Attribution(LabelledSelection):
         return union_all([singles, crowds.join(members, "_crowd")]).drop(LABEL, "_crowd")
 
     def _split(self, labelled: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Divide each row's seeds into its crowd, the members of all its hubs, and the rest.
+        """Divide each row's seeds into crowds, one for each of its hubs, and the rest.
 
-        Returns a row per remaining seed, the rows that have a crowd, and the crowds' members.
+        A row's hubs are lined up from the largest down. A `_crowd` is such a line up to one hub, and
+        stands for the members of that hub which no earlier one has. Returns a row per seed that is in
+        none of the hubs, a row per crowd, and the crowds' members.
         """
         rows = labelled.withColumn("_crowd", _hubs())
-        crowds = rows.filter(F.size("_crowd") > 0)
-        plain = rows.filter(F.size("_crowd") == 0)
-        hubs = scratch.save(crowds.select("_crowd").distinct().withColumn("hub", F.explode("_crowd")))
-        members = lookup(self._all_members(), hubs, ["hub"]).select("_crowd", "seed")
-        members = scratch.save(members.distinct())
-        outsiders = lookup(_one_row_per_tag(crowds), members, ["_crowd", "seed"], "left_anti")
-        return union_all([_one_row_per_tag(plain), outsiders]), crowds, members.rows
+        crowded = rows.filter(F.size("_crowd") > 0)
+        lines = F.transform("_crowd", lambda _, place: F.slice("_crowd", 1, place + 1))
+        crowds = crowded.withColumn("_crowd", F.explode(lines))
+        ends = scratch.save(crowds.select("_crowd").distinct().withColumn("hub", F.element_at("_crowd", -1)))
+        earlier = F.slice("_crowd", 1, F.size("_crowd") - 1)
+        in_last = lookup(self._all_members(), ends, ["hub"]).select("_crowd", "seed", earlier.alias("_others"))
+        tagged = _one_row_per_tag(crowded)
+        in_label = tagged.select("_crowd", "seed", F.col("_crowd").alias("_others")).distinct()
+
+        asked = in_last.union(in_label).withColumn("hub", F.explode_outer("_others"))
+        answered = asked.join(self._all_members().withColumn("_found", F.lit(1)), ["hub", "seed"], "left")
+        in_none = F.size("_others") == F.size("_crowd")
+        new = answered.groupBy("_crowd", "seed", in_none.alias("_in_none")).agg(F.count("_found").alias("_found"))
+        new = scratch.save(new.filter(F.col("_found") == 0).drop("_found"))
+        outsiders = lookup(tagged, new.view(new.rows.filter("_in_none")), ["_crowd", "seed"], "left_semi")
+        singles = union_all([_one_row_per_tag(rows.filter(F.size("_crowd") == 0)), outsiders])
+        return singles, crowds, new.rows.filter(~F.col("_in_none")).drop("_in_none")
 
     def _differ(self, earlier: KeySet, later: KeySet) -> bool:
         """Seeds only ever join a key, so the sets differ exactly if their numbers of them do."""
@@ -161,33 +177,45 @@ class Attribution(LabelledSelection):
 
     def _merge_by_key(self, labelled: DataFrame, keys: list[str]) -> KeySet:
         group = [*keys, *self._route_field]
-        tags = labelled.select(*keys, F.inline_outer(LABEL))
-        # Spark applies this rank limit before the shuffle, so a hot key sends few rows. Keys that
-        # reach the limit become hubs, whose members are then taken from all of `tags`.
-        rank = F.row_number().over(Window.partitionBy(*group).orderBy("seed", "hub"))
-        leading = tags.withColumn("_rank", rank).filter(F.col("_rank") <= self._max_tags + 1)
-        gathered = leading.groupBy(*group).agg(
-            F.sort_array(F.collect_set(F.struct("seed", "hub", *self._route_field))).alias(LABEL),
-            F.min("seed").alias("seed"),
-            (F.count("*") > self._max_tags).alias("_crowded"),
+        tags = labelled.select(*keys, F.inline_outer(LABEL)).distinct()
+        # Spark applies this rank limit before the shuffle, so a hot key sends few rows to be listed.
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("size"), F.desc("hub"), "seed"))
+        leading = tags.withColumn("_rank", rank).filter(F.col("_rank") <= self._max_tags)
+        leading = leading.select(*group, F.struct("size", "hub", "seed", *self._route_field).alias("_tag"))
+        digests = [F.hex(F.bit_xor(F.when(F.col("size") > 0, F.xxhash64(F.lit(n), "hub", "seed")))) for n in (0, 1)]
+        gathered = (
+            union_all([leading, tags])
+            .groupBy(*group)
+            .agg(
+                F.sort_array(F.collect_list("_tag"), asc=False).alias(LABEL),
+                (F.count("size") > self._max_tags).alias("_crowded"),
+                F.concat_ws("-", *digests).alias("hub"),
+                F.min("seed").alias("seed"),
+                F.sum("size").alias("size"),
+            )
         )
-        hub = F.array(_tag(F.col("seed"), F.uuid(), *self._route_field))
-        merged = gathered.withColumn("_new_hubs", F.when(F.col("_crowded"), hub)).select(
-            *keys, F.coalesce("_new_hubs", LABEL).alias(LABEL), "_new_hubs"
+        kept = F.filter(F.slice(LABEL, 1, self._max_tags // 2), lambda tag: tag["hub"].isNotNull())
+        size = F.col("size") - F.aggregate(kept, F.lit(0.0), lambda total, tag: total + tag["size"])
+        hub = _tag(F.col("seed"), F.col("hub"), F.greatest(size, F.lit(1.0)), *self._route_field)
+        folding = F.struct(F.col("hub").alias("_new"), kept["hub"].alias("_kept"), *self._route_field)
+        merged = gathered.select(
+            *keys,
+            F.when(F.col("_crowded"), F.array_append(kept, hub)).otherwise(F.col(LABEL)).alias(LABEL),
+            F.when(F.col("_crowded"), F.array(folding)).alias("_foldings"),
         )
         if self._route_field:
-            lists = [F.flatten(F.collect_list(name)).alias(name) for name in (LABEL, "_new_hubs")]
+            lists = [F.flatten(F.collect_list(name)).alias(name) for name in (LABEL, "_foldings")]
             merged = merged.groupBy(*keys).agg(*lists)
-        saved = scratch.save(merged, n_hubs=F.count_if(F.size("_new_hubs") > 0))
+        saved = scratch.save(merged, n_hubs=F.count_if(F.size("_foldings") > 0))
         if saved.measures["n_hubs"]:
-            hubs = saved.rows.select(*keys, F.inline("_new_hubs"))
-            hubs = scratch.save(hubs.select(*group, F.col("hub").alias("_new")))
-            self._record_members(lookup(tags, hubs, group).select("_new", "seed", "hub"))
-        return KeySet(saved.view(saved.rows.drop("_new_hubs")))
+            examples = scratch.save(saved.rows.select(*keys, F.inline("_foldings")).dropDuplicates(["_new"]))
+            folded = lookup(tags, examples, group).filter(~holds(F.array_contains("_kept", F.col("hub"))))
+            self._record_members(folded.select("_new", "seed", "hub"))
+        return KeySet(saved.view(saved.rows.drop("_foldings")))
 
     def _record_members(self, folded: DataFrame) -> None:
         """Save the seeds behind the tags, single or hub, that were folded into each new hub."""
-        members = scratch.save(folded.distinct(), n_nested=F.count("hub"))
+        members = scratch.save(folded, n_nested=F.count("hub"))
         if members.measures["n_nested"]:
             nested = scratch.save(members.rows.select("_new", "hub").dropna())
             inherited = lookup(self._all_members(), nested, ["hub"])
@@ -198,13 +226,14 @@ class Attribution(LabelledSelection):
         return scratch.read_together(list(self._members)).select(F.col("_new").alias("hub"), "seed")
 
 
-def _tag(seed: Column, hub: Column, *route: Column | str) -> Column:
-    """For a hub, `seed` is its least member, so every tag's `seed` does reach the row."""
-    return F.struct(seed.alias("seed"), hub.alias("hub"), *route)
+def _tag(seed: Column, hub: Column, size: Column, *route: Column | str) -> Column:
+    """A hub's `size` bounds its members. Its `seed` is the least that reaches the rows which carry it."""
+    return F.struct(size.alias("size"), hub.alias("hub"), seed.alias("seed"), *route)
 
 
 def _hubs() -> Column:
-    return F.sort_array(F.array_compact(F.col(f"{LABEL}.hub")))
+    """The hubs in a row's label, the largest first."""
+    return F.array_distinct(F.array_compact(F.sort_array(LABEL, asc=False)["hub"]))
 
 
 def _some(tags: Column) -> Column:
