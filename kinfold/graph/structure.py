@@ -12,7 +12,7 @@ from kinfold import scratch
 from kinfold.errors import CycleError
 from kinfold.functions.rows import union_all
 from kinfold.graph.reach import descendants
-from kinfold.graph.traversal import SHALLOW_STEPS, LinkIndex, nodes_of, spread
+from kinfold.graph.traversal import SHALLOW_STEPS, LinkIndex, NodeHistory, nodes_of, spread
 from kinfold.operators.joins import find_hot_keys, lookup
 
 
@@ -33,34 +33,28 @@ def graph_levels(edges: DataFrame, allow_cycles: bool = False) -> Levels:
     """Rank nodes by their longest distance from a root, so that dependants can move first.
 
     Self-links are ignored. Nodes on or behind a cycle have no level, which is an error unless
-    `allow_cycles` is set. Each step ranks the nodes that no longer wait for any parent.
+    `allow_cycles` is set. A node's value is the number of links for which it still waits. Each step
+    follows the links of the nodes that have just stopped waiting, and saves only the nodes at their ends.
     """
-    ready = F.col("waiting") == 0
-    blocked = F.col("waiting") > 0
-    figures = {"n_ready": F.count_if(ready), "n_blocked": F.count_if(blocked)}
-
-    def waiting(*changes: DataFrame) -> DataFrame:
-        totals = union_all(changes).groupBy("node").agg(F.sum("waiting").alias("waiting"))
-        return totals.withColumn("level", F.lit(None).cast("int"))
+    ready = F.col("value") == 0
 
     def ends(links: DataFrame, change: int) -> DataFrame:
-        return links.select(F.col("dst").alias("node"), F.lit(change).alias("waiting"))
+        return links.select(F.col("dst").alias("node"), F.lit(change).cast("bigint").alias("value"))
 
     with LinkIndex(edges.select("src", "dst")) as index:
-        everyone = nodes_of(edges).withColumn("waiting", F.lit(0))
-        state = scratch.save(waiting(everyone, ends(index.links, 1)), **figures)
-        level = 0
-        while state.measures["n_ready"] and level < SHALLOW_STEPS:
-            ranked = state.rows.filter(ready).select("node", F.lit(level).alias("level"))
-            rest = waiting(state.rows.filter(blocked), ends(index.follow(state.view(ranked)), -1))
-            rows = union_all([rest, ranked, state.rows.filter(F.isnull("waiting"))])
-            previous = state
-            state = scratch.save(rows, **figures)
-            previous.discard()
-            level += 1
-    levels = Levels(state.rows.select("node", "level"), state.measures["n_blocked"])
-    if state.measures["n_ready"]:
-        levels = _deep_levels(index.links, state, level)
+        everyone = edges.select(F.explode(F.array("src", "dst")).alias("dst"))
+        waiting = ends(everyone, 0).union(ends(index.links, 1)).groupBy("node").agg(F.sum("value").alias("value"))
+        history = NodeHistory(scratch.save(waiting, n_ready=F.count_if(ready)))
+        while (last := history.steps[-1]).measures["n_ready"] and len(history.steps) <= SHALLOW_STEPS:
+            arrivals = ends(index.follow(last.view(last.rows.filter(ready).select("node"))), 1)
+            reached = history.beside(arrivals, last.measures["n_ready"], F.sum).groupBy("node")
+            waiting = reached.agg((F.min("before") - F.sum("value")).alias("value")).dropna(subset=["value"])
+            history.steps.append(scratch.save(waiting, n_ready=F.count_if(ready)))
+    changes = union_all(step.rows.withColumn("level", F.when(ready, n)) for n, step in enumerate(history.steps))
+    state = changes.groupBy("node").agg(F.max("level").alias("level"))
+    levels = Levels(state, history.steps[0].n_rows - sum(step.measures["n_ready"] for step in history.steps))
+    if last.measures["n_ready"]:
+        levels = _deep_levels(index.links, state, len(history.steps) - 1)
     if levels.fault and not allow_cycles:
         raise levels.fault
     return levels
@@ -129,16 +123,16 @@ def cycles(edges: DataFrame) -> DataFrame:
     return named.filter((F.col("n_nodes") > 1) | F.col("has_loop")).drop("has_loop")
 
 
-def _deep_levels(links: DataFrame, state: scratch.Saved, level: int) -> Levels:
-    """Finish a deep graph without a step per level: set cycles aside, then take longest paths."""
-    unranked = state.rows.filter(F.isnull("level"))
-    links = scratch.save(lookup(links, state.view(unranked.select("node").toDF("src")), ["src"])).rows
+def _deep_levels(links: DataFrame, state: DataFrame, level: int) -> Levels:
+    """Go on from `level` without a step per level: set cycles aside, then take longest paths."""
+    open_nodes = scratch.save(state.filter(F.coalesce("level", F.lit(level)) == level))
+    links = scratch.save(lookup(links, open_nodes.view(open_nodes.rows.select("node").toDF("src")), ["src"])).rows
     behind_cycles = scratch.save(descendants(links, cycles(links)).select("node").toDF("dst"))
-    start = unranked.filter(F.col("waiting") == 0).select("node", F.lit(level).alias("value"))
+    start = open_nodes.rows.dropna(subset=["level"]).toDF("node", "value")
     with LinkIndex(scratch.save(lookup(links, behind_cycles, ["dst"], "left_anti")).rows) as index:
         longest = spread(index, start, F.col("value") + F.col("cost").cast("int"), F.max)
-    merged = state.rows.join(longest.rows, "node", "left")
-    n_unranked = state.measures["n_ready"] + state.measures["n_blocked"] - longest.n_rows
+    merged = state.join(longest.rows, "node", "left")
+    n_unranked = open_nodes.n_rows - longest.n_rows
     return Levels(merged.select("node", F.coalesce("level", "value").alias("level")), n_unranked)
 
 

@@ -21,6 +21,10 @@ from kinfold.operators.joins import (
 )
 
 SHALLOW_STEPS = 20
+# Links are scanned where they lie this many times before laying them out is taken to pay.
+SCANS_BEFORE_LAYOUT = 2
+# Up to this many known values per frontier node, shuffling them all is cheaper than picking some out.
+KNOWN_PER_FRONTIER_NODE = 32
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -39,15 +43,16 @@ def require_node(edges: DataFrame, node: object) -> DataFrame:
 class LinkIndex:
     """A graph's links, prepared for being followed many times. Use it in a `with` block.
 
-    While the frontier is small it is broadcast, and the links are only scanned. Once it outgrows
-    that, the links are partitioned by their start node, once, and from then on each step moves only
-    the frontier. The links of a node with very many are dealt out over all partitions. Links
+    After the first steps, or as soon as a frontier is too large to broadcast, the links are
+    partitioned by their start node and cached, once. From then on each step moves only the
+    frontier. The links of a node with very many are dealt out over all partitions. Links
     without a `cost` cost 1.
     """
 
     def __init__(self, edges: DataFrame):
         cost = F.col("cost") if "cost" in edges.columns else F.lit(1)
         self.links = edges.filter(F.col("src") != F.col("dst")).withColumn("cost", cost.cast("bigint"))
+        self._n_scans = 0
         self._n_leaps = 0
         self._shortcuts: list[scratch.Saved] = []
         self._partitioned: DataFrame | None = None
@@ -57,9 +62,12 @@ class LinkIndex:
         """Each link, self-links aside, that leaves a frontier `node`, with that node's columns."""
         starts = frontier.rows.withColumnRenamed("node", "src")
         if self._partitioned is None:
-            if fits_broadcast(frontier):
+            self._n_scans += 1
+            if fits_broadcast(frontier) and self._n_scans <= SCANS_BEFORE_LAYOUT:
                 return self.links.join(F.broadcast(starts), "src")
             self._partition()
+        if fits_broadcast(frontier):
+            return self._partitioned.drop(SALT).join(F.broadcast(starts), "src")
         starts = with_every_salt(starts, ["src"], self._hubs, self.links.select("src").schema)
         return self._partitioned.join(starts.hint("merge"), ["src", SALT]).drop(SALT)
 
@@ -109,37 +117,60 @@ class LinkIndex:
             self._partitioned.unpersist()
 
 
+class NodeHistory:
+    """The values of nodes, as the tables of `node` and `value` in which each step has saved its changes.
+
+    A step thus writes in proportion to what it changes, and never the nodes that are done.
+    """
+
+    def __init__(self, first: scratch.Saved):
+        self.steps = [first]
+
+    def all_values(self) -> DataFrame:
+        """Every value that any node has had."""
+        return scratch.read_together(self.steps)
+
+    def beside(self, offers: DataFrame, frontier_size: int, merge: Callable[[Column], Column]) -> DataFrame:
+        """`offers` of `node` and `value`, stacked on the values that these nodes have had `before`.
+
+        Other nodes' values may come along, but only in proportion to the frontier. A node's offers
+        may already be folded into one by the aggregate `merge`.
+        """
+        known = self.all_values().toDF("node", "before")
+        if sum(step.n_rows for step in self.steps) > KNOWN_PER_FRONTIER_NODE * frontier_size:
+            saved = scratch.save(offers.groupBy("node").agg(merge(F.col("value")).alias("value")))
+            offers, known = saved.rows, lookup(known, saved, ["node"], "left_semi", hot_keys=list)
+        return union_all([offers, known])
+
+
 def settle(
     start: DataFrame,
     offers: Callable[[scratch.Saved], DataFrame],
-    merge: Callable[[str], Column] = F.min,
+    merge: Callable[[Column], Column] = F.min,
 ) -> scratch.Saved:
     """Let nodes offer values to other nodes until no node's value changes any more.
 
     All tables have the columns `node` and `value`. `offers` is given the nodes whose value has
-    just changed, and the aggregate `merge` folds a node's offers into its value. The whole
-    frontier moves in each step, so the number of steps follows the graph's depth, not its size.
+    just changed, and the aggregate `merge` folds a node's offers and earlier values into one. The
+    whole frontier moves in each step, so the number of steps follows the graph's depth, not its size.
     """
     value, before = F.col("value"), F.col("before")
-    folded = merge("value").alias("value"), F.any_value(before, True).alias("before")
-    changed = (~value.eqNullSafe(before)).alias("changed")
-    n_changed = F.count_if("changed")
-    state = scratch.save(start.withColumn("changed", F.lit(True)), n_changed=n_changed)
-    while state.measures["n_changed"]:
-        known = state.rows.select("node", value, value.alias("before"))
-        offered = offers(state.view(state.rows.filter("changed").drop("changed")))
-        merged = union_all([known, offered]).groupBy("node").agg(*folded)
-        previous = state
-        state = scratch.save(merged.select("node", value, changed), n_changed=n_changed)
-        previous.discard()
-    return state.view(state.rows.drop("changed"))
+    folded = merge(F.coalesce(value, before)).alias("value"), merge(before).alias("before")
+    history = NodeHistory(scratch.save(start.select("node", value)))
+    while (frontier := history.steps[-1]).n_rows:
+        merged = history.beside(offers(frontier), frontier.n_rows, merge).groupBy("node").agg(*folded)
+        history.steps.append(scratch.save(merged.filter(~value.eqNullSafe(before)).drop("before")))
+    settled = scratch.save(history.all_values().groupBy("node").agg(merge(value).alias("value")))
+    for step in history.steps:
+        step.discard()
+    return settled
 
 
 def spread(
     index: LinkIndex,
     start: DataFrame,
     along: Column | None = None,
-    merge: Callable[[str], Column] = F.min,
+    merge: Callable[[Column], Column] = F.min,
 ) -> scratch.Saved:
     """`settle` values along links. `along` is the offer, from the start's `value` and the `cost`."""
     offer = F.col("dst").alias("node"), (F.col("value") if along is None else along).alias("value")
