@@ -9,11 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from kinfold.errors import InvalidCall
+from kinfold.errors import InvalidCall, VerificationError
 from kinfold.jobs.cascade import archive_schema
+from kinfold.jobs.erasure import erase_everywhere
 from kinfold.jobs.requests import apply_requests, apply_table_requests, file_requests
 from kinfold.jobs.restore import restore_run
 from kinfold.jobs.run import Run
+from kinfold.jobs.upkeep import compact_archive
 from kinfold.operators.reports import impact_report
 from kinfold.operators.requests import check_cascade_requests, check_table_requests
 from kinfold.operators.selection import cascade
@@ -33,7 +35,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         catalogue = Catalogue.load(source[find_table(source, options.relations)], warehouse.live)
         for line in options.action(warehouse, catalogue, options):
             print(json.dumps(line))
-    except InvalidCall as error:
+    except (InvalidCall, VerificationError) as error:
         print(f"kinfold: {error}", file=sys.stderr)
         return 2
     return 0
@@ -50,6 +52,8 @@ def _move(warehouse: Warehouse, catalogue: Catalogue, options: argparse.Namespac
         options.archive,
         run_id=options.run_id,
         paths=options.paths,
+        prefix=options.prefix,
+        changed_files_only=not options.whole_tables,
     )
     return _outcomes(_run(warehouse, options))
 
@@ -77,10 +81,20 @@ def _queue(warehouse: Warehouse, catalogue: Catalogue, options: argparse.Namespa
 
 
 def _restore(warehouse: Warehouse, catalogue: Catalogue, options: argparse.Namespace) -> list[dict]:
-    restored = restore_run(_run(warehouse, options), catalogue.relations)
+    restored = restore_run(_run(warehouse, options), catalogue.relations, options.prefix)
     return [{"table_name": table, "n_restored": n_rows} for table, n_rows in restored.items()]
 
 
+def _erase(warehouse: Warehouse, catalogue: Catalogue, options: argparse.Namespace) -> list[dict]:
+    seed = Seed.equals(warehouse.live, options.table, options.column, options.value)
+    return [each._asdict() for each in erase_everywhere(_run(warehouse, options), catalogue.relations, seed)]
+
+
+def _compact(warehouse: Warehouse, _: Catalogue, options: argparse.Namespace) -> list[dict]:
+    archive = warehouse.archive(options.archive)
+    return [{"table_name": name, **compact_archive(archive, name)._asdict()} for name in archive]
+
+
 def _abandon(warehouse: Warehouse, _: Catalogue, options: argparse.Namespace) -> list[dict]:
     _run(warehouse, options).abandon()
     return []
@@ -95,7 +109,7 @@ def _live_tables(warehouse: Warehouse, names: Sequence[str]) -> Tables:
 
 
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> Run:
-    return Run(warehouse, options.run_id, options.archive)
+    return Run(warehouse, options.run_id, options.archive, changed_files_only=not options.whole_tables)
 
 
 def _outcomes(run: Run) -> list[dict]:
@@ -113,9 +127,12 @@ def _parser() -> argparse.ArgumentParser:
     seed.add_argument("column", help="the master's column")
     seed.add_argument("value", help="the value that selects master rows, without quotes")
     seed.add_argument("--paths", choices=("all", "shortest"), default="all")
-    run = argparse.ArgumentParser(add_help=False)
+    archive = argparse.ArgumentParser(add_help=False)
+    archive.add_argument("--archive", default="archive", help="the archive schema")
+    run = argparse.ArgumentParser(add_help=False, parents=[archive])
     run.add_argument("--run-id", type=int, required=True, help="give it again to resume the run")
-    run.add_argument("--archive", default="archive", help="the archive schema")
+    run.add_argument("--prefix", default="", help="what the archive tables' names begin with")
+    run.add_argument("--whole-tables", action="store_true", help="rewrite tables, not just changed files")
     queue = argparse.ArgumentParser(add_help=False)
     queue.add_argument("queue", help="the table of JSON requests")
     queue.add_argument("--entrypoint", choices=("schema", "table"), default="schema")
@@ -125,9 +142,11 @@ def _parser() -> argparse.ArgumentParser:
         ("dry-run", _dry_run, [seed], "count the rows that a call would move"),
         ("archive", _move, [seed, run], "move a seed and its dependants to an archive"),
         ("delete", _move, [seed, run], "delete a seed and its dependants"),
+        ("erase", _erase, [seed, run], "erase a seed and its dependants from all tables and archives"),
         ("requests", _queue, [queue, run], "carry out a queue of requests as one run"),
         ("restore", _restore, [run], "put a run's rows back"),
         ("abandon", _abandon, [run], "withdraw the copies of an unfinished run"),
+        ("compact", _compact, [archive], "merge the run folders of every table of an archive"),
         ("superseded", _superseded, [], "list the paths that no table reads any more"),
     ):
         commands.add_parser(name, parents=parents, help=purpose).set_defaults(action=action)

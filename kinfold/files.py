@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import fnmatch
 from collections.abc import Iterable
-from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kinfold.errors import InvalidCall
 
@@ -30,6 +30,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_data(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that Spark would read: not those of hidden files, but of all partitions."""
+    return [name for name in list_names(spark, folder) if "=" in name or not name.startswith(("_", "."))]
+
+
+def find_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths of the folders that match a pattern like `*/year=*`, level by level below `folder`."""
+    paths = [folder]
+    for level in pattern.split("/"):
+        paths = [f"{path}/{name}" for path in paths for name in fnmatch.filter(list_data(spark, path), level)]
+    return paths
+
+
+def count_input_files(rows: DataFrame) -> int:
+    """How many files Spark has listed for a table. The list itself stays where it is."""
+    return len(rows._jdf.inputFiles())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    system, old = _resolve(spark, source)
+    _, new = _resolve(spark, target)
+    if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     stream = system.open(location)
@@ -70,22 +95,23 @@ class OwnFolder:
         self.name = prefix + uuid4().hex
         self.path = f"{parent.rstrip('/')}/{self.name}"
 
-    @cached_property
-    def size(self) -> int:
-        """The bytes in the folder, once it has been written."""
-        system, location = _resolve(self._spark, self.path)
-        return system.getContentSummary(location).getLength()
-
     def remove(self) -> None:
         system, location = _resolve(self._spark, self.path)
         system.delete(location, True)
 
+    def remove_data(self) -> None:
+        """Remove the folder's rows, but not its hidden files."""
+        for name in list_data(self._spark, self.path):
+            system, location = _resolve(self._spark, f"{self.path}/{name}")
+            system.delete(location, True)
+
     def move(self, source: str, target: str) -> None:
         """Move one of this folder's entries to another place within it."""
-        system, old = _resolve(self._spark, f"{self.path}/{source}")
-        _, new = _resolve(self._spark, f"{self.path}/{target}")
-        if not (system.mkdirs(new.getParent()) and system.rename(old, new)):
-            raise OSError(f"could not move {source} to {target} in {self.path}")
+        rename(self._spark, f"{self.path}/{source}", f"{self.path}/{target}")
+
+    def hand_over(self, entry: str, target: OwnFolder) -> None:
+        """Make one of this folder's subfolders the folder `target`, which must not exist yet."""
+        rename(self._spark, f"{self.path}/{entry}", target.path)
 
     def remove_at_exit(self) -> None:
         system, location = _resolve(self._spark, self.path)

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinfold.functions.names import quoted, text_literal
+from kinfold.functions.names import quoted
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
@@ -25,11 +25,15 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def is_one_of(name: str, texts: Collection[str]) -> Column:
-    """Like `isin` for a long list of texts, which `isin` would hand to the JVM one by one."""
-    if not texts:
+def is_one_of(name: str, numbers: Collection[int]) -> Column:
+    """Like `isin` for a long list of whole numbers, which `isin` would hand to the JVM one by one."""
+    if not numbers:
         return F.lit(False)
-    return F.expr(f"{quoted(name)} IN ({', '.join(map(text_literal, texts))})")
+    return F.expr(f"{quoted(name)} IN ({', '.join(f'{number:d}' for number in numbers)})")
+
+
+def hash_bucket(key: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 
 
 def whole_number(text: Column) -> Column:

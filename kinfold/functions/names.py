@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from hashlib import sha256
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kinfold.errors import InvalidCall
+
+_PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_]{0,127}"
+
 
 def quoted(*parts: str) -> str:
     """A dotted SQL identifier in which every part is taken literally."""
@@ -21,6 +28,28 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def checked_name(name: str) -> str:
+    """A table name that is safe to use as a folder name."""
+    if name != name.lower() or not name[:1].isalnum() or not name.replace("_", "").isalnum():
+        raise InvalidCall(f"{name!r} is no table name: use lower-case letters, digits and '_'")
+    return name
+
+
+def stored_name(requested: str) -> str:
+    """The name under which a requested archive schema or table is kept.
+
+    That is the name in lower case, or its digest if it has more than letters, digits and '_'.
+    """
+    is_plain = re.fullmatch(_PLAIN_NAME, requested)
+    return requested.lower() if is_plain else "sha_" + sha256(requested.encode()).hexdigest()
+
+
+def stored_names(requested: Column) -> Column:
+    """`stored_name` for a column."""
+    is_plain = requested.rlike(rf"\A{_PLAIN_NAME}\z")
+    return F.when(is_plain, F.lower(requested)).otherwise(F.concat(F.lit("sha_"), F.sha2(requested, 256)))
+
+
 def folder_name(value: Column) -> Column:
     """A folder name that keeps different values apart on any file system.
 

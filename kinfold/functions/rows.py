@@ -52,6 +52,17 @@ def row_hash(schema: StructType) -> Column:
     return F.xxhash64(*(part for f in schema for part in _hash_inputs(column(f.name), f.dataType)))
 
 
+def checksum(schema: StructType, where: Column | None = None) -> Column:
+    """An aggregate that is equal for equal multisets of rows: the sum of their `row_hash`."""
+    hashes = row_hash(schema).cast("decimal(20,0)")
+    return F.zeroifnull(F.sum(hashes if where is None else F.when(where, hashes)))
+
+
+def fingerprint(schema: StructType) -> Column:
+    """An aggregate that says in words which rows a table has, whatever their order."""
+    return F.concat(F.count("*"), F.lit(" rows with checksum "), checksum(schema))
+
+
 def _hash_inputs(value: Column, kind: DataType) -> list[Column]:
     # Spark's hash skips nulls; without the flags (null, 1) and (1, null) would hash alike.
     if isinstance(kind, StructType):

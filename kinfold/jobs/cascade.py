@@ -7,9 +7,9 @@ from dataclasses import replace
 
 from kinfold import scratch
 from kinfold.errors import InvalidCall, VerificationError
+from kinfold.functions.names import checked_name
 from kinfold.jobs.moves import Move, TableOutcome
 from kinfold.jobs.run import Run
-from kinfold.jobs.splits import Split, split_table
 from kinfold.operators.integrity import count_rows, stranded_report
 from kinfold.operators.paths import retained_rows, target_of
 from kinfold.operators.requests import OPERATIONS
@@ -17,10 +17,9 @@ from kinfold.operators.selection import Selection, cascade, checked_routes
 from kinfold.plans.relations import Catalogue, Relation, Tables, find_table
 from kinfold.plans.routes import Routes
 from kinfold.plans.seeds import Seed
-from kinfold.session import side_by_side
 from kinfold.sources.base import Source
 from kinfold.sources.log import LogEntry, RunLog
-from kinfold.sources.store import TableStore, checked_name
+from kinfold.sources.store import TableStore
 from kinfold.sources.warehouse import Warehouse
 
 
@@ -35,15 +34,16 @@ def archive_schema(
     *,
     run_id: int,
     read_back: bool = True,
+    changed_files_only: bool = True,
     **options: object,
 ) -> dict[str, TableOutcome]:
     """Archive or delete the master rows where `key_column` is `key_value`, with their dependants.
 
     An empty `operation` means "archive". The value is read as the column's type. For `read_back`
-    see `Run`, and for the other `options` see `archive_cascade`.
+    and `changed_files_only` see `Run`, and for the other `options` see `archive_cascade`.
     """
     seed = Seed.equals(warehouse.live, master_table, key_column, key_value)
-    run = Run(warehouse, run_id, target_schema, read_back)
+    run = Run(warehouse, run_id, target_schema, read_back, changed_files_only=changed_files_only)
     return archive_cascade(run, catalogue, seed, operation=operation or "archive", **options)
 
 
@@ -55,14 +55,12 @@ def archive_cascade(
     operation: str = "archive",
     paths: str = "all",
     prefix: str = "",
-    changed_files_only: bool | None = None,
     check_orphans: bool = False,
 ) -> dict[str, TableOutcome]:
     """Move any seed's rows and their dependants out of the live tables.
 
     operation: "archive" keeps a copy in archive tables named `prefix` + table; "delete" keeps none.
     paths: follow "all" routes to a table, or only the "shortest".
-    changed_files_only: rewrite only the files with a selected row; the default for narrow seeds.
     check_orphans: fail rather than leave a row without its parent over a followed relation.
     """
     if operation not in OPERATIONS:
@@ -75,19 +73,13 @@ def archive_cascade(
             raise VerificationError("the run would leave rows without their parent")
 
     def prepare() -> Move:
-        selection = Selection(run.live, routes, [seed])
-
-        def split_of(table: str) -> Split:
-            split = split_table(run.live, selection, table, changed_files_only=changed_files_only)
-            if operation == "delete":
-                return split.deleting(split.archived)
-            return replace(split, archive_name=archive_names[table])
-
-        splits = side_by_side(run.warehouse.spark, split_of, routes.hops)
+        splits = run.split(Selection(run.live, routes, [seed]), routes.hops, deletes=operation == "delete")
+        splits = {table: replace(splits[table], archive_name=name) for table, name in archive_names.items()}
         warnings = route_warnings(catalogue, routes, seed.table)
         return Move(routes, splits, warnings, refuse_new_orphans if check_orphans else None)
 
-    return run.execute(f"{operation} {seed} over {routes}", prepare)
+    naming = f" with prefix {prefix.lower()}" if prefix else ""
+    return run.execute(f"{operation} {seed.describe()} over {routes}{naming}", prepare)
 
 
 def cascade_delete(run: Run, catalogue: Catalogue, seed: Seed, **options: object) -> dict[str, TableOutcome]:
@@ -106,10 +98,9 @@ def archive_table(
     name = checked_name((archive_name or target).lower())
 
     def prepare() -> Move:
-        split = split_table(run.live, Selection(run.live, routes, [seed]), target)
-        return Move(routes, {target: replace(split, archive_name=name)})
+        return Move(routes, run.split(Selection(run.live, routes, [seed]), [target], archive_name=name))
 
-    return run.execute(f"archive {target} as {name} for {seed} over {routes}", prepare)[target]
+    return run.execute(f"archive {target} as {name} for {seed.describe()} over {routes}", prepare)[target]
 
 
 def write_retained(source: Source, seed: Seed, output: str, path: Sequence[Relation] = ()) -> TableStore:

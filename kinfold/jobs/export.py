@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kinfold import scratch
+from kinfold.errors import InvalidCall
+from kinfold.functions.keys import hash_bucket
 from kinfold.functions.names import column
 from kinfold.functions.rows import union_all
 from kinfold.operators.attribution import Attribution
-from kinfold.operators.joins import lookup
+from kinfold.operators.joins import shuffle_width
 from kinfold.operators.keysets import LABEL
 from kinfold.operators.selection import checked_routes
 from kinfold.plans.relations import Relation, Tables, find_column
@@ -21,7 +23,8 @@ from kinfold.plans.seeds import Seed
 
 Indexes = Mapping[str, tuple[str, str]]
 
-MAX_DOCUMENT_BYTES = 256 << 20
+# Spark holds a row in one byte array, which ends just short of 2 GiB.
+MAX_VALUE_BYTES = 2_000_000_000
 
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
@@ -38,14 +41,14 @@ def export_documents(
     key: str,
     output: str,
     indexes: Indexes | None = None,
-    max_bytes: int = MAX_DOCUMENT_BYTES,
+    max_bytes: int = MAX_VALUE_BYTES,
 ) -> DataFrame:
-    """Write a JSON line for each seed `key`, holding all of its rows, and read the lines back.
+    """Write one JSON line for each seed `key`, holding all of its rows, and read the lines back.
 
-    A line has the key, `part`, `n_rows` and `document`, an object with an array of rows per table.
-    `indexes` adds lists of the distinct values in a (table, column), e.g. the order numbers. A
-    document that would outgrow `max_bytes` is spread over several lines, numbered by `part`.
-    `output` must not exist yet.
+    A line has the key, `n_rows` and `document`, an object with an array of rows per table. `indexes`
+    adds lists of the distinct values in a (table, column), e.g. the order numbers. Every document is
+    built from chunks that are spread over the cluster, and only their joining falls to one task. If
+    one would exceed `max_bytes`, nothing is written. `output` must not exist yet.
     """
     indexes = indexes or {}
     routes = checked_routes(tables, relations, seed.table)
@@ -53,11 +56,11 @@ def export_documents(
         reach = Attribution(tables, routes, [seed.labelled(column(key))])
         records = union_all(_json_records(reach, table, indexes) for table in routes.hops)
         documents = (
-            _in_parts(reach.one_row_per_seed(records), max_bytes)
-            .groupBy(F.col("seed").alias(key), "part")
+            _chunks(reach.one_row_per_seed(records), indexes, max_bytes)
+            .groupBy(F.col("seed").alias(key))
             .agg(
-                F.count("*").alias("n_rows"),
-                *(F.sort_array(F.collect_set(name)).alias(name) for name in indexes),
+                F.sum("n_rows").alias("n_rows"),
+                *(F.sort_array(F.array_distinct(F.flatten(F.collect_list(n)))).alias(n) for n in indexes),
                 _document(routes.hops).alias("document"),
             )
         )
@@ -78,20 +81,24 @@ def _json_records(reach: Attribution, table: str, indexes: Indexes) -> DataFrame
     return reach.labelled(table).select(LABEL, F.lit(table).alias("_table"), text.alias("_json"), *indexed)
 
 
-def _in_parts(records: DataFrame, max_bytes: int) -> DataFrame:
-    """Add `part`, dealing out an oversized seed's records so that no task has to hold them all."""
-    size = F.sum(F.octet_length("_json"))
-    saved = scratch.save(records.withColumn("_id", F.monotonically_increasing_id()), size=size)
-    if (saved.measures["size"] or 0) <= max_bytes:
-        return saved.rows.withColumn("part", F.lit(1))
-    needed = saved.rows.groupBy("seed").agg(F.ceil(size / max_bytes).alias("_parts"))
-    oversized = scratch.save(needed.filter(F.col("_parts") > 1))
-    part = 1 + F.pmod(F.xxhash64("_id"), F.coalesce("_parts", F.lit(1)))
-    return lookup(saved.rows, oversized, ["seed"], "left").withColumn("part", part.cast("int"))
+def _chunks(records: DataFrame, indexes: Indexes, max_bytes: int) -> DataFrame:
+    """Join each seed's records into salted chunks, after which no seed may have more than `max_bytes`."""
+    salt = hash_bucket(F.col("_json"), shuffle_width(records.sparkSession)).alias("_salt")
+    chunks = records.groupBy("seed", "_table", salt).agg(
+        F.count("*").alias("n_rows"),
+        F.sum(F.octet_length("_json") + 1).alias("_n_bytes"),
+        F.array_join(F.collect_list("_json"), ",").alias("_json"),
+        *(F.collect_set(name).alias(name) for name in indexes),
+    )
+    chunks = scratch.save(chunks).rows
+    sizes = chunks.groupBy("seed").agg(F.sum("_n_bytes").alias("n_bytes"))
+    for seed, n_bytes in sizes.filter(F.col("n_bytes") > max_bytes).take(1):
+        raise InvalidCall(f"the rows of {seed!r} take {n_bytes} bytes, too many for a document; extract them")
+    return chunks
 
 
 def _document(tables: Iterable[str]) -> Column:
-    """An aggregate that joins a part's JSON records into an object with an array per table."""
+    """An aggregate that joins a seed's chunks of JSON records into an object with an array per table."""
 
     def array_of(table: str) -> Column:
         texts = F.collect_list(F.when(F.col("_table") == table, F.col("_json")))

@@ -1,23 +1,29 @@
-"""The writing that every move shares: copy to the archive, stage what is left, verify both."""
+"""The writing that every move shares: split each table, copy to the archive, verify both sides."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kinfold.errors import VerificationError
+from kinfold import scratch
+from kinfold.errors import InvalidCall, VerificationError
 from kinfold.functions.rows import union_all
-from kinfold.jobs.splits import Split
-from kinfold.operators.integrity import count_rows, unbalanced_tables
+from kinfold.jobs.splits import Split, Staged
+from kinfold.operators.integrity import count_rows, fingerprints
+from kinfold.operators.keysets import LABEL
 from kinfold.plans.relations import Tables
 from kinfold.plans.routes import Routes
 from kinfold.session import side_by_side
-from kinfold.sources.archive import Archive
+from kinfold.sources.base import Layout
 from kinfold.sources.log import LogEntry
-from kinfold.sources.store import TableState, TableStore
+from kinfold.sources.store import Part
+from kinfold.sources.warehouse import Warehouse
+
+_DESTINATION = "_destination"
 
 
 @dataclass(frozen=True)
@@ -34,12 +40,6 @@ class Move:
         """The tables to split, children before parents."""
         return [[table for table in wave if table in self.splits] for wave in self.routes.children_first()]
 
-    @property
-    def archive_names(self) -> dict[str, str]:
-        """The archive table of each table that has rows to copy."""
-        copied = {table: split for table, split in self.splits.items() if split.archived is not None}
-        return {table: split.archive_name or table for table, split in copied.items()}
-
 
 class TableOutcome(NamedTuple):
     archive_name: str | None
@@ -47,102 +47,141 @@ class TableOutcome(NamedTuple):
     n_deleted: int
 
 
+class Copy(NamedTuple):
+    """Where a run has put rows of a live `table`: into the table `name` of the archive `schema`."""
+
+    table: str
+    schema: str
+    name: str
+
+
+class Result(NamedTuple):
+    """The staged folders of the live tables that change, and what has become of their other rows."""
+
+    changes: dict[str, Part]
+    outcomes: dict[str, TableOutcome]
+    copies: list[Copy]
+
+
 @dataclass(frozen=True)
 class Mover:
     """Takes a move up to the point where only the live tables remain to be published."""
 
-    live: TableStore
-    archive: Archive
+    warehouse: Warehouse
+    archive_schema: str
     run_id: int
     on_step: Callable[[str, str], None] | None
     parallel_tables: int
 
-    def stage(
-        self, move: Move, call: str, read_back: bool
-    ) -> tuple[dict[str, TableState], dict[str, TableOutcome]]:
-        """Returns the staged live tables and what happened to each table."""
-        names = move.archive_names
-        basis = f"{call} from version {self.live.version}"
-        self.archive.withdraw(self.run_id, unless_basis=basis)
-        resumed = any(self.archive.part_of(name, self.run_id) for name in names.values())
-        n_archived = self._copy(move, basis)
-
-        changed = [t for t, split in move.splits.items() if n_archived[t] or split.deleted is not None]
-        # Once the copies are safe, the order in which the rest is written no longer matters.
-        waves = [changed] if names else [[t for t in wave if t in changed] for wave in move.waves]
-        staged = self._store(move, waves)
-
-        n_deleted = dict.fromkeys(move.splits, 0)
-        if staged:
-            n_deleted |= self._check_counts(move, staged, n_archived)
-            if read_back or resumed:
-                self._check_contents(move, staged)
-            if move.check:
-                removed = {table: self._removed_rows(move, table) for table in staged}
-                retained = {table: self.live.read(table, state) for table, state in staged.items()}
-                move.check(removed, {**self.live, **retained})
-        return staged, {
-            table: TableOutcome(names.get(table), n_archived[table], n_deleted[table])
-            for wave in move.waves
-            for table in wave
-        }
-
-    def _copy(self, move: Move, basis: str) -> dict[str, int]:
-        """Publish each table's copy as soon as it is written, so that a retry can skip it."""
-        names = move.archive_names
-
-        def copy(table: str) -> TableState:
+    def stage(self, move: Move, call: str, read_back: bool) -> Result:
+        live = self.warehouse.live
+        tags = {"basis": f"{call} from version {live.version}", "pending": True}
+        for archive in self.warehouse.archives().values():
+            archive.withdraw(self.run_id, unless_basis=tags["basis"])
+            read_back = read_back or any(archive.part_of(name, self.run_id) for name in archive)
+
+        tables = [table for wave in move.waves for table in wave]
+        archived = [table for table in tables if move.splits[table].archives]
+        staged: dict[str, Staged] = {}
+        # Where copies are kept, it is they that go children first, and the tables can be split together.
+        for wave in [tables] if archived else move.waves:
+            staged |= self._each(lambda table: move.splits[table].stage(live, table, read_back), wave)
+        routed = [table for table in archived if move.splits[table].destination is not None]
+        copies = self._copy(move, staged, [table for table in archived if table not in routed], tags)
+        copies += self._distribute(move, staged, routed, tags)
+
+        changed = {table: each for table, each in staged.items() if each.n_moving or each.n_deleted}
+        for table in changed:
+            self._report("stored", table)
+        if changed:
+            self._verify(move, changed, copies, read_back)
+        names = {table: move.splits[table].archive_name or table for table in archived}
+        outcomes = {t: TableOutcome(names.get(t), staged[t].n_moving, staged[t].n_deleted) for t in tables}
+        return Result({table: each.retained for table, each in changed.items()}, outcomes, copies)
+
+    def _copy(self, move: Move, staged: dict[str, Staged], tables: list[str], tags: dict) -> list[Copy]:
+        """Publish the copies, children first, as soon as they are written, so that a retry can skip them."""
+        archive = self.warehouse.archive(self.archive_schema)
+        names = {table: move.splits[table].archive_name or table for table in tables}
+
+        def write(table: str) -> Part:
             split = move.splits[table]
-            return self.archive.stage_run(
-                names[table], split.archived, self.run_id, split.layout, basis, split.filed_under
-            )
-
-        for wave in move.waves:
-            missing = [t for t in wave if t in names and not self.archive.part_of(names[t], self.run_id)]
-            for table, state in side_by_side(self.live.spark, copy, missing, self.parallel_tables).items():
-                self.archive.publish({names[table]: state})
+            rows = staged[table].moving.select("*", *split.extra_columns).drop(LABEL)
+            filing = split.layout, split.filed_under
+            return archive.stage_run(names[table], rows, self.run_id, *filing, origin=table, **tags)
+
+        missing = [table for table in tables if not archive.part_of(names[table], self.run_id)]
+        for first in range(0, len(missing), self.parallel_tables):
+            for table, part in self._each(write, missing[first : first + self.parallel_tables]).items():
+                archive.publish({names[table]: part})
                 self._report("copied", table)
-        copied = {table: self.archive.part_of(name, self.run_id).n_rows for table, name in names.items()}
-        return dict.fromkeys(move.splits, 0) | copied
-
-    def _store(self, move: Move, waves: list[list[str]]) -> dict[str, TableState]:
-        def store(table: str) -> TableState:
-            return move.splits[table].stage_retained(self.live, table)
-
-        staged: dict[str, TableState] = {}
-        for wave in waves:
-            staged |= side_by_side(self.live.spark, store, wave, self.parallel_tables)
-            for table in wave:
-                self._report("stored", table)
-        return staged
-
-    def _check_counts(
-        self, move: Move, staged: dict[str, TableState], n_archived: dict[str, int]
-    ) -> dict[str, int]:
-        """The rows deleted per table: those of the input that were written to neither side."""
-        n_before = count_rows({table: move.splits[table].before for table in staged})
-        n_deleted = {t: n_before[t] - n_archived[t] - staged[t].parts[-1].n_rows for t in staged}
-        for table, n_rows in n_deleted.items():
-            if n_rows < 0 or (n_rows > 0 and move.splits[table].deleted is None):
-                raise VerificationError(f"the rows written for {table} are off by {-n_rows:+d}")
-        return n_deleted
-
-    def _check_contents(self, move: Move, staged: dict[str, TableState]) -> None:
-        before = {table: move.splits[table].before for table in staged}
-        after = {
-            table: [self.live.read(table, state.only(state.parts[-1])), self._removed_rows(move, table)]
-            for table, state in staged.items()
-        }
-        if faulty := unbalanced_tables(before, after):
+        return [Copy(table, self.archive_schema, name) for table, name in names.items()]
+
+    def _distribute(self, move: Move, staged: dict[str, Staged], tables: list[str], tags: dict) -> list[Copy]:
+        """Write each table once, with a folder per destination, and hand these to the tables they name.
+
+        Where a name already holds the rows of another live table, this table's name is appended to it.
+        """
+        spark, by_destination = self.warehouse.spark, Layout(partition_by=(_DESTINATION,))
+        run_column = self.warehouse.archive(self.archive_schema).run_column
+
+        def write(table: str) -> tuple:
+            split, rows = move.splits[table], staged[table].moving
+            place = F.concat_ws(".", split.destination["schema"], split.destination["table"])
+            run = F.lit(self.run_id).cast("bigint").alias(run_column)
+            rows = rows.select("*", *split.extra_columns, run, place.alias(_DESTINATION)).drop(LABEL)
+            folder = scratch.new_folder(spark, "copies", parent=f"{self.warehouse.live.root}/{table}")
+            by_destination.write(by_destination.packed(rows), folder.path)
+            counts = spark.read.schema(rows.schema).parquet(folder.path).groupBy(_DESTINATION).count()
+            return folder, rows.drop(_DESTINATION).schema, dict(counts.collect())
+
+        written = self._each(write, [table for table in tables if staged[table].n_moving])
+        copies = []
+        for table, (folder, columns, counts) in written.items():
+            for place, n_rows in sorted(counts.items()):
+                copy = Copy(table, *place.split("."))
+                archive = self.warehouse.archive(copy.schema, run_column=run_column)
+                if archive.run_column != run_column:
+                    raise InvalidCall(f"archive {copy.schema!r} does not number its runs in {run_column!r}")
+                if archive.origin(copy.name) not in (None, table):
+                    copy = copy._replace(name=f"{copy.name}_{table}")
+                part = archive.run_part(copy.name, columns, self.run_id, table, **tags)
+                target = archive.new_folder(copy.name)
+                folder.hand_over(f"{_DESTINATION}={place}", target)
+                archive.publish({copy.name: archive.seal(target, replace(part, layout=Layout(), n_rows=n_rows))})
+                copies.append(copy)
+            self._report("copied", table)
+        return copies
+
+    def _verify(self, move: Move, changed: dict[str, Staged], copies: list[Copy], read_back: bool) -> None:
+        """Compare what is in storage with the counts, and checksums, that were taken of the input."""
+        live = self.warehouse.live
+        archived = read_copies(self.warehouse, self.run_id, copies)
+        stored = {table: live.read(table, each.retained, only=[each.retained]) for table, each in changed.items()}
+        for table in stored.keys() & archived:
+            stored[table] = union_all([stored[table], archived[table]]).to(stored[table].schema)
+        n_written = {table: each.retained.n_rows + each.n_moving for table, each in changed.items()}
+        if read_back:
+            found, expected = fingerprints(stored), {t: (n_written[t], changed[t].checksum) for t in changed}
+        else:
+            found, expected = count_rows(stored), n_written
+        if faulty := sorted(table for table in changed if found[table] != expected[table]):
             raise VerificationError(f"the rows written differ from the input in {faulty}")
+        if move.check:
+            removed = {t: archived[t] if move.splits[t].deletes is False else move.splits[t].selected for t in changed}
+            move.check(removed, {**live, **{t: live.read(t, each.retained) for t, each in changed.items()}})
 
-    def _removed_rows(self, move: Move, table: str) -> DataFrame:
-        """The table's copy as read back, and its deleted rows."""
-        pieces = [move.splits[table].deleted]
-        if table in move.archive_names:
-            pieces.append(self.archive.written_by(move.archive_names[table], self.run_id))
-        return union_all(piece for piece in pieces if piece is not None)
+    def _each(self, action: Callable, tables: Sequence[str]) -> dict:
+        return side_by_side(self.warehouse.spark, action, tables, self.parallel_tables)
 
     def _report(self, step: str, table: str) -> None:
         if self.on_step:
             self.on_step(step, table)
+
+
+def read_copies(warehouse: Warehouse, run_id: int, copies: Sequence[Copy]) -> dict[str, DataFrame]:
+    """What a run has archived of each live table, whichever schemas and names it went to."""
+    pieces: dict[str, list[DataFrame]] = {}
+    for copy in copies:
+        pieces.setdefault(copy.table, []).append(warehouse.archive(copy.schema).written_by(copy.name, run_id))
+    return {table: union_all(rows) for table, rows in pieces.items()}

@@ -16,9 +16,10 @@ from kinfold.graph.reach import descendants
 from kinfold.jobs.cascade import archive_cascade, route_warnings
 from kinfold.jobs.moves import Move, TableOutcome
 from kinfold.jobs.run import Run
-from kinfold.jobs.splits import split_table
+from kinfold.jobs.splits import SELECTED
 from kinfold.operators.batching import assign_batches
 from kinfold.operators.integrity import count_by_key, missing_keys
+from kinfold.operators.keysets import LABEL
 from kinfold.operators.paths import seed_rows
 from kinfold.operators.selection import LabelledSelection, Selection, checked_routes, with_ancestors
 from kinfold.plans.relations import Catalogue, Relation, Tables, find_column
@@ -41,14 +42,11 @@ def archive_aged(
 
     def prepare() -> Move:
         selection = LabelledSelection(run.live, routes, [seed])
-        by_year = Layout(partition_by=(year_column,))
-        splits = {
-            table: replace(split_table(run.live, selection, table, year_column), layout=by_year)
-            for table in routes.hops
-        }
+        year, by_year = F.col(LABEL).alias(year_column), Layout(partition_by=(year_column,))
+        splits = run.split(selection, routes.hops, extra_columns=(year,), layout=by_year)
         return Move(routes, splits, route_warnings(catalogue, routes, seed.table))
 
-    return run.execute(f"archive {seed} by year over {routes}", prepare)
+    return run.execute(f"archive {seed.describe()} by year over {routes}", prepare)
 
 
 def dormant_seed(
@@ -83,7 +81,7 @@ def archive_hierarchy(
         tops = seed_rows(run.live, top).select(column(key).alias("node"))
         return descendants(edges, tops.dropna()).toDF(key, "depth")
 
-    family = run.record(f"{top.table}_family", find_family)
+    family = run.record(f"{top.table}_family", find_family, top.describe())
     archive_cascade(run, catalogue, Seed.among(run.live, top.table, family, key))
     return family
 
@@ -96,12 +94,13 @@ def archive_emptied_parents(run: Run, catalogue: Catalogue, seed: Seed, relation
     relation.check(run.live)
     if relation.child not in archive_cascade(run, catalogue, seed):
         return
-    sides = {
-        "left": run.live[relation.child],
-        "moved": run.archive.written_by(relation.child, run.run_id),
-    }
-    emptied = missing_keys(sides, Relation.on("left", "moved", *relation.child_columns))
-    parents = Seed.among(run.live, relation.parent, emptied.toDF(*relation.parent_columns))
+
+    def find_emptied() -> DataFrame:
+        sides = {"left": run.live[relation.child], "moved": run.archived()[relation.child]}
+        emptied = missing_keys(sides, Relation.on("left", "moved", *relation.child_columns))
+        return emptied.toDF(*relation.parent_columns)
+
+    parents = Seed.among(run.live, relation.parent, run.record(f"{relation.parent}_emptied", find_emptied))
     archive_cascade(run.following(), catalogue, parents)
 
 
@@ -118,21 +117,22 @@ def archive_with_holds(
     def prepare() -> Move:
         wanted = Selection(run.live, routes, [seed])
         held = Selection(run.live, hold_routes, [hold], wanted.hot_keys)
-        splits = {table: split_table(run.live, wanted, table) for table in routes.hops}
+        splits = run.split(wanted, routes.hops)
 
         def candidates_of(table: str) -> DataFrame:
-            return scratch.save(held.marked(table, "_held", splits[table].archived)).rows
+            return scratch.save(held.marked(table, "_held", splits[table].selected)).rows
 
         candidates = side_by_side(run.warehouse.spark, candidates_of, splits)
         blocking = with_ancestors(candidates, routes.relations, "_held")
         blocked = {f"blocked_{table}": blocking.selected(table).drop("_held") for table in splits}
-        run.warehouse.records.add_all(blocked, run.run_id)
+        run.warehouse.records.add_all(blocked, run.run_id, origins=dict(zip(blocked, splits)))
         for table, split in splits.items():
-            retained = split.retained.unionByName(run.recorded(f"blocked_{table}"))
-            splits[table] = replace(split, retained=retained, archived=blocking.retained(table).drop("_held"))
+            rows = blocking.marked(table, "_blocked", held.marked(table, "_held", split.marked))
+            rows = rows.withColumn(SELECTED, F.col(SELECTED) & ~F.col("_blocked"))
+            splits[table] = replace(split, marked=rows.drop("_held", "_blocked"))
         return Move(routes, splits, route_warnings(catalogue, routes, seed.table))
 
-    run.execute(f"archive {seed} but hold {hold} over {routes}", prepare)
+    run.execute(f"archive {seed.describe()} but hold {hold.describe()} over {routes}", prepare)
     return {table: run.recorded(f"blocked_{table}") for table in routes.hops}
 
 
@@ -157,7 +157,7 @@ def archive_in_batches(
         weights = families.filter("n_seeds > 0").select(key, (1 + F.col("n_children")).alias("weight"))
         return assign_batches(weights, key, n_batches)
 
-    plan = run.record(f"{seed.table}_batches", make_plan)
+    plan = run.record(f"{seed.table}_batches", make_plan, f"{seed.describe()} in {n_batches} batches")
     for batch in range(1, n_batches):
         share = Seed.among(run.live, seed.table, plan.filter(F.col("batch") == batch), key)
         archive_cascade(run.following(batch - 1), catalogue, seed.narrowed_to(share))

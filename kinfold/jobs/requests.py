@@ -1,26 +1,29 @@
-"""Carrying out queues of JSON requests, each queue as one run."""
+"""Carrying out queues of JSON requests, each queue as one run.
+
+Archived rows go to the schemas and tables that the requests name (see `functions.names.stored_name`),
+where they can be read, purged and restored like those of a direct call.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold import scratch
-from kinfold.functions.rows import union_all
+from kinfold.functions.names import stored_names
+from kinfold.functions.rows import fingerprint, union_all
 from kinfold.jobs.moves import Move, TableOutcome
 from kinfold.jobs.run import Run
-from kinfold.jobs.splits import Split, split_table
 from kinfold.operators.joins import lookup
 from kinfold.operators.keysets import LABEL
 from kinfold.operators.queue import attribute_requests, first_claims
 from kinfold.operators.requests import RAW_COLUMNS, SEED_COLUMNS
+from kinfold.operators.structured_paths import resolve_hops
 from kinfold.plans.relations import Relation, Tables
-from kinfold.session import side_by_side
-from kinfold.sources.base import Layout
 
 
 class Queue(NamedTuple):
@@ -32,15 +35,17 @@ def file_requests(run: Run, checked: DataFrame, name: str = "requests") -> Queue
     """Store checked requests, each once, as the records `accepted_<name>` and `quarantined_<name>`.
 
     Accepted requests are typed. Quarantined ones keep their raw texts, and `status` is the reason.
+    A run can file only one queue under a name; filing it again changes nothing.
     """
     names = f"accepted_{name}", f"quarantined_{name}"
-    if not run.warehouse.records.part_of(names[0], run.run_id):
-        with scratch.scope():
-            rows = scratch.save(checked.distinct()).rows
+    with scratch.scope():
+        queue = scratch.save(checked.distinct(), basis=fingerprint(checked.schema))
+        if not run.has_recorded(names[0], **queue.measures):
             valid = F.col("status") == "valid"
-            accepted = rows.filter(valid).drop(*RAW_COLUMNS)
-            quarantined = rows.filter(~valid).select("requestid", "status", *RAW_COLUMNS)
-            run.warehouse.records.add_all(dict(zip(names, (accepted, quarantined))), run.run_id)
+            accepted = queue.rows.filter(valid).drop(*RAW_COLUMNS)
+            quarantined = queue.rows.filter(~valid).select("requestid", "status", *RAW_COLUMNS)
+            records = dict(zip(names, (accepted, quarantined)))
+            run.warehouse.records.add_all(records, run.run_id, **queue.measures)
     return Queue(*map(run.recorded, names))
 
 
@@ -54,9 +59,8 @@ def apply_requests(
 ) -> dict[str, TableOutcome]:
     """Carry out archive and delete requests together, moving each row once.
 
-    A row that any archive request selects goes to the schema of the first such request; other
-    selected rows are deleted. Each requested schema is a division, `archive_schema`, of the run's
-    archive tables, so a queue may name any number of them.
+    A row that any archive request selects goes to the schema of the first such request, whose
+    spelling it keeps as `archive_schema`; other selected rows are deleted.
 
     Links are followed in `linked_in`, by default the live tables. Given the tables as they were
     before earlier queues, a request also finds the rows whose parents have already left.
@@ -67,53 +71,70 @@ def apply_requests(
     def prepare() -> Move:
         selection = first_claims(tables, relations, accepted, claim)
         winner = F.col(LABEL)
+        schema = winner["archive_schema"].alias("archive_schema")
+        splits = run.split(selection, selection.routes.hops, deletes=winner["deletes"], extra_columns=(schema,))
+        for table, split in splits.items():
+            splits[table] = replace(split, destination=_destination(winner["archive_schema"], F.lit(table)))
+        return Move(selection.routes, splits)
 
-        def split_of(table: str) -> Split:
-            split = split_table(run.live, selection, table, LABEL)
-            deleted = split.archived.filter(winner["deletes"]).drop(LABEL)
-            archived = split.archived.filter(~winner["deletes"]).select("*", f"{LABEL}.archive_schema")
-            split = split.deleting(deleted, archived.drop(LABEL))
-            return replace(split, layout=Layout(divide_by=("archive_schema",)))
-
-        return Move(selection.routes, side_by_side(run.warehouse.spark, split_of, selection.routes.hops))
+    return run.execute(f"apply cascade requests, {_described(accepted)},", prepare)
 
-    return run.execute("apply cascade requests", prepare)
 
+def apply_table_requests(
+    run: Run, relations: Sequence[Relation], accepted: DataFrame, linked_in: Tables | None = None
+) -> DataFrame:
+    """Carry out single-table requests together. Returns them with `n_selected` and `n_taken` rows.
 
-def apply_table_requests(run: Run, relations: Sequence[Relation], accepted: DataFrame) -> DataFrame:
-    """Carry out single-table requests together; a row moves with the first request that selects it.
-
-    Archived rows carry that `requestid`, and each requested `archive_name` is a division of the
-    run's archive tables. Returns the requests with their `n_selected` and `n_moved` rows.
+    A row is taken out by the first archive request that selects it, whose `requestid` it then
+    carries, and else by the first delete request.
     """
     same_rows = [*SEED_COLUMNS, "route"]
+    deletes = (F.col("operation") == "delete").alias("deletes")
+    first = F.min(F.struct(deletes, "requestid", "archive_schema", "archive_table")).alias("seed")
 
     def prepare() -> Move:
-        first = F.min(F.struct("requestid", "archive_name")).alias("seed")
-        distinct = scratch.save(
-            accepted.groupBy(*same_rows, "target_table").agg(first),
-            targets=F.collect_set("target_table"),
+        distinct = accepted.groupBy(*same_rows, "target_table").agg(first)
+        distinct = scratch.save(distinct, targets=F.collect_set("target_table"))
+        tables = run.live if linked_in is None else linked_in
+        reach = attribute_requests(tables, relations, distinct.rows, F.col("seed")).arrivals()
+        weights = scratch.save(reach.weights().groupBy(LABEL).agg(F.sum("n_rows").alias("n_rows"))).rows
+        selected = distinct.rows.join(reach.sum_per_seed(weights, n_selected=F.col("n_rows")), "seed")
+        selected = lookup(accepted, scratch.save(selected.select(*same_rows, "n_selected")), same_rows)
+        taker = F.array_min(F.col(f"{LABEL}.seed"))["requestid"].alias("requestid")
+        taken = weights.groupBy(taker).agg(F.sum("n_rows").alias("n_taken"))
+        counts = selected.select("requestid", "n_selected").join(taken, "requestid", "left")
+        run.warehouse.records.add("table_request_counts", counts, run.run_id)
+
+        winner = F.col(LABEL)
+        splits = run.split(
+            reach.first_seeds(),
+            sorted(distinct.measures["targets"]),
+            deletes=winner["deletes"],
+            extra_columns=(winner["requestid"].alias("requestid"),),
+            destination=_destination(winner["archive_schema"], winner["archive_table"]),
         )
-        reach = attribute_requests(run.live, relations, distinct.rows, F.col("seed")).arrivals()
-        selected = reach.sum_per_seed(reach.weights(), n_selected=F.col("n_rows"))
-        counts = distinct.rows.join(selected, "seed").select(*same_rows, "n_selected")
-        per_request = lookup(accepted, scratch.save(counts), same_rows).select("requestid", "n_selected")
-        run.warehouse.records.add("table_request_counts", per_request, run.run_id)
-
-        winners = reach.first_seeds()
-
-        def split_of(table: str) -> Split:
-            split = split_table(run.live, winners, table, LABEL)
-            archived = split.archived.select("*", f"{LABEL}.*").drop(LABEL)
-            return replace(split, archived=archived, layout=Layout(divide_by=("archive_name",)))
-
-        targets = sorted(distinct.measures["targets"] or reach.routes.hops)
-        return Move(reach.routes, side_by_side(run.warehouse.spark, split_of, targets))
-
-    outcomes = run.execute("apply table requests", prepare)
-    moved = union_all(run.archive.written_by(t, run.run_id).select("requestid") for t in outcomes)
-    return (
-        accepted.join(run.recorded("table_request_counts"), "requestid", "left")
-        .join(moved.groupBy("requestid").agg(F.count("*").alias("n_moved")), "requestid", "left")
-        .fillna(0, ["n_selected", "n_moved"])
-    )
+        return Move(reach.routes, splits)
+
+    run.execute(f"apply table requests, {_described(accepted)},", prepare)
+    counted = accepted.join(run.recorded("table_request_counts"), "requestid", "left")
+    return counted.fillna(0, ["n_selected", "n_taken"])
+
+
+def apply_structured_requests(runs: Mapping[str, Run], accepted: DataFrame) -> DataFrame:
+    """`apply_table_requests` for requests that spell out their `hops` and name their `source_schema`.
+
+    `runs` has the run for each source schema. Returns `requestid`, `n_selected` and `n_taken`.
+    """
+    reports = []
+    for schema, run in runs.items():
+        tables, relations, requests = resolve_hops(run.live, accepted.filter(F.col("source_schema") == schema))
+        reports.append(apply_table_requests(run, relations, requests, linked_in=tables))
+    return union_all(reports).select("requestid", "n_selected", "n_taken")
+
+
+def _destination(schema: Column, table: Column) -> Column:
+    return F.struct(stored_names(schema).alias("schema"), stored_names(table).alias("table"))
+
+
+def _described(requests: DataFrame) -> str:
+    return requests.agg(fingerprint(requests.schema)).first()[0]

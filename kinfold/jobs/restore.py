@@ -2,62 +2,94 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinfold import scratch
-from kinfold.errors import InvalidCall
+from kinfold.errors import VerificationError
 from kinfold.functions.names import column
 from kinfold.functions.rows import conform, union_all
 from kinfold.jobs.run import Run
-from kinfold.jobs.splits import stage_without
+from kinfold.jobs.splits import SELECTED, Split, Staged, stage_without
 from kinfold.operators.history import greatest_row, latest_per_key, unfinished_runs
-from kinfold.operators.integrity import count_by_key, count_rows, per_relation
+from kinfold.operators.integrity import count_by_key, count_rows, fingerprints, per_relation
 from kinfold.operators.keysets import KeySet, key_names, keys_of
 from kinfold.operators.paths import seed_rows, select_along
+from kinfold.operators.selection import cascade, with_ancestors
 from kinfold.plans.relations import Relation, Tables
 from kinfold.plans.routes import Routes
 from kinfold.plans.seeds import Seed
 from kinfold.session import side_by_side
 from kinfold.sources.log import LogEntry
-from kinfold.sources.store import TableState
+from kinfold.sources.store import Part
+from kinfold.sources.warehouse import Holding
 
+_WANTED = "_wanted"
 
-def restore_run(run: Run, relations: Sequence[Relation] = ()) -> dict[str, int]:
-    """Undo `run`: add its archived rows to the live tables, parents first, and drop the copies.
+
+def restore_run(run: Run, relations: Sequence[Relation] = (), prefix: str = "") -> dict[str, int]:
+    """Undo `run` in its archive schema: add its rows to the live tables, parents first, and drop the copies.
+
+    Only archive tables whose names begin with `prefix` are touched. One that does not know the table
+    it came from, as in an archive that was taken over, belongs to the table named by the rest.
 
     Only the restored rows are written; the live tables are not rewritten. Returns their number per
     table. Restoring the run again finds no rows and changes nothing.
     """
-    live, archive = run.live, run.archive
-    if not run.is_published() and any(archive.part_of(name, run.run_id) for name in archive):
-        raise InvalidCall(f"run {run.run_id} never finished; resume or abandon it instead")
-    names = {table: table for table in archive if table in live}
-    names |= {table: name for table, (name, _, _) in run.outcomes().items() if name in archive}
-    copies = {table: archive.read_run(name, run.run_id) for table, name in names.items()}
-    counts = {table: n_rows for table, n_rows in count_rows(copies).items() if n_rows}
-    if not counts:
+    live, archive, prefix = run.live, run.archive, prefix.lower()
+    archive.require_settled()
+    origins = {n: archive.origin(n) or n.removeprefix(prefix) for n in archive if n.startswith(prefix)}
+    copies = {name: archive.read_run(name, run.run_id) for name, table in origins.items() if table in live}
+    found = {name: n_rows for name, n_rows in count_rows(copies).items() if n_rows}
+    if not found:
         return {}
 
-    def stage(table: str) -> TableState:
-        return live.stage_append(table, conform(copies[table], live[table].schema))
-
     # A label that only the live tables have marks a restore that stopped halfway.
-    labels = (f"restore {n} of {run.label} from {run.archive_schema.lower()}" for n in count(1))
+    labels = (f"restore {n} of {run.label} from {run.archive_schema.lower()}.{prefix}" for n in count(1))
     label = next(label for label in labels if not archive.has_published(label))
-    if not live.has_published(label):
-        among = [r for r in relations if r.parent in counts and r.child in counts]
-        staged: dict[str, TableState] = {}
-        for wave in Routes.from_masters(among, counts).parents_first():
-            staged |= side_by_side(live.spark, stage, wave, run.parallel_tables)
-        live.publish(staged, label)
-    archive.remove_run(run.run_id, [names[table] for table in counts], label)
-    entries = [LogEntry.rows("restored", table, n_rows) for table, n_rows in counts.items()]
-    run.warehouse.log.record(run.run_id, entries)
-    return counts
+    _add_to_live(run, [(origins[name], copies[name]) for name in found], relations, label)
+    archive.remove_run(run.run_id, found, label)
+    return _log_restored(run, [(origins[name], n_rows) for name, n_rows in found.items()])
+
+
+def restore_cascade(run: Run, relations: Sequence[Relation], seed: Seed) -> dict[str, int]:
+    """Bring a seed's rows back from all runs of an archive, with every archived parent that they need.
+
+    The seed's cascade is taken over live and archived rows together. Parents of its rows come back
+    too, but not their other children. The job fails before it changes anything unless live and
+    archived rows would still add up to the same. Returns the number of restored rows per table.
+    """
+    live, archive = run.live, run.archive
+    archive.require_settled()
+    label = f"{run.label} restoring {seed.describe()} from {run.archive_schema.lower()}"
+    holdings = [each for each in run.warehouse.holdings() if each.store is archive]
+    if archive.has_published(label) or not holdings:
+        return {}
+    with scratch.scope():
+        both = dict(live.items())
+        for each in holdings:
+            both[each.table] = both[each.table].union(conform(each.rows, live[each.table].schema))
+        wanted = cascade(both, relations, seed)
+        marked = {**both, **{table: wanted.marked(table, _WANTED) for table in wanted.routes.hops}}
+        needed = with_ancestors(marked, relations, _WANTED, wanted.hot_keys)
+
+        def split(holding: Holding) -> Staged:
+            rows = union_all([holding.rows, live[holding.table].limit(0)])
+            rows = needed.marked(holding.table, SELECTED, wanted.marked(holding.table, _WANTED, rows))
+            rows = rows.select(*map(column, holding.rows.columns), SELECTED)
+            return Split(rows).stage(archive, holding.name, with_checksum=True)
+
+        staged = side_by_side(live.spark, split, holdings, run.parallel_tables)
+        staged = {holding: each for holding, each in staged.items() if each.n_moving}
+        _check_halves(staged)
+        _add_to_live(run, [(holding.table, each.moving) for holding, each in staged.items()], relations, label)
+    archive.publish({holding.name: each.retained for holding, each in staged.items()}, label)
+    archive.discard_staged()
+    return _log_restored(run, [(holding.table, each.n_moving) for holding, each in staged.items()])
 
 
 def restore_conflicts(run: Run, relations: Sequence[Relation]) -> DataFrame:
@@ -107,7 +139,8 @@ def restore_records(run: Run, taken: Seed, table: str, key: str, order_by: Seque
         action = F.when(is_live.hit, "already_live").otherwise("restored")
         return is_live.rows.withColumn("action", action).drop(*is_live.helpers)
 
-    decisions = run.record(f"{table}_restores", decide)
+    run.archive.require_settled()
+    decisions = run.record(f"{table}_restores", decide, taken.describe(), origin=table)
     returned = Seed.among(run.archive, taken.table, _restored(decisions), key)
     _put_back(run, table, _restored(decisions), leaving=taken.narrowed_to(returned))
     return decisions
@@ -121,7 +154,8 @@ def roll_back_unfinished(run: Run, messages: DataFrame, table: str, archive_name
     Copies without a key stay, since nothing tells whether their rows exist elsewhere.
     """
     archive = run.archive
-    run_column = run.archive.run_column
+    archive.require_settled()
+    run_column = archive.run_column
 
     def find_runs() -> DataFrame:
         counts = count_by_key(
@@ -138,7 +172,7 @@ def roll_back_unfinished(run: Run, messages: DataFrame, table: str, archive_name
         places = {"still_live": run.live[table], "still_archived": selection.retained(archive_name)}
         return _fate_of_withdrawn(selection.selected(archive_name), places, key, run_column)
 
-    decisions = run.record(f"{table}_rollbacks", decide)
+    decisions = run.record(f"{table}_rollbacks", decide, origin=table)
     _put_back(run, table, _restored(decisions), leaving)
     entry = {
         "event": F.lit("rolled_back"),
@@ -150,6 +184,44 @@ def roll_back_unfinished(run: Run, messages: DataFrame, table: str, archive_name
     return decisions
 
 
+def _add_to_live(
+    run: Run, returning: Sequence[tuple[str, DataFrame]], relations: Sequence[Relation], label: str
+) -> None:
+    """Append rows to their live tables, parents first, unless that has been done under `label`."""
+    live, tables = run.live, {table for table, _ in returning}
+
+    def stage(table: str) -> Part:
+        own = (conform(rows, live[table].schema) for origin, rows in returning if origin == table)
+        return live.stage_append(table, union_all(own))
+
+    if not live.has_published(label):
+        among = [r for r in relations if r.parent in tables and r.child in tables]
+        staged: dict[str, Part] = {}
+        for wave in Routes.from_masters(among, tables).parents_first():
+            staged |= side_by_side(live.spark, stage, wave, run.parallel_tables)
+        live.publish(staged, label)
+
+
+def _check_halves(staged: Mapping[Holding, Staged]) -> None:
+    """Both halves of each split table, as read back, must have the checksum that the whole had."""
+    halves = {
+        holding.name: holding.store.read(holding.name, each.retained).union(each.moving)
+        for holding, each in staged.items()
+    }
+    found = fingerprints(halves) if halves else {}
+    for holding, each in staged.items():
+        if found[holding.name] != (each.retained.n_rows + each.n_moving, each.checksum):
+            raise VerificationError(f"the rows written for {holding.name} differ from its input")
+
+
+def _log_restored(run: Run, counts: Sequence[tuple[str, int]]) -> dict[str, int]:
+    totals: Counter = Counter()
+    for table, n_rows in counts:
+        totals[table] += n_rows
+    run.warehouse.log.record(run.run_id, [LogEntry.rows("restored", *total) for total in totals.items()])
+    return dict(totals)
+
+
 def _fate_of_withdrawn(withdrawn: DataFrame, places: Tables, key: str, run_column: str) -> DataFrame:
     """Per key, its latest copy and as `action` the first of `places` that still has the key."""
     keys = KeySet.of(withdrawn, [key])
@@ -177,8 +249,9 @@ def _restored(decisions: DataFrame) -> DataFrame:
 def _put_back(run: Run, table: str, rows: DataFrame, leaving: Seed) -> None:
     """Add `rows` to the live table, then take the `leaving` rows out of the archive; each once."""
     label = f"{run.label} restoring {table}"
-    if not run.live.has_published(label):
-        staged = run.live.stage_append(table, conform(rows, run.live[table].schema))
-        run.live.publish({table: staged}, label)
+    _add_to_live(run, [(table, rows)], (), label)
     if not run.archive.has_published(label):
-        run.archive.publish({leaving.table: stage_without(run.archive, leaving)}, label)
+        with scratch.scope():
+            selection = select_along(run.archive, [], leaving)
+            staged = stage_without(run.archive, selection, leaving.table, run.changed_files_only)
+        run.archive.publish({leaving.table: staged.retained}, label)

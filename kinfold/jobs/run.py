@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from kinfold import scratch
 from kinfold.errors import ConcurrentWriteError, InvalidCall, RunPaused
-from kinfold.jobs.moves import Move, Mover, TableOutcome
+from kinfold.jobs.moves import Copy, Move, Mover, TableOutcome, read_copies
+from kinfold.jobs.splits import Split, split_table
+from kinfold.operators.selection import Selection
+from kinfold.session import side_by_side
 from kinfold.sources.archive import Archive
 from kinfold.sources.log import LogEntry
 from kinfold.sources.store import TableStore
@@ -27,6 +30,10 @@ class Run:
     Before publishing, a run checks that the row counts add up. With `read_back` it also reads
     everything that it wrote and compares checksums with the input; a resumed run always does.
 
+    With `changed_files_only`, a run first finds the files that hold a selected row and rewrites no
+    others. Turn it off for a seed that reaches most files anyway: whole tables are then rewritten,
+    which saves the search and leaves whole folders, not single files, for their owner to remove.
+
     `on_step` is called with `("copied", table)` and `("stored", table)` as the run goes on. It may
     raise `RunPaused` to stop the run; any other error rolls the run back.
     """
@@ -37,6 +44,7 @@ class Run:
     read_back: bool = False
     on_step: Callable[[str, str], None] | None = None
     parallel_tables: int = 8
+    changed_files_only: bool = True
 
     def __post_init__(self) -> None:
         self.warehouse.archive(self.archive_schema)
@@ -59,13 +67,33 @@ class Run:
     def following(self, offset: int = 1) -> Run:
         return replace(self, run_id=self.run_id + offset)
 
-    def record(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """A working table of this run. It is computed and stored once; retries read it back."""
-        if not self.warehouse.records.part_of(name, self.run_id):
+    def split(self, selection: Selection, tables: Iterable[str], **filing: object) -> dict[str, Split]:
+        """Mark the selected rows of some live tables. `filing` gives further fields of each `Split`."""
+
+        def split_of(table: str) -> Split:
+            return replace(split_table(self.live, selection, table, self.changed_files_only), **filing)
+
+        return side_by_side(self.warehouse.spark, split_of, tables, self.parallel_tables)
+
+    def record(
+        self, name: str, compute: Callable[[], DataFrame], basis: str | None = None, origin: str | None = None
+    ) -> DataFrame:
+        """A working table of this run. It is computed and stored once; retries read it back.
+
+        If it holds whole rows of a live table, `origin` must name that, so that erasures reach them.
+        """
+        if not self.has_recorded(name, basis):
             with scratch.scope():
-                self.warehouse.records.add(name, compute(), self.run_id)
+                self.warehouse.records.add(name, compute(), self.run_id, origin, basis=basis)
         return self.recorded(name)
 
+    def has_recorded(self, name: str, basis: str | None) -> bool:
+        """Whether the run has this working table. It must then have been made from the same `basis`."""
+        part = self.warehouse.records.part_of(name, self.run_id)
+        if part and part.tags["basis"] != basis:
+            raise InvalidCall(f"run {self.run_id} was used for other input: {part.tags['basis']}")
+        return part is not None
+
     def recorded(self, name: str) -> DataFrame:
         records = self.warehouse.records
         return records.written_by(name, self.run_id).drop(records.run_column)
@@ -78,6 +106,7 @@ class Run:
         note = self.live.note(self.label)
         if note["call"] != call:
             raise InvalidCall(f"run {self.run_id} was used for another call: {note['call']}")
+        self._confirm()
         entries = [LogEntry(*warning) for warning in note["warnings"]]
         outcomes = self.outcomes()
         for table, outcome in outcomes.items():
@@ -93,20 +122,36 @@ class Run:
         tables = (self.live.note(self.label) or {}).get("tables", {})
         return {table: TableOutcome(*outcome) for table, outcome in tables.items()}
 
+    def copies(self) -> list[Copy]:
+        """The archive tables to which the run has added; none if it has not been published."""
+        return [Copy(*copy) for copy in (self.live.note(self.label) or {}).get("copies", [])]
+
+    def archived(self) -> dict[str, DataFrame]:
+        """The rows that the run has archived of each live table, in whichever schemas they lie."""
+        return read_copies(self.warehouse, self.run_id, self.copies())
+
     def abandon(self) -> None:
         """Give up an unfinished run and withdraw its copies. A published run is left alone."""
         self._discard_staged()
-        if not self.is_published():
-            self.archive.withdraw(self.run_id)
+        if self.is_published():
+            self._confirm()
+            return
+        for archive in self.warehouse.archives().values():
+            archive.withdraw(self.run_id)
+
+    def _confirm(self) -> None:
+        for schema in {copy.schema for copy in self.copies()}:
+            self.warehouse.archive(schema).confirm(self.run_id)
 
     def _attempt(self, call: str, prepare: Callable[[], Move]) -> None:
-        mover = Mover(self.live, self.archive, self.run_id, self.on_step, self.parallel_tables)
+        mover = Mover(self.warehouse, self.archive_schema.lower(), self.run_id, self.on_step, self.parallel_tables)
         try:
             with scratch.scope():
                 move = prepare()
-                staged, outcomes = mover.stage(move, call, self.read_back)
-            note = {"call": call, "tables": outcomes, "warnings": list(move.warnings)}
-            self.live.publish(staged, self.label, note)
+                changes, outcomes, copies = mover.stage(move, call, self.read_back)
+            note = {"call": call, "tables": outcomes, "copies": copies, "warnings": list(move.warnings)}
+            self.live.publish(changes, self.label, note)
+            self.live.discard_staged()
         except (RunPaused, ConcurrentWriteError):
             # The copies stay: a later attempt, or the other writer, may be relying on them.
             self._discard_staged()
@@ -117,5 +162,5 @@ class Run:
             raise
 
     def _discard_staged(self) -> None:
-        self.live.discard_staged()
-        self.archive.discard_staged()
+        for store in (self.archive, *self.warehouse.stores()):
+            store.discard_staged()

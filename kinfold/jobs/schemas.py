@@ -106,14 +106,14 @@ def _add_run_partition(archive: Archive, name: str, run_id: int, schema: str, ro
 
 def _switch(live: TableStore, schema: str, table: str, run_id: int) -> None:
     """Two renames; a retry picks up before, between or after them."""
-    spark, state = live.spark, live.state(table)
+    spark, (part,) = live.spark, live.parts(table)
     current, backup, successor = (
         quoted(schema, name)
         for name in (table, _backup_name(table, run_id), _successor_name(table, run_id))
     )
     if not spark.catalog.tableExists(backup):
-        partitions = state.layout.partition_by
-        _create_table(spark, successor, live[table].schema, partitions, live.path(table, *state.parts))
+        partitions = part.layout.partition_by
+        _create_table(spark, successor, live[table].schema, partitions, live.path(table, part))
         if partitions:
             spark.catalog.recoverPartitions(successor)
         spark.sql(f"ALTER TABLE {current} RENAME TO {backup}")

@@ -1,83 +1,138 @@
-"""How a run divides one live table."""
+"""How a run divides one stored table, in a single pass over its rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from kinfold import scratch
-from kinfold.functions.keys import is_one_of
-from kinfold.operators.paths import select_along
+from kinfold import files, scratch
+from kinfold.functions.keys import hash_bucket, holds, is_one_of
+from kinfold.functions.rows import checksum, conform
+from kinfold.operators.joins import lookup
+from kinfold.operators.keysets import LABEL
 from kinfold.operators.selection import Selection
-from kinfold.plans.seeds import Seed
 from kinfold.sources.base import Layout
-from kinfold.sources.store import FILE, TableState, TableStore
+from kinfold.sources.store import FILE, Part, TableStore
 
-# With more selecting keys per file than this, too few files would be spared to repay the search.
-MAX_KEYS_PER_FILE = 100
-# Once this many of a table's files have been replaced singly, it is rewritten as a whole.
-MAX_REPLACED_FILES = 20_000
+SELECTED = "_selected"
+FILE_BUCKETS = 1 << 16
 
 
-@dataclass(frozen=True)
+class Staged(NamedTuple):
+    """A split table: the folder of its `retained` rows, the `moving` ones, and what the pass saw.
+
+    `checksum` covers the retained and the moving rows, if it was asked for.
+    """
+
+    retained: Part
+    moving: DataFrame
+    n_moving: int
+    n_deleted: int
+    checksum: int | None
+
+
+@dataclass(frozen=True, eq=False)
 class Split:
-    """The rows `before` a run, divided into retained, archived and deleted rows.
+    """A table's rows, `marked` with the column `SELECTED` and, by a labelled selection, with `LABEL`.
 
-    If `files` is given, `before` is the content of just these files, and the table's other files
-    stay as they are. The last three fields say how the archived rows are filed.
+    If `replaced_files` is given, `marked` is the content of just these files, and the table's other
+    files stay as they are. Selected rows are archived, unless `deletes` holds for them. The other
+    fields say how archived rows are filed: with `extra_columns`, in the table `archive_name` or at a
+    `destination` of their own, which is a struct of `schema` and `table`.
     """
 
-    before: DataFrame
-    retained: DataFrame
-    archived: DataFrame | None = None
-    deleted: DataFrame | None = None
-    files: Sequence[str] | None = None
+    marked: DataFrame
+    replaced_files: DataFrame | None = None
+    deletes: Column | bool = False
+    extra_columns: tuple[Column, ...] = ()
     archive_name: str | None = None
+    destination: Column | None = None
     layout: Layout = Layout()
     filed_under: str | None = None
 
-    def deleting(self, rows: DataFrame, archived: DataFrame | None = None) -> Split:
-        """The same split, with `rows` deleted and only `archived` copied."""
-        return replace(self, archived=archived, deleted=None if self.files == [] else rows)
-
-    def stage_retained(self, store: TableStore, table: str) -> TableState:
-        if self.files is None:
-            return store.stage(table, self.retained)
-        return store.stage_append(table, self.retained, instead_of_files=self.files)
+    @property
+    def archives(self) -> bool:
+        return self.deletes is not True
+
+    @property
+    def selected(self) -> DataFrame:
+        return self.marked.filter(SELECTED).drop(SELECTED, LABEL)
+
+    def stage(self, store: TableStore, table: str, with_checksum: bool = False) -> Staged:
+        """Write the retained rows as the table's next folder, and the rows that move beside it.
+
+        The latter last until the enclosing `scratch.scope` ends. Deleted rows are written nowhere.
+        """
+        schema = store[table].schema
+        is_deleted = F.col(SELECTED) & holds(F.lit(self.deletes))
+        observation = Observation()
+        rows = self.marked.observe(
+            observation,
+            F.count_if(~F.col(SELECTED)).alias("n_retained"),
+            F.count_if(F.col(SELECTED) & ~is_deleted).alias("n_moving"),
+            F.count_if(is_deleted).alias("n_deleted"),
+            (checksum(schema, ~is_deleted) if with_checksum else F.lit(None)).alias("checksum"),
+        )
+        part = store.next_part(table).alone() if self.replaced_files is None else store.next_part(table)
+        both = scratch.new_folder(store.spark, "split", parent=f"{store.root}/{table}")
+        part.layout.write(rows.filter(~is_deleted), both.path, first_by=[SELECTED])
+        seen = observation.get
+
+        retained = store.new_folder(table)
+        if seen["n_retained"]:
+            both.hand_over(f"{SELECTED}=false", retained)
+        part = store.seal(retained, replace(part, n_rows=seen.pop("n_retained")), self.replaced_files)
+        columns = self.marked.drop(SELECTED).schema
+        if seen["n_moving"]:
+            aside = store.spark.read.schema(columns).parquet(f"{both.path}/{SELECTED}=true")
+        else:
+            aside = store.spark.range(0).drop("id")
+        return Staged(part, conform(aside, columns), **seen)
 
 
 def split_table(
-    store: TableStore,
-    selection: Selection,
-    table: str,
-    label: str | None = None,
-    changed_files_only: bool | None = None,
+    store: TableStore, selection: Selection, table: str, changed_files_only: bool, stored_as: str | None = None
 ) -> Split:
-    """Archive the selected rows of a stored table, and retain the others.
+    """Mark the selected rows of a table, which the store may know under the name `stored_as`.
 
-    `label` names a column in which the archived rows keep the label of a labelled selection. With
-    `changed_files_only`, the default for a narrow selection, a pass over the key columns first
-    finds the files that hold a selected row, and only these are read in full and rewritten.
+    With `changed_files_only`, a pass over the key columns first finds the files that hold a selected
+    row, and only these are read in full and rewritten, however many or few they are.
     """
-    before, files = store[table], None
-    n_files = store.replaceable_files(table)
-    if changed_files_only is None:
-        changed_files_only = selection.n_keys_into(table) <= MAX_KEYS_PER_FILE * n_files
-    if changed_files_only and n_files > 1:
-        rows = store.read(table, with_file=True)
-        allowance = max(0, MAX_REPLACED_FILES - len(store.state(table).dropped_files))
-        found = selection.selected(table, rows).select(FILE).distinct().take(allowance)
-        if len(found) < min(n_files, allowance):
-            files = sorted(path for (path,) in found)
-            before = rows.filter(is_one_of(FILE, files)).drop(FILE)
-    archived = selection.labelled(table, label, before) if label else selection.selected(table, before)
-    return Split(before, selection.retained(table, before), archived, files=files)
-
-
-def stage_without(store: TableStore, seed: Seed) -> TableState:
-    """Stage a stored table without a seed's rows."""
+    name = stored_as or table
+
+    def marked(rows: DataFrame) -> DataFrame:
+        """A column that an older copy lacks counts as null, and is not written back."""
+        present = {each.lower() for each in rows.columns}
+        lacking = [each for each in selection.tables[table].schema if each.name.lower() not in present]
+        if lacking:
+            rows = rows.withColumns({each.name: F.lit(None).cast(each.dataType) for each in lacking})
+        return selection.marked(table, SELECTED, rows, LABEL).drop(*(each.name for each in lacking))
+
+    if not (changed_files_only and store.has_several_files(name)):
+        return Split(marked(store[name]))
+    rows = store.read(name, with_file=True)
+    found, their_rows = files_holding(rows, marked(rows).filter(SELECTED))
+    if found.n_rows == files.count_input_files(store[name]):
+        return Split(marked(store[name]))
+    return Split(marked(their_rows), found.rows)
+
+
+def files_holding(rows: DataFrame, some: DataFrame) -> tuple[scratch.Saved, DataFrame]:
+    """The files that hold `some` of the rows, which have a `FILE`, and all the rows of these files."""
+    bucket = hash_bucket(F.col(FILE), FILE_BUCKETS)
+    found = scratch.save(some.select(FILE).distinct(), buckets=F.collect_set(bucket))
+    # Spark applies a condition on the path before it opens a file; the join then makes it exact.
+    likely = rows.withColumn("_bucket", bucket).filter(is_one_of("_bucket", found.measures["buckets"]))
+    return found, lookup(likely, found, [FILE], "left_semi", hot_keys=list).drop(FILE, "_bucket")
+
+
+def stage_without(
+    store: TableStore, selection: Selection, table: str, changed_files_only: bool, stored_as: str | None = None
+) -> Staged:
+    """Stage a stored table without its selected rows."""
     with scratch.scope():
-        split = split_table(store, select_along(store, [], seed), seed.table)
-        return split.stage_retained(store, seed.table)
+        split = split_table(store, selection, table, changed_files_only, stored_as)
+        return replace(split, deletes=True).stage(store, stored_as or table)

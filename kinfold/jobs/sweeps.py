@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from kinfold.functions.names import column
 from kinfold.functions.rows import union_all
 from kinfold.jobs.moves import Move, TableOutcome
 from kinfold.jobs.run import Run
-from kinfold.jobs.splits import split_table
 from kinfold.operators.integrity import missing_keys, orphan_report
 from kinfold.operators.keysets import LABEL, key_names, keys_of
 from kinfold.operators.selection import LabelledSelection
@@ -42,7 +40,7 @@ def sweep_orphans(run: Run, relations: Sequence[Relation]) -> dict[str, TableOut
         orphans = [Seed.among(run.live, r.child, missing_keys(run.live, r)) for r in links]
         seeds = [seed.labelled(F.lit(0)) for seed in orphans]
         selection = LabelledSelection(run.live, routes, seeds, across=lambda hops, _: hops + 1)
-        splits = {table: split_table(run.live, selection, table, ORPHAN_HOPS) for table in routes.hops}
+        splits = run.split(selection, routes.hops, extra_columns=(F.col(LABEL).alias(ORPHAN_HOPS),))
         return Move(routes, splits, check=refuse_orphans)
 
     return run.execute(f"sweep orphans over {routes}", prepare)
@@ -74,10 +72,7 @@ def sweep_late_children(
             keys = gone[r.parent_columns].toDF(*r.child_columns, LABEL)
             seeds.append(Seed.among(run.live, r.child, keys, *r.child_columns, label=F.col(LABEL)))
         selection = LabelledSelection(run.live, routes, seeds, greatest=True)
-        splits = {
-            table: replace(split_table(run.live, selection, table, LABEL), filed_under=LABEL)
-            for table in routes.hops
-        }
-        return Move(routes, splits)
+        filing = {"extra_columns": (F.col(LABEL).alias("_parents_run"),), "filed_under": "_parents_run"}
+        return Move(routes, run.split(selection, routes.hops, **filing))
 
     return run.execute(f"sweep late children of {parent} over {routes}", prepare)

@@ -1,20 +1,31 @@
-"""Jobs that change an archive itself."""
+"""Jobs that change an archive itself. They refuse to start while a run into it is unfinished."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinfold import files, scratch
+from kinfold.errors import VerificationError
 from kinfold.functions.keys import all_of
-from kinfold.functions.rows import comparable, union_all
+from kinfold.functions.names import column
+from kinfold.functions.rows import comparable, fingerprint, union_all
 from kinfold.jobs.splits import stage_without
 from kinfold.operators.history import greatest_row
+from kinfold.operators.integrity import count_rows
+from kinfold.operators.paths import select_along
 from kinfold.plans.seeds import Seed
-from kinfold.session import side_by_side
 from kinfold.sources.archive import Archive
-from kinfold.sources.store import FILE, TableState
+
+
+class Compaction(NamedTuple):
+    n_files_before: int
+    n_files_after: int
 
 
 def merge_into_archive(
@@ -32,6 +43,7 @@ def merge_into_archive(
     stored row that already has all the incoming values stays as it is, under its own run id, so
     merging again changes nothing. Returns each key with its `action`: inserted, updated or kept.
     """
+    archive.require_settled()
     arriving = incoming.withColumn(archive.run_column, F.lit(run_id).cast("bigint"))
     both = union_all([archive[name], arriving.withColumn("_new", F.lit(True))])
     values = both.drop(key, "_new")
@@ -54,31 +66,60 @@ def merge_into_archive(
     return both.groupBy(key).agg(action.alias("action"))
 
 
-def purge_archive(archive: Archive, seed: Seed) -> None:
+def purge_archive(archive: Archive, seed: Seed, changed_files_only: bool = True) -> None:
     """Remove a seed's rows from an archive table, whichever runs wrote them, keeping no copy.
 
     The earlier files are listed by `archive.superseded()`; the erasure is complete once their owner
-    has removed them.
+    has removed them. See `Run` for `changed_files_only`.
     """
-    archive.publish({seed.table: stage_without(archive, seed)})
+    archive.require_settled()
+    with scratch.scope():
+        staged = stage_without(archive, select_along(archive, [], seed), seed.table, changed_files_only)
+    archive.publish({seed.table: staged.retained})
 
 
-def expire_partitions(archive: Archive, partition_column: str, below: int) -> None:
-    """Drop the partitions below a value, such as years past retention, without rewriting a file."""
+def expire_partitions(archive: Archive, partition_column: str, below: int) -> dict[str, int]:
+    """Drop the partition folders below a value, such as years past retention, without rewriting a file.
+
+    The folders are set aside, where `archive.superseded()` lists them. Returns their rows per table.
+    """
+    archive.require_settled()
     names = [name for name in archive if partition_column in archive.layout(name).partition_by]
 
-    def without_expired(name: str) -> TableState:
-        rows = archive.read(name, with_file=True)
-        expired = rows.filter(rows[partition_column] < below).select(FILE).distinct()
-        return archive.state(name).without_files(path for (path,) in expired.collect())
+    def count_expired() -> dict[str, int]:
+        return count_rows({name: archive[name].filter(column(partition_column) < below) for name in names})
 
-    archive.publish(side_by_side(archive.spark, without_expired, names))
+    expired = count_expired()
+    for name in names:
+        archive.set_aside(name, partition_column, below)
+    if stuck := [name for name, n_rows in count_expired().items() if n_rows]:
+        raise VerificationError(f"{stuck} hold expired rows outside such folders; compact or purge them")
+    return expired
 
 
-def compact_archive(archive: Archive, name: str, sort_by: Sequence[str] = ()) -> None:
+def compact_archive(archive: Archive, name: str, sort_by: Sequence[str] = ()) -> Compaction:
     """Merge an archive table's many small run folders into full files, sorted for quick lookups.
 
-    Runs can still be read and restored afterwards. Resume or abandon unfinished runs first.
+    Runs then share files, and can still be read and restored one by one. The new files replace the
+    old ones only once every run's count and checksum are found unchanged. Old folders that this very
+    `archive` object has written are removed; others are listed by `archive.superseded()`.
     """
-    packed = archive[name].hint("rebalance", *sort_by[:1])
-    archive.put(name, packed.sortWithinPartitions(*sort_by, archive.run_column))
+    archive.require_settled()
+    rows, run, layout = archive[name], archive.run_column, archive.layout(name)
+    layout = replace(layout, partition_by=tuple(key for key in layout.partition_by if key != run))
+    packed = rows.hint("rebalance", *map(column, [*layout.partition_by, *sort_by[:1]]))
+    staged = archive.stage(name, packed.sortWithinPartitions(*layout.partition_by, *sort_by, run), layout)
+
+    def per_run(table: DataFrame) -> DataFrame:
+        return table.groupBy(column(run)).agg(fingerprint(rows.schema).alias("rows"))
+
+    unmatched = per_run(rows).union(per_run(archive.read(name, staged))).groupBy(column(run), "rows").count()
+    if altered := unmatched.filter(F.col("count") == 1).take(1):
+        archive.discard_staged()
+        raise VerificationError(f"compacting {name} would change the rows of run {altered[0][0]}")
+    n_files_before, replaced = files.count_input_files(rows), archive.parts(name)
+    archive.publish({name: staged})
+    archive.remove_unused([part.folder for part in replaced])
+    done = Compaction(n_files_before, files.count_input_files(archive[name]))
+    logging.getLogger("kinfold").info("compacted %s from %d to %d files", name, *done)
+    return done

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,16 +141,14 @@ def reconcile(before: DataFrame, archived: DataFrame, retained: DataFrame) -> Da
     return copies.agg(*(F.zeroifnull(F.sum(n)).alias(name) for name, n in totals.items()))
 
 
-def unbalanced_tables(before: Tables, after: Mapping[str, Sequence[DataFrame]]) -> list[str]:
-    """The tables whose rows differ, as a multiset, from those of their pieces in `after`.
+def fingerprints(tables: Tables) -> dict[str, tuple[int, int]]:
+    """Each table's number of rows and their `checksum`, from one Spark job.
 
-    A cheap `reconcile`: it scans the rows but shuffles only sums of their 64-bit hashes.
+    Comparing these is a cheap `reconcile`: it scans the rows but shuffles only sums of hashes.
     """
-    hashed = []
-    for name, rows in before.items():
-        table = F.lit(name).alias("table")
-        digest = row_hash(rows.schema).cast("decimal(20,0)")
-        hashed.append(rows.select(table, (-digest).alias("hash")))
-        hashed += [piece.select(table, digest.alias("hash")) for piece in after[name]]
-    balances = union_all(hashed).groupBy("table").agg(F.sum("hash"))
-    return sorted(table for table, balance in balances.collect() if balance != 0)
+    hashed = union_all(
+        rows.select(F.lit(name).alias("table"), row_hash(rows.schema).cast("decimal(20,0)").alias("hash"))
+        for name, rows in tables.items()
+    )
+    totals = hashed.groupBy("table").agg(F.count("*"), F.sum("hash")).collect()
+    return dict.fromkeys(tables, (0, 0)) | {table: (n_rows, total) for table, n_rows, total in totals}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from kinfold.functions.keys import all_of
 from kinfold.functions.names import column
 from kinfold.plans.relations import Tables
 from kinfold.scratch import Saved
+from kinfold.session import broadcast_threshold
 
 SALT = "_salt"
 SAMPLE_RATE = 0.01
@@ -26,9 +26,7 @@ def shuffle_width(spark: SparkSession) -> int:
 
 def fits_broadcast(table: Saved) -> bool:
     """Whether the table's size in memory is within the session's broadcast threshold."""
-    setting = table.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return table.n_bytes <= int(number) * 1024 ** " kmgtp".index(unit or " ")
+    return table.n_bytes <= broadcast_threshold(table.rows.sparkSession)
 
 
 def join_strategy(table: Saved) -> str:
@@ -108,7 +106,7 @@ def with_salt(
     It varies by input partition and by the columns `spread_by`, which also part the rows that an
     earlier shuffle has gathered. Unlike a random number, it is the same when a lost task is run again.
     """
-    origin = F.xxhash64(F.spark_partition_id(), *map(column, spread_by))
+    origin = F.spark_partition_id() + (F.hash(*map(column, spread_by)).cast("bigint") if spread_by else 0)
     varying = F.pmod(origin, F.lit(shuffle_width(rows.sparkSession))).cast("int")
     is_hot = F.xxhash64(*map(column, columns)).isin(hot)
     return rows.withColumn(SALT, F.when(is_hot, varying).otherwise(0))

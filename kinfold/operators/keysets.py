@@ -71,6 +71,7 @@ class KeySet:
         columns: Sequence[str],
         suffix: str = "",
         hot_keys: Callable[[], list[int]] | None = None,
+        spread_by: Sequence[str] = (),
     ) -> Probe:
         """Look each row's `columns` up. `suffix` keeps several probes of the same rows apart."""
         if self._listed is not None:
@@ -78,7 +79,8 @@ class KeySet:
         helpers = [f"{name}_probe{suffix}" for name in self.rows.columns]
         keys = helpers[: len(columns)]
         label = helpers[len(columns) :]
-        joined = lookup(rows, self.saved.view(self.rows.toDF(*helpers)), columns, "left", keys, hot_keys)
+        renamed = self.saved.view(self.rows.toDF(*helpers))
+        joined = lookup(rows, renamed, columns, "left", keys, hot_keys, spread_by)
         return Probe(joined, F.col(keys[0]).isNotNull(), F.col(*label) if label else None, helpers)
 
     def members(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold.functions.json import strict_object, string_or_integer, text_field, unquoted
-from kinfold.functions.keys import any_of, whole_number
+from kinfold.functions.keys import any_of, holds, whole_number
+from kinfold.functions.rows import union_all
+from kinfold.operators.structured_paths import hop_faults, read_hops
 from kinfold.plans.relations import Relation, Tables, column_lookup, ids_by_link
 
 REQUEST_SCHEMA = (
@@ -23,6 +25,7 @@ MAX_TEXT_LENGTH = 32_000
 MAX_NAME_LENGTH = 100
 OPERATIONS = ("archive", "delete")
 SEED_TYPES = ("bigint", "string")
+_TABLE_NAMES = ("master_table", "key_column", "target_table", "archive_table")
 
 
 def check_cascade_requests(requests: DataFrame, tables: Tables) -> DataFrame:
@@ -56,10 +59,53 @@ def check_table_requests(
 ) -> DataFrame:
     """Check requests to archive one table's rows along a path that the request spells out.
 
-    Like `check_cascade_requests`, for entry point `table`. Valid rows have the `SEED_COLUMNS`,
-    `target_table`, `archive_name` and `route`, the ids of the path's relations from the master on.
+    Like `check_cascade_requests`, for entry point `table`. Valid rows also have `target_table`,
+    `archive_table` and `route`, the ids of the path's relations from the master on.
+    """
+    fields = _table_fields()
+    path = F.coalesce(text_field(F.col("_source"), "$.tablerelationpath"), F.lit(""))
+    parsed = _with_documents(requests.filter(F.col("entrypoint") == "table")).withColumns(fields)
+    parsed = _with_route(_with_seed(parsed, tables, "$.masterkeydetails.keyvalue"), path, relations)
+    faults = {**_text_faults(), **_field_faults(fields, _TABLE_NAMES), "bad_path": F.isnull("route")}
+    return _judged(parsed, faults, {"operation": F.lit("archive"), **_table_results(), "route": F.col("route")})
+
+
+def check_structured_requests(requests: DataFrame, schemas: Mapping[str, Tables]) -> DataFrame:
+    """Check single-table requests that name their `sourceschema` and `operation`, and list their hops.
+
+    `tablerelationpath` is an array of `lefttable`, `leftkeys`, `righttable` and `rightkeys`, from the
+    master to the target. Any comparable columns may be joined, in the catalogue or not. A delete needs
+    no archive. Valid rows are like those of `check_table_requests`, with `source_schema` and `hops`
+    in place of `route`. `schemas` has the tables of each schema under its lower-case name.
     """
     fields = {
+        **_table_fields(),
+        "operation": F.coalesce(text_field(F.col("_source"), "$.operation"), F.lit("archive")),
+        "source_schema": F.lower(text_field(F.col("_source"), "$.sourceschema")),
+    }
+    hops = read_hops(F.try_variant_get("_source", "$.tablerelationpath", "variant"))
+    parsed = _with_documents(requests).withColumns({**fields, "hops": hops})
+    unneeded = F.when(F.col("operation") == "delete", "")
+    parsed = parsed.withColumns({name: F.coalesce(name, unneeded) for name in ("archive_schema", "archive_table")})
+    is_unknown = ~holds(F.col("source_schema").isin(*schemas))
+    results = {**_table_results(), **{name: F.col(name) for name in ("operation", "source_schema", "hops")}}
+
+    def judged(own: Column, tables: Tables) -> DataFrame:
+        faults = {
+            **_text_faults(),
+            "bad_operation": ~F.col("operation").isin(*OPERATIONS),
+            "unknown_schema": is_unknown,
+            **_field_faults(fields, _TABLE_NAMES),
+            **hop_faults(F.col("hops"), F.lower("master_table"), F.lower("target_table"), tables),
+        }
+        return _judged(_with_seed(parsed.filter(own), tables, "$.masterkeydetails.keyvalue"), faults, results)
+
+    known = [judged(F.col("source_schema") == name, tables) for name, tables in schemas.items()]
+    return union_all([*known, judged(is_unknown, {})])
+
+
+def _table_fields() -> dict[str, Column]:
+    return {
         "master_table": text_field(F.col("_source"), "$.masterkeydetails.keytable"),
         "key_column": text_field(F.col("_source"), "$.masterkeydetails.keycolumn"),
         "key_value": text_field(F.col("_source"), "$.masterkeydetails.keyvalue"),
@@ -67,21 +113,11 @@ def check_table_requests(
         "archive_schema": text_field(F.col("_target"), "$.schema"),
         "archive_table": text_field(F.col("_target"), "$.tablename"),
     }
-    path = F.coalesce(text_field(F.col("_source"), "$.tablerelationpath"), F.lit(""))
-    parsed = _with_documents(requests.filter(F.col("entrypoint") == "table")).withColumns(fields)
-    parsed = _with_route(_with_seed(parsed, tables, "$.masterkeydetails.keyvalue"), path, relations)
-    faults = {
-        **_text_faults(),
-        **_field_faults(fields, ["master_table", "key_column", "target_table", "archive_table"]),
-        "bad_path": F.isnull("route"),
-    }
-    results = {
-        **_seed(),
-        "target_table": F.lower("target_table"),
-        "archive_name": F.concat_ws(".", "archive_schema", "archive_table"),
-        "route": F.col("route"),
-    }
-    return _judged(parsed, faults, results)
+
+
+def _table_results() -> dict[str, Column]:
+    archive = {name: F.col(name) for name in ("archive_schema", "archive_table")}
+    return {**_seed(), "target_table": F.lower("target_table"), **archive}
 
 
 def _with_documents(requests: DataFrame) -> DataFrame:

@@ -63,10 +63,16 @@ class Selection:
         probe = self._probe(table, rows)
         return probe.rows.filter(~holds(probe.hit)).drop(*probe.helpers)
 
-    def marked(self, table: str, name: str, rows: DataFrame | None = None) -> DataFrame:
-        """All rows of the table, with a boolean column `name` that is true for selected ones."""
+    def marked(
+        self, table: str, name: str, rows: DataFrame | None = None, label: str | None = None
+    ) -> DataFrame:
+        """All rows of the table, with a boolean column `name` that is true for selected ones.
+
+        If the selection has labels, `label` names a column for them.
+        """
         probe = self._probe(table, rows)
-        return probe.rows.withColumn(name, holds(probe.hit)).drop(*probe.helpers)
+        labels = {label: probe.label} if label and probe.label is not None else {}
+        return probe.rows.withColumns({name: holds(probe.hit), **labels}).drop(*probe.helpers)
 
     def tallies(self, table: str) -> DataFrame:
         """The table reduced to `n_rows`, `hit` and any label, for when only counts are wanted.
@@ -93,10 +99,6 @@ class Selection:
         """The values that the selected rows of a table have in `columns`."""
         return KeySet.of(self.selected(table), columns)
 
-    def n_keys_into(self, table: str) -> int:
-        """How many keys select rows of a table: a measure of how wide the selection is there."""
-        return sum(keys.n_keys for found in self._entries[table].values() for _, keys in found)
-
     def _pass_keys_on(self, wave: list[str]) -> None:
         """Give the children of a wave's tables the keys of those tables' selected rows."""
         leaving = [relation for table in wave for relation in self.routes.leaving(table)]
@@ -134,6 +136,7 @@ class Selection:
         matches, helpers = [], []
         # Entries on the same columns are joined one after the other, so they can share a shuffle.
         entries = self._entries.get(table, {}).items()
+        all_keys = sorted({name for _, lookups in entries for columns, _ in lookups for name in columns})
         for origin, lookups in sorted(entries, key=lambda entry: [names for names, _ in entry[1]]):
             hits, label = [], None
             if isinstance(origin, Seed):
@@ -141,7 +144,7 @@ class Selection:
                 label = origin.label
             for columns, keys in lookups:
                 hot_keys = partial(self.hot_keys.of, table, columns) if has_hot_keys else list
-                probe = keys.probe(rows, columns, str(len(helpers)), hot_keys)
+                probe = keys.probe(rows, columns, str(len(helpers)), hot_keys, all_keys)
                 rows = probe.rows
                 label = label if probe.label is None else probe.label
                 hits.append(probe.hit)

@@ -20,7 +20,6 @@ CATALOGUE_SCHEMA = (
     "referenceid bigint, tablename string, columnname string, "
     "referredtablename string, referredcolumnname string, topologyordernum int"
 )
-MAX_CATALOGUE_ROWS = 100_000
 
 
 def session_of(tables: Tables) -> SparkSession:
@@ -136,27 +135,18 @@ def load_relations(
         column_list("referredcolumnname").alias("child_columns"),
         F.col("topologyordernum").cast("int").alias("declared_order"),
     )
-    families = column_lookup(
-        {
-            name: {
-                field.name: _key_family(field.dataType)
-                for field in rows.schema
-                if key_types is None or field.dataType.simpleString() in key_types
-            }
-            for name, rows in tables.items()
-        }
-    )
+    families = key_families(tables, key_types)
 
-    def key_families(side: str) -> Column:
+    def families_of(side: str) -> Column:
         of_table = F.try_element_at(families, F.col(f"{side}_table"))
         return F.transform(f"{side}_columns", lambda c: F.try_element_at(of_table, c))
 
     names = ["parent_table", "parent_columns", "child_table", "child_columns"]
-    known = F.forall(key_families("parent"), lambda family: family.isNotNull())
+    known = F.forall(families_of("parent"), lambda family: family.isNotNull())
     first_id = F.min("relation_id").over(Window.partitionBy(*names))
     status = (
         F.when(F.greatest(*(F.isnull(name) for name in names)), "incomplete")
-        .when(~known | (key_families("parent") != key_families("child")), "unknown")
+        .when(~known | (families_of("parent") != families_of("child")), "unknown")
         .when(F.col("parent_table") == F.col("child_table"), "self")
         .when(F.col("relation_id") > first_id, "repeat")
         .otherwise("ok")
@@ -164,6 +154,20 @@ def load_relations(
     return relations.withColumn("status", status)
 
 
+def key_families(tables: Tables, key_types: Collection[str] | None = None) -> Column:
+    """A `column_lookup` in which columns that can be compared as keys have the same, non-null fact."""
+    return column_lookup(
+        {
+            name: {
+                field.name: _key_family(field.dataType)
+                for field in rows.schema
+                if key_types is None or field.dataType.simpleString() in key_types
+            }
+            for name, rows in tables.items()
+        }
+    )
+
+
 def column_lookup(facts: Mapping[str, Mapping[str, str | None]]) -> Column:
     """A constant map from table name to lower-case column name to a fact about that column."""
     lowered = {
@@ -190,12 +194,19 @@ class Catalogue:
 
     @classmethod
     def load(
-        cls, declared: DataFrame, tables: Tables, key_types: Collection[str] | None = None
+        cls,
+        declared: DataFrame,
+        tables: Tables,
+        key_types: Collection[str] | None = None,
+        max_rows: int = 100_000,
     ) -> Catalogue:
-        """Check a catalogue table against the schemas of `tables`; see `load_relations`."""
-        rows = load_relations(declared, tables, key_types).take(MAX_CATALOGUE_ROWS + 1)
-        if len(rows) > MAX_CATALOGUE_ROWS:
-            raise InvalidCall(f"a catalogue may have at most {MAX_CATALOGUE_ROWS} rows")
+        """Check a catalogue table against the schemas of `tables`; see `load_relations`.
+
+        The catalogue is held in memory, so one of more than `max_rows` rows is refused.
+        """
+        rows = load_relations(declared, tables, key_types).take(max_rows + 1)
+        if len(rows) > max_rows:
+            raise InvalidCall(f"the catalogue has more than {max_rows} rows; raise max_rows to load it")
         rows.sort(key=lambda row: row.relation_id)
 
         def with_status(*wanted: str) -> list[Relation]:

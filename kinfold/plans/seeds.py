@@ -16,6 +16,7 @@ from pyspark.sql.types import AtomicType, DecimalType, StringType, StructField
 from kinfold.errors import InvalidCall
 from kinfold.functions.keys import whole_number
 from kinfold.functions.names import column
+from kinfold.functions.rows import fingerprint
 from kinfold.plans.relations import Tables, find_column, find_table
 from kinfold.session import small_frame
 
@@ -27,6 +28,10 @@ class KeyTable(NamedTuple):
     columns: tuple[str, ...]
     label: Column | None = None
 
+    def describe(self) -> str:
+        keys = self.rows.select(*map(column, self.columns)).dropna().distinct()
+        return f"by {','.join(self.columns)} in {keys.agg(fingerprint(keys.schema)).first()[0]}"
+
 
 @dataclass(frozen=True, eq=False)
 class Seed:
@@ -92,12 +97,12 @@ class Seed:
         label = None if self.label is None else change(self.label)
         return replace(self, key_tables=key_tables, label=label)
 
-    def __str__(self) -> str:
+    def describe(self) -> str:
+        """Words that tell this seed from any other. Key tables are read for that."""
         parts = [self.table]
         if self.condition is not None:
             parts.append("where " + repr(self.condition).removeprefix("Column<'").removesuffix("'>"))
-        parts += ["by a table of " + ",".join(keys.columns) for keys in self.key_tables]
-        return " ".join(parts)
+        return " ".join(parts + [keys.describe() for keys in self.key_tables])
 
 
 def listed_numbers(key_lists: DataFrame, list_name: str, name: str) -> DataFrame:

@@ -39,14 +39,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A fresh folder that lasts until the enclosing `scope`, or else the application, ends."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _application_lock:
         if application not in _application_folders:
             _application_folders[application] = OwnFolder(spark, shared_folder(spark), "kinfold-")
             _application_folders[application].remove_at_exit()
-    folder = OwnFolder(spark, _application_folders[application].path, f"{purpose}-")
+    return _application_folders[application].path
+
+
+def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> OwnFolder:
+    """A fresh folder that lasts until the enclosing `scope`, or else the application, ends.
+
+    One in another `parent` than the checkpoint folder is removed only by a scope.
+    """
+    folder = OwnFolder(spark, parent or _application_folder(spark), f"{purpose}-")
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -29,11 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "8",
     # Key sets are narrow, so hashing them is cheaper than sorting the wide rows they filter.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The streams drop nothing as late, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A run writes retained and selected rows at once; with a file open for each it need not sort them.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # A run compiles a few plans per table, more than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
@@ -58,6 +56,13 @@ def sized_for(largest_table_bytes: int) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few rows of metadata into a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -42,7 +42,8 @@ def archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     warehouse = shop.warehouse
     call = "", "customers", "customernumber", "181", "gdpr_archive"
-    cascade.archive_schema(warehouse, shop.catalogue, *call, run_id=1, paths="shortest")
+    options = {"paths": "shortest", "changed_files_only": False}
+    cascade.archive_schema(warehouse, shop.catalogue, *call, run_id=1, **options)
     hops = Routes.from_master(shop.relations, "customers").hops
     return control_totals(
         shop.tables,
@@ -62,7 +63,7 @@ def archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_schema_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the island customers over every route, checking that no row loses a parent."""
     shop = Shop(spark, data_dir)
-    run = Run(shop.warehouse, run_id=1, read_back=True)
+    run = shop.run(read_back=True)
     islands = shop.seed("customers", "territory", "islands")
     cascade.archive_cascade(run, shop.catalogue, islands, check_orphans=True)
     return rows_per_key(n_rows=run.archive)
@@ -128,7 +129,7 @@ def archive_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     coast = shop.seed("customers", "territory", "coast")
 
     def attempt(**options: object) -> Run:
-        run = Run(Warehouse(shop.tables, shop.work_dir), run_id=1, **options)
+        run = Run(Warehouse(shop.tables, shop.work_dir), run_id=1, changed_files_only=False, **options)
         cascade.archive_cascade(run, shop.catalogue, coast)
         return run
 
@@ -203,14 +204,14 @@ def restore_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_small_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The everyday call: move customer 207, rewriting only the files that hold any of its rows."""
     shop = Shop(spark, data_dir)
-    run = shop.run()
+    run = shop.run(changed_files_only=True)
     layouts = {
         table: Layout(max_rows_per_file=math.ceil(n_rows / MIN_FILES_PER_TABLE))
         for table, n_rows in count_rows(shop.tables).items()
     }
     run.live.put_all(shop.tables, layouts)
     customer = shop.seed("customers", "customernumber", 207)
-    cascade.archive_cascade(run, shop.catalogue, customer, changed_files_only=True)
+    cascade.archive_cascade(run, shop.catalogue, customer)
     left = control_totals(shop.tables, table_retained=run.live).select("table_name", "n_table_retained")
     return rows_per_key(n_archived=run.archive).join(left, "table_name")
 

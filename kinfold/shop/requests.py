@@ -52,9 +52,10 @@ def apply_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     no_schema = F.lit("").alias("archive_schema")
     places = [
         stack_keys(shop.tables, F.lit("input").alias("outcome"), no_schema),
-        stack_keys(run.archive, F.lit("archived").alias("outcome"), "archive_schema"),
         stack_keys(run.live, F.lit("retained").alias("outcome"), no_schema),
     ]
+    for archive in shop.warehouse.archives().values():
+        places.append(stack_keys(archive, F.lit("archived").alias("outcome"), "archive_schema"))
     totals = union_all(places).groupBy("table_name", "outcome", "archive_schema")
     totals = totals.agg(F.count("*").alias("n_rows"), key_sum(F.col("row_key")).alias("key_sum"))
     totals = scratch.save(totals).rows
@@ -75,10 +76,10 @@ def archive_table_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         "requestid",
         "status",
         "target_table",
-        "archive_name",
+        F.concat_ws(".", "archive_schema", "archive_table").alias("archive_name"),
         F.size("route").alias("hops"),
         "n_selected",
-        "n_moved",
+        F.col("n_taken").alias("n_moved"),
     )
     return union_all([valid, quarantined.select("requestid", F.lit("invalid").alias("status"))])
 

@@ -100,7 +100,7 @@ FROM stored LEFT JOIN claims USING (table_name, rid) GROUP BY 1, 2, 3"""
 
 _TABLE_SEED = (f"$.masterkeydetails.{name}" for name in ("keytable", "keycolumn", "keyvalue"))
 
-ARCHIVE_TABLE_REQUESTS = f"""{_requests(*_TABLE_SEED)},
+TABLE_REQUESTS = f"""{_requests(*_TABLE_SEED)},
 asked AS (
   SELECT *, lower(src ->> '$.archtabledetails.tablename') AS target_table,
     nullif(arch ->> '$.tablename', '') AS archive_table,
@@ -126,7 +126,9 @@ walk(requestid, remaining, table_name, rid) AS (
   FROM accepted JOIN seed_cells USING (master_table, key_column, key_value)
   UNION
   SELECT requestid, remaining[2:], child_table, child_rid
-  FROM walk JOIN links ON referenceid = remaining[1] AND parent_rid = rid),
+  FROM walk JOIN links ON referenceid = remaining[1] AND parent_rid = rid)"""
+
+ARCHIVE_TABLE_REQUESTS = f"""{TABLE_REQUESTS},
 arrived AS (
   SELECT requestid, requestid = min(requestid) OVER (PARTITION BY table_name, rid) AS wins
   FROM walk WHERE len(remaining) = 0)

@@ -145,7 +145,7 @@ def export_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
         key="customerid",
         output=f"{shop.work_dir}/documents",
         indexes={"orderids": ("customer_orders", "orderid")},
-    ).drop("part")
+    )
 
 
 def sample_with_dependants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinfold import scratch
+from kinfold.files import OwnFolder
 from kinfold.jobs.run import Run
 from kinfold.plans.relations import Catalogue, Relation
 from kinfold.plans.seeds import Seed, listed_numbers
@@ -16,6 +17,8 @@ from kinfold.sources.base import FolderSource
 from kinfold.sources.store import TableStore
 from kinfold.sources.warehouse import Warehouse
 
+# The session setting that names a lasting place for archives and logs.
+OUTPUT_ROOT = "spark.kinfold.outputRoot"
 BUSINESS_TABLES = ("customers", "customer_orders", "orderdetails", "payments", "refunds", "products")
 
 ORDERS_OF_CUSTOMER = Relation.on("customers", "customer_orders", "customerid")
@@ -63,14 +66,18 @@ class Shop:
 
     @cached_property
     def work_dir(self) -> str:
+        """A new folder for all that a job stores: under the setting `OUTPUT_ROOT`, or else in scratch."""
+        if root := self.spark.conf.get(OUTPUT_ROOT, None):
+            return OwnFolder(self.spark, root, "shop-").path
         return scratch.new_folder(self.spark, "shop").path
 
     @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.tables, f"{self.work_dir}/warehouse")
 
-    def run(self, run_id: int = 1, archive_schema: str = "archive") -> Run:
-        return Run(self.warehouse, run_id, archive_schema)
+    def run(self, run_id: int = 1, archive_schema: str = "archive", **options: object) -> Run:
+        """A run that rewrites whole tables, since most of the shop's seeds reach into every file."""
+        return Run(self.warehouse, run_id, archive_schema, **{"changed_files_only": False, **options})
 
     def store(self, name: str) -> TableStore:
         return TableStore(self.spark, f"{self.work_dir}/{name}")

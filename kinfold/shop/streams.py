@@ -63,7 +63,7 @@ def stream_orphan_watch(spark: SparkSession, data_dir: str) -> DataFrame:
         orderdetails=LINE_SCHEMA,
         customer_orders=ARRIVAL_SCHEMA,
     )
-    by_order = store[children.FLAGGED].groupBy("orderid")
+    by_order = children.flagged_children(store).groupBy("orderid")
     return by_order.agg(F.count("*").alias("n_lines"), F.min("loadedat").alias("first_loadedat"))
 
 

@@ -7,13 +7,15 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from kinfold import files
 from kinfold.errors import InvalidCall
 from kinfold.functions.keys import holds
 from kinfold.functions.names import column
 from kinfold.session import side_by_side
 from kinfold.sources.base import Layout, Source
-from kinfold.sources.store import Part, TableState, TableStore
+from kinfold.sources.store import Part, TableStore
 
 RUN_COLUMN = "run_id"
 
@@ -37,94 +39,133 @@ class Archive(TableStore):
         rows: DataFrame,
         run_id: int,
         layout: Layout = Layout(),
-        basis: str | None = None,
         filed_under: str | None = None,
-    ) -> TableState:
-        """Write one run's rows, in place of what an earlier attempt of that run wrote.
+        **tags: object,
+    ) -> Part:
+        """Write one run's rows into full files, in place of what an earlier attempt of that run wrote.
 
-        `basis` says what the rows were computed from, so that a retry can tell whether they are
-        still good. `filed_under` names a column of earlier run ids to which the rows belong.
+        `filed_under` names a column of earlier run ids to which the rows belong. See `run_part` for
+        the `tags`.
         """
         if self.run_column.lower() in map(str.lower, rows.columns):
             raise InvalidCall(f"{name!r} has a column {self.run_column!r}; pick another run_column")
         run = F.lit(run_id) if filed_under is None else column(filed_under)
         rows = rows.withColumn(self.run_column, run.cast("bigint")).drop(filed_under or "")
-        state = self.state(name) if name in self else TableState(rows.schema.jsonValue(), layout)
-        state = replace(_without(state, run_id), layout=state.layout.extended_by(layout))
-        mixed = filed_under is not None
-        return self.stage_onto(name, state, rows, pack=True, run_id=run_id, basis=basis, mixed=mixed)
+        part = self.run_part(name, rows.schema, run_id, mixed=filed_under is not None, **tags)
+        layout = part.layout.extended_by(layout)
+        return self.stage_as(name, replace(part, layout=layout), layout.packed(rows))
 
-    def add(self, name: str, rows: DataFrame, run_id: int, basis: str | None = None) -> None:
+    def run_part(
+        self, name: str, schema: StructType, run_id: int, origin: str | None = None, **tags: object
+    ) -> Part:
+        """The description of a run's folder. A table takes the rows of only one `origin`.
+
+        The tag `basis` says what the rows were computed from, so that a retry can tell whether they
+        are still good. `pending` marks copies of rows that are still live until the run is confirmed.
+        """
+        if origin and self.origin(name) not in (None, origin):
+            raise InvalidCall(f"{name!r} holds rows of {self.origin(name)!r}, not of {origin!r}")
+        earlier = self.part_of(name, run_id)
+        return replace(
+            self.next_part(name, schema),
+            origin=origin or self.origin(name),
+            instead_of=(earlier.folder,) if earlier else (),
+            tags={"run_id": run_id, "basis": None, "mixed": False, **tags},
+        )
+
+    def add(self, name: str, rows: DataFrame, run_id: int, origin: str | None = None, **tags: object) -> None:
         """Stage and publish one run's rows for one table."""
-        self.add_all({name: rows}, run_id, basis)
+        self.add_all({name: rows}, run_id, {name: origin}, **tags)
 
-    def add_all(self, tables: Mapping[str, DataFrame], run_id: int, basis: str | None = None) -> None:
+    def add_all(
+        self, tables: Mapping[str, DataFrame], run_id: int, origins: Mapping[str, str] | None = None, **tags: object
+    ) -> None:
         """Stage one run's rows for several tables side by side, and publish them together."""
 
-        def stage(name: str) -> TableState:
-            return self.stage_run(name, tables[name], run_id, basis=basis)
+        def stage(name: str) -> Part:
+            return self.stage_run(name, tables[name], run_id, origin=(origins or {}).get(name), **tags)
 
         self.publish(side_by_side(self.spark, stage, tables))
 
     def part_of(self, name: str, run_id: int) -> Part | None:
         """The folder that a run has written for a table, if any."""
-        parts = self.state(name).parts if name in self else ()
-        return next((part for part in parts if part.tags.get("run_id") == run_id), None)
-
-    def has_copy(self, name: str, run_id: int, basis: str) -> bool:
-        part = self.part_of(name, run_id)
-        return part is not None and part.tags["basis"] == basis
+        return next((part for part in self.parts(name) if part.tags.get("run_id") == run_id), None)
 
     def written_by(self, name: str, run_id: int) -> DataFrame:
         """The rows that a run has written, under whichever run they are filed."""
-        part = self.part_of(name, run_id)
-        return self.read(name, self.state(name).only(*[part] if part else []))
+        return self.read(name, only=[part] if (part := self.part_of(name, run_id)) else [])
 
     def read_run(self, name: str, run_id: int) -> DataFrame:
         """The rows filed under a run. Folders that hold only another run are not opened."""
-        state = self.state(name)
-        parts = tuple(p for p in state.parts if _is_mixed(p) or p.tags["run_id"] == run_id)
-        rows = self.read(name, replace(state, parts=parts))
-        return rows.filter(column(self.run_column) == run_id)
+        parts = [part for part in self.parts(name) if _is_mixed(part) or part.tags["run_id"] == run_id]
+        return self.read(name, only=parts, with_base=True).filter(column(self.run_column) == run_id)
 
     def next_run_id(self, name: str) -> int:
         """One more than the greatest run id in a table."""
         greatest = self[name].agg(F.max(column(self.run_column))).first()[0]
         return 1 if greatest is None else greatest + 1
 
+    def confirm(self, run_id: int) -> None:
+        """Note that the rows which a run has copied here have left their source."""
+        if not self.has_published(_confirmation(run_id)):
+            self.publish({}, _confirmation(run_id))
+
+    def require_settled(self) -> None:
+        """Refuse to go on while a run is unfinished, since it relies on its copies staying as they are."""
+        self.refresh()
+        copying = {part.tags["run_id"] for name in self for part in self.parts(name) if part.tags.get("pending")}
+        if unfinished := [run_id for run_id in copying if not self.has_published(_confirmation(run_id))]:
+            raise InvalidCall(f"run {min(unfinished)} has not finished; resume or abandon it first")
+
     def withdraw(self, run_id: int, unless_basis: str | None = None) -> None:
         """Take back whatever a run has written, except copies with the given basis.
 
-        Folders that this very object wrote for the run are removed; others become `superseded`.
+        Rows that this very object wrote for the run are removed; others become `superseded`.
         """
         parts = {name: part for name in self if (part := self.part_of(name, run_id))}
         if unless_basis is not None:
             parts = {name: part for name, part in parts.items() if part.tags["basis"] != unless_basis}
         if parts:
-            self.publish({name: _without(self.state(name), run_id) for name in parts})
+            self.publish({name: self._stage_nothing(name, instead_of=[part]) for name, part in parts.items()})
         for part in parts.values():
-            if part.folder in self._published:
-                self._published.pop(part.folder).remove()
+            if part.folder in self._written:
+                self._written[part.folder].remove_data()
 
     def remove_run(self, run_id: int, names: Iterable[str], label: str | None = None) -> None:
         """Remove the rows filed under a run. Folders of many runs are rewritten if they hold any."""
         of_run = column(self.run_column) == run_id
 
-        def without_run(name: str) -> TableState:
-            state = self.state(name)
-            shared = replace(state, parts=tuple(filter(_is_mixed, state.parts)))
-            rows = self.read(name, shared)
-            if (shared.parts or shared.on_base) and not rows.filter(of_run).isEmpty():
-                shared = self.stage(name, rows.filter(~holds(of_run)))
-            others = tuple(part for part in _without(state, run_id).parts if not _is_mixed(part))
-            return replace(state, parts=shared.parts + others, on_base=shared.on_base)
+        def without_run(name: str) -> Part:
+            shared = [part for part in self.parts(name) if _is_mixed(part) and part.n_rows]
+            own = [part for part in self.parts(name) if not _is_mixed(part) and part.tags["run_id"] == run_id]
+            rows = self.read(name, only=shared, with_base=True)
+            if not (shared or self.reads_base(name)) or rows.filter(of_run).isEmpty():
+                return self._stage_nothing(name, instead_of=own)
+            folders = tuple(part.folder for part in shared + own)
+            part = replace(self.next_part(name), on_base=False, instead_of=folders)
+            return self.stage_as(name, part, rows.filter(~holds(of_run)))
 
         self.publish(side_by_side(self.spark, without_run, names), label)
 
+    def set_aside(self, name: str, partition_column: str, below: int) -> None:
+        """Take whole partition folders out of a table, to where `superseded` lists them."""
+        for part in (part for part in self.parts(name) if partition_column in part.layout.partition_by):
+            pattern = "*/" * part.layout.partition_by.index(partition_column) + f"{partition_column}=*"
+            for path in files.find_folders(self.spark, self.path(name, part), pattern):
+                value = path.rpartition("=")[2]
+                if value.removeprefix("-").isdigit() and int(value) < below:
+                    aside = files.OwnFolder(self.spark, f"{self.root}/{name}", f"{partition_column}={value}-")
+                    files.rename(self.spark, path, aside.path)
+        self.refresh()
+
+    def _stage_nothing(self, name: str, instead_of: Iterable[Part]) -> Part:
+        folders = tuple(part.folder for part in instead_of)
+        return self.seal(self.new_folder(name), replace(self.next_part(name), instead_of=folders))
+
 
 def _is_mixed(part: Part) -> bool:
     return part.tags.get("mixed", True)
 
 
-def _without(state: TableState, run_id: int) -> TableState:
-    return replace(state, parts=tuple(p for p in state.parts if p.tags.get("run_id") != run_id))
+def _confirmation(run_id: int) -> str:
+    return f"run {run_id} finished"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinfold import files
 from kinfold.errors import InvalidCall
-from kinfold.functions.names import quoted
+from kinfold.functions.names import column, folder_name, quoted
 from kinfold.session import side_by_side
 
 
@@ -40,6 +40,22 @@ class Layout:
             other.max_rows_per_file or self.max_rows_per_file,
         )
 
+    @property
+    def division_folders(self) -> dict[str, str]:
+        """For each `divide_by` column, the partition column that names its folders."""
+        return {key: f"_{key}" for key in self.divide_by}
+
+    def packed(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that are scattered thinly over many tasks, so that they fill their files."""
+        return rows.hint("rebalance", *map(column, self.partition_by + self.divide_by))
+
+    def write(self, rows: DataFrame, path: str, first_by: Sequence[str] = ()) -> None:
+        """Write Parquet in this layout, below a level of folders for each column of `first_by`."""
+        divisions = {name: folder_name(column(key)) for key, name in self.division_folders.items()}
+        writer = (rows.withColumns(divisions) if divisions else rows).write
+        writer = writer.partitionBy(*first_by, *self.partition_by, *divisions)
+        writer.option("maxRecordsPerFile", self.max_rows_per_file).parquet(path)
+
 
 class Source(Mapping[str, DataFrame]):
     """Tables by name. Names are listed in lower case and looked up in any case."""
@@ -116,6 +132,7 @@ class FolderSource(Source):
         file_format: str = "parquet",
     ):
         super().__init__(spark)
+        self.folder = folder
         self._format = file_format
         self._paths: dict[str, str] = {}
         for entry in files.list_names(spark, folder):

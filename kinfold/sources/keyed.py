@@ -1,26 +1,41 @@
-"""A stored table with one current row per key."""
+"""Tables to which a stream adds batch by batch."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.sources.store import MAX_PARTS, TableState, TableStore
+from kinfold.sources.store import Part, TableStore
 
+MAX_PARTS = 16
 _REVISION = "_revision"
 
 
-class KeyedTable:
-    """An upsert writes only the changed rows; a read takes each key's newest row.
+def stage_batch(
+    store: TableStore,
+    name: str,
+    rows: DataFrame,
+    condense: Callable[[DataFrame], DataFrame],
+    cluster_by: str | None = None,
+    max_parts: int = MAX_PARTS,
+) -> Part:
+    """Append `rows`; but once the table has `max_parts` folders, `condense` all rows into one."""
+    if len(store.parts(name)) >= max_parts:
+        return store.stage(name, clustered(condense(store[name].unionByName(rows)), cluster_by))
+    return store.stage_append(name, clustered(rows, cluster_by))
+
+
+def clustered(rows: DataFrame, name: str | None) -> DataFrame:
+    """Put rows with equal values together, so that a filter on them skips most Parquet row groups."""
+    return rows.hint("rebalance", name).sortWithinPartitions(name) if name else rows
 
-    After `max_parts` upserts the table is compacted, which bounds the rows stored per key.
-    """
 
-    def __init__(
-        self, store: TableStore, name: str, keys: Sequence[str], max_parts: int = MAX_PARTS
-    ):
+class KeyedTable:
+    """One current row per key. An upsert writes only the changed rows; a read takes each key's newest."""
+
+    def __init__(self, store: TableStore, name: str, keys: Sequence[str], max_parts: int = MAX_PARTS):
         self.store = store
         self.name = name
         self._keys = list(keys)
@@ -30,19 +45,20 @@ class KeyedTable:
         return self.name in self.store
 
     def read(self) -> DataFrame:
+        """The current rows, without the helper columns whose names begin with an underscore."""
         rows = self.store[self.name]
-        if len(self.store.state(self.name).parts) > 1:
+        if len(self.store.parts(self.name)) > 1:
             rows = self._newest(rows)
-        return rows.drop(_REVISION)
+        return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
     def revisions(self) -> DataFrame:
         """The current rows together with outdated ones, which can be read without a shuffle."""
         return self.store[self.name].drop(_REVISION)
 
-    def stage_upsert(self, changed: DataFrame) -> TableState:
+    def stage_upsert(self, changed: DataFrame, cluster_by: str | None = None) -> Part:
         """Stage rows, at most one per key, that replace or add to the stored ones."""
         changed = changed.withColumn(_REVISION, F.lit(self.store.version + 1).cast("bigint"))
-        return self.store.stage_merge(self.name, changed, self._newest, self._max_parts)
+        return stage_batch(self.store, self.name, changed, self._newest, cluster_by, self._max_parts)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys]

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinfold import files
 from kinfold.session import small_frame
-from kinfold.sources.archive import Archive
 
 _logger = logging.getLogger("kinfold")
 _LEVELS = {"info": logging.INFO, "warning": logging.WARNING, "error": logging.ERROR}
 _ENTRY_SCHEMA = "event string, severity string, table_name string, n_rows bigint, message string"
-_TABLE = "entries"
 
 
 class LogEntry(NamedTuple):
@@ -48,33 +46,27 @@ class LogEntry(NamedTuple):
 
 
 class RunLog:
-    """Entries by run. An entry that a run has logged before is not added again."""
+    """A Parquet folder of entries, partitioned by run. An entry that a run has logged is not added again."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._store = Archive(spark, root)
+        self._spark = spark
+        self._root = root
 
     def record(self, run_id: int, entries: Sequence[LogEntry]) -> None:
         for entry in entries:
             _logger.log(_LEVELS[entry.severity], "run %s: %s", run_id, entry.message)
-        basis = sha256(repr(list(entries)).encode()).hexdigest()
-        if not self._store.has_copy(_TABLE, run_id, basis):
-            self.record_rows(run_id, small_frame(self._store.spark, entries, _ENTRY_SCHEMA), basis)
+        self.record_rows(run_id, small_frame(self._spark, entries, _ENTRY_SCHEMA).coalesce(1))
 
-    def record_rows(self, run_id: int, entries: DataFrame, basis: str | None = None) -> None:
+    def record_rows(self, run_id: int, entries: DataFrame) -> None:
         """Log any number of entries, given as a table with the fields of `LogEntry`."""
-        rows = entries.select(*LogEntry._fields, F.current_timestamp().alias("logged_at"))
-        if self._store.part_of(_TABLE, run_id):
-            earlier = self._store.written_by(_TABLE, run_id).drop(self._store.run_column)
-            rows = (
-                earlier.unionByName(rows)
-                .groupBy(*LogEntry._fields)
-                .agg(F.min("logged_at").alias("logged_at"))
-            )
-        self._store.add(_TABLE, rows, run_id, basis)
+        folder, rows = f"{self._root}/run_id={run_id:d}", entries.select(*LogEntry._fields)
+        if files.list_data(self._spark, folder):
+            rows = rows.subtract(self._spark.read.schema(_ENTRY_SCHEMA).parquet(folder))
+        rows.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(folder)
 
     def read(self) -> DataFrame:
         """All entries, with `logged_at` and `run_id`."""
-        if _TABLE not in self._store:
-            schema = f"{_ENTRY_SCHEMA}, logged_at timestamp, run_id bigint"
-            return small_frame(self._store.spark, [], schema)
-        return self._store[_TABLE]
+        schema = f"{_ENTRY_SCHEMA}, logged_at timestamp, run_id bigint"
+        if not files.list_data(self._spark, self._root):
+            return small_frame(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(self._root)

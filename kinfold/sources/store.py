@@ -1,18 +1,20 @@
 """Parquet tables that are changed by writing new folders, never by overwriting old ones.
 
 Spark cannot delete from Parquet, and overwriting a folder destroys it before the new rows are
-safe. So every write goes to a new folder, `<root>/<table>/<part>`, and a small numbered JSON file
-in `<root>/_versions` names the folders that make up each table. Readers see a change, to any
-number of tables, at the moment that file appears.
+safe. So every write goes to a new folder, `<root>/<table>/<part>`, which notes the folder that it
+adds to, if any. A pointer file names each table's newest folder and nothing else. Readers see a
+change, to any number of tables, at the moment the next pointer appears.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field, replace
+from hashlib import sha256
 from typing import Any
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,112 +22,97 @@ from pyspark.sql.types import StructType
 
 from kinfold import files
 from kinfold.errors import ConcurrentWriteError, InvalidCall
-from kinfold.functions.keys import is_one_of
-from kinfold.functions.names import column, folder_name
+from kinfold.functions.names import checked_name, column, folder_name
 from kinfold.functions.rows import conform, union_all
-from kinfold.session import side_by_side
+from kinfold.session import broadcast_threshold, side_by_side
 from kinfold.sources.base import FolderSource, Layout, Source
 
 FILE = "_file"
-MAX_PARTS = 16
+# An upper estimate of the bytes that a file's path takes in memory.
+PATH_BYTES = 1024
 _PART = "_part"
 
 
 @dataclass(frozen=True)
 class Part:
-    """One written folder of a table, with whatever its writer wants to remember about it."""
+    """One folder of a table, with whatever `tags` its writer wants to remember.
 
-    folder: str
-    n_rows: int
-    layout: Layout
-    tags: dict[str, Any]
-
-
-@dataclass(frozen=True)
-class TableState:
-    """A table's content: its parts, on top of the base table or not, less the dropped files."""
+    It adds its rows to those of the `previous` folder, or else of the base table if it is `on_base`.
+    They take the place of the earlier folders `instead_of` and of `n_replaced_files` single files,
+    which are listed in a Parquet table beside the rows. `origin` names the table, if any, of whose
+    rows this one holds copies.
+    """
 
     schema: dict
     layout: Layout
-    parts: tuple[Part, ...] = ()
+    previous: str | None = None
     on_base: bool = False
-    dropped_files: tuple[str, ...] = ()
+    origin: str | None = None
+    instead_of: tuple[str, ...] = ()
+    n_replaced_files: int = 0
+    folder: str = ""
+    n_rows: int = 0
+    tags: dict[str, Any] = field(default_factory=dict)
 
-    def only(self, *parts: Part) -> TableState:
-        """Just these parts of the table."""
-        return replace(self, parts=parts, on_base=False)
-
-    def without_files(self, paths: Iterable[str]) -> TableState:
-        return replace(self, dropped_files=(*self.dropped_files, *paths))
-
-    @classmethod
-    def from_json(cls, state: dict) -> TableState:
-        return cls(
-            state["schema"],
-            Layout.from_json(state["layout"]),
-            tuple(Part(**part | {"layout": Layout.from_json(part["layout"])}) for part in state["parts"]),
-            state["on_base"],
-            tuple(state["dropped_files"]),
-        )
+    def alone(self) -> Part:
+        """The description of a folder that is the table's whole content."""
+        return replace(self, previous=None, on_base=False)
 
 
 class TableStore(Source):
-    """A folder of tables for one writer at a time.
+    """A folder of tables for one writer at a time, as of its newest or of an earlier `version`.
 
     Tables that the store has not changed are read from `base`, which is never written to. Changes
     are first staged and then published together.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: Source | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, base: Source | None = None, version: int | None = None
+    ):
         super().__init__(spark)
         self.root = files.qualified(spark, root)
-        self._base = base
-        self._staged: dict[str, files.OwnFolder] = {}
-        self._published: dict[str, files.OwnFolder] = {}
+        self.base = base
+        self._described: dict[str, Part] = {}
+        self._written: dict[str, files.OwnFolder] = {}
+        self._staged: set[str] = set()
         if base is not None:
             files.ensure_apart(spark, self.root, base.locations())
-        self.refresh()
-        self._check_dropped_files()
-
-    def refresh(self) -> None:
-        """Move on to the newest published version."""
-        listed = files.list_names(self.spark, f"{self.root}/_versions")
-        self.version = max((int(n.removesuffix(".json")) for n in listed if n.endswith(".json")), default=0)
-        record = self._record(self.version) if self.version else {"tables": {}, "labels": {}}
-        self._tables = {name: TableState.from_json(s) for name, s in record["tables"].items()}
-        self._labels: dict[str, int] = record["labels"]
+        self.refresh(version)
+
+    def refresh(self, version: int | None = None) -> None:
+        """Move on to the newest published version, or to the given one."""
+        listed = [name for name in files.list_names(self.spark, f"{self.root}/_pointers") if name.isdigit()]
+        self.version = max(map(int, listed), default=0) if version is None else version
+        self._newest: dict[str, str] = self._pointer(self.version)["tables"] if self.version else {}
         self._opened.clear()
 
     def names(self) -> Collection[str]:
-        return self._tables.keys() | set(self._base or ())
+        return self._newest.keys() | set(self.base or ())
 
     def locations(self) -> list[str]:
-        return [self.root, *(self._base.locations() if self._base else [])]
+        return [self.root, *(self.base.locations() if self.base else [])]
 
     def layout(self, name: str) -> Layout:
-        if name in self._tables:
-            return self._tables[name].layout
-        return self._base.layout(name) if name in self else Layout()
-
-    def replaceable_files(self, name: str) -> int:
-        """How many files a table has, if they can be replaced one by one; otherwise 0."""
-        state = self.state(name)
-        if state.on_base and not isinstance(self._base, FolderSource):
-            return 0
-        dropped = {urlparse(path).path for path in state.dropped_files}
-        return sum(urlparse(path).path not in dropped for path in self[name].inputFiles())
-
-    def state(self, name: str) -> TableState:
-        if name in self._tables:
-            return self._tables[name]
-        return TableState(self[name].schema.jsonValue(), self.layout(name), on_base=True)
+        if name in self._newest:
+            return self._part(name, self._newest[name]).layout
+        return self.base.layout(name) if name in self else Layout()
 
-    def note(self, label: str) -> Any:
-        """What was noted when `label` was published; None if it has not been."""
-        return self._record(self._labels[label])["note"] if label in self._labels else None
+    def parts(self, name: str, staged: Part | None = None) -> list[Part]:
+        """The folders of a table, oldest first: as published, or as a `staged` one would leave them."""
+        chain = list(self._chain(name, staged))
+        replaced = {folder for part in chain for folder in part.instead_of}
+        return [part for part in reversed(chain) if part.folder not in replaced]
 
-    def has_published(self, label: str) -> bool:
-        return label in self._labels
+    def origin(self, name: str) -> str | None:
+        return self._part(name, self._newest[name]).origin if name in self._newest else None
+
+    def reads_base(self, name: str) -> bool:
+        return self._part(name, self._newest[name]).on_base if name in self._newest else name in self
+
+    def has_several_files(self, name: str) -> bool:
+        """Whether a table lies in more than one file, and these can be replaced one by one."""
+        in_files = isinstance(self.base, FolderSource) or not self.reads_base(name)
+        return in_files and files.count_input_files(self[name]) > 1
 
     def path(self, name: str, part: Part) -> str:
         return f"{self.root}/{name}/{part.folder}"
@@ -133,192 +120,219 @@ class TableStore(Source):
     def read(
         self,
         name: str,
-        state: TableState | None = None,
+        staged: Part | None = None,
+        only: Collection[Part] | None = None,
+        with_base: bool = False,
         division: Mapping[str, Any] | None = None,
         with_file: bool = False,
     ) -> DataFrame:
-        """A table as published, or in a staged `state`.
+        """A table as published, or as a `staged` folder would leave it.
 
-        `division` gives values of `divide_by` columns, so that only their folders are read.
-        `with_file` adds the column `FILE`, the path of each row's file.
+        `only` confines it to some folders, and to the base table if `with_base` is set. `division`
+        gives values of `divide_by` columns, so that only their folders are read. `with_file` adds
+        the column `FILE`, the path of each row's file.
         """
-        state = state or self.state(name)
-        schema = StructType.fromJson(state.schema)
-        scans = [self._base[name]] if state.on_base else []
-        for layout in dict.fromkeys(part.layout for part in state.parts):
-            scans.append(self._scan(name, state, layout, division or {}))
+        parts = self.parts(name, staged)
+        newest = parts[-1] if parts else self.next_part(name)
+        schema = StructType.fromJson(newest.schema)
+        scans = [self.base[name]] if newest.on_base and (only is None or with_base) else []
+        wanted = [part for part in (parts if only is None else only) if part.n_rows]
+        for layout in dict.fromkeys(part.layout for part in wanted):
+            alike = [part for part in wanted if part.layout == layout]
+            scans.append(self._scan(name, alike, newest.schema, division or {}))
         if not scans:
             nothing = conform(self.spark.range(0).drop("id"), schema)
             return nothing.withColumn(FILE, F.lit("")) if with_file else nothing
-        if with_file or state.dropped_files:
-            scans = [
-                scan.withColumn(FILE, scan.metadataColumn("_metadata")["file_path"]).filter(
-                    ~is_one_of(FILE, state.dropped_files)
-                )
-                for scan in scans
-            ]
-        rows = conform(union_all(scans), schema.add(FILE, "string") if with_file else schema)
+        replaced = self._replaced_files(name, staged)
+        if with_file or replaced is not None:
+            scans = [scan.withColumn(FILE, scan.metadataColumn("_metadata")["file_path"]) for scan in scans]
+        rows = union_all(scans)
+        if replaced is not None:
+            rows = rows.join(replaced, FILE, "left_anti")
+        rows = conform(rows, schema.add(FILE, "string") if with_file else schema)
         for key, value in (division or {}).items():
             rows = rows.filter(column(key).eqNullSafe(value))
         return rows
 
-    def stage(self, name: str, rows: DataFrame, layout: Layout | None = None) -> TableState:
+    def next_part(self, name: str, added: StructType | None = None) -> Part:
+        """The description of a folder that would add to a table. Columns match by name; new ones join."""
+        if name in self._newest:
+            newest = self._part(name, self._newest[name])
+            part = Part(newest.schema, newest.layout, newest.folder, newest.on_base, newest.origin)
+        else:
+            stored = self[name].schema if name in self else StructType()
+            part = Part(stored.jsonValue(), self.layout(name), on_base=name in self)
+        return replace(part, schema=_widened(StructType.fromJson(part.schema), added or ()).jsonValue())
+
+    def stage(self, name: str, rows: DataFrame, layout: Layout | None = None) -> Part:
         """Write `rows` as the table's whole next content. Readers don't see them yet."""
-        empty = TableState(rows.schema.jsonValue(), layout or self.layout(name))
-        return self.stage_onto(name, empty, rows)
-
-    def stage_onto(
-        self, name: str, state: TableState, rows: DataFrame, pack: bool = False, **tags: Any
-    ) -> TableState:
-        """Write `rows` as one more part of `state`. Columns match by name; new ones are added.
-
-        `pack` shuffles the rows into full files, for rows that are scattered thinly over many tasks.
-        """
-        schema = _widened(StructType.fromJson(state.schema), rows.schema)
-        layout = state.layout
-        divisions = {_folder_column(key): folder_name(column(key)) for key in layout.divide_by}
-        folders = [*layout.partition_by, *divisions]
-        rows = conform(rows, schema)
-        if divisions:
-            rows = rows.withColumns(divisions)
-        if pack:
-            rows = rows.hint("rebalance", *map(column, folders))
-        target = files.OwnFolder(self.spark, f"{self.root}/{checked_name(name)}", f"{_PART}=")
-        self._staged[target.name] = target
-        observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("n_rows")).write.partitionBy(*folders)
-        writer.option("maxRecordsPerFile", layout.max_rows_per_file).parquet(target.path)
-        part = Part(target.name, observation.get["n_rows"], layout, tags)
-        return replace(state, schema=schema.jsonValue(), parts=(*state.parts, part))
-
-    def stage_append(
-        self, name: str, rows: DataFrame, instead_of_files: Sequence[str] = ()
-    ) -> TableState:
-        """Write `rows` as an addition to the table, or as the replacement of some of its files."""
-        if name not in self:
-            return self.stage(name, rows)
-        return self.stage_onto(name, self.state(name).without_files(instead_of_files), rows)
-
-    def stage_merge(
-        self,
-        name: str,
-        rows: DataFrame,
-        compact: Callable[[DataFrame], DataFrame],
-        max_parts: int = MAX_PARTS,
-    ) -> TableState:
-        """Append `rows`; but once the table has `max_parts` parts, `compact` all rows into one."""
-        if name in self and len(self.state(name).parts) >= max_parts:
-            return self.stage(name, compact(self[name].unionByName(rows)))
-        return self.stage_append(name, rows)
-
-    def publish(
-        self, changes: Mapping[str, TableState], label: str | None = None, note: Any = None
-    ) -> None:
-        """Make staged tables visible, all at once. A `label` lets a retry see that it is done."""
+        part = Part(rows.schema.jsonValue(), layout or self.layout(name), origin=self.origin(name))
+        return self.stage_as(name, part, rows)
+
+    def stage_append(self, name: str, rows: DataFrame, instead_of_files: DataFrame | None = None) -> Part:
+        """Write `rows` as an addition to the table, or in place of the files in a table of `FILE`."""
+        return self.stage_as(name, self.next_part(name, rows.schema), rows, instead_of_files)
+
+    def stage_as(
+        self, name: str, part: Part, rows: DataFrame, instead_of_files: DataFrame | None = None
+    ) -> Part:
+        """Write `rows` as the folder that `part` describes."""
+        folder, observation = self.new_folder(name), Observation()
+        rows = conform(rows, StructType.fromJson(part.schema))
+        part.layout.write(rows.observe(observation, F.count("*").alias("n_rows")), folder.path)
+        return self.seal(folder, replace(part, **observation.get), instead_of_files)
+
+    def new_folder(self, name: str) -> files.OwnFolder:
+        """A place for a table's next folder, for callers that fill it themselves and then `seal` it."""
+        folder = files.OwnFolder(self.spark, f"{self.root}/{checked_name(name)}", f"{_PART}=")
+        self._written[folder.name] = folder
+        self._staged.add(folder.name)
+        return folder
+
+    def seal(self, folder: files.OwnFolder, part: Part, instead_of_files: DataFrame | None = None) -> Part:
+        """Put a filled folder's description into it, after which it can be published."""
+        part = replace(part, folder=folder.name)
+        if instead_of_files is not None:
+            observation = Observation()
+            counted = instead_of_files.observe(observation, F.count("*").alias("n_replaced_files"))
+            counted.select(FILE).write.parquet(f"{folder.path}/_replaced/files")
+            part = replace(part, tags={**part.tags, "seen_at": self._whereabouts()}, **observation.get)
+        files.create_text(self.spark, f"{folder.path}/_part.json", json.dumps(asdict(part)))
+        self._described[part.folder] = part
+        return part
+
+    def publish(self, changes: Mapping[str, Part], label: str | None = None, note: Any = None) -> None:
+        """Make staged folders visible, all at once. A `label` lets a retry see that it is done."""
         version = self.version + 1
-        tables = {**self._tables, **changes}
-        labels = {**self._labels, label: version} if label else self._labels
-        states = {name: asdict(state) for name, state in tables.items()}
-        record = json.dumps({"tables": states, "labels": labels, "note": note})
+        newest = self._newest | {name: part.folder for name, part in changes.items()}
+        if label:
+            with suppress(FileExistsError):
+                files.create_text(self.spark, f"{self._attempts_at(label)}/{version}", "")
         try:
-            files.create_text(self.spark, self._record_path(version), record)
+            pointer = json.dumps({"tables": newest, "label": label, "note": note})
+            files.create_text(self.spark, self._pointer_path(version), pointer)
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} has changed since it was read") from error
-        self.version = version
-        self._tables = tables
-        self._labels = labels
-        for name, state in changes.items():
+        self.version, self._newest = version, newest
+        for name, part in changes.items():
             self._opened.pop(name, None)
-            for part in state.parts:
-                if part.folder in self._staged:
-                    self._published[part.folder] = self._staged.pop(part.folder)
+            self._staged.discard(part.folder)
+
+    def version_of(self, label: str) -> int | None:
+        """The version that was published under `label`, if any."""
+        tried = [int(n) for n in files.list_names(self.spark, self._attempts_at(label)) if n.isdigit()]
+        return next((n for n in tried if n <= self.version and self._pointer(n)["label"] == label), None)
+
+    def has_published(self, label: str) -> bool:
+        return self.version_of(label) is not None
+
+    def note(self, label: str) -> Any:
+        """What was noted when `label` was published; None if it has not been."""
+        return self._pointer(version)["note"] if (version := self.version_of(label)) else None
 
     def put(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace one table by `rows`, and return it as read back."""
         self.publish({name: self.stage(name, rows, layout)})
         return self[name]
 
-    def put_all(
-        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None
-    ) -> None:
+    def put_all(self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None) -> None:
         """Replace several tables, writing them side by side and publishing them together."""
 
-        def stage(name: str) -> TableState:
+        def stage(name: str) -> Part:
             return self.stage(name, tables[name], (layouts or {}).get(name))
 
         self.publish(side_by_side(self.spark, stage, tables))
 
     def discard_staged(self) -> None:
         """Remove the folders that this object has written and that were never published."""
+        self.remove_unused(set(self._staged))
+
+    def remove_unused(self, folders: Collection[str] | None = None) -> None:
+        """Remove those of the folders that no table reads, but only if this very object wrote them."""
         self.refresh()
-        in_use = {part.folder for state in self._tables.values() for part in state.parts}
-        while self._staged:
-            name, folder = self._staged.popitem()
-            if name not in in_use:
-                folder.remove()
+        in_use = {part.folder for name in self._newest for part in self._chain(name)}
+        for name in self._written.keys() - in_use:
+            if folders is None or name in folders:
+                self._written.pop(name).remove()
 
-    def superseded(self) -> list[str]:
-        """Paths that no current table reads, for their owner to remove once no job is running.
+    def superseded(self) -> Iterator[str]:
+        """Paths whose rows no current table reads, for their owner to remove once no job is running.
 
         Until then they still hold the rows that were deleted, which matters for erasure.
         """
-        paths = [unquote(path) for state in self._tables.values() for path in state.dropped_files]
-        if isinstance(self._base, FolderSource):
-            paths += [self._base.location(name) for name in self._base if not self.state(name).on_base]
-        for name in files.list_names(self.spark, self.root):
-            if name != "_versions":
-                parts = self._tables[name].parts if name in self._tables else ()
-                unused = set(files.list_names(self.spark, f"{self.root}/{name}"))
-                unused -= {part.folder for part in parts}
-                paths += [f"{self.root}/{name}/{folder}" for folder in unused]
-        return sorted(paths)
-
-    def _check_dropped_files(self) -> None:
-        """Dropped files are known by their full paths; under other paths their rows would return."""
-        dropped = {unquote(path) for state in self._tables.values() for path in state.dropped_files}
-        if dropped:
-            homes = tuple(files.qualified(self.spark, path) for path in self.locations())
-            if strays := [path for path in dropped if not path.startswith(homes)]:
-                raise InvalidCall(f"open the tables where they lay when {min(strays)} was dropped")
+        if isinstance(self.base, FolderSource):
+            yield from (self.base.location(name) for name in self.base if not self.reads_base(name))
+        for name in files.list_data(self.spark, self.root):
+            chain = {part.folder for part in self._chain(name)}
+            for folder in sorted(set(files.list_names(self.spark, f"{self.root}/{name}")) - chain):
+                yield f"{self.root}/{name}/{folder}"
+            # A replaced folder keeps its description, through which later folders find earlier ones.
+            for folder in sorted(chain - {part.folder for part in self.parts(name)}):
+                path = f"{self.root}/{name}/{folder}"
+                yield from (f"{path}/{entry}" for entry in files.list_data(self.spark, path))
+            if (replaced := self._replaced_files(name)) is not None:
+                yield from (unquote(path) for (path,) in replaced.toLocalIterator())
 
     def _open(self, name: str) -> DataFrame:
-        return self.read(name) if name in self._tables else self._base[name]
-
-    def _scan(self, name: str, state: TableState, layout: Layout, division: Mapping) -> DataFrame:
-        """The parts that were written in one layout."""
-        schema = StructType.fromJson(state.schema).add(_PART, "string")
-        for key in layout.divide_by:
-            schema.add(_folder_column(key), "string")
+        return self.read(name) if name in self._newest else self.base[name]
+
+    def _part(self, name: str, folder: str) -> Part:
+        if folder not in self._described:
+            part = Part(**json.loads(files.read_text(self.spark, f"{self.root}/{name}/{folder}/_part.json")))
+            layout = Layout.from_json(part.layout)
+            self._described[folder] = replace(part, layout=layout, instead_of=tuple(part.instead_of))
+        return self._described[folder]
+
+    def _chain(self, name: str, staged: Part | None = None) -> Iterator[Part]:
+        folder = staged.folder if staged else self._newest.get(name)
+        while folder:
+            yield (part := self._part(name, folder))
+            folder = part.previous
+
+    def _scan(self, name: str, parts: list[Part], columns: dict, division: Mapping) -> DataFrame:
+        """Folders that were written in the same layout."""
+        schema = StructType.fromJson(columns).add(_PART, "string")
+        divisions = parts[0].layout.division_folders
+        for folder_column in divisions.values():
+            schema.add(folder_column, "string")
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        rows = reader.parquet(*(self.path(name, part) for part in state.parts if part.layout == layout))
-        for key in division.keys() & layout.divide_by:
-            rows = rows.filter(column(_folder_column(key)).eqNullSafe(folder_name(F.lit(division[key]))))
+        rows = reader.parquet(*(self.path(name, part) for part in parts))
+        for key in division.keys() & divisions:
+            rows = rows.filter(column(divisions[key]).eqNullSafe(folder_name(F.lit(division[key]))))
         return rows
 
-    def _record_path(self, version: int) -> str:
-        return f"{self.root}/_versions/{version:09d}.json"
-
-    def _record(self, version: int) -> dict:
-        return json.loads(files.read_text(self.spark, self._record_path(version)))
-
-
-def _folder_column(name: str) -> str:
-    return f"_{name}"
-
-
-def checked_name(name: str) -> str:
-    """A table name that is safe to use as a folder name."""
-    if name != name.lower() or not name[:1].isalnum() or not name.replace("_", "").isalnum():
-        raise InvalidCall(f"{name!r} is no table name: use lower-case letters, digits and '_'")
-    return name
-
-
-def _widened(stored: StructType, added: StructType) -> StructType:
-    kinds = {field.name.lower(): field.dataType.simpleString() for field in stored}
-    for field in added:
-        kind = field.dataType.simpleString()
-        if field.name.lower() not in kinds:
-            stored.add(field.name, field.dataType)
-        elif kinds[field.name.lower()] != kind:
-            raise InvalidCall(f"{field.name!r} is stored as {kinds[field.name.lower()]}, not {kind}")
+    def _replaced_files(self, name: str, staged: Part | None = None) -> DataFrame | None:
+        replacing = [part for part in self._chain(name, staged) if part.n_replaced_files]
+        if not replacing:
+            return None
+        # Replaced files are known by their full paths; under other paths their rows would return.
+        if {part.tags["seen_at"] for part in replacing} != {self._whereabouts()}:
+            raise InvalidCall(f"open {name!r} where it lay when some of its files were replaced")
+        lists = (f"{self.path(name, part)}/_replaced/files" for part in replacing)
+        n_bytes = PATH_BYTES * sum(part.n_replaced_files for part in replacing)
+        strategy = "broadcast" if n_bytes <= broadcast_threshold(self.spark) else "shuffle_hash"
+        return self.spark.read.schema(f"{FILE} string").parquet(*lists).hint(strategy)
+
+    def _whereabouts(self) -> str:
+        folders = [self.base.folder] if isinstance(self.base, FolderSource) else []
+        return " ".join([self.root, *(files.qualified(self.spark, folder) for folder in folders)])
+
+    def _attempts_at(self, label: str) -> str:
+        return f"{self.root}/_labels/{sha256(label.encode()).hexdigest()}"
+
+    def _pointer_path(self, version: int) -> str:
+        return f"{self.root}/_pointers/{version:09d}"
+
+    def _pointer(self, version: int) -> dict:
+        return json.loads(files.read_text(self.spark, self._pointer_path(version)))
+
+
+def _widened(stored: StructType, added: Collection) -> StructType:
+    kinds = {each.name.lower(): each.dataType.simpleString() for each in stored}
+    for each in added:
+        kind = each.dataType.simpleString()
+        if each.name.lower() not in kinds:
+            stored.add(each.name, each.dataType)
+        elif kinds[each.name.lower()] != kind:
+            raise InvalidCall(f"{each.name!r} is stored as {kinds[each.name.lower()]}, not {kind}")
     return stored

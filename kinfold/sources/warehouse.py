@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 
 from kinfold import files
 from kinfold.errors import InvalidCall
@@ -12,14 +16,29 @@ from kinfold.sources.log import RunLog
 from kinfold.sources.store import TableStore
 
 
+@dataclass(frozen=True, eq=False)
+class Holding:
+    """The table `name` of a store, which holds whole rows of the live `table`, and its kind of `place`."""
+
+    place: str
+    store: TableStore
+    name: str
+    table: str
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.store[self.name]
+
+
 class Warehouse:
     """Live tables, named archives, working records and one log, under one root folder.
 
     `live` starts as the tables of `source` and shows what runs have left of them. `records` holds
-    what runs keep besides: accepted and quarantined requests, batch plans, blocked rows.
+    what runs keep besides: accepted and quarantined requests, batch plans, blocked rows. With
+    `archives_of`, several sources share one warehouse's archives; their run ids must then differ.
     """
 
-    def __init__(self, source: Source, root: str):
+    def __init__(self, source: Source, root: str, archives_of: Warehouse | None = None):
         self.spark = source.spark
         self.source = source
         self.root = files.qualified(self.spark, root)
@@ -27,7 +46,8 @@ class Warehouse:
         self.live = TableStore(self.spark, f"{self.root}/live", source)
         self.records = Archive(self.spark, f"{self.root}/records", run_column="recorded_by")
         self.log = RunLog(self.spark, f"{self.root}/log")
-        self._archives: dict[str, Archive] = {}
+        self._archive_root: str = archives_of._archive_root if archives_of else f"{self.root}/archives"
+        self._archives: dict[str, Archive] = archives_of._archives if archives_of else {}
 
     def archive(self, name: str, base: Source | None = None, run_column: str = RUN_COLUMN) -> Archive:
         """The archive schema of that name. `base` and `run_column` count when it is first opened."""
@@ -35,12 +55,27 @@ class Warehouse:
             raise InvalidCall(f"{name!r} is no schema name: use letters, digits and '_'")
         name = name.lower()
         if name not in self._archives:
-            root = f"{self.root}/archives/{name}"
-            self._archives[name] = Archive(self.spark, root, base, run_column)
+            opened = Archive(self.spark, f"{self._archive_root}/{name}", base, run_column)
+            self._archives.setdefault(name, opened)
         return self._archives[name]
 
-    def superseded(self) -> list[str]:
-        """The paths that no live, archive or record table reads any more."""
-        names = files.list_names(self.spark, f"{self.root}/archives")
-        stores = [self.live, self.records, *map(self.archive, names)]
-        return [path for store in stores for path in store.superseded()]
+    def archives(self) -> dict[str, Archive]:
+        """All archive schemas that have a table, by name."""
+        names = {*self._archives, *files.list_names(self.spark, self._archive_root)}
+        return {name: self.archive(name) for name in sorted(names) if self.archive(name)}
+
+    def stores(self) -> list[TableStore]:
+        return [self.live, self.records, *self.archives().values()]
+
+    def holdings(self) -> list[Holding]:
+        """Every table with whole rows: the `live` ones, their copies in any `archive`, and some `records`."""
+        found = [Holding("live", self.live, table, table) for table in self.live]
+        for archive in self.archives().values():
+            found += [Holding("archive", archive, name, archive.origin(name) or name) for name in archive]
+        found += [Holding("records", self.records, name, self.records.origin(name)) for name in self.records]
+        return [holding for holding in found if holding.table in self.live]
+
+    def superseded(self) -> Iterator[str]:
+        """The paths whose rows no live, archive or record table reads any more."""
+        for store in self.stores():
+            yield from store.superseded()

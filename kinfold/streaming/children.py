@@ -8,13 +8,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kinfold import scratch
 from kinfold.errors import InvalidCall
-from kinfold.functions.keys import holds
+from kinfold.functions.keys import holds, is_one_of
 from kinfold.functions.rows import union_all
+from kinfold.jobs.splits import files_holding
 from kinfold.operators.joins import find_hot_keys, lookup
-from kinfold.sources.store import TableState, TableStore
+from kinfold.sources.keyed import MAX_PARTS, clustered, stage_batch
+from kinfold.sources.store import Part, TableStore
 from kinfold.streaming.inbox import publish_each_batch
 
-FLAGGED = "flagged"
+_FLAGGED = "flagged"
 _COVER = "cover"
 
 
@@ -45,13 +47,19 @@ def route_children(
     return routed.writeStream.format("parquet").partitionBy("destination").option("path", output)
 
 
+def flagged_children(store: TableStore) -> DataFrame:
+    """The children that `watch_orphans` has flagged so far."""
+    return store[_FLAGGED].drop("_period")
+
+
 def watch_orphans(
     children: DataFrame, parents: DataFrame, key: str, time: str, store: TableStore, days: int = 1
 ) -> DataStreamWriter:
-    """Keep the table `FLAGGED` of children whose parent has not arrived within `days` of them.
+    """Keep the `flagged_children`, whose parent has not arrived within `days` of them.
 
     A flag is lifted whenever a fitting parent turns up, however late. Children are never paired
-    with their parents' rows: arrivals are condensed to the time they cover per key and period.
+    with their parents' rows: arrivals are condensed to the time they cover per key and period. A
+    batch looks only at the periods that it names, and rewrites only the files in which it lifts a flag.
     """
     if days < 1:
         raise InvalidCall("the tolerance must be at least one day")
@@ -74,17 +82,33 @@ def watch_orphans(
         )
         return widest(spans)
 
-    def stage(batch: DataFrame) -> dict[str, TableState]:
-        cover = store.stage_merge(_COVER, cover_of(batch.filter(F.isnull("child"))), widest)
-        undecided = batch.filter(F.col("child").isNotNull()).select("child.*")
-        if FLAGGED in store:
-            undecided = undecided.unionByName(store[FLAGGED])
-        undecided = undecided.withColumn("_period", period)
-        needed = scratch.save(undecided.select(*slot).distinct())
-        relevant = lookup(store.read(_COVER, cover), needed, slot, "left_semi", hot_keys=list)
-        checked = lookup(undecided, scratch.save(widest(relevant)), slot, "left")
-        flagged = checked.filter(~holds((at >= F.col("_since")) | (at <= F.col("_until"))))
-        return {_COVER: cover, FLAGGED: store.stage(FLAGGED, flagged.select(*children.columns))}
+    def is_covered(rows: DataFrame, cover: scratch.Saved) -> DataFrame:
+        within = holds((at >= F.col("_since")) | (at <= F.col("_until")))
+        return lookup(rows, cover, slot, "left").withColumn("_covered", within).drop("_since", "_until")
+
+    def uncovered(rows: DataFrame, cover: scratch.Saved) -> DataFrame:
+        return is_covered(rows, cover).filter(~F.col("_covered")).drop("_covered")
+
+    def stage(batch: DataFrame) -> dict[str, Part]:
+        periods = {"periods": F.collect_set("_period")}
+        new_cover = scratch.save(cover_of(batch.filter(F.isnull("child"))), **periods)
+        cover = stage_batch(store, _COVER, new_cover.rows, widest, cluster_by="_period")
+
+        arrived = batch.filter(F.col("child").isNotNull()).select("child.*").withColumn("_period", period)
+        needed = scratch.save(arrived.select(*slot).distinct(), **periods)
+        known = store.read(_COVER, cover).filter(is_one_of("_period", needed.measures["periods"]))
+        flagged = uncovered(arrived, scratch.save(widest(lookup(known, needed, slot, "left_semi", hot_keys=list))))
+        if len(store.parts(_FLAGGED)) >= MAX_PARTS:
+            flagged = flagged.unionByName(uncovered(store[_FLAGGED], new_cover))
+        if not 0 < len(store.parts(_FLAGGED)) < MAX_PARTS:
+            whole = clustered(flagged.select(*arrived.columns), "_period")
+            return {_COVER: cover, _FLAGGED: store.stage(_FLAGGED, whole)}
+
+        stored = store.read(_FLAGGED, with_file=True)
+        nearby = stored.filter(is_one_of("_period", new_cover.measures["periods"]))
+        stale, their_rows = files_holding(stored, is_covered(nearby, new_cover).filter("_covered"))
+        flagged = clustered(flagged.unionByName(uncovered(their_rows, new_cover)), "_period")
+        return {_COVER: cover, _FLAGGED: store.stage_append(_FLAGGED, flagged, stale.rows)}
 
     child = F.struct(*children.columns).alias("child")
     both = union_all([children.select(key, time, child), parents.select(key, time)])

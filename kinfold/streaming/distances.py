@@ -7,46 +7,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kinfold import scratch
+from kinfold.functions.keys import hash_bucket, holds, is_one_of
 from kinfold.functions.rows import union_all
 from kinfold.graph.paths import travellable
 from kinfold.graph.traversal import LinkIndex, settle
 from kinfold.operators.joins import lookup
-from kinfold.sources.keyed import KeyedTable
-from kinfold.sources.store import TableState
+from kinfold.sources.keyed import KeyedTable, stage_batch
+from kinfold.sources.store import Part
 from kinfold.streaming.inbox import publish_each_batch
 
+N_BUCKETS = 4096
 _LINKS = "links"
+_BUCKET = "_bucket"
 
 
 def follow_distances(edges: DataFrame, source: object, distances: KeyedTable) -> DataStreamWriter:
     """Upsert each `node` whose `dist` from `source` a batch of edges lowers or makes finite.
 
     New links can only lower distances, so a batch starts from the ends of its own links and visits
-    only the nodes that gain. All links received are kept in the same store.
+    only the nodes that gain. All links received are kept in the same store. Links and distances lie
+    clustered by a hash bucket of their node, and each step reads only the buckets that it names.
     """
     store = distances.store
     name = F.lit(source).cast(edges.schema["src"].dataType)
     origin = store.spark.range(1, numPartitions=1).select(name.alias("node"), F.col("id").alias("dist"))
 
     def cheapest(links: DataFrame) -> DataFrame:
-        return links.groupBy("src", "dst").agg(F.min("cost").alias("cost"))
+        return links.groupBy("src", "dst", _BUCKET).agg(F.min("cost").alias("cost"))
 
-    def stage(batch: DataFrame) -> dict[str, TableState]:
-        links = store.stage_merge(_LINKS, batch, cheapest)
+    def stage(batch: DataFrame) -> dict[str, Part]:
+        links = stage_batch(store, _LINKS, _with_bucket(batch, "src"), cheapest, cluster_by=_BUCKET)
         # An outdated revision is a longer distance, which can neither win nor block an offer.
-        known = (distances.revisions() if distances.exists() else origin).toDF("known", "dist")
-        no_gain = (F.col("node") == F.col("known")) & (F.col("dist") <= F.col("value"))
+        known = distances.revisions() if distances.exists() else _with_bucket(origin, "node")
 
         def gains(followed: DataFrame) -> DataFrame:
             offer = F.min(F.col("value") + F.col("cost")).alias("value")
-            offers = followed.groupBy(F.col("dst").alias("node")).agg(offer)
-            return offers.join(known, no_gain, "left_anti")
+            offers = scratch.save(followed.groupBy(F.col("dst").alias("node")).agg(offer))
+            both = union_all([offers.rows, _rows_at(known, offers, "left_semi")]).groupBy("node")
+            best = both.agg(F.min("value").alias("value"), F.min("dist").alias("dist"))
+            return best.filter(~holds(F.col("dist") <= F.col("value"))).drop("dist")
 
-        starts = known.toDF("src", "value").join(batch.select("src").distinct(), "src", "left_semi")
-        first = gains(lookup(batch, scratch.save(starts), ["src"]))
-        with LinkIndex(store.read(_LINKS, links)) as index:
+        starts = _rows_at(known, scratch.save(batch.select(F.col("src").alias("node")).distinct()), "left_semi")
+        first = gains(lookup(batch, scratch.save(starts.toDF("src", "value")), ["src"]))
+        with _StoredLinks(store.read(_LINKS, links)) as index:
             lowered = settle(first, lambda nodes: gains(index.leap(nodes))).rows.toDF("node", "dist")
-        changed = lowered if distances.exists() else union_all([lowered, origin])
-        return {_LINKS: links, distances.name: distances.stage_upsert(changed)}
+        changed = _with_bucket(lowered if distances.exists() else union_all([lowered, origin]), "node")
+        return {_LINKS: links, distances.name: distances.stage_upsert(changed, cluster_by=_BUCKET)}
 
     return publish_each_batch(travellable(edges).select("src", "dst", "cost"), store, stage)
+
+
+class _StoredLinks(LinkIndex):
+    """Links that are followed where they lie, since laying out all of them would outweigh a batch."""
+
+    def follow(self, frontier: scratch.Saved) -> DataFrame:
+        return _rows_at(self.links.withColumnRenamed("src", "node"), frontier).withColumnRenamed("node", "src")
+
+
+def _with_bucket(rows: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn(_BUCKET, hash_bucket(F.col(key), N_BUCKETS))
+
+
+def _rows_at(stored: DataFrame, nodes: scratch.Saved, how: str = "inner") -> DataFrame:
+    """Join stored rows to some `node`s. As many nodes as there are buckets would name most of them."""
+    if nodes.n_rows < N_BUCKETS:
+        named = _with_bucket(nodes.rows, "node").select(_BUCKET).collect()
+        stored = stored.filter(is_one_of(_BUCKET, {bucket for (bucket,) in named}))
+    return lookup(stored.drop(_BUCKET), nodes, ["node"], how)

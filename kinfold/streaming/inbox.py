@@ -13,9 +13,16 @@ from kinfold import scratch
 from kinfold.files import OwnFolder, list_names
 from kinfold.session import side_by_side
 from kinfold.sources.keyed import KeyedTable
-from kinfold.sources.store import TableState, TableStore
+from kinfold.sources.store import Part, TableStore
 
 MAX_BYTES_PER_BATCH = 64 << 30
+# The streams drop nothing as late, so their state must be able to outgrow the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_inbox(
@@ -68,9 +75,13 @@ def for_each_batch(
     """Hand each batch to `apply` as an ordinary table that can be read any number of times.
 
     Saving the batch runs the stream's stateful steps exactly once, and lets `apply` work in the
-    caller's session, where adaptive execution is not switched off as it is for streams.
+    caller's session, where adaptive execution is not switched off as it is for streams. That session
+    gets the settings `STATE_ON_DISK`, unless its owner has chosen others.
     """
     spark = stream.sparkSession
+    for name, value in STATE_ON_DISK.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch.scope():
@@ -82,7 +93,7 @@ def for_each_batch(
 def publish_each_batch(
     stream: DataFrame,
     store: TableStore,
-    stage: Callable[[DataFrame], dict[str, TableState]],
+    stage: Callable[[DataFrame], dict[str, Part]],
     mode: str = "append",
 ) -> DataStreamWriter:
     """Publish what `stage` makes of each batch. A batch that is replayed after a crash is skipped.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from kinfold.functions.rows import union_all
 from kinfold.jobs.requests import apply_requests, file_requests
 from kinfold.jobs.run import Run
 from kinfold.operators.requests import check_cascade_requests
@@ -20,13 +21,19 @@ def serve_requests(
     """Apply each batch of requests as one run; batch n is the nth run after `first_run`.
 
     A redelivered request is ignored, and a replayed batch resumes its run. Links are followed in
-    the warehouse's source tables, so the rows removed don't depend on the order of arrival. Keep
-    those tables for as long as the stream runs, even once they are listed as superseded.
+    the warehouse's source tables as well as in the live ones: so the rows removed don't depend on the
+    order of arrival, and rows that were appended later leave with their parents. Keep the source for
+    as long as the stream runs, even once it is listed as superseded.
     """
-    source = first_run.warehouse.source
+    source, live = first_run.warehouse.source, first_run.live
+
+    def past_and_present(table: str) -> DataFrame:
+        has_changed = table in source and live.parts(table)
+        return union_all([live[table], source[table]]) if has_changed else live[table]
 
     def apply(checked: DataFrame, batch_id: int) -> None:
         run = first_run.following(batch_id)
-        apply_requests(run, relations, file_requests(run, checked).accepted, linked_in=source)
+        linked_in = {table: past_and_present(table) for table in live}
+        apply_requests(run, relations, file_requests(run, checked).accepted, linked_in)
 
     return for_each_batch(check_cascade_requests(requests, source).dropDuplicates(["requestid"]), apply)

@@ -5,13 +5,13 @@ from inspect import signature
 import pytest
 from hypothesis import is_hypothesis_test
 
-from kinfold import Catalogue, FolderSource, Relation, Warehouse, build_session
+from kinfold import Catalogue, FolderSource, Relation, Warehouse, build_session, scratch
 from kinfold.session import small_frame
 from tests.support import CHAIN, write_tables
 
 # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
 QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-READ_ONLY_FIXTURES = {"spark", "frame", "chain", "catalogue", "data_root", "small", "large"}
+READ_ONLY_FIXTURES = {"spark", "frame", "chain", "catalogue", "data_root", "small", "large", "tmp_path_factory"}
 _OUTCOME = pytest.StashKey()
 
 
@@ -28,16 +28,15 @@ def _is_read_only(item):
 
 
 def pytest_pyfunc_call(pyfuncitem):
-    """Runs a module's read-only tests together, since on so few rows each leaves most cores idle."""
+    """Runs all read-only tests together, since on so few rows each leaves most cores idle."""
     if not _is_read_only(pyfuncitem):
         return None
     if _OUTCOME not in pyfuncitem.stash:
         request = pyfuncitem.funcargs["request"]
         with ThreadPoolExecutor(6) as pool:
             for item in filter(_is_read_only, pyfuncitem.session.items):
-                if item.module is pyfuncitem.module:
-                    fixtures = {name: request.getfixturevalue(name) for name in _fixtures(item)}
-                    item.stash[_OUTCOME] = pool.submit(item.obj, **fixtures, **_parameters(item))
+                fixtures = {name: request.getfixturevalue(name) for name in _fixtures(item)}
+                item.stash[_OUTCOME] = pool.submit(item.obj, **fixtures, **_parameters(item))
     pyfuncitem.stash[_OUTCOME].result()
     return True
 
@@ -62,9 +61,22 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def small(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large(data_root):
+    """Large enough that sketches and samples no longer hold everything."""
+    return f"{data_root}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def frame(spark):
     """Builds a DataFrame from a schema and rows."""
@@ -96,6 +108,20 @@ def warehouse(chain, tmp_path):
     return Warehouse(chain, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def saved_sizes(monkeypatch):
+    """A list that gains the number of rows of every scratch table that is written."""
+    sizes, save = [], scratch.save
+
+    def save_and_count(*arguments, **measures):
+        saved = save(*arguments, **measures)
+        sizes.append(saved.n_rows)
+        return saved
+
+    monkeypatch.setattr(scratch, "save", save_and_count)
+    return sizes
+
+
 @pytest.fixture
 def configure(spark):
     """Changes a session setting until the test ends."""

@@ -87,8 +87,8 @@ def test_a_row_that_arrives_during_the_run_is_not_deleted_uncopied(
 ):
     archive, log = Archive(spark, str(tmp_path / "archive")), RunLog(spark, str(tmp_path / "log"))
 
-    def copy_and_then_insert(*arguments):
-        Archive.add_all(archive, *arguments)
+    def copy_and_then_insert(*arguments, **tags):
+        Archive.add_all(archive, *arguments, **tags)
         with database.transaction() as execute:
             execute("INSERT INTO details VALUES (10, 'late')")
 

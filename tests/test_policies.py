@@ -1,5 +1,4 @@
 import json
-from collections import Counter
 from datetime import date, datetime
 from itertools import accumulate
 
@@ -10,6 +9,7 @@ from kinfold import (
     Archive,
     Catalogue,
     FrameSource,
+    InvalidCall,
     Run,
     RunPaused,
     Seed,
@@ -41,11 +41,11 @@ def test_a_year_can_be_dropped_without_rewriting_the_others(catalogue, warehouse
     run = Run(warehouse, 1)
     policies.archive_aged(run, catalogue, "orders", "placed", date(2021, 1, 1), "year")
     assert bag(run.archive["details"].select("product", "year")) == {("a", 2019): 2, ("b", 2020): 1}
-    parts = run.archive.state("details").parts
-    upkeep.expire_partitions(run.archive, "year", below=2020)
+    parts = run.archive.parts("details")
+    assert upkeep.expire_partitions(run.archive, "year", below=2020) == {"orders": 1, "details": 2}
     assert sizes(run.archive) == {"orders": 1, "details": 1}
-    assert run.archive.state("details").parts == parts
-    assert all("year=2019" in path for path in run.archive.superseded())
+    assert run.archive.parts("details") == parts
+    assert ["year=2019" in path for path in run.archive.superseded()] == [True, True]
     assert restore_run(run) == {"orders": 1, "details": 1}
 
 
@@ -101,21 +101,21 @@ def test_an_extract_adds_parents_but_not_their_other_children(spark, chain, cata
     assert flags == {"customers": {(False,): 1}, "orders": {(True,): 1}, "details": {(True,): 2}}
 
 
-def test_documents_hold_whole_rows_and_an_oversized_one_is_split(chain, catalogue, tmp_path):
+def test_documents_hold_whole_rows_and_an_oversized_one_is_refused(chain, catalogue, tmp_path):
     job = chain, catalogue.relations, Seed("customers"), "customerid"
-    export.export_documents(*job, str(tmp_path / "whole"))
+    lines = export.export_documents(*job, str(tmp_path / "whole"), {"ids": ("orders", "orderid")})
     texts = "".join(path.read_text() for path in (tmp_path / "whole").glob("part-*"))
     whole = {line["customerid"]: line["document"] for line in map(json.loads, texts.splitlines())}
     assert whole[1]["customers"][0]["consents"] == {"mail": "yes", "calls": None}
     placed = "2021-01-01T00:00:00.000000"
     order = {"orderid": 12, "customerid": 2, "total": None, "placed": placed, "receipt": None}
     assert whole[2]["orders"] == [order]
+    assert [len(whole[1][table]) for table in ("customers", "orders", "details")] == [1, 2, 3]
+    assert lines.filter("customerid = 1").drop("document").collect() == [(1, 6, [10, 11])]
 
-    parts = export.export_documents(*job, str(tmp_path / "parts"), max_bytes=150)
-    pieces = [json.loads(row.document) for row in parts.filter("customerid = 1").collect()]
-    assert len(pieces) > 1
-    for table, rows in whole[1].items():
-        assert Counter(str(row) for piece in pieces for row in piece[table]) == Counter(map(str, rows))
+    with pytest.raises(InvalidCall, match="too many for a document"):
+        export.export_documents(*job, str(tmp_path / "refused"), max_bytes=150)
+    assert not (tmp_path / "refused").exists()
 
 
 def test_merging_again_changes_no_stored_row(spark, frame, tmp_path):
@@ -140,19 +140,41 @@ def test_a_compacted_archive_can_still_be_purged_and_restored(chain, catalogue,
         archive_cascade(Run(warehouse, run_id), catalogue, Seed.equals(chain, "details", "product", product))
     archive = warehouse.archive("archive")
     before = contents(archive)
-    upkeep.compact_archive(archive, "details", sort_by=["orderid"])
-    assert contents(archive) == before and len(archive.state("details").parts) == 1
+    assert upkeep.compact_archive(archive, "details", sort_by=["orderid"]) == (3, 1)
+    assert not list(archive.superseded())
+    assert contents(archive) == before and len(archive.parts("details")) == 1
     upkeep.purge_archive(archive, Seed.equals(archive, "details", "orderid", 12))
     restore_run(Run(warehouse, 1))
     assert archive["details"].collect() == [(11, "b", 2)]
 
 
+def test_upkeep_is_refused_while_a_run_is_paused(chain, catalogue, warehouse):
+    def pause(step, table):
+        raise RunPaused()
+
+    seed = Seed.equals(chain, "customers", "customernumber", 181)
+    with pytest.raises(RunPaused):
+        archive_cascade(Run(warehouse, 1, on_step=pause), catalogue, seed)
+    archive = Archive(warehouse.spark, warehouse.archive("archive").root)
+    for job in (
+        lambda: upkeep.compact_archive(archive, "details"),
+        lambda: upkeep.purge_archive(archive, Seed("details")),
+        lambda: upkeep.expire_partitions(archive, "year", below=2020),
+        lambda: upkeep.merge_into_archive(archive, "details", chain["details"], 2, "orderid", [], []),
+    ):
+        with pytest.raises(InvalidCall, match="run 1 has not finished"):
+            job()
+    archive_cascade(Run(warehouse, 1), catalogue, seed)
+    upkeep.compact_archive(archive, "details")
+    assert archive["details"].count() == 3
+
+
 def test_purged_rows_stay_purged_when_another_run_is_removed(spark, frame, tmp_path):
     archive = Archive(spark, str(tmp_path))
     archive.put("t", frame("id int, run_id bigint", (1, 1), (2, 2)))
     archive.add("t", frame("id int", (3,), (4,)), 3)
     upkeep.purge_archive(archive, Seed.equals(archive, "t", "id", 3))
-    assert len(archive.superseded()) == 1
+    assert len(list(archive.superseded())) == 1
     archive.remove_run(1, ["t"])
     assert sorted(archive["t"].collect()) == [(2, 2), (4, 3)]
 

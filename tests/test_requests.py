@@ -5,13 +5,16 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from kinfold import FrameSource, Relation, Run, Warehouse
-from kinfold.jobs.requests import apply_requests, apply_table_requests, file_requests
+from kinfold import FrameSource, InvalidCall, Relation, Run, Seed, Warehouse, restore_run
+from kinfold.functions.names import stored_name
+from kinfold.jobs.requests import apply_requests, apply_structured_requests, apply_table_requests, file_requests
+from kinfold.jobs.upkeep import purge_archive
 from kinfold.operators.queue import request_overlap, rows_per_request
 from kinfold.operators.requests import (
     MAX_TEXT_LENGTH,
     REQUEST_SCHEMA,
     check_cascade_requests,
+    check_structured_requests,
     check_table_requests,
 )
 from tests.support import bag, cascade_request, sizes
@@ -115,8 +118,17 @@ def test_overlapping_requests_move_a_row_once_and_archive_wins(queue, chain, cat
         outcomes = apply_requests(run, catalogue.relations, accepted)
     moved = {table: outcome[1:] for table, outcome in outcomes.items()}
     assert moved == {"customers": (0, 1), "orders": (1, 1), "details": (2, 1)}
-    assert run.archive.read("details", division={"archive_schema": odd_schema}).count() == 2
     assert sizes(run.live) == {"customers": 3, "orders": 3, "details": 2}
+    requested = warehouse.archive(stored_name(odd_schema))
+    assert bag(requested["details"]) == {(10, "a", odd_schema, 1): 2}
+
+    with pytest.raises(InvalidCall):
+        file_requests(run, check_cascade_requests(queue(cascade_request()), chain))
+    with pytest.raises(InvalidCall):
+        apply_requests(run, catalogue.relations, accepted.filter("requestid > 0"))
+
+    purge_archive(requested, Seed("details"))
+    assert restore_run(Run(warehouse, 1, stored_name(odd_schema))) == {"orders": 1}
 
 
 def test_a_table_request_moves_only_its_target(queue, chain, catalogue, warehouse):
@@ -128,10 +140,70 @@ def test_a_table_request_moves_only_its_target(queue, chain, catalogue, warehous
     run = Run(warehouse, 1, read_back=True)
     accepted = file_requests(run, check_table_requests(requests, chain, catalogue.relations)).accepted
     report = apply_table_requests(run, catalogue.relations, accepted)
-    counts = report.select("requestid", "n_selected", "n_moved")
+    counts = report.select("requestid", "n_selected", "n_taken")
     assert sorted(counts.collect()) == [(0, 3, 3), (1, 3, 0), (2, 1, 1)]
-    assert bag(run.archive["details"].select("archive_name")) == {("cold.first",): 3}
+    assert sizes(warehouse.archive("cold")) == {"first": 3, "old": 1}
     assert sizes(run.live) == {"customers": 4, "orders": 4, "details": 2}
+    assert restore_run(Run(Warehouse(chain, warehouse.root), 1, "cold")) == {"details": 3, "orders": 1}
+
+
+def hop(left, right, left_keys, right_keys=None):
+    return {"lefttable": left, "leftkeys": left_keys, "righttable": right, "rightkeys": right_keys or left_keys}
+
+
+def structured_request(hops, target="b", **fields):
+    source = {
+        "sourceschema": "North",
+        "masterkeydetails": {"keytable": "a", "keycolumn": "id", "keyvalue": 1},
+        "archtabledetails": {"tablename": target},
+        "tablerelationpath": hops,
+    }
+    return "table", json.dumps(source | fields), json.dumps({"schema": "cold", "tablename": f"old_{target}"})
+
+
+@pytest.fixture
+def pairs(spark, frame):
+    schema = "id bigint, x int, y int, note string"
+    a = frame(schema, (1, 1, 1, ""), (1, 2, 2, ""), (2, 7, 2, ""), (3, 9, 9, ""))
+    b = frame(schema, (5, 1, 1, ""), (5, 1, 1, ""), (6, 1, 2, ""), (7, None, 1, ""))
+    return FrameSource(spark, {"a": a, "b": b})
+
+
+def test_a_structured_request_gets_its_first_fault(queue, pairs):
+    cases = [
+        ("valid", structured_request([hop("A", "b", ["X", "y"])])),
+        ("valid", structured_request(None, "a")),
+        ("valid", (*structured_request([], "a", operation="delete")[:2], "{}")),
+        ("missing_field", (*structured_request([], "a")[:2], "{}")),
+        ("bad_json", ("table", "{", "{}")),
+        ("bad_operation", structured_request([], "a", operation="drop")),
+        ("unknown_schema", structured_request([], "a", sourceschema="west")),
+        ("unequal_keys", structured_request([hop("a", "b", ["x", "y"], ["x"])])),
+        ("unequal_keys", structured_request([hop("a", "b", [])])),
+        ("unknown_key", structured_request([hop("a", "b", ["x OR 1=1"])])),
+        ("unknown_key", structured_request([hop("a", "b", ["x"], ["note"])])),
+        ("unknown_key", structured_request([hop("a", "c", ["x"])], "c")),
+        ("bad_path", structured_request([hop("b", "a", ["x"])])),
+        ("bad_path", structured_request([])),
+        ("bad_path", structured_request(" AND a.x=b.x")),
+    ]
+    checked = check_structured_requests(queue(*(request for _, request in cases)), {"north": pairs})
+    assert [row.status for row in checked.orderBy("requestid").collect()] == [s for s, _ in cases]
+
+
+def test_structured_requests_work_each_in_its_own_schema(queue, pairs, tmp_path):
+    north = Warehouse(pairs, str(tmp_path / "north"))
+    runs = {"north": Run(north, 1), "south": Run(Warehouse(pairs, str(tmp_path / "south"), north), 2)}
+    requests = queue(
+        structured_request([hop("a", "b", ["x"])], operation="delete"),
+        structured_request([hop("a", "b", ["x", "y"])]),
+        structured_request([hop("a", "b", ["x"]), hop("b", "a", ["y"])], "a", sourceschema="south"),
+    )
+    checked = check_structured_requests(requests, dict.fromkeys(runs, pairs))
+    report = apply_structured_requests(runs, file_requests(runs["north"], checked).accepted)
+    assert sorted(report.collect()) == [(0, 3, 1), (1, 2, 2), (2, 3, 3)]
+    assert [sizes(run.live) for run in runs.values()] == [{"a": 4, "b": 1}, {"a": 1, "b": 4}]
+    assert sizes(north.archive("cold")) == {"old_a": 3, "old_b": 2}
 
 
 def test_a_queue_without_valid_requests_changes_nothing(queue, chain, catalogue, warehouse):

@@ -1,5 +1,4 @@
 from collections import Counter
-from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinfold import (
+    Catalogue,
     FolderSource,
+    FrameSource,
     InvalidCall,
+    Layout,
+    Relation,
     Run,
     RunPaused,
     Seed,
@@ -19,10 +22,7 @@ from kinfold import (
     archive_table,
     restore_run,
 )
-from kinfold.jobs.moves import Move
 from kinfold.jobs.restore import restore_conflicts
-from kinfold.jobs.splits import Split
-from kinfold.plans.routes import Routes
 from tests.support import CHAIN, bag, contents, sizes, write_tables
 
 CALL = ("customers", "customernumber", "181")
@@ -87,13 +87,13 @@ def test_delete_keeps_no_copy_and_warns_of_tables_without_a_route(catalogue, war
     outcomes = archive_schema(warehouse, catalogue, "delete", "orders", "orderid", 10, "vault", run_id=1)
     assert {table: outcome.n_deleted for table, outcome in outcomes.items()} == {"details": 2, "orders": 1}
     assert sizes(warehouse.live) == {"customers": 4, "orders": 4, "details": 3}
-    assert not warehouse.archive("vault") and warehouse.live.state("customers").on_base
+    assert not warehouse.archive("vault") and warehouse.live.reads_base("customers")
     assert events(warehouse) == {"no_path": 1, "deleted": 2, "finished": 1}
 
 
 def test_a_seed_that_matches_nothing_rewrites_nothing(chain, catalogue, warehouse):
     archive_schema(warehouse, catalogue, None, "customers", "name", "nobody", "vault", run_id=1)
-    assert all(warehouse.live.state(table).on_base for table in chain)
+    assert all(warehouse.live.reads_base(table) for table in chain)
     assert warehouse.archive("vault")["orders"].columns == [*chain["orders"].columns, "run_id"]
 
 
@@ -154,7 +154,7 @@ def test_a_failed_move_is_withdrawn_and_logged_and_can_be_retried(chain, catalog
         archive_table(Run(warehouse, 1, on_step=fault), *move)
     after = reopened(warehouse)
     assert contents(after.live) == contents(chain) and sizes(after.archive("archive")) == {"old_details": 0}
-    assert not after.superseded()
+    assert not list(after.superseded())
     assert "disk full" in after.log.read().first().message
 
     assert archive_table(Run(after, 1), *move).n_archived == 3
@@ -163,14 +163,17 @@ def test_a_failed_move_is_withdrawn_and_logged_and_can_be_retried(chain, catalog
 
 
 @pytest.mark.parametrize("fault", ["lose", "alter"])
-def test_a_faulty_split_is_never_published(chain, warehouse, fault):
-    rows, is_a = chain["details"], F.col("product") == "a"
-    split = Split(rows, retained=rows.filter(~is_a), archived=rows.filter(is_a))
-    broken = split.retained.dropna() if fault == "lose" else split.retained.fillna(0)
-    move = Move(Routes((), {"details": 0}), {"details": replace(split, retained=broken)})
+def test_a_faulty_split_is_never_published(chain, catalogue, warehouse, fault, monkeypatch):
+    write = Layout.write
+
+    def write_badly(layout, rows, path, first_by=()):
+        broken = rows.dropna() if fault == "lose" else rows.fillna(0)
+        write(layout, broken if first_by else rows, path, first_by)
+
+    monkeypatch.setattr(Layout, "write", write_badly)
     run = Run(warehouse, 1, read_back=fault == "alter")
     with pytest.raises(VerificationError):
-        run.execute("a faulty move", lambda: move)
+        archive_cascade(run, catalogue, Seed.equals(chain, "details", "product", "a"))
     assert not run.is_published() and sizes(run.archive) == {"details": 0}
 
 
@@ -187,9 +190,42 @@ def test_only_files_with_selected_rows_are_rewritten(spark, catalogue, tmp_path,
     assert Counter(Path(path).parent.name for path in warehouse.superseded()) == MOVED
     archive_schema(warehouse, catalogue, operation, "customers", "name", "Lee", "vault", run_id=2)
     assert sizes(warehouse.live) == {**LEFT, "customers": 2}
-    assert len(warehouse.superseded()) == sum(MOVED.values()) + 1
+    assert len(list(warehouse.superseded())) == sum(MOVED.values()) + 1
     assert sizes(source) == {"customers": 4, "orders": 5, "details": 5}
 
     (tmp_path / "alias").symlink_to(tmp_path / "in put")
     with pytest.raises(InvalidCall):
-        Warehouse(FolderSource(spark, str(tmp_path / "alias")), warehouse.root)
+        Warehouse(FolderSource(spark, str(tmp_path / "alias")), warehouse.root).live["orders"]
+
+
+def test_successive_runs_spare_unaffected_files_and_the_pointer_does_not_grow(spark, tmp_path):
+    write_tables(tmp_path / "in" / "t", {f"f{n}": ("id int", [(n,), (100 + n,)]) for n in range(8)})
+    warehouse = Warehouse(FolderSource(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    for run_id in range(4):
+        archive_cascade(Run(warehouse, run_id), Catalogue([]), Seed.equals(warehouse.live, "t", "id", run_id))
+    assert [part.n_rows for part in warehouse.live.parts("t")] == [1] * 4
+    assert sorted(Path(path).stem for path in warehouse.superseded()) == ["f0", "f1", "f2", "f3"]
+    assert reopened(warehouse).live["t"].count() == 12
+    for store in ("live", "archives/archive"):
+        pointers = sorted((tmp_path / "out" / store / "_pointers").glob("0*"))
+        assert pointers[-1].stat().st_size == pointers[1].stat().st_size
+
+
+def test_a_table_is_joined_to_its_keys_once(spark, no_broadcast, tmp_path):
+    rows_seen = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: rows_seen.add(1) or key, "bigint")
+    tables = {"parents": spark.range(1000), "children": spark.range(1000).withColumn("payload", counted("id"))}
+    run = Run(Warehouse(FrameSource(spark, tables), str(tmp_path)), 1, read_back=True)
+    catalogue = Catalogue([Relation.on("parents", "children", "id")])
+    assert archive_cascade(run, catalogue, Seed("parents", F.col("id") < 500))["children"].n_archived == 500
+    assert rows_seen.value == 1000
+
+
+def test_a_run_id_cannot_be_used_for_another_list(frame, chain, catalogue, warehouse):
+    def delete(*numbers):
+        listed = Seed.among(chain, "customers", frame("customernumber bigint", *zip(numbers)))
+        return archive_cascade(Run(warehouse, 1), catalogue, listed, operation="delete")
+
+    assert delete(181) == delete(181, 181, None)
+    with pytest.raises(InvalidCall):
+        delete(182)

@@ -1,11 +1,14 @@
 """The shape of the plans: what is pushed down, broadcast and salted."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from kinfold import FolderSource, Relation, Seed, cascade, impact_report, scratch
+from kinfold.graph.paths import shortest_paths
+from kinfold.graph.structure import graph_levels
 from kinfold.graph.traversal import LinkIndex
 from kinfold.operators.joins import find_hot_keys, lookup
 from tests.support import bag, plan_of
@@ -91,3 +94,25 @@ def test_a_hub_node_is_spread_and_links_are_not_shuffled_again(
 def test_lists_and_structs_can_be_salted_keys(skewed, no_broadcast):
     rows = skewed.select(F.array(F.struct(F.coalesce("key", F.lit(0)).alias("id"))).alias("key"))
     assert lookup(rows, scratch.save(rows.distinct()), ["key"]).count() == N_ROWS
+
+
+def test_a_key_set_that_is_small_only_on_disk_is_not_broadcast(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4m")
+    tags = F.array_repeat(F.struct(F.lit("the same long tag").alias("hub")), 32)
+    keys = scratch.save(spark.range(20_000).withColumn("tags", tags))
+    assert sum(file.stat().st_size for file in Path(keys.folder.path).iterdir()) < 1 << 19 < 1 << 24 < keys.n_bytes
+    assert "Broadcast" not in plan_of(lookup(spark.range(10**7), keys, ["id"], hot_keys=list), capsys)
+
+
+def test_a_hot_key_that_lies_in_one_partition_is_spread_too(spark, frame, no_broadcast, fixed_partitions):
+    gathered = spark.range(N_ROWS, numPartitions=1).withColumn("key", F.lit(7))
+    assert largest_share(lookup(gathered, scratch.save(frame("key int", (7,))), ["key"], spread_by=["id"])) < 0.55
+
+
+@pytest.mark.parametrize("job", [lambda edges: shortest_paths(edges, 0), lambda edges: graph_levels(edges).rows])
+def test_a_small_frontier_does_not_rewrite_the_nodes_that_are_done(spark, frame, saved_sizes, job):
+    size = 2000
+    star = spark.range(1, size).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst"))
+    tail = frame("src bigint, dst bigint", *((n, n + 1) for n in range(size - 1, size + 5)))
+    assert job(star.union(tail).withColumn("cost", F.lit(1))).count() == size + 6
+    assert sum(saved_sizes) < 3.1 * size

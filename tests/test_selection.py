@@ -169,6 +169,33 @@ def test_seeds_that_share_a_hot_key_are_not_paired_with_its_dependants(spark):
     assert reach.labelled("c").agg(F.max(F.size(LABEL))).first()[0] == 1
 
 
+def test_keys_with_many_rows_do_not_copy_the_hub_that_reaches_them(spark, saved_sizes):
+    size, rows_per_key = 300, 33
+    tables = {
+        "a": spark.range(size).withColumn("shared", F.lit(0)),
+        "b": spark.range(size * rows_per_key).select((F.col("id") % size).alias("id"), F.lit(0).alias("shared")),
+        "c": spark.range(size),
+    }
+    relations = [Relation.on("a", "b", "shared"), Relation.on("b", "c", "id")]
+    counts = footprints(tables, relations, "a", "id")
+    assert counts.groupBy("a", "b", "c").count().collect() == [(1, size * rows_per_key, size, size)]
+    assert sum(saved_sizes) < 2 * size * rows_per_key
+
+
+def test_a_large_hub_is_not_paired_with_the_small_hubs_that_it_meets(spark, saved_sizes):
+    size, group = 3000, 5
+    tables = {
+        "a": spark.range(size).select("id", F.lit(0).alias("shared"), F.floor(F.col("id") / group).alias("team")),
+        "b": spark.range(size // group).select("id", F.lit(0).alias("shared"), F.col("id").alias("team")),
+        "c": spark.range(size // group),
+    }
+    relations = [Relation.on("a", "b", "shared"), Relation.on("a", "b", "team"), Relation.on("b", "c", "id")]
+    reach = Attribution(tables, Routes.from_master(relations, "a"), [Seed("a", label=F.col("id"))], max_tags=4)
+    counts = reach.footprints().groupBy("a", "b", "c").count()
+    assert counts.collect() == [(1, size // group, size // group, size)]
+    assert sum(saved_sizes) < 8 * size
+
+
 def test_an_explanation_prefers_few_hops_and_covers_null_keys(frame):
     tables = {
         "a": frame("id int", (1,), (2,)),

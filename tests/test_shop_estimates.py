@@ -26,17 +26,6 @@ from kinfold.shop import (
 from tests.support import run_sql
 
 
-@pytest.fixture(scope="module")
-def small(data_root):
-    return f"{data_root}/sf0.01"
-
-
-@pytest.fixture(scope="module")
-def large(data_root):
-    """Large enough that sketches and samples no longer hold everything."""
-    return f"{data_root}/sf0.1"
-
-
 def keyed(rows, width=1):
     result = {(row[0] if width == 1 else tuple(row[:width])): tuple(row[width:]) for row in rows}
     assert len(result) == len(rows)

@@ -54,7 +54,7 @@ def test_staged_rows_are_invisible_and_earlier_versions_stay_readable(spark, fra
     store.publish({"t": staged}, "second", {"why": "test"})
     reopened = TableStore(spark, store.root)
     assert reopened["t"].collect() == [(2,)] and first.collect() == [(1,)]
-    assert reopened.note("second") == {"why": "test"} and len(reopened.superseded()) == 1
+    assert reopened.note("second") == {"why": "test"} and len(list(reopened.superseded())) == 1
 
 
 def test_the_second_of_two_writers_is_refused(spark, frame, store):
@@ -63,7 +63,7 @@ def test_the_second_of_two_writers_is_refused(spark, frame, store):
     with pytest.raises(ConcurrentWriteError):
         rival.put("t", frame("a int", (2,)))
     rival.discard_staged()
-    assert rival["t"].collect() == [(1,)] and not rival.superseded()
+    assert rival["t"].collect() == [(1,)] and not list(rival.superseded())
 
 
 def test_divisions_keep_odd_text_and_are_pruned(frame, store, tmp_path, capsys):
@@ -111,7 +111,7 @@ def test_removing_a_run_also_rewrites_the_folders_that_it_shares(frame, archive)
     archive.add("t", frame("a int", (4,)), 3)
     archive.add("t", frame("a int", (5,)), 4)
     archive.remove_run(3, ["t"])
-    assert len(archive.superseded()) == 1
+    assert len(list(archive.superseded())) == 1
     archive.remove_run(1, ["t"])
     assert set(bag(archive["t"])) == {(2, 2), (3, None), (5, 4)}
 
@@ -121,7 +121,7 @@ def test_upserts_keep_the_newest_row_and_are_compacted(frame, store):
     for rows in ([(1, "a"), (2, "b")], [(1, None)], [(3, "c")], [(2, "d")]):
         store.publish({"t": table.stage_upsert(frame("key int, value string", *rows))})
     assert sorted(table.read().collect()) == [(1, None), (2, "d"), (3, "c")]
-    assert len(store.state("t").parts) == 2
+    assert len(store.parts("t")) == 2
 
 
 def test_logging_again_adds_nothing(spark, tmp_path):

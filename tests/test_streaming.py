@@ -46,6 +46,7 @@ def test_run_status_counts_a_redelivered_message_once(deliver, store):
     copied = (2, 1, NOON, "copied table=t rows=5 ms=1")
     deliver(job, (MESSAGES, copied, (3, 1, None, "failed code=7 x"), (4, None, NOON, "finished")))
     assert status.read().collect() == [(1, 2, NOON, NOON, None, 5, 0, "failed")]
+    assert "RocksDB" in store.spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     long_ago = datetime(2019, 1, 1)
     deliver(job, (MESSAGES, copied, (1, 1, long_ago, "started master=m"), (5, 1, NOON, "finished")))
     assert status.read().collect() == [(1, 4, long_ago, NOON, "m", 5, 0, "finished")]
@@ -84,10 +85,10 @@ def test_a_parent_lifts_flags_within_exactly_one_day_however_late(deliver, store
     inside = [(1, NOON - day), (1, NOON + day), (1, NOON), (1, None), (None, NOON)]
     outside = [(1, NOON - day - tick), (1, NOON + day + tick), (2, NOON)]
     deliver(job, (schema, *inside, *outside), (schema, (2, None)))
-    assert store[children.FLAGGED].count() == 6
+    assert children.flagged_children(store).count() == 6
     deliver(job, (schema,), (schema, (1, NOON), (1, NOON)))
     deliver(job, (schema, *inside, *outside), (schema,))
-    assert bag(store[children.FLAGGED]) == dict.fromkeys(outside, 2)
+    assert bag(children.flagged_children(store)) == dict.fromkeys(outside, 2)
 
 
 def test_a_batch_that_is_replayed_after_a_crash_is_not_applied_twice(deliver, store, monkeypatch):
@@ -103,7 +104,7 @@ def test_a_batch_that_is_replayed_after_a_crash_is_not_applied_twice(deliver, st
         patch.setattr(store, "publish", publish_and_crash)
         deliver(job, (schema, (1, NOON)), (schema,))
     deliver(job, (schema, (2, NOON)), (schema,))
-    assert bag(store[children.FLAGGED]) == {(1, NOON): 1, (2, NOON): 1}
+    assert bag(children.flagged_children(store)) == {(1, NOON): 1, (2, NOON): 1}
 
 
 def test_distances_are_right_after_every_batch(deliver, store):
@@ -128,5 +129,39 @@ def test_requests_reach_rows_whose_parents_have_already_left(deliver, frame, cat
     deliver(job, (REQUEST_SCHEMA, delete, (2, None, "schema", "{", None)))
     deliver(job, (REQUEST_SCHEMA, delete, (3, None, *cascade_request())))
     assert sizes(warehouse.live) == {"customers": 2, "orders": 2, "details": 1}
-    assert sizes(warehouse.archive("archive")) == {"customers": 1, "orders": 1, "details": 3}
+    assert sizes(warehouse.archive("cold")) == {"customers": 1, "orders": 1, "details": 3}
     assert sizes(warehouse.records) == {"accepted_requests": 2, "quarantined_requests": 1}
+
+
+def test_requests_leave_no_orphan_among_appended_rows(deliver, frame, catalogue, warehouse):
+    live = warehouse.live
+    new = {"orders": frame("orderid bigint, customerid bigint", (77, 1)), "details": frame("orderid bigint", (77,))}
+    live.publish({table: live.stage_append(table, rows) for table, rows in new.items()})
+    request = REQUEST_SCHEMA, (1, None, *cascade_request())
+    deliver(lambda requests: serve_requests(requests, Run(warehouse, 1), catalogue.relations), request)
+    assert set(bag(live["details"])) == {(12, "c"), (None, "d")}
+
+
+def test_a_small_batch_of_arrivals_rewrites_no_unaffected_flags(deliver, store):
+    def job(lines, orders):
+        return children.watch_orphans(lines, orders, "id", "at", store)
+
+    schema, later = "id int, at timestamp_ntz", NOON + timedelta(days=30)
+    deliver(job, (schema, *((n, NOON) for n in range(500))), (schema,))
+    deliver(job, (schema, (1, later), (2, later)), (schema,))
+    deliver(job, (schema,), (schema, (1, later)))
+    assert [part.n_rows for part in store.parts("flagged")] == [500, 2, 1]
+    assert children.flagged_children(store).count() == 501
+
+
+def test_a_small_batch_of_links_writes_only_what_it_changes(deliver, store, saved_sizes):
+    distances = KeyedTable(store, "distances", ["node"])
+
+    def job(edges):
+        return follow_distances(edges, "a", distances)
+
+    deliver(job, (EDGES, *(("a", f"n{n}", 5) for n in range(500))))
+    saved_sizes.clear()
+    deliver(job, (EDGES, ("n1", "new", 1)))
+    assert max(saved_sizes) == 1
+    assert [part.n_rows for part in store.parts("distances")] == [501, 1]
