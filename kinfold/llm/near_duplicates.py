@@ -2,7 +2,8 @@
 
 Equal bags are folded into one first. BagMinHash bands then put similar bags into buckets. A bucket
 is never expanded into its pairs: its most central member is compared with the others, which links
-most groups at once, and only members that might still add a link stay for further pivots.
+most groups at once, and only members that might still add a link are then compared among
+themselves, in tiles.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,10 +22,11 @@ from kinfold import scratch
 from kinfold.graph.structure import components
 from kinfold.llm.bag_minhash import Bags, band_keys
 from kinfold.llm.batches import annotate
+from kinfold.llm.tiles import links_within, spanning_forest
 from kinfold.operators.joins import find_hot_keys, lookup
 from kinfold.scratch import Saved
 
-PIVOT_GROWTH = 16
+SMALL_BUCKET = 32
 # Keeps rounding from discarding a pair whose similarity is exactly the threshold.
 SLACK = 1e-9
 
@@ -82,73 +85,47 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _link_bags(docs: DataFrame, bags: DataFrame, similarity: Similarity) -> Saved:
-    """The `group` of each `doc_id` that has a link.
-
-    Each pass compares the pivots of a bucket with all its members of other groups, and then retires
-    them. It ends when no bucket holds two groups that could be linked, so no link that would join
-    two groups is left untried.
-    """
-    members = _bucket_members(bags)
-    candidates = scratch.save(members.rows.select("doc_id").distinct())
-    texts = scratch.save(lookup(docs, candidates, ["doc_id"], "left_semi").distinct())
-    links: list[Saved] = []
-    while True:
-        pivots = _pivots(members.rows, PIVOT_GROWTH ** len(links))
-        facing = lookup(members.rows, pivots, ["bucket"], spread_by=["doc_id"])
-        links.append(scratch.save(_verified(_pairs(facing, similarity), texts, similarity)))
-        groups = _connected(links, similarity)
-
-        waiting = facing.filter(~F.array_contains("pivots.doc_id", F.col("doc_id"))).drop("pivots", "group")
-        waiting = waiting.join(groups.rows, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-        members = _still_open(scratch.save(waiting), similarity)
-        if members.n_rows and len(links) == 1:
-            members = _still_open(_with_shareable(members.rows, texts.rows, similarity), similarity)
-        if not members.n_rows:
-            texts.discard()
-            return groups
+    """The `group` of each `doc_id` that has a link. No pair that could join two groups is left untried."""
+    members = _bucket_members(bags).rows
+    candidates = scratch.save(members.select("doc_id").distinct())
+    texts = scratch.save(lookup(docs.dropna(), candidates, ["doc_id"], "left_semi", hot_keys=list).distinct())
+
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("n_neighbours", "doc_id", "size")).alias("pivot"))
+    others = lookup(members, scratch.save(pivots), ["bucket"], spread_by=["doc_id"])
+    others = scratch.save(others.filter(F.col("doc_id") != F.col("pivot.doc_id"))).rows
+    pairs = others.filter(_may_reach(F.least("size", "pivot.size"), F.greatest("size", "pivot.size"), similarity))
+    pairs = scratch.save(pairs.select("doc_id", F.col("pivot.doc_id").alias("pivot_id")).distinct())
+    groups = _connected(_verified(pairs.rows, texts, similarity), similarity)
+
+    others = others.join(groups.rows, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    unsettled = _in_mixed_buckets(others.select("bucket", "doc_id", "size", "group"))
+    if unsettled.n_rows:
+        listed = _list_shingles(texts.rows.join(unsettled.rows.select("doc_id", "group").distinct(), "doc_id"), similarity)
+        unsettled = _in_mixed_buckets(_with_enough_in_common(unsettled.rows, listed.rows, similarity))
+        if unsettled.n_rows:
+            links = links_within(_crowds(unsettled.rows, similarity), listed.rows, similarity.threshold)
+            groups = _connected(links.union(groups.rows), similarity)
+        listed.discard()
+    texts.discard()
+    return groups
 
 
 def _bucket_members(bags: DataFrame) -> Saved:
     """The members of all buckets that have several.
 
     `n_neighbours` adds up the sizes of a member's buckets; it is highest for the text of which the
-    others are variants. `shareable` bounds the shingles that it can have in common with another group.
+    others are variants.
     """
     entries = bags.select("doc_id", "size", F.explode("buckets").alias("bucket"))
     shared = scratch.save(entries.groupBy("bucket").count().filter(F.col("count") > 1))
     n_neighbours = F.sum("count").over(Window.partitionBy("doc_id")).alias("n_neighbours")
-    group, shareable = F.col("doc_id").alias("group"), F.col("size").alias("shareable")
-    return scratch.save(
-        lookup(entries, shared, ["bucket"]).select("bucket", "doc_id", "size", n_neighbours, group, shareable)
-    )
-
-
-def _pivots(members: DataFrame, count: int) -> Saved:
-    """The `count` most central members of each bucket. Spark applies that limit before it shuffles."""
-    centrality = Window.partitionBy("bucket").orderBy(F.desc("n_neighbours"), "doc_id")
-    central = members.withColumn("place", F.row_number().over(centrality)).filter(F.col("place") <= count)
-    pivots = F.collect_list(F.struct("doc_id", "group", "size", "shareable"))
-    return scratch.save(central.groupBy("bucket").agg(pivots.alias("pivots")))
+    return scratch.save(lookup(entries, shared, ["bucket"]).select("bucket", "doc_id", "size", n_neighbours))
 
 
 def _may_reach(overlap: Column, union: Column, similarity: Similarity) -> Column:
     return overlap >= (similarity.threshold - SLACK) * union
 
 
-def _pairs(facing: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member with those of its `pivots` that are of another group and might be similar enough."""
-
-    def is_worth_comparing(pivot: Column) -> Column:
-        overlap = F.least(pivot["shareable"], F.col("shareable"))
-        fits = _may_reach(overlap, pivot["size"] + F.col("size") - overlap, similarity)
-        is_mirrored = F.col("is_pivot") & (pivot["doc_id"] > F.col("doc_id"))
-        return (pivot["group"] != F.col("group")) & fits & ~is_mirrored
-
-    facing = facing.withColumn("is_pivot", F.array_contains("pivots.doc_id", F.col("doc_id")))
-    pivot_id = F.explode(F.filter("pivots", is_worth_comparing)["doc_id"]).alias("pivot_id")
-    return scratch.save(facing.select("doc_id", pivot_id).distinct()).rows
-
-
 def _verified(pairs: DataFrame, texts: Saved, similarity: Similarity) -> DataFrame:
     """The pairs, as `src` and `dst`, whose exact similarity reaches the threshold."""
 
@@ -158,10 +135,9 @@ def _verified(pairs: DataFrame, texts: Saved, similarity: Similarity) -> DataFra
         bags = Bags(list(numbers), similarity.shingle_words)
         return ([bags.similarity(numbers[a], numbers[b]) for a, b in zip(halves[::2], halves[1::2])],)
 
-    own_texts = texts.rows.dropna()
-    pivot_texts = texts.view(own_texts.toDF("pivot_id", "pivot_text"))
+    pivot_texts = texts.view(texts.rows.toDF("pivot_id", "pivot_text"))
     hot_pivots = partial(find_hot_keys, pairs, ["pivot_id"])
-    both = pairs.join(own_texts, "doc_id")
+    both = pairs.join(texts.rows, "doc_id")
     both = lookup(both, pivot_texts, ["pivot_id"], hot_keys=hot_pivots, spread_by=["doc_id"])
     # The two texts travel as one value, so that a batch is bounded by the bytes of both.
     both = both.select(
@@ -174,65 +150,59 @@ def _verified(pairs: DataFrame, texts: Saved, similarity: Similarity) -> DataFra
     return compared.filter(F.col("similarity") >= similarity.threshold).select("src", "dst")
 
 
-def _still_open(members: Saved, similarity: Similarity) -> Saved:
-    """The members whose bucket has another group, and a member that they might be similar to."""
-    if not members.n_rows:
-        return members
-    summary = members.rows.groupBy("bucket").agg(
-        (F.min("group") < F.max("group")).alias("mixed"),
-        F.min(F.col("size") - F.col("shareable")).alias("least_private"),
+def _in_mixed_buckets(members: DataFrame) -> Saved:
+    """The members whose bucket holds more than one group, with its `n_members` and its `first` id."""
+    members = scratch.save(members.select("bucket", "doc_id", "size", "group")).rows
+    summary = members.groupBy("bucket").agg(
+        (F.min("group") < F.max("group")).alias("mixed"), F.count("*").alias("n_members"), F.min("doc_id").alias("first")
     )
-    mixed = lookup(members.rows, scratch.save(summary.filter("mixed").drop("mixed")), ["bucket"])
-    hopeful = _may_reach(F.col("shareable"), F.col("size") + F.col("least_private"), similarity)
-    return scratch.save(mixed.filter(hopeful).drop("least_private"))
-
+    mixed = scratch.save(summary.filter("mixed").drop("mixed"))
+    return scratch.save(lookup(members, mixed, ["bucket"], spread_by=["doc_id"]))
 
-def _with_shareable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Saved:
-    """Count each member's shingles that occur in another group at all, and drop those with too few.
-
-    This takes linear work and empties the large buckets of texts that merely quote the same passage.
-    """
 
-    def list_shingles(batch: list[bytes]) -> tuple[list, list]:
+def _list_shingles(texts: DataFrame, similarity: Similarity) -> Saved:
+    def bags_of(batch: list[bytes]) -> tuple[list, list]:
         bags = Bags(batch, similarity.shingle_words)
         return np.split(bags.elements.view(np.int64), bags.bounds[1:-1]), np.split(bags.weights, bags.bounds[1:-1])
 
-    concerned = texts.join(members.select("doc_id", "group").distinct(), "doc_id")
-    listed = annotate(concerned, list_shingles, "shingle array<bigint>, weight array<bigint>")
-    listed = scratch.save(listed.drop("text"))
-    shingles = listed.rows.select("doc_id", "group", F.inline(F.arrays_zip("shingle", "weight")))
+    return scratch.save(annotate(texts, bags_of, "shingle array<bigint>, weight array<bigint>").drop("text"))
+
+
+def _with_enough_in_common(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """Drop the members that could have no link even if they shared all that any other group has.
+
+    This takes linear work and empties the large buckets of texts that merely quote the same passage.
+    """
+    shingles = bags.select("doc_id", "group", F.inline(F.arrays_zip("shingle", "weight")))
     spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("mixed"))
     shared = lookup(shingles, scratch.save(spread.filter("mixed").select("shingle")), ["shingle"], "left_semi")
-    totals = shared.groupBy("doc_id").agg(F.sum("weight").alias("total"))
-    counted = members.join(totals, "doc_id").withColumn("shareable", F.least("total", "size")).drop("total")
-    left = scratch.save(counted.filter(_may_reach(F.col("shareable"), F.col("size"), similarity)))
-    listed.discard()
-    return left
-
-
-def _connected(links: list[Saved], similarity: Similarity) -> Saved:
-    """Each linked `doc_id` with the smallest id of its connected component, as `group`."""
-    edges = scratch.read_together(links)
-    if sum(part.n_rows for part in links) > similarity.links_per_task:
-        groups = components(edges).select("node", "component")
-    else:
-        groups = edges.coalesce(1).mapInPandas(_smallest_connected, edges.schema)
-    return scratch.save(groups.toDF("doc_id", "group"))
+    totals = shared.groupBy("doc_id").agg(F.sum("weight").alias("n_shared"))
+    return members.join(totals, "doc_id").filter(_may_reach(F.col("n_shared"), F.col("size"), similarity))
 
 
-def _smallest_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Union-find with path halving."""
-    parent: dict = {}
+def _crowds(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Gather buckets into crowds, so that texts which meet in many buckets are compared in few tiles.
 
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
+    Small buckets are one crowd if they have the same members, and large ones if they overlap.
+    """
+    is_small = F.col("n_members") <= SMALL_BUCKET
+    by_members = F.bit_xor(F.xxhash64("doc_id")).over(Window.partitionBy("bucket"))
+    small = members.filter(is_small).withColumn("crowd", by_members)
+    large = members.filter(~is_small).drop("group")
+    joined = _connected(large.select(F.col("doc_id").alias("src"), F.col("first").alias("dst")).distinct(), similarity)
+    large = large.join(joined.rows, "doc_id").withColumn("crowd", F.xxhash64("group"))
+    return scratch.save(small.unionByName(large).select("crowd", "doc_id", "size").distinct()).rows
+
+
+def _connected(links: DataFrame, similarity: Similarity) -> Saved:
+    """Each `doc_id` at either end of a link, with the smallest id of its component as `group`."""
 
-    for batch in batches:
-        for ends in zip(batch["src"].tolist(), batch["dst"].tolist()):
-            low, high = sorted(map(root, ends))
-            parent[high] = low
-    if parent:
-        yield pd.DataFrame({"src": list(parent), "dst": [root(node) for node in parent]})
+    def in_one_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield spanning_forest(chain.from_iterable(batch.itertuples(index=False) for batch in batches))
+
+    edges = scratch.save(links)
+    if edges.n_rows > similarity.links_per_task:
+        groups = components(edges.rows).select("node", "component")
+    else:
+        groups = edges.rows.coalesce(1).mapInPandas(in_one_task, edges.rows.schema)
+    return scratch.save(groups.toDF("doc_id", "group"))
