@@ -23,7 +23,8 @@ from kinfold.graph.structure import components
 from kinfold.llm.bag_minhash import Bags, band_keys
 from kinfold.llm.batches import annotate
 from kinfold.llm.tiles import links_within, spanning_forest
-from kinfold.operators.joins import find_hot_keys, lookup
+from kinfold.operators.bloom import build_filter, might_contain
+from kinfold.operators.joins import find_hot_keys, fits_broadcast, lookup
 from kinfold.scratch import Saved
 
 SMALL_BUCKET = 32
@@ -37,8 +38,11 @@ class Similarity:
     similarity of `threshold` or more.
 
     A pair of similarity s shares no bucket with the chance (1 - s^band_size)^n_bands: by default 3
-    in a million at 0.8, and less above. A graph of at most `links_per_task` links is resolved in a
-    single task and a larger one by distributed contraction, with the same result.
+    in a million at 0.8, and less above.
+
+    The last two fields change only the plan. A graph of at most `links_per_task` links is resolved in
+    one task, a larger one by distributed contraction. A filter of the candidates' ids is broadcast
+    only up to `max_filter_bytes`; beyond that all texts are shuffled to them once.
     """
 
     shingle_words: int = 5
@@ -46,6 +50,7 @@ class Similarity:
     n_bands: int = 32
     band_size: int = 5
     links_per_task: int = 500_000
+    max_filter_bytes: int = 128 << 20
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -87,8 +92,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _link_bags(docs: DataFrame, bags: DataFrame, similarity: Similarity) -> Saved:
     """The `group` of each `doc_id` that has a link. No pair that could join two groups is left untried."""
     members = _bucket_members(bags).rows
-    candidates = scratch.save(members.select("doc_id").distinct())
-    texts = scratch.save(lookup(docs.dropna(), candidates, ["doc_id"], "left_semi", hot_keys=list).distinct())
+    texts = _texts_of(docs, scratch.save(members.select("doc_id").distinct()), similarity)
 
     pivots = members.groupBy("bucket").agg(F.max(F.struct("n_neighbours", "doc_id", "size")).alias("pivot"))
     others = lookup(members, scratch.save(pivots), ["bucket"], spread_by=["doc_id"])
@@ -122,6 +126,16 @@ def _bucket_members(bags: DataFrame) -> Saved:
     return scratch.save(lookup(entries, shared, ["bucket"]).select("bucket", "doc_id", "size", n_neighbours))
 
 
+def _texts_of(docs: DataFrame, wanted: Saved, similarity: Similarity) -> Saved:
+    """The wanted ids' texts. A Bloom filter, if it is small enough, spares all others the shuffle."""
+    docs = docs.dropna()
+    if not fits_broadcast(wanted):
+        bloom = scratch.save(build_filter(wanted.rows, "doc_id"))
+        if bloom.n_bytes <= similarity.max_filter_bytes:
+            docs = might_contain(F.broadcast(bloom.rows), docs, "doc_id")
+    return scratch.save(lookup(docs, wanted, ["doc_id"], "left_semi", hot_keys=list).distinct())
+
+
 def _may_reach(overlap: Column, union: Column, similarity: Similarity) -> Column:
     return overlap >= (similarity.threshold - SLACK) * union
 
