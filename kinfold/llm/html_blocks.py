@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
@@ -66,13 +65,7 @@ class Element:
     parent: Element | None = None
     is_furniture: bool = False
     is_article: bool = False
-
-    def lineage(self) -> Iterator[Element]:
-        """This element and those around it, from the inside out."""
-        element = self
-        while element:
-            yield element
-            element = element.parent
+    attributes: str = ""
 
 
 @dataclass(slots=True)
@@ -130,7 +123,7 @@ class Page:
         is_furniture, is_article = _hints(tag, attributes)
         if tag in BLOCK_TAGS or is_furniture:
             self._finish_block()
-            element = Element(tag, element, is_furniture, is_article)
+            element = Element(tag, element, is_furniture, is_article, attributes)
             self.elements.append(element)
         self._open.append((tag, element))
         self._n_open[tag] += 1

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,8 @@ from kinfold.llm.words import STOP_WORDS
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near-good", "short"
 # An unmarked element is taken for the article if it holds this share of the page's prose.
 ARTICLE_SHARE = 0.6
+# So many linked blocks between a heading and the next prose make it the name of the site, not a title.
+MENU_ITEMS = 3
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,9 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     as good and that of a page as bad.
     """
     page = Page(html)
-    blocks = _outside_furniture(page)
-    inside = _article_elements(page, blocks, rules)
+    titles = _titles(page, rules)
+    blocks = _outside_furniture(page, titles, rules)
+    inside = _article_elements(page, blocks, titles, rules)
     if inside:
         blocks = [block for block in blocks if block.element in inside]
     classes = [rules.classify(block, bool(inside)) for block in blocks]
@@ -101,17 +104,45 @@ def _last_decided(classes: Sequence[str], edge: str) -> list[str]:
     return nearest
 
 
-def _outside_furniture(page: Page) -> list[Block]:
+def _titles(page: Page, rules: BlockRules) -> set[Element]:
+    """The `h1` elements that may head the article: those that no menu parts from the text after them."""
+    titles, n_links_ahead = set(), 0
+    for block in reversed(page.blocks):
+        if block.element.tag == "h1" and (n_links_ahead < MENU_ITEMS or block.element.parent.is_article):
+            titles.add(block.element)
+        if block.link_density > rules.max_link_density:
+            n_links_ahead += 1
+        elif len(block.text) >= rules.short_length:
+            n_links_ahead = 0
+    return titles
+
+
+def _totals(page: Page, amounts: Iterable[tuple[Element, int]]) -> Counter:
+    """For each element, the sum of the amounts of itself and of all elements within it."""
+    totals: Counter = Counter()
+    for element, amount in amounts:
+        totals[element] += amount
+    for element in reversed(page.elements[1:]):
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _prose(page: Page, blocks: Iterable[Block], rules: BlockRules) -> Counter:
+    """The characters of the unlinked blocks within each element."""
+    unlinked = (block for block in blocks if block.link_density <= rules.max_link_density)
+    return _totals(page, ((block.element, len(block.text)) for block in unlinked))
+
+
+def _outside_furniture(page: Page, titles: set[Element], rules: BlockRules) -> list[Block]:
     """The blocks that no furniture encloses.
 
-    An article's own header keeps its headings, and a form or layout element that wraps the page's
-    `main` element or its titled article is no furniture.
+    An article's own header keeps its headings. A form or a layout element is no furniture if it wraps
+    the `main` element, a titled article, or a title together with most of the page's prose.
     """
-    wrappers = set()
-    for element in reversed(page.elements[1:]):
-        is_title = element.tag == "h1" and element.parent.is_article
-        if is_title or element.tag == "main" or element in wrappers:
-            wrappers.add(element.parent)
+    marks = [each for each in page.elements if each.tag == "main" or (each in titles and each.parent.is_article)]
+    n_marks = _totals(page, ((each.parent, 1) for each in marks))
+    n_titles, prose = _totals(page, ((each, 1) for each in titles)), _prose(page, page.blocks, rules)
+    most = max(ARTICLE_SHARE * prose[page.elements[0]], 2 * rules.long_length)
     excluded, in_article, in_own_header = set(), set(), set()
     for element in page.elements[1:]:
         parent = element.parent
@@ -120,38 +151,47 @@ def _outside_furniture(page: Page) -> list[Block]:
         is_own_header = element.tag == "header" and parent in in_article
         if is_own_header or parent in in_own_header:
             in_own_header.add(element)
-        if parent in excluded or (element.is_furniture and not is_own_header and element not in wrappers):
+        is_wrapper = n_marks[element] or (n_titles[element] and prose[element] >= most)
+        if parent in excluded or (element.is_furniture and not is_own_header and not is_wrapper):
             excluded.add(element)
     excluded |= {element for element in in_own_header if element.tag not in HEADING_TAGS}
     return [block for block in page.blocks if block.element not in excluded]
 
 
-def _article_elements(page: Page, blocks: Sequence[Block], rules: BlockRules) -> set[Element]:
+def _series(element: Element) -> object:
+    """Equal for siblings of the very same class and attributes, over which an article may be spread."""
+    return (element.parent, element.tag, element.attributes) if "class" in element.attributes else element
+
+
+def _article_elements(page: Page, blocks: Sequence[Block], titles: set[Element], rules: BlockRules) -> set[Element]:
     """The elements that make up the article; none if its blocks lie loose in the page's body."""
-    prose: Counter = Counter()
-    n_blocks: Counter = Counter()
-    for block in blocks:
-        if block.link_density <= rules.max_link_density:
-            prose[block.element] += len(block.text)
-            n_blocks[block.element] += 1
-    titled = {block.element for block in blocks if block.element.tag == "h1"}
-    for element in reversed(page.elements[1:]):
-        prose[element.parent] += prose[element]
-        n_blocks[element.parent] += n_blocks[element]
-        if element in titled:
-            titled.add(element.parent)
+    prose = _prose(page, blocks, rules)
+    n_blocks = _totals(page, ((block.element, 1) for block in blocks))
+    n_titles = _totals(page, ((block.element, 1) for block in blocks if block.element in titles))
+    most = ARTICLE_SHARE * prose[page.elements[0]]
 
     boxes = [each for each in page.elements[1:] if prose[each] and each.tag not in ("html", "body")]
-    most = ARTICLE_SHARE * prose[page.elements[0]]
     tagged = [each for each in boxes if each.tag == "article"]
-    with_title = [each for each in boxes if each in titled and n_blocks[each] > 1]
-    with_title = [each for each in with_title if prose[each] >= min(most, 2 * rules.long_length)]
-    named = [each for each in boxes if each.is_article]
+    headed = {title.parent for title in titles if title.parent.is_article}
+    titled = [each for each in boxes if n_titles[each] and n_blocks[each] > 1]
+    series: Counter = Counter()
+    for each in boxes:
+        series[_series(each)] += prose[each]
+    titled = [each for each in titled if each in headed or series[_series(each)] >= min(most, 2 * rules.long_length)]
     dominant = [each for each in boxes if prose[each] >= most and (n_blocks[each] > 1 or each.is_article)]
+    named = [each for each in boxes if each.is_article]
     # From the surest sign to the weakest. Of nested elements, the last in page order is the innermost.
-    roots = [each for each in tagged if each in titled] or tagged or with_title[-1:] or dominant[-1:] or named
-    inside = set(roots)
+    signs = (
+        [each for each in tagged if n_titles[each]],
+        [each for each in tagged if prose[each] >= most],
+        titled[-1:],
+        tagged,
+        dominant[-1:],
+        named,
+    )
+    inside = set(next(filter(None, signs), ()))
+    continued = set(map(_series, inside))
     for element in page.elements:
-        if element.parent in inside:
+        if element.parent in inside or _series(element) in continued:
             inside.add(element)
     return inside
