@@ -24,6 +24,12 @@ def text_field(document: Column, path: str) -> Column:
     return F.nullif(F.try_variant_get(document, path, "string"), F.lit(""))
 
 
+def name_field(document: Column, path: str) -> Column:
+    """Like `text_field`, but an array or an object names nothing and is null too."""
+    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+    return F.when(~kind.rlike("^(ARRAY|OBJECT)"), text_field(document, path))
+
+
 def string_or_integer(document: Column, text: Column, path: str) -> Column:
     """The field as text if it is a JSON string or integer; otherwise null.
 

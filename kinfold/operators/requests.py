@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold.functions.json import strict_object, string_or_integer, text_field, unquoted
+from kinfold.functions.json import name_field, strict_object, string_or_integer, text_field, unquoted
 from kinfold.functions.keys import any_of, holds, whole_number
 from kinfold.functions.rows import union_all
 from kinfold.operators.structured_paths import hop_faults, read_hops
@@ -40,7 +40,7 @@ def check_cascade_requests(requests: DataFrame, tables: Tables) -> DataFrame:
         "master_table": text_field(F.col("_source"), "$.mastertable"),
         "key_column": text_field(F.col("_source"), "$.masterkeycolumn"),
         "key_value": text_field(F.col("_source"), "$.masterkeyval"),
-        "archive_schema": text_field(F.col("_target"), "$.schema"),
+        "archive_schema": name_field(F.col("_target"), "$.schema"),
     }
     mine = requests.filter(~F.col("entrypoint").eqNullSafe("table"))
     parsed = _with_seed(_with_documents(mine).withColumns(fields), tables, "$.masterkeyval")
@@ -110,8 +110,8 @@ def _table_fields() -> dict[str, Column]:
         "key_column": text_field(F.col("_source"), "$.masterkeydetails.keycolumn"),
         "key_value": text_field(F.col("_source"), "$.masterkeydetails.keyvalue"),
         "target_table": text_field(F.col("_source"), "$.archtabledetails.tablename"),
-        "archive_schema": text_field(F.col("_target"), "$.schema"),
-        "archive_table": text_field(F.col("_target"), "$.tablename"),
+        "archive_schema": name_field(F.col("_target"), "$.schema"),
+        "archive_table": name_field(F.col("_target"), "$.tablename"),
     }
 
 

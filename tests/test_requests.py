@@ -55,6 +55,7 @@ def test_a_cascade_request_gets_its_first_fault(queue, chain):
         ("bad_operation", cascade_request(operation="DELETE", mastertable="")),
         ("missing_field", cascade_request(masterkeyval="")),
         ("missing_field", cascade_request(schema=None)),
+        ("missing_field", cascade_request(schema=[])),
         ("long_name", cascade_request(mastertable="t" * 101)),
         ("unknown_table", cascade_request(mastertable="t" * 100)),
         ("unknown_column", cascade_request(masterkeycolumn="address")),
