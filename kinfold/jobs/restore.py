@@ -56,17 +56,20 @@ def restore_run(run: Run, relations: Sequence[Relation] = (), prefix: str = "")
     return _log_restored(run, [(origins[name], n_rows) for name, n_rows in found.items()])
 
 
-def restore_cascade(run: Run, relations: Sequence[Relation], seed: Seed) -> dict[str, int]:
+def restore_cascade(
+    run: Run, relations: Sequence[Relation], seed: Seed, origins: Mapping[str, str] | None = None
+) -> dict[str, int]:
     """Bring a seed's rows back from all runs of an archive, with every archived parent that they need.
 
     The seed's cascade is taken over live and archived rows together. Parents of its rows come back
     too, but not their other children. The job fails before it changes anything unless live and
     archived rows would still add up to the same. Returns the number of restored rows per table.
+    See `Warehouse.holdings` for `origins`.
     """
     live, archive = run.live, run.archive
     archive.require_settled()
     label = f"{run.label} restoring {seed.describe()} from {run.archive_schema.lower()}"
-    holdings = [each for each in run.warehouse.holdings() if each.store is archive]
+    holdings = [each for each in run.warehouse.holdings(origins) if each.store is archive]
     if archive.has_published(label) or not holdings:
         return {}
     with scratch.scope():

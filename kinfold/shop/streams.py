@@ -33,7 +33,9 @@ def stream_archive_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     run = shop.run()
     _feed(shop, lambda queue: serve_requests(queue, run, shop.relations), move_requests=REQUEST_SCHEMA)
-    totals = control_totals(shop.tables, before=shop.tables, retained=run.live, archived=run.archive)
+    copies = [each for each in shop.warehouse.holdings() if each.place == "archive"]
+    archived = {each.table: union_all(copy.rows for copy in copies if copy.table == each.table) for each in copies}
+    totals = control_totals(shop.tables, before=shop.tables, retained=run.live, archived=archived)
     n_removed = (F.col("n_before") - F.col("n_retained")).alias("n_removed")
     return totals.select("table_name", n_removed, "n_retained", "retained_key_sum", "n_archived")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -67,11 +67,19 @@ class Warehouse:
     def stores(self) -> list[TableStore]:
         return [self.live, self.records, *self.archives().values()]
 
-    def holdings(self) -> list[Holding]:
-        """Every table with whole rows: the `live` ones, their copies in any `archive`, and some `records`."""
+    def holdings(self, origins: Mapping[str, str] | None = None) -> list[Holding]:
+        """Every table with whole rows: the `live` ones, their copies in any `archive`, and some `records`.
+
+        An archive table that no run has written is a copy of the live table of its name, or else of
+        the one that `origins` gives for it. One that is neither is refused rather than overlooked.
+        """
         found = [Holding("live", self.live, table, table) for table in self.live]
         for archive in self.archives().values():
-            found += [Holding("archive", archive, name, archive.origin(name) or name) for name in archive]
+            for name in archive:
+                table = archive.origin(name) or (origins or {}).get(name, name)
+                if not archive.origin(name) and table not in self.live:
+                    raise InvalidCall(f"say in `origins` of which live table {name!r} is an archive")
+                found.append(Holding("archive", archive, name, table))
         found += [Holding("records", self.records, name, self.records.origin(name)) for name in self.records]
         return [holding for holding in found if holding.table in self.live]
 

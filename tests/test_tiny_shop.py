@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from kinfold import Run, Seed, VerificationError, Warehouse, archive_cascade, cascade_delete
+from kinfold import InvalidCall, Run, Seed, VerificationError, Warehouse, archive_cascade, cascade_delete
 from kinfold.jobs import erasure, policies, restore
 from kinfold.plans.relations import CATALOGUE_SCHEMA
 from kinfold.shop import audits, lifecycle, old_orders, retention, selections, streams
@@ -225,6 +225,15 @@ def test_an_erasure_fails_while_an_earlier_programs_files_hold_the_rows(chain, c
         assert sizes(later.archive("archive")) == {"details": 0}
 
 
+def test_an_erasure_does_not_overlook_an_archive_of_unknown_origin(frame, chain, catalogue, warehouse):
+    archive, line = warehouse.archive("archive"), Seed.equals(chain, "details", "product", "a")
+    archive.put("legacy", frame("product string, run_id bigint", ("a", 1), ("b", 1)))
+    with pytest.raises(InvalidCall, match="legacy"):
+        erasure.erase_everywhere(Run(warehouse, 2), catalogue.relations, line)
+    erasure.erase_everywhere(Run(warehouse, 2), catalogue.relations, line, origins={"legacy": "details"})
+    assert archive["legacy"].collect() == [("b", 1)]
+
+
 def test_an_audit_lists_the_locations_but_no_rows(chain, catalogue, warehouse):
     run, order = Run(warehouse, 1), Seed.equals(chain, "orders", "orderid", 10)
     cascade_delete(run, catalogue, order)
