@@ -24,10 +24,11 @@ from kinfold.llm.bag_minhash import Bags, band_keys
 from kinfold.llm.batches import annotate
 from kinfold.llm.tiles import links_within, spanning_forest
 from kinfold.operators.bloom import build_filter, might_contain
-from kinfold.operators.joins import find_hot_keys, fits_broadcast, lookup
+from kinfold.operators.joins import find_hot_keys, fits_broadcast, lookup, shuffle_width
 from kinfold.scratch import Saved
 
 SMALL_BUCKET = 32
+MIN_SALTED_ROWS = 500
 # Keeps rounding from discarding a pair whose similarity is exactly the threshold.
 SLACK = 1e-9
 
@@ -58,8 +59,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Words are parted by white space and compared in lower case. Every link is verified on the whole
     texts. A null or wordless text resembles nothing and is a class of its own. A row without an id
-    is not compared and has a null class. Rows that share an id are taken for versions of one document,
-    of which any may link it. Other columns are ignored.
+    is not compared and has a null class. Rows that share an id each get a result, and a link to any of
+    their texts counts for that id. Other columns are ignored.
     """
 
     def sketch(texts: list[bytes]) -> tuple:
@@ -70,11 +71,14 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     docs = docs.select("doc_id", "text")
     sketches = scratch.save(annotate(docs, sketch, "bag binary, size bigint, buckets array<bigint>").drop("text"))
     comparable = sketches.rows.filter((F.col("size") > 0) & F.col("doc_id").isNotNull())
-    bags = scratch.save(comparable.groupBy("bag", "size", "buckets").agg(F.min("doc_id").alias("doc_id")))
-    groups = _link_bags(docs, bags.rows, similarity)
-    classes = bags.rows.join(groups.rows, "doc_id", "left").select("bag", F.coalesce("group", "doc_id").alias("group"))
-    members = sketches.rows.select("doc_id", "bag")
-    members = lookup(members, scratch.save(classes), ["bag"], "left", spread_by=["doc_id"])
+    bags = comparable.groupBy("bag", "size", "buckets").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("count")
+    )
+    bags = _save_counted(bags, "bag", sketches.n_rows)
+    groups = _link_bags(docs, bags, similarity)
+    classes = bags.rows.join(groups.rows, "doc_id", "left").filter((F.col("count") > 1) | F.col("group").isNotNull())
+    classes = scratch.save(classes.select("bag", F.coalesce("group", "doc_id").alias("group")))
+    members = _join_counted(sketches.rows.select("doc_id", "bag"), classes, "bag", bags, "left")
     bags.discard()
     class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
     return members.select("doc_id", class_id.alias("class_id"))
@@ -89,23 +93,23 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*").union(docs.filter(F.col("doc_id").isNull()))
 
 
-def _link_bags(docs: DataFrame, bags: DataFrame, similarity: Similarity) -> Saved:
+def _link_bags(docs: DataFrame, bags: Saved, similarity: Similarity) -> Saved:
     """The `group` of each `doc_id` that has a link. No pair that could join two groups is left untried."""
-    members = _bucket_members(bags).rows
-    texts = _texts_of(docs, scratch.save(members.select("doc_id").distinct()), similarity)
-
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("n_neighbours", "doc_id", "size")).alias("pivot"))
-    others = lookup(members, scratch.save(pivots), ["bucket"], spread_by=["doc_id"])
-    others = scratch.save(others.filter(F.col("doc_id") != F.col("pivot.doc_id"))).rows
+    members = _bucket_members(bags, similarity).rows
+    texts = _texts_of(docs, scratch.save(members.filter("is_first_entry").select("doc_id")), similarity)
+    others = members.filter(F.col("doc_id") != F.col("pivot.doc_id"))
     pairs = others.filter(_may_reach(F.least("size", "pivot.size"), F.greatest("size", "pivot.size"), similarity))
     pairs = scratch.save(pairs.select("doc_id", F.col("pivot.doc_id").alias("pivot_id")).distinct())
     groups = _connected(_verified(pairs.rows, texts, similarity), similarity)
 
-    others = others.join(groups.rows, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    unsettled = _in_mixed_buckets(others.select("bucket", "doc_id", "size", "group"))
+    def with_group(rows: DataFrame) -> DataFrame:
+        joined = lookup(rows, groups, ["doc_id"], "left", hot_keys=list)
+        return joined.withColumn("group", F.coalesce("group", "doc_id"))
+
+    unsettled = _in_mixed_buckets(with_group(others))
     if unsettled.n_rows:
-        listed = _list_shingles(texts.rows.join(unsettled.rows.select("doc_id", "group").distinct(), "doc_id"), similarity)
-        unsettled = _in_mixed_buckets(_with_enough_in_common(unsettled.rows, listed.rows, similarity))
+        listed = _list_shingles(with_group(texts.rows.join(unsettled.rows, "doc_id", "left_semi")), similarity)
+        unsettled = _in_mixed_buckets(_with_enough_in_common(unsettled.rows, listed, similarity))
         if unsettled.n_rows:
             links = links_within(_crowds(unsettled.rows, similarity), listed.rows, similarity.threshold)
             groups = _connected(links.union(groups.rows), similarity)
@@ -114,16 +118,36 @@ def _link_bags(docs: DataFrame, bags: DataFrame, similarity: Similarity) -> Save
     return groups
 
 
-def _bucket_members(bags: DataFrame) -> Saved:
-    """The members of all buckets that have several.
+def _bucket_members(bags: Saved, similarity: Similarity) -> Saved:
+    """The members of all buckets that have several, each with its bucket's `pivot`.
 
-    `n_neighbours` adds up the sizes of a member's buckets; it is highest for the text of which the
-    others are variants.
+    That is the member whose buckets are largest in sum, as are those of the text that the others vary.
     """
-    entries = bags.select("doc_id", "size", F.explode("buckets").alias("bucket"))
-    shared = scratch.save(entries.groupBy("bucket").count().filter(F.col("count") > 1))
-    n_neighbours = F.sum("count").over(Window.partitionBy("doc_id")).alias("n_neighbours")
-    return scratch.save(lookup(entries, shared, ["bucket"]).select("bucket", "doc_id", "size", n_neighbours))
+    entries = bags.rows.select("doc_id", "size", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").count().filter(F.col("count") > 1)
+    shared = _save_counted(shared, "bucket", bags.n_rows * similarity.n_bands)
+    of_document = Window.partitionBy("doc_id")
+    members = _join_counted(entries, shared, "bucket", shared).select(
+        "bucket",
+        "doc_id",
+        "size",
+        F.sum("count").over(of_document).alias("n_neighbours"),
+        (F.col("bucket") == F.min("bucket").over(of_document)).alias("is_first_entry"),
+    )
+    members = scratch.save(members).rows
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("n_neighbours", "doc_id", "size")).alias("pivot"))
+    return scratch.save(_join_counted(members, scratch.save(pivots), "bucket", shared))
+
+
+def _save_counted(counts: DataFrame, key: str, n_rows: int) -> Saved:
+    """Save a `count` per key, noting as `hot` the keys that would fill half a shuffle partition."""
+    is_hot = F.col("count") >= max(n_rows / shuffle_width(counts.sparkSession) / 2, MIN_SALTED_ROWS)
+    return scratch.save(counts, hot=F.collect_list(F.when(is_hot, F.xxhash64(key))))
+
+
+def _join_counted(rows: DataFrame, table: Saved, key: str, counted: Saved, how: str = "inner") -> DataFrame:
+    """`lookup` for documents' rows whose hot keys have been `counted`, so that none need be sampled."""
+    return lookup(rows, table, [key], how, hot_keys=lambda: counted.measures["hot"], spread_by=["doc_id"])
 
 
 def _texts_of(docs: DataFrame, wanted: Saved, similarity: Similarity) -> Saved:
@@ -133,7 +157,13 @@ def _texts_of(docs: DataFrame, wanted: Saved, similarity: Similarity) -> Saved:
         bloom = scratch.save(build_filter(wanted.rows, "doc_id"))
         if bloom.n_bytes <= similarity.max_filter_bytes:
             docs = might_contain(F.broadcast(bloom.rows), docs, "doc_id")
-    return scratch.save(lookup(docs, wanted, ["doc_id"], "left_semi", hot_keys=list).distinct())
+    texts = scratch.save(lookup(docs, wanted, ["doc_id"], "left_semi", hot_keys=list))
+    has_repeated_rows = texts.n_rows > wanted.n_rows
+    return scratch.save(texts.rows.distinct()) if has_repeated_rows else texts
+
+
+def _has_several_groups() -> Column:
+    return F.min("group") < F.max("group")
 
 
 def _may_reach(overlap: Column, union: Column, similarity: Similarity) -> Column:
@@ -168,7 +198,7 @@ def _in_mixed_buckets(members: DataFrame) -> Saved:
     """The members whose bucket holds more than one group, with its `n_members` and its `first` id."""
     members = scratch.save(members.select("bucket", "doc_id", "size", "group")).rows
     summary = members.groupBy("bucket").agg(
-        (F.min("group") < F.max("group")).alias("mixed"), F.count("*").alias("n_members"), F.min("doc_id").alias("first")
+        _has_several_groups().alias("mixed"), F.count("*").alias("n_members"), F.min("doc_id").alias("first")
     )
     mixed = scratch.save(summary.filter("mixed").drop("mixed"))
     return scratch.save(lookup(members, mixed, ["bucket"], spread_by=["doc_id"]))
@@ -179,17 +209,19 @@ def _list_shingles(texts: DataFrame, similarity: Similarity) -> Saved:
         bags = Bags(batch, similarity.shingle_words)
         return np.split(bags.elements.view(np.int64), bags.bounds[1:-1]), np.split(bags.weights, bags.bounds[1:-1])
 
-    return scratch.save(annotate(texts, bags_of, "shingle array<bigint>, weight array<bigint>").drop("text"))
+    listed = annotate(texts, bags_of, "shingle array<bigint>, weight array<bigint>").drop("text")
+    return scratch.save(listed, n_shingles=F.sum(F.size("shingle")))
 
 
-def _with_enough_in_common(members: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_enough_in_common(members: DataFrame, bags: Saved, similarity: Similarity) -> DataFrame:
     """Drop the members that could have no link even if they shared all that any other group has.
 
     This takes linear work and empties the large buckets of texts that merely quote the same passage.
     """
-    shingles = bags.select("doc_id", "group", F.inline(F.arrays_zip("shingle", "weight")))
-    spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("mixed"))
-    shared = lookup(shingles, scratch.save(spread.filter("mixed").select("shingle")), ["shingle"], "left_semi")
+    shingles = bags.rows.select("doc_id", "group", F.inline(F.arrays_zip("shingle", "weight")))
+    spread = shingles.groupBy("shingle").agg(_has_several_groups().alias("mixed"), F.count("*").alias("count"))
+    spread = _save_counted(spread.filter("mixed").drop("mixed"), "shingle", bags.measures["n_shingles"])
+    shared = _join_counted(shingles, spread, "shingle", spread, "left_semi")
     totals = shared.groupBy("doc_id").agg(F.sum("weight").alias("n_shared"))
     return members.join(totals, "doc_id").filter(_may_reach(F.col("n_shared"), F.col("size"), similarity))
 
