@@ -68,7 +68,8 @@ def database(spark, chain):
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
     for name, rows in chain.items():
         rows = rows.drop("consents", "address", "placed")
-        DatabaseSource(spark, url).create_table(name.upper(), rows.toDF(*map(str.upper, rows.columns)))
+        rows = rows.toDF(*map(str.upper, rows.columns))
+        DatabaseSource(spark, url).create_table(name.upper(), rows, min_text_length=100)
     return DatabaseSource(spark, url, connections=3)
 
 
@@ -99,6 +100,12 @@ def test_a_row_that_arrives_during_the_run_is_not_deleted_uncopied(
     assert not any(sizes(archive).values())
 
 
+def test_a_helper_table_takes_keys_of_any_length(spark, frame):
+    url, key = f"jdbc:derby:memory:{uuid4().hex};create=true", "k" * 5000
+    DatabaseSource(spark, url).create_table("keys", frame("name string", (key,)))
+    assert DatabaseSource(spark, url)["keys"].collect() == [(key,)]
+
+
 def test_the_command_line(spark, chain_dir, tmp_path, capsys):
     def run(command, figure):
         assert main(["--source", chain_dir, "--warehouse", str(tmp_path), *command.split()], spark) == 0

@@ -4,9 +4,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from kinfold.functions.json import strict_object, string_or_integer, unquoted
-from kinfold.functions.keys import is_one_of, key_sum, whole_number
+from kinfold.functions.keys import key_sum, whole_number
 from kinfold.functions.messages import parse_messages
-from kinfold.functions.names import folder_name
+from kinfold.functions.names import folder_name, text_literal
 from kinfold.functions.rows import conform, row_hash
 from tests.support import bag
 
@@ -49,10 +49,10 @@ def test_folder_names_are_safe_and_distinct(frame):
     assert all(name.replace("-", "").isalnum() and len(name) < 100 for name in names.values())
 
 
-def test_is_one_of_takes_every_character_literally(frame):
+def test_a_text_literal_takes_every_character_literally(frame):
     texts = ["it's", "back\\slash", "${spark.app.name}", "') OR ('1'='1", "%20"]
     rows = frame("text string", *zip([*texts, "other", None]))
-    assert bag(rows.filter(is_one_of("text", texts))) == Counter(zip(texts))
+    assert bag(rows.filter(f"text IN ({', '.join(map(text_literal, texts))})")) == Counter(zip(texts))
 
 
 def test_key_sum_does_not_overflow(frame):
