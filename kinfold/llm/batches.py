@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 1 << 20
+# Spark's default lets each task hold several buffers of 64 MB outside the heap, on both sides of the pipe.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def annotate(
@@ -27,8 +29,11 @@ def annotate(
 
     `compute` gets a list of whole UTF-8 texts, with null as empty, and a list for each of
     `more_inputs`. It returns a sequence per result column. A list holds about `batch_bytes` of text
-    plus at most one longer document, which bounds the working memory of a task.
+    plus at most one longer document, which bounds the working memory of a task. For the same reason
+    the session gets a small `TRANSFER_SETTING`, unless its owner has chosen one.
     """
+    if docs.sparkSession.conf.get(TRANSFER_SETTING, None) is None:
+        docs.sparkSession.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

@@ -18,7 +18,7 @@ from kinfold.llm.tokens import encode_texts, load_byte_bpe
 from kinfold.session import small_frame
 
 # Large batches repeat more of their words, which are then encoded once.
-TOKENISER_BATCH_BYTES = 6 << 20
+TOKENISER_BATCH_BYTES = 4 << 20
 
 
 class Packing(NamedTuple):

@@ -106,7 +106,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     repeated rows are each scored.
     """
     known: dict[str, float] = {}
-    scored = annotate(docs, lambda texts: [model.scores(texts, known)], "toxicity double", batch_bytes=4 << 20)
+    scored = annotate(docs, lambda texts: [model.scores(texts, known)], "toxicity double", batch_bytes=2 << 20)
     return scored.withColumn("toxic", F.col("toxicity") >= threshold)
 
 
