@@ -48,6 +48,11 @@ def count_input_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's guess at a table's size, from its files. Good for weighing costs, but no bound."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     system, old = _resolve(spark, source)
     _, new = _resolve(spark, target)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinfold import scratch
+from kinfold import files, scratch
 from kinfold.errors import InvalidCall
 from kinfold.functions.rows import union_all
 from kinfold.operators.joins import (
@@ -21,10 +21,12 @@ from kinfold.operators.joins import (
 )
 
 SHALLOW_STEPS = 20
-# Links are scanned where they lie this many times before laying them out is taken to pay.
-SCANS_BEFORE_LAYOUT = 2
-# Up to this many known values per frontier node, shuffling them all is cheaper than picking some out.
-KNOWN_PER_FRONTIER_NODE = 32
+# Links are scanned where they lie this many times before laying them out is taken to pay, and for
+# as long as they are no more than one task's worth.
+SCANS_BEFORE_LAYOUT, ONE_TASKS_BYTES = 2, 128 << 20
+# Picking out the values that a step needs takes a job of its own. That pays only if there are more
+# than this many in all, and more than this many per node of the frontier.
+WORTH_PICKING, KNOWN_PER_FRONTIER_NODE = 500_000, 32
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -63,7 +65,8 @@ class LinkIndex:
         starts = frontier.rows.withColumnRenamed("node", "src")
         if self._partitioned is None:
             self._n_scans += 1
-            if fits_broadcast(frontier) and self._n_scans <= SCANS_BEFORE_LAYOUT:
+            may_scan = self._n_scans <= SCANS_BEFORE_LAYOUT or files.estimated_bytes(self.links) <= ONE_TASKS_BYTES
+            if fits_broadcast(frontier) and may_scan:
                 return self.links.join(F.broadcast(starts), "src")
             self._partition()
         if fits_broadcast(frontier):
@@ -133,11 +136,11 @@ class NodeHistory:
     def beside(self, offers: DataFrame, frontier_size: int, merge: Callable[[Column], Column]) -> DataFrame:
         """`offers` of `node` and `value`, stacked on the values that these nodes have had `before`.
 
-        Other nodes' values may come along, but only in proportion to the frontier. A node's offers
-        may already be folded into one by the aggregate `merge`.
+        Other nodes' values may come along, but only a bounded number of them or in proportion to the
+        frontier. A node's offers may already be folded into one by the aggregate `merge`.
         """
         known = self.all_values().toDF("node", "before")
-        if sum(step.n_rows for step in self.steps) > KNOWN_PER_FRONTIER_NODE * frontier_size:
+        if sum(step.n_rows for step in self.steps) > max(WORTH_PICKING, KNOWN_PER_FRONTIER_NODE * frontier_size):
             saved = scratch.save(offers.groupBy("node").agg(merge(F.col("value")).alias("value")))
             offers, known = saved.rows, lookup(known, saved, ["node"], "left_semi", hot_keys=list)
         return union_all([offers, known])

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from kinfold import scratch
 from kinfold.functions.keys import hash_bucket, holds, is_one_of
 from kinfold.functions.rows import union_all
+from kinfold.graph import traversal
 from kinfold.graph.paths import travellable
-from kinfold.graph.traversal import LinkIndex, settle
 from kinfold.operators.joins import lookup
 from kinfold.sources.keyed import KeyedTable, stage_batch
 from kinfold.sources.store import Part
@@ -26,7 +26,8 @@ def follow_distances(edges: DataFrame, source: object, distances: KeyedTable) ->
 
     New links can only lower distances, so a batch starts from the ends of its own links and visits
     only the nodes that gain. All links received are kept in the same store. Links and distances lie
-    clustered by a hash bucket of their node, and each step reads only the buckets that it names.
+    clustered by a hash bucket of their node, and once they are many, each step reads only the buckets
+    that it names.
     """
     store = distances.store
     name = F.lit(source).cast(edges.schema["src"].dataType)
@@ -39,29 +40,40 @@ def follow_distances(edges: DataFrame, source: object, distances: KeyedTable) ->
         links = stage_batch(store, _LINKS, _with_bucket(batch, "src"), cheapest, cluster_by=_BUCKET)
         # An outdated revision is a longer distance, which can neither win nor block an offer.
         known = distances.revisions() if distances.exists() else _with_bucket(origin, "node")
+        n_stored = sum(part.n_rows for part in store.parts(_LINKS, links))
+        is_large = n_stored > traversal.WORTH_PICKING
 
         def gains(followed: DataFrame) -> DataFrame:
-            offer = F.min(F.col("value") + F.col("cost")).alias("value")
-            offers = scratch.save(followed.groupBy(F.col("dst").alias("node")).agg(offer))
-            both = union_all([offers.rows, _rows_at(known, offers, "left_semi")]).groupBy("node")
-            best = both.agg(F.min("value").alias("value"), F.min("dist").alias("dist"))
+            offers = followed.select(F.col("dst").alias("node"), (F.col("value") + F.col("cost")).alias("value"))
+            rivals = known.drop(_BUCKET)
+            if is_large:
+                saved = scratch.save(offers.groupBy("node").agg(F.min("value").alias("value")))
+                offers, rivals = saved.rows, _rows_at(known, saved, "left_semi")
+            both = union_all([offers, rivals]).groupBy("node")
+            best = both.agg(F.min("value").alias("value"), F.min("dist").alias("dist")).dropna(subset=["value"])
             return best.filter(~holds(F.col("dist") <= F.col("value"))).drop("dist")
 
         starts = _rows_at(known, scratch.save(batch.select(F.col("src").alias("node")).distinct()), "left_semi")
         first = gains(lookup(batch, scratch.save(starts.toDF("src", "value")), ["src"]))
-        with _StoredLinks(store.read(_LINKS, links)) as index:
-            lowered = settle(first, lambda nodes: gains(index.leap(nodes))).rows.toDF("node", "dist")
+        with _StoredLinks(store.read(_LINKS, links), is_large) as index:
+            lowered = traversal.settle(first, lambda nodes: gains(index.leap(nodes))).rows.toDF("node", "dist")
         changed = _with_bucket(lowered if distances.exists() else union_all([lowered, origin]), "node")
         return {_LINKS: links, distances.name: distances.stage_upsert(changed, cluster_by=_BUCKET)}
 
     return publish_each_batch(travellable(edges).select("src", "dst", "cost"), store, stage)
 
 
-class _StoredLinks(LinkIndex):
+class _StoredLinks(traversal.LinkIndex):
     """Links that are followed where they lie, since laying out all of them would outweigh a batch."""
 
+    def __init__(self, edges: DataFrame, by_bucket: bool):
+        super().__init__(edges)
+        self._by_bucket = by_bucket
+
     def follow(self, frontier: scratch.Saved) -> DataFrame:
-        return _rows_at(self.links.withColumnRenamed("src", "node"), frontier).withColumnRenamed("node", "src")
+        links = self.links.withColumnRenamed("src", "node")
+        followed = _rows_at(links, frontier) if self._by_bucket else lookup(links.drop(_BUCKET), frontier, ["node"])
+        return followed.withColumnRenamed("node", "src")
 
 
 def _with_bucket(rows: DataFrame, key: str) -> DataFrame:

@@ -110,9 +110,12 @@ def test_a_hot_key_that_lies_in_one_partition_is_spread_too(spark, frame, no_bro
 
 
 @pytest.mark.parametrize("job", [lambda edges: shortest_paths(edges, 0), lambda edges: graph_levels(edges).rows])
-def test_a_small_frontier_does_not_rewrite_the_nodes_that_are_done(spark, frame, saved_sizes, job):
+def test_a_small_frontier_does_not_rewrite_the_nodes_that_are_done(spark, frame, saved_sizes, monkeypatch, job):
+    monkeypatch.setattr("kinfold.graph.traversal.WORTH_PICKING", 0)
+    monkeypatch.setattr("kinfold.graph.traversal.ONE_TASKS_BYTES", 0)
     size = 2000
     star = spark.range(1, size).select(F.lit(0).cast("bigint").alias("src"), F.col("id").alias("dst"))
     tail = frame("src bigint, dst bigint", *((n, n + 1) for n in range(size - 1, size + 5)))
-    assert job(star.union(tail).withColumn("cost", F.lit(1))).count() == size + 6
+    edges = star.union(tail).withColumn("cost", F.lit(1))
+    assert job(edges).orderBy(F.desc("node")).first()[:2] == (size + 5, 7)
     assert sum(saved_sizes) < 3.1 * size

@@ -154,7 +154,8 @@ def test_a_small_batch_of_arrivals_rewrites_no_unaffected_flags(deliver, store):
     assert children.flagged_children(store).count() == 501
 
 
-def test_a_small_batch_of_links_writes_only_what_it_changes(deliver, store, saved_sizes):
+def test_a_small_batch_of_links_writes_only_what_it_changes(deliver, store, saved_sizes, monkeypatch):
+    monkeypatch.setattr("kinfold.graph.traversal.WORTH_PICKING", 0)
     distances = KeyedTable(store, "distances", ["node"])
 
     def job(edges):
@@ -165,3 +166,4 @@ def test_a_small_batch_of_links_writes_only_what_it_changes(deliver, store, save
     deliver(job, (EDGES, ("n1", "new", 1)))
     assert max(saved_sizes) == 1
     assert [part.n_rows for part in store.parts("distances")] == [501, 1]
+    assert distances.read().filter("node = 'new'").collect() == [("new", 6)]
