@@ -9,11 +9,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold import scratch
-from kinfold.llm.batches import annotate, decode
+from kinfold.llm.batches import annotate
 from kinfold.llm.fm_index import FmIndex
 from kinfold.llm.words import ASCII_NON_ALPHANUMERIC, Words, covered, expand, window_hashes
 
@@ -71,14 +71,27 @@ def find_contamination(
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """`docs` with every span that `find_contamination` reports cut out of its `text`.
 
-    A document that loses all its words is dropped. One without a hit stays as it is, null included.
+    The words on both sides of a cut can close up into a further benchmark passage, so the texts that
+    were cut are searched once more. A document is dropped if it has a hit even then, or no word left.
+    One without a hit stays as it is, null included. So no text of the result holds a window.
     """
     found = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, window)
-    left = found.filter((F.col("n_hit") == 0) | (F.col("n_hit") < F.col("n_words")))
-    hit = left.select("row", "spans", F.when(F.col("n_hit") > 0, F.col("text")).alias("text"))
-    cleaned = annotate(hit, _cut_spans, "text string", ["spans"])
+    cut = F.when(F.col("n_hit") > 0, _without_spans(F.col("text"), F.col("spans")))
+    again = find_contamination(found.select("row", cut.alias("text")), benchmark, window)
+    left = again.filter(F.isnull("text") | ((F.col("n_words") > 0) & (F.col("n_hit") == 0)))
     row = F.col("row").withField("text", F.coalesce("text", "row.text"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    return left.select(row.alias("row")).select("row.*")
+
+
+def _without_spans(text: Column, spans: Column) -> Column:
+    """The stretches of a text before, between and after its byte `spans`, joined."""
+
+    def stretches(data: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data).cast("bigint"))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+
+    # Passing the bytes as a lambda's argument copies them once per text instead of once per span.
+    return F.array_join(F.flatten(F.transform(F.array(text.cast("binary")), stretches)), "")
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
@@ -154,12 +167,3 @@ def _merged_spans(words: Words, is_hit: np.ndarray) -> list[list[tuple[int, int]
             offset = words.offsets[text]
             spans[text].append((words.starts[run[0]] - offset, words.ends[run[-1]] - offset))
     return spans
-
-
-def _cut_spans(texts: list[bytes], spans_by_text: list[list[dict]]) -> tuple[list]:
-    def without(text: bytes, spans: list[dict]) -> str:
-        starts = [0, *(span["end"] for span in spans)]
-        ends = [*(span["start"] for span in spans), len(text)]
-        return decode(b"".join(text[start:end] for start, end in zip(starts, ends)))
-
-    return ([without(text, spans) if spans else None for text, spans in zip(texts, spans_by_text)],)

@@ -67,6 +67,19 @@ def test_merged_spans_are_cut_out_and_other_rows_stay(frame):
     assert left.collect() == [(1, "Où: ! Fin", 7), (3, None, 7), (4, "clean", 7), (4, "clean", 7)]
 
 
+def test_no_passage_is_left_where_a_cut_joins_the_halves_of_another(frame):
+    outer, inner = "a b c d e f g h i j", "k l m n o p q r s t"
+    docs = frame(DOCS, (1, f"Start a b c d e {inner} f g h i j end"), (2, f"{inner} é {outer} 😀 {inner}"))
+    assert remove_contamination(docs, frame(ITEMS, (1, outer), (2, inner))).collect() == [(2, " é  😀 ")]
+
+
+def test_cleaned_texts_have_no_hit_and_all_their_other_words(frame):
+    left = remove_contamination(frame(DOCS, *ROWS), frame(ITEMS, *BENCHMARK))
+    counts = [(doc_id, *by_brute_force(text)[:2]) for doc_id, text in ROWS]
+    expected = [(doc_id, n_words - n_hit, 0, ()) for doc_id, n_words, n_hit in counts if not 0 < n_hit == n_words]
+    assert [(doc_id, *by_brute_force(text)) for doc_id, text in left.collect()] == expected
+
+
 def test_empty_tables_give_no_hits(frame):
     assert find_contamination(frame(DOCS, (1, "a b")), frame(ITEMS)).select("n_words", "n_hit").collect() == [(2, 0)]
     assert find_contamination(frame(DOCS), frame(ITEMS, *BENCHMARK)).collect() == []
