@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from kinfold import scratch
 from kinfold.llm.batches import annotate
 from kinfold.llm.words import STOP_WORDS, Words
+from kinfold.operators.joins import lookup
 
 BYTE_CLASSES = {
     "lower_case": string.ascii_lowercase.encode() + bytes(range(128, 256)),
@@ -98,12 +99,13 @@ def fit_quality(
 
     `bandwidth` is the kernel's width in standard deviations. The calibration is learned from scores
     that each row gets from a fit without its own fold, so it does not flatter the model. Null labels
-    are ignored, a row counts once per label that it has, and without any label all scores are 0.5.
+    are ignored, a row counts once per different label of its id, and without any label all scores are 0.5.
     """
     fold = F.pmod(F.xxhash64("statistics"), F.lit(N_FOLDS)).alias("fold")
-    labelled = described.select("doc_id", "statistics").join(labels.select("doc_id", "label").dropna(), "doc_id")
     spreads = F.array(*(F.stddev_pop(F.col("statistics")[place]) for place in range(len(STATISTICS))))
     with scratch.scope():
+        marks = scratch.save(labels.select("doc_id", "label").dropna().distinct())
+        labelled = lookup(described.select("doc_id", "statistics"), marks, ["doc_id"])
         examples = scratch.save(labelled.select("statistics", F.col("label").cast("double"), fold)).rows
         spreads = np.nan_to_num(np.array(examples.agg(spreads).first()[0], float))
         features = FourierFeatures.draw(bandwidth * np.maximum(spreads.round(6), 0.01), n_features)

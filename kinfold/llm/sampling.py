@@ -17,9 +17,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 
     `labels` has `doc_id` and `label`. Each label gets an equal share of both bounds. Rows are drawn
     by a hash of their id, so the sample does not depend on partitioning, and only the drawn ids
-    travel to the documents. Null labels and null or empty texts are not used; copies count once.
+    travel to the documents. Null labels and null or empty texts are not used; copies count once, and
+    the smallest text stands for all rows that share an id.
     """
-    labels = labels.select("doc_id", "label").dropna()
+    labels = labels.select("doc_id", "label").dropna().distinct()
     counts = dict(labels.groupBy("label").count().take(MAX_LABELS + 1))
     if len(counts) > MAX_LABELS:
         raise InvalidCall(f"a classifier can learn at most {MAX_LABELS} different labels")
@@ -30,11 +31,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     # A row's lot is its expected rank among the rows of its label.
     lot = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * count
     drawn = labels.withColumn("lot", lot).filter(F.col("lot") <= rows_each).orderBy("lot").limit(max_rows)
-    texts = docs.select("doc_id", F.col("text").cast("binary"), F.octet_length("text").alias("size"))
+    size = F.length("text").alias("size")
+    texts = docs.select("doc_id", F.col("text").cast("binary")).filter(size.between(1, bytes_each))
     with scratch.scope():
-        usable = texts.join(F.broadcast(drawn), "doc_id").filter(F.col("size").between(1, bytes_each))
+        usable = texts.join(F.broadcast(drawn), "doc_id").groupBy(drawn.columns).agg(F.min("text").alias("text"))
         usable = scratch.save(usable.withColumn("row", F.monotonically_increasing_id())).rows
-        sizes = usable.select("row", "label", "lot", "size").toArrow().to_pandas()
+        sizes = usable.select("row", "label", "lot", size).toArrow().to_pandas()
         sizes = sizes.sort_values(["lot", "size"])
         fitting = sizes[sizes.groupby("label")["size"].cumsum() <= bytes_each].head(max_rows)
         chosen = F.from_json(F.lit(str(fitting["row"].tolist())), "array<bigint>")

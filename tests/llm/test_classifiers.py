@@ -10,6 +10,7 @@ import pytest
 from kinfold.llm.byte_network import ByteNetwork
 from kinfold.llm.language import fit_languages, identify_languages
 from kinfold.llm.quality_model import FourierFeatures, fit_quality, isotonic_curve, score_quality, with_statistics
+from kinfold.llm.sampling import labelled_sample
 from kinfold.llm.string_kernel import SubsequenceKernel
 from kinfold.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.texts import DOCS, ODD_ROWS, prose
@@ -50,6 +51,21 @@ def test_quality_is_learned_and_odd_rows_are_scored(frame):
     assert scored.filter("quality BETWEEN 0 AND 1").count() == len(rows)
 
 
+def with_a_hot_id(frame):
+    return frame(LABELLED, *((n if n < 20 else 0, prose(n, 10), 1) for n in range(500)))
+
+
+def test_a_hot_id_neither_swells_nor_crowds_the_sample(frame, saved_sizes):
+    docs = with_a_hot_id(frame)
+    assert len(labelled_sample(docs, docs, max_rows=30, max_bytes=1 << 20)) == max(saved_sizes) == 20
+
+
+def test_a_hot_id_is_not_paired_with_each_copy_of_its_label(frame, saved_sizes):
+    docs = with_a_hot_id(frame)
+    fit_quality(with_statistics(docs), docs, n_features=8)
+    assert max(saved_sizes) == docs.count()
+
+
 def test_the_networks_gradient_matches_finite_differences():
     draw = np.random.default_rng(2)
     network = ByteNetwork(*(each.astype(float) for each in ByteNetwork.untrained(3, draw)))
