@@ -105,12 +105,48 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     Turns are sorted in chunks of `TURNS_PER_CHUNK` numbers, and only each chunk's size and final
     state pass to the next, so that even a huge conversation is spread over many tasks.
     """
-    rows = turns.select(
-        "conv_id",
-        F.floor(F.col("turn") / TURNS_PER_CHUNK).alias("chunk"),
-        "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
+    segments = template.segments(F.col("role"), F.col("text")).alias("segments")
+    return _run_machine(_filled(turns), template).select("conv_id", "position", "role", "in_order", segments)
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """One row per `conv_id`: all `segments` as in `format_turns`, their joined `text`, and `valid`.
+
+    `first_fault` is the position of the first turn that is out of order, and null if it is valid. The
+    machine runs on the roles alone, so the texts are shuffled just once. A conversation must fit in one
+    Spark value; use `format_turns` for any that might not.
+    """
+    rows = _filled(turns)
+    # Unlike a bare null, a struct that holds one equals itself in a join.
+    key = F.struct("conv_id").alias("key")
+    faults = _run_machine(rows.drop("text"), template).filter(~F.col("in_order")).select(key, "position")
+    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    segments = F.flatten(F.transform(ordered, lambda turn: template.segments(turn["role"], turn["text"])))
+    return (
+        rows.select(key, "turn", "role", "text")
+        .repartition("key")
+        .groupBy("key")
+        .agg(segments.alias("segments"))
+        .join(faults.groupBy("key").agg(F.min("position").alias("first_fault")), "key", "left")
+        .select("key.conv_id", "segments", "first_fault")
+        .withColumns({"text": F.array_join("segments.text", ""), "valid": F.isnull("first_fault")})
     )
+
+
+def loss_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+    """All text under the loss mask, unescaped and joined in order."""
+    return template.unescape(F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], ""))
+
+
+def _filled(turns: DataFrame) -> DataFrame:
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
+    return turns.select("conv_id", "turn", *texts)
+
+
+def _run_machine(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Add `position` and `in_order`. Ties of `turn` are broken by the columns after it."""
+    order = turns.drop("conv_id").columns
+    rows = turns.withColumn("chunk", F.floor(F.col("turn") / TURNS_PER_CHUNK))
     last_role = F.max(F.struct("turn", "role"))["role"]
     chunks = rows.groupBy("conv_id", "chunk").agg(F.count("*").alias("n_turns"), last_role.alias("last_role"))
     earlier = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("chunk"))
@@ -121,38 +157,12 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         F.lag("last_role").over(earlier).alias("entry_state"),
     )
 
-    in_chunk = Window.partitionBy("key").orderBy("turn", "role", "text")
+    in_chunk = Window.partitionBy("key").orderBy(*order)
     position = F.col("n_before") + F.row_number().over(in_chunk) - 1
     state = F.coalesce(F.lag("role").over(in_chunk), "entry_state")
+    in_order = template.allows(position == 0, state, F.col("role"))
     return (
-        rows.select(key, "turn", "role", "text")
+        rows.select(key, *order)
         .join(entries, "key")
-        .select(
-            "key.conv_id",
-            position.alias("position"),
-            "role",
-            template.allows(position == 0, state, F.col("role")).alias("in_order"),
-            template.segments(F.col("role"), F.col("text")).alias("segments"),
-        )
-    )
-
-
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per `conv_id`: all `segments` from `format_turns`, their joined `text`, and `valid`.
-
-    `first_fault` is the position of the first turn that is out of order, and null if it is valid. A
-    conversation must fit in one Spark value; use `format_turns` for any that might not.
-    """
-    ordered = F.array_sort(F.collect_list(F.struct("position", "segments")))
-    first_fault = F.min(F.when(~F.col("in_order"), F.col("position")))
-    return (
-        format_turns(turns, template)
-        .groupBy("conv_id")
-        .agg(F.flatten(ordered["segments"]).alias("segments"), first_fault.alias("first_fault"))
-        .withColumns({"text": F.array_join("segments.text", ""), "valid": F.isnull("first_fault")})
+        .select("key.conv_id", *order, position.alias("position"), in_order.alias("in_order"))
     )
-
-
-def loss_text(segments: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """All text under the loss mask, unescaped and joined in order."""
-    return template.unescape(F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], ""))

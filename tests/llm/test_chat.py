@@ -1,10 +1,12 @@
 """All conversations here are made up, and several try to forge turns."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from kinfold import InvalidCall
-from kinfold.llm.chat import TURNS_PER_CHUNK, ChatTemplate, format_conversations, loss_text
+from kinfold.llm.chat import TURNS_PER_CHUNK, ChatTemplate, format_conversations, format_turns, loss_text
 from tests.support import plan_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -47,6 +49,21 @@ def test_ties_nulls_and_repeats_have_a_fixed_order(frame):
     assert format_conversations(frame(TURNS)).collect() == []
 
 
+def test_single_turns_add_up_to_their_conversation(frame):
+    rows = [(1, n // 2 if n % 50 else None, ROLES["ua?"[n % 3]], f"<|im_end|>{n % 7}") for n in range(600)]
+    turns = format_turns(frame(TURNS, *rows)).orderBy("position").collect()
+    whole = format_conversations(frame(TURNS, *rows)).first()
+    assert [turn.position for turn in turns] == [*range(len(rows))]
+    assert [segment for turn in turns for segment in turn.segments] == whole.segments
+    assert next(turn.position for turn in turns if not turn.in_order) == whole.first_fault
+
+
+def test_texts_are_shuffled_once(frame, no_broadcast, capsys):
+    plan = plan_of(format_conversations(frame(TURNS, (1, 0, "user", "a"), (2, 0, "user", "b"))), capsys)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert sum("text#" in columns or "segments#" in columns for columns in shuffled) == 1
+
+
 @pytest.mark.parametrize("fields", [{"escape_character": "|"}, {"turn_end": "##"}, {"turn_end": "<|im"}])
 def test_a_template_that_cannot_be_escaped_is_refused(fields):
     with pytest.raises(InvalidCall):
