@@ -32,15 +32,17 @@ IMPLIED_ENDS = {
 }
 # Words in a class, id or role that name page furniture, and words that name the article.
 FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply respond share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert alert alertdialog banner breadcrumb comment commentlist comments complementary
+    consent contentinfo cookie copyright dialog disclaimer discussion disqus foot footer gdpr header login
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
+    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 ARTICLE_NAMES = frozenset("article articlebody content entry main post story".split())
-# Words with which a class describes its element's layout or topic, as in `has-sidebar` or `tag-social`.
-QUALIFIERS = frozenset("category has layout no tag with without".split())
+# The furniture names that are plain enough to count inside a longer word, as in `sitefooter`.
+FURNITURE_STEMS = regex.compile("advert|breadcrumb|cookie|footer|navbar|newsletter|sidebar")
+# Words with which a class describes its element's layout, state or topic, as in `has-sidebar` or `tag-social`.
+QUALIFIERS = frozenset("category enabled has layout no open tag with without".split())
 
 _LINE_BREAK = "\u2028"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -65,6 +67,7 @@ class Element:
     parent: Element | None = None
     is_furniture: bool = False
     is_article: bool = False
+    is_header: bool = False
     attributes: str = ""
 
 
@@ -120,10 +123,10 @@ class Page:
         if tag in VOID_TAGS or is_self_closed or (tag == "a" and "href" not in attributes.lower()):
             return
         element = self._open[-1][1]
-        is_furniture, is_article = _hints(tag, attributes)
+        is_furniture, is_article, is_header = _hints(tag, attributes)
         if tag in BLOCK_TAGS or is_furniture:
             self._finish_block()
-            element = Element(tag, element, is_furniture, is_article, attributes)
+            element = Element(tag, element, is_furniture, is_article, is_header, attributes)
             self.elements.append(element)
         self._open.append((tag, element))
         self._n_open[tag] += 1
@@ -149,19 +152,20 @@ class Page:
         self._parts, self._n_linked = [], 0
 
 
-def _hints(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether an element declares itself page furniture, and whether it declares itself the article."""
+def _hints(tag: str, attributes: str) -> tuple[bool, bool, bool]:
+    """Whether an element declares itself page furniture, the article, and no other furniture than a header."""
     if not attributes or tag in ("html", "body"):
-        return tag in FURNITURE_TAGS, tag in ("article", "main")
+        return tag in FURNITURE_TAGS, tag in ("article", "main"), tag == "header"
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
+        return True, False, False
     names: set[str] = set()
     for name in " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split():
         parts = {part.lower() for part in _NAME_PARTS.findall(name)}
         if not parts & QUALIFIERS:
-            names |= parts
-    is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    if is_hidden or _INVISIBLE.search(values.get("style", "")) or tag in FURNITURE_TAGS:
-        return True, False
-    if names & FURNITURE_NAMES and tag != "h1":
-        return True, False
-    return False, tag in ("article", "main") or bool(names & ARTICLE_NAMES)
+            names.update(parts, FURNITURE_STEMS.findall(name.lower()))
+    kinds = (names & FURNITURE_NAMES) | ({tag} & FURNITURE_TAGS)
+    is_header = kinds == {"header"}
+    if kinds and tag != "h1" and not (is_header and tag in HEADING_TAGS):
+        return True, False, is_header
+    return False, tag in ("article", "main") or bool(names & ARTICLE_NAMES), False

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
+import regex
 from pyspark.sql import DataFrame
 
 from kinfold.llm.batches import annotate, decode
@@ -17,6 +18,12 @@ GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near-good", "short"
 ARTICLE_SHARE = 0.6
 # So many linked blocks between a heading and the next prose make it the name of the site, not a title.
 MENU_ITEMS = 3
+# How pages in English, German, French and Spanish head their readers' comments and label their adverts.
+COMMENTS_HEADING = regex.compile(
+    r"(?i)(\d+ |readers?'? )?(comments?|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?"
+    r"|\d+ (replies|responses)|leave a (comment|reply)"
+)
+ADVERT_LABELS = frozenset("advertisement sponsored anzeige werbung publicité publicidad".split())
 
 
 @dataclass(frozen=True)
@@ -34,8 +41,10 @@ class BlockRules:
         """A block's class, without a look at its neighbours.
 
         Within the article, tables and code lack stop words and prose may be full of links, so there a
-        block is bad only if it is linked and no prose.
+        block is bad only if it is linked and no prose. Elsewhere a copyright line is bad too.
         """
+        if not in_article and block.text.startswith(("©", "Copyright ©")):
+            return BAD
         is_linked = block.link_density > self.max_link_density
         if len(block.text) < self.short_length:
             return BAD if is_linked and not (in_article and block.element.tag == "h1") else SHORT
@@ -62,17 +71,17 @@ def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of a page, joined by spaces, with references decoded and white space collapsed.
 
-    Blocks in declared page furniture, or outside the article if one can be found, are out. The first
-    pass classifies the others by length, link density and stop-word density. The second gives each
-    undecided block the class of its nearest decided neighbours, where the edge of an article counts
-    as good and that of a page as bad.
+    Blocks in page furniture that its markup or caption declares, or outside the article if one can be
+    found, are out. The first pass classifies the others by length, link density and stop-word density.
+    The second gives each undecided block the class of its nearest decided neighbours, where the edge of
+    an article counts as good and that of a page as bad.
     """
     page = Page(html)
     titles = _titles(page, rules)
-    blocks = _outside_furniture(page, titles, rules)
+    blocks = _without_captioned(page, _outside_furniture(page, titles, rules), rules)
     inside = _article_elements(page, blocks, titles, rules)
     if inside:
-        blocks = [block for block in blocks if block.element in inside]
+        blocks = _with_title(blocks, inside, titles)
     classes = [rules.classify(block, bool(inside)) for block in blocks]
     edge = GOOD if inside or GOOD not in classes else BAD
     return " ".join(block.text for block, good in zip(blocks, _inherit(blocks, classes, edge)) if good)
@@ -136,10 +145,23 @@ def _prose(page: Page, blocks: Iterable[Block], rules: BlockRules) -> Counter:
 def _outside_furniture(page: Page, titles: set[Element], rules: BlockRules) -> list[Block]:
     """The blocks that no furniture encloses.
 
-    An article's own header keeps its headings. A form or a layout element is no furniture if it wraps
-    the `main` element, a titled article, or a title together with most of the page's prose.
+    A form or a layout element is no furniture if it wraps the `main` element or a titled article. If
+    that leaves the page no prose, its first article will do under a lesser heading.
     """
     marks = [each for each in page.elements if each.tag == "main" or (each in titles and each.parent.is_article)]
+    blocks = _unenclosed(page, marks, titles, rules)
+    if not marks and _prose(page, blocks, rules)[page.elements[0]] < rules.short_length:
+        first = next((each for each in page.elements if each.is_article), None)
+        if headings := [each for each in page.elements if each.tag in HEADING_TAGS and each.parent is first]:
+            return _unenclosed(page, headings, titles, rules)
+    return blocks
+
+
+def _unenclosed(page: Page, marks: Sequence[Element], titles: set[Element], rules: BlockRules) -> list[Block]:
+    """The blocks outside all furniture but what wraps one of the `marks`, or a title and most of the prose.
+
+    An article's own header keeps its headings.
+    """
     n_marks = _totals(page, ((each.parent, 1) for each in marks))
     n_titles, prose = _totals(page, ((each, 1) for each in titles)), _prose(page, page.blocks, rules)
     most = max(ARTICLE_SHARE * prose[page.elements[0]], 2 * rules.long_length)
@@ -148,7 +170,7 @@ def _outside_furniture(page: Page, titles: set[Element], rules: BlockRules) -> l
         parent = element.parent
         if element.tag in ("article", "main") or parent in in_article:
             in_article.add(element)
-        is_own_header = element.tag == "header" and parent in in_article
+        is_own_header = element.is_header and (parent in in_article or (parent.is_article and n_titles[element]))
         if is_own_header or parent in in_own_header:
             in_own_header.add(element)
         is_wrapper = n_marks[element] or (n_titles[element] and prose[element] >= most)
@@ -158,6 +180,39 @@ def _outside_furniture(page: Page, titles: set[Element], rules: BlockRules) -> l
     return [block for block in page.blocks if block.element not in excluded]
 
 
+def _without_captioned(page: Page, blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
+    """Leave out advert labels, sections headed as readers' comments, and lists of links with their heading."""
+    dropped: set[int] = set()
+    for start, end in _sections(page, blocks):
+        heading, *body = blocks[start:end]
+        is_link_list = len(body) > 1 and all(block.link_density > rules.max_link_density for block in body)
+        if heading.element.tag != "h1" and (is_link_list or COMMENTS_HEADING.fullmatch(heading.text)):
+            dropped.update(range(start, end))
+    left = (block for place, block in enumerate(blocks) if place not in dropped)
+    return [block for block in left if block.text.lower() not in ADVERT_LABELS]
+
+
+def _sections(page: Page, blocks: Sequence[Block]) -> Iterator[tuple[int, int]]:
+    """Each heading's range of blocks, up to the next heading that ranks as high or the end of its parent."""
+    ends = Counter({block.element: place + 1 for place, block in enumerate(blocks)})
+    for element in reversed(page.elements[1:]):
+        ends[element.parent] = max(ends[element.parent], ends[element])
+    next_heading = dict.fromkeys(HEADING_TAGS, len(blocks))
+    for place in reversed(range(len(blocks))):
+        element = blocks[place].element
+        if element.tag in HEADING_TAGS:
+            yield place, min(ends[element.parent], *(at for tag, at in next_heading.items() if tag <= element.tag))
+            next_heading[element.tag] = place
+
+
+def _with_title(blocks: Sequence[Block], inside: set[Element], titles: set[Element]) -> list[Block]:
+    """The article's blocks. One that opens without a heading takes the title just before it."""
+    first = next(place for place, block in enumerate(blocks) if block.element in inside)
+    lacks_heading = blocks[first].element.tag not in HEADING_TAGS and not titles & inside
+    title = [block for block in blocks[:first][-1:] if lacks_heading and block.element in titles]
+    return title + [block for block in blocks if block.element in inside]
+
+
 def _series(element: Element) -> object:
     """Equal for siblings of the very same class and attributes, over which an article may be spread."""
     return (element.parent, element.tag, element.attributes) if "class" in element.attributes else element
@@ -182,6 +237,7 @@ def _article_elements(page: Page, blocks: Sequence[Block], titles: set[Element],
     named = [each for each in boxes if each.is_article]
     # From the surest sign to the weakest. Of nested elements, the last in page order is the innermost.
     signs = (
+        [each for each in tagged if n_titles[each] and prose[each] >= most],
         [each for each in tagged if n_titles[each]],
         [each for each in tagged if prose[each] >= most],
         titled[-1:],

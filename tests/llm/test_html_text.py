@@ -1,8 +1,11 @@
 """All pages here are made up."""
 
+import re
 import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from kinfold.llm.html_text import extract_text, main_text
 from tests.llm.texts import prose
@@ -39,6 +42,49 @@ def test_only_the_article_is_left(html):
     assert main_text(html) == ARTICLE
 
 
+TEXT = f"<p>{ONE}<p>Short line.<p>{TWO}</p>"
+THREAD = f"<div><b>A reader</b><p>{COMMENT}</p><a href=#reply>Reply</a></div>" * 5
+LAYOUTS = {
+    "named header": f"<article><div class=entry-header><h1>Title</h1><p>By someone</div><div>{TEXT}</div></article>",
+    "header of a named article": f"<div class=post><header><h1>Title</h1></header>{TEXT}</div><footer>{THREE}",
+    "heading named header": f"<article><h2 class=section-header>Title</h2>{TEXT}</article>",
+    "title before the article": f"<header>{MENU}</header><main><h1>Title</h1><article>{TEXT}</article></main>",
+    "state in a class": f"<article class='post comments-open'><h2>Title</h2>{TEXT}</article><footer>{THREE}",
+    "wrapper named sidebar": f"<div class=sidebar-wrap><div class=content><h2>Title</h2>{TEXT}</div><aside>{THREE}",
+    "page in a form": f"<form>{MENU}<article><h2>Title</h2>{TEXT}</article><div id=footer>{THREE}</div></form>",
+    "long thread": f"<div><div><h2>Title</h2>{TEXT}</div><div><h3>5 comments</h3>{THREAD}</div></div>",
+    "thread in the article": f"<article>{BODY}<section><h2>Kommentare (5)</h2>{THREAD}</section></article>",
+    "loose thread": f"<body>{MENU}{BODY}<h2>Comments</h2><h3>A reader</h3><p>{COMMENT}</p></body>",
+    "box of links": f"<article><h1>Title</h1><div><h3>See also</h3>{MENU}</div>{TEXT}<h3>More</h3>{MENU}</article>",
+    "advert label": f"<article><h1>Title</h1><div><span>Advertisement</span></div>{TEXT}</article>",
+    "copyright line": f"<body>{MENU}{BODY}<p>© 2024 {THREE}</p></body>",
+    "teaser": f"<article>{BODY}</article><div><article><h1><a href=/x>Other</a></h1><p>{THREE[:90]}</article></div>",
+    "glued names": f"<div id=content>{BODY}<ol class=commentlist><li>{COMMENT}</ol><div id=cookiebanner>{THREE}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_titles_stay_and_unmarked_furniture_goes(layout):
+    assert main_text(LAYOUTS[layout]) == ARTICLE
+
+
+def test_an_articles_own_sections_and_notices_stay():
+    html = f"<article>{BODY}<h2>Comments on style</h2><p>{THREE}<h2>Licence</h2><p>© 2024 The author</article>"
+    assert main_text(html) == f"{ARTICLE} Comments on style {THREE} Licence © 2024 The author"
+
+
+def test_a_tiny_article_does_not_give_way_to_its_comments():
+    html = f"<article><p>Hi</article><div id=comments><article><h3>A reader</h3><p>{COMMENT}</article></div>"
+    assert main_text(html) == "Hi"
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([*re.findall("<[^>]*>", " ".join(LAYOUTS.values())), ONE, "Comments", "x"])))
+def test_any_order_of_tags_gives_trimmed_text(pieces):
+    text = main_text("".join(pieces))
+    assert "<" not in text and text == " ".join(text.split())
+
+
 def test_references_are_decoded_once_and_inline_tags_add_no_space():
     html = '<article><p title="a>b"> x &amp;lt; y\n\t&#233;t<b>&eacute;</b> 1 < 2<br>z</p></article>'
     assert main_text(html) == "x &lt; y été 1 < 2 z"
@@ -49,7 +95,7 @@ def test_a_short_block_follows_its_decided_neighbours():
     assert main_text(f"<p>{ONE}<p>between good<p>{TWO}{link}<p>between bad{link}") == f"{ONE} between good {TWO}"
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a x='", "<!--", "<script ", "</b>", "<p><b>", "<", "<i a=\"'"])
+@pytest.mark.parametrize("piece", ["<div>", "<a x='", "<!--", "<script ", "</b>", "<p><b>", "<h2>x", "<", "<i a=\"'"])
 def test_malformed_markup_takes_linear_time(piece):
     start = time.thread_time()
     main_text(piece * 50_000)
