@@ -85,12 +85,21 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One unchanged row of each of the `duplicate_classes`, that of the smallest id, and all without id."""
-    keepers = duplicate_classes(docs, similarity).filter(F.col("doc_id") == F.col("class_id"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")) == 1
-    kept = rows.join(keepers, "doc_id", "left_semi").withColumn("first", first).filter("first")
-    return kept.select("row.*").union(docs.filter(F.col("doc_id").isNull()))
+    """One unchanged row of each of the `duplicate_classes`, that of the smallest id, and all without id.
+
+    Of several rows with that id, the one with the smallest text stays. Only such rows are sorted, and
+    the others are shuffled only if the ids that go are too many to broadcast.
+    """
+    stays = F.bool_or(F.col("doc_id") == F.col("class_id")).alias("stays")
+    ids = duplicate_classes(docs, similarity).dropna().groupBy("doc_id").agg(stays, F.count("*").alias("count"))
+    thinned = ids.filter(~F.col("stays") | (F.col("count") > 1))
+    thinned = scratch.save(thinned.drop("count"), n_repeated=F.count_if("stays"))
+    rows = lookup(docs.select("doc_id", F.struct("*").alias("row")), thinned, ["doc_id"], "left")
+    kept = rows.filter(F.isnull("stays"))
+    if thinned.measures["n_repeated"]:
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+        kept = kept.union(rows.filter("stays").withColumn("place", place).filter("place = 1").drop("place"))
+    return kept.select("row.*")
 
 
 def _link_bags(docs: DataFrame, bags: Saved, similarity: Similarity) -> Saved:

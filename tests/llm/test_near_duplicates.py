@@ -9,7 +9,7 @@ from kinfold.llm import tiles
 from kinfold.llm.bag_minhash import Bags
 from kinfold.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from tests.llm.texts import DOCS, ODD_ROWS, ODD_TEXTS, prose
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def shingles(text, width=5):
@@ -91,5 +91,16 @@ def test_odd_rows_keep_their_columns_and_only_copies_go(frame):
     assert bag(left) == Counter((*row, 1, 2) for row in [*ODD_ROWS[:-1], (None, "no id"), (9200, None)])
 
 
+def test_dropping_a_few_copies_shuffles_no_text(frame, capsys):
+    left = drop_near_duplicates(frame(DOCS, (2, "a copy"), (1, "a copy"), (3, "another")))
+    assert "hashpartitioning" not in plan_of(left, capsys)
+    assert left.collect() == [(1, "a copy"), (3, "another")]
+
+
+def test_copies_go_alike_when_nothing_is_broadcast(frame, no_broadcast):
+    rows = [(1, "a copy"), (None, "a copy"), (3, "another"), (3, "another"), *[(2, "a copy")] * 5000]
+    assert bag(drop_near_duplicates(frame(DOCS, *rows))) == Counter(rows[:3])
+
+
 def test_no_documents_give_no_classes(frame):
     assert duplicate_classes(frame(DOCS)).collect() == []
