@@ -11,6 +11,7 @@ from xxhash import xxh3_64_intdigest
 
 from kinfold import scratch
 from kinfold.llm.batches import annotate, decode
+from kinfold.llm.near_duplicates import duplicate_classes, texts_of
 from kinfold.llm.words import WHITE_SPACE, Words
 from kinfold.operators.joins import lookup
 
@@ -28,28 +29,28 @@ class QualityLimits:
 
     A text fails outright with fewer than `min_words`, or if more than `max_repeat_percent` of its
     words lie in repeated three-word windows. A line is boilerplate if it stands in more than
-    `max_line_texts` different texts of a host and in more than the share `max_line_share` of them.
+    `max_line_texts` different documents of a host, however many documents that host has.
     A text is depleted if more than the share `max_removed_share` of its words are in such lines.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_texts: int = 5
-    max_line_share: float = 0.005
     max_removed_share: float = 0.5
 
 
 def judge_documents(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """One row per row of `docs`, with its `doc_id`, its counts and its verdict. No text is shuffled.
+    """One row per row of `docs`, with its `doc_id`, its counts and its verdict.
 
     Words are parted by ASCII white space. The counts are `n_words`; `word_chars`, their code points;
     `n_symbols`; `n_dup_lines`, the lines with a word that equal an earlier one; and `n_repeat_words`.
     `removed_lines` numbers the boilerplate lines from 0, and `n_removed_words` counts their words.
     A document is `kept` unless it `base_failed` or is depleted.
 
-    Lines are compared without regard to case, digits and spacing. Exact copies of a text count as one
-    document, so that being copied does not turn it into boilerplate. Null is a host like any other. A
-    null or empty text has counts of 0. Other columns are ignored.
+    Lines are compared without regard to case, digits and spacing. Exact copies of a text, and the near
+    copies that `duplicate_classes` finds among the texts with a common line, count as one document, so
+    that being copied does not turn a text into boilerplate. Null is a host like any other. A null or
+    empty text has counts of 0. Other columns are ignored.
     """
     return _verdicts(docs, host, limits).drop("text_key")
 
@@ -77,7 +78,7 @@ def _verdicts(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.xxhash64(host).alias("host"), _text_key(host).alias("text_key"))
     profiles = scratch.save(annotate(keyed, _profile, _PROFILE).drop("text")).rows
     texts = scratch.save(profiles.select("text_key", "host", "lines", "line_words").distinct())
-    removals = scratch.save(_removals(texts.rows, limits))
+    removals = scratch.save(_removals(texts.rows, _boilerplate(keyed, texts.rows, limits)))
     texts.discard()
 
     n_words, n_removed = F.col("n_words"), F.coalesce("n_removed_words", F.lit(0))
@@ -94,14 +95,28 @@ def _verdicts(docs: DataFrame, host: str, limits: QualityLimits) -> DataFrame:
     )
 
 
-def _removals(texts: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The boilerplate of each distinct text that has any."""
-    hosts = scratch.save(texts.groupBy("host").agg(F.count("*").alias("host_texts")))
-    counts = texts.select("host", F.explode(F.array_distinct("lines")).alias("line")).groupBy("host", "line").count()
-    common = scratch.save(counts.filter(F.col("count") > limits.max_line_texts))
-    above_share = F.col("count") > limits.max_line_share * F.col("host_texts")
-    boilerplate = scratch.save(lookup(common.rows, hosts, ["host"]).filter(above_share).select("host", "line"))
+def _boilerplate(keyed: DataFrame, texts: DataFrame, limits: QualityLimits) -> scratch.Saved:
+    """Each `host` and `line` that too many documents share. Only texts with a common line are compared."""
+
+    def too_common(holders: DataFrame) -> scratch.Saved:
+        counts = holders.groupBy("host", "line").count()
+        return scratch.save(counts.filter(F.col("count") > limits.max_line_texts).drop("count"))
+
+    text_id = F.xxhash64("text_key").alias("doc_id")
+    worded = F.filter("lines", lambda _, place: F.col("line_words")[place] > 0)
+    holders = texts.select(text_id, "host", F.explode(F.array_distinct(worded)).alias("line"))
+    common = too_common(holders)
+    if not common.n_rows:
+        return common
+    holders = scratch.save(lookup(holders, common, ["host", "line"], "left_semi")).rows
+    suspects = texts_of(keyed.select(text_id, "text"), scratch.save(holders.select("doc_id").distinct()))
+    copies = scratch.save(duplicate_classes(suspects).filter(F.col("doc_id") != F.col("class_id")).distinct())
+    documents = lookup(holders, copies, ["doc_id"], "left").select("host", "line", F.coalesce("class_id", "doc_id"))
+    return too_common(documents.distinct())
 
+
+def _removals(texts: DataFrame, boilerplate: scratch.Saved) -> DataFrame:
+    """The boilerplate of each distinct text that has any."""
     lines = texts.select("text_key", "host", F.posexplode(F.arrays_zip("lines", "line_words")))
     lines = lines.select("text_key", "host", "pos", F.col("col.lines").alias("line"), "col.line_words")
     return (

@@ -105,7 +105,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _link_bags(docs: DataFrame, bags: Saved, similarity: Similarity) -> Saved:
     """The `group` of each `doc_id` that has a link. No pair that could join two groups is left untried."""
     members = _bucket_members(bags, similarity).rows
-    texts = _texts_of(docs, scratch.save(members.filter("is_first_entry").select("doc_id")), similarity)
+    texts = _saved_texts(docs, scratch.save(members.filter("is_first_entry").select("doc_id")), similarity)
     others = members.filter(F.col("doc_id") != F.col("pivot.doc_id"))
     pairs = others.filter(_may_reach(F.least("size", "pivot.size"), F.greatest("size", "pivot.size"), similarity))
     pairs = scratch.save(pairs.select("doc_id", F.col("pivot.doc_id").alias("pivot_id")).distinct())
@@ -159,14 +159,18 @@ def _join_counted(rows: DataFrame, table: Saved, key: str, counted: Saved, how:
     return lookup(rows, table, [key], how, hot_keys=lambda: counted.measures["hot"], spread_by=["doc_id"])
 
 
-def _texts_of(docs: DataFrame, wanted: Saved, similarity: Similarity) -> Saved:
+def texts_of(docs: DataFrame, wanted: Saved, similarity: Similarity = Similarity()) -> DataFrame:
     """The wanted ids' texts. A Bloom filter, if it is small enough, spares all others the shuffle."""
     docs = docs.dropna()
     if not fits_broadcast(wanted):
         bloom = scratch.save(build_filter(wanted.rows, "doc_id"))
         if bloom.n_bytes <= similarity.max_filter_bytes:
             docs = might_contain(F.broadcast(bloom.rows), docs, "doc_id")
-    texts = scratch.save(lookup(docs, wanted, ["doc_id"], "left_semi", hot_keys=list))
+    return lookup(docs, wanted, ["doc_id"], "left_semi", hot_keys=list)
+
+
+def _saved_texts(docs: DataFrame, wanted: Saved, similarity: Similarity) -> Saved:
+    texts = scratch.save(texts_of(docs, wanted, similarity))
     has_repeated_rows = texts.n_rows > wanted.n_rows
     return scratch.save(texts.rows.distinct()) if has_repeated_rows else texts
 

@@ -51,5 +51,19 @@ def test_cleaning_removes_the_lines_and_the_rejected_rows(frame):
     assert bag(clean_documents(docs)) == Counter((*row, "mine") for row in expected)
 
 
+def test_a_template_gets_the_same_verdict_in_a_small_and_a_large_host(spark, frame):
+    rows = [(n, f"{prose('template', 60)}\n{prose(n, 30)}", host) for n in range(100) for host in ("small", "large")]
+    others = spark.range(100, 30_000).selectExpr("id", "translate(string(id), '0123456789', 'abcdefghij')", "'large'")
+    verdicts = judge_documents(frame(SCHEMA, *rows).union(others)).filter("doc_id < 100")
+    assert bag(verdicts.select("kept", "n_removed_words")) == {(False, 60): 200}
+
+
+def test_near_copies_keep_their_body_and_lose_the_hosts_footer(frame):
+    body = "\n".join(prose(f"part {n}", 40) for n in range(5))
+    copies = [(n, f"{body} {prose(n, 2)}\n{FOOTER} 0", "a") for n in range(100, 120)]
+    verdicts = judge_documents(frame(SCHEMA, *ROWS, *copies)).filter("doc_id >= 100")
+    assert [(row.kept, row.removed_lines) for row in verdicts.collect()] == [(True, [5])] * 20
+
+
 def test_no_documents_give_no_verdicts(frame):
     assert judge_documents(frame(SCHEMA)).collect() == []
