@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import regex
 from pyspark.sql import DataFrame
@@ -18,12 +19,15 @@ GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near-good", "short"
 ARTICLE_SHARE = 0.6
 # So many linked blocks between a heading and the next prose make it the name of the site, not a title.
 MENU_ITEMS = 3
+# Code, tables and lists, whose text need not have stop words.
+LISTING_TAGS = frozenset("pre td th li dt dd".split())
 # How pages in English, German, French and Spanish head their readers' comments and label their adverts.
 COMMENTS_HEADING = regex.compile(
     r"(?i)(\d+ |readers?'? )?(comments?|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?"
     r"|\d+ (replies|responses)|leave a (comment|reply)"
 )
 ADVERT_LABELS = frozenset("advertisement sponsored anzeige werbung publicité publicidad".split())
+COPYRIGHT_MARKS = ("©", "Copyright ©")
 
 
 @dataclass(frozen=True)
@@ -37,19 +41,22 @@ class BlockRules:
     high_stop_density: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
+    def stop_density(self, block: Block) -> float:
+        words = block.text.lower().split(" ")
+        return sum(map(self.stop_words.__contains__, words)) / len(words)
+
     def classify(self, block: Block, in_article: bool) -> str:
         """A block's class, without a look at its neighbours.
 
         Within the article, tables and code lack stop words and prose may be full of links, so there a
         block is bad only if it is linked and no prose. Elsewhere a copyright line is bad too.
         """
-        if not in_article and block.text.startswith(("©", "Copyright ©")):
+        if not in_article and block.text.startswith(COPYRIGHT_MARKS):
             return BAD
         is_linked = block.link_density > self.max_link_density
         if len(block.text) < self.short_length:
             return BAD if is_linked and not (in_article and block.element.tag == "h1") else SHORT
-        words = block.text.lower().split(" ")
-        stop_density = sum(map(self.stop_words.__contains__, words)) / len(words)
+        stop_density = self.stop_density(block)
         if is_linked:
             is_prose = (1 - block.link_density) * len(block.text) >= self.short_length
             return NEAR_GOOD if in_article and is_prose else BAD
@@ -71,20 +78,108 @@ def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of a page, joined by spaces, with references decoded and white space collapsed.
 
-    Blocks in page furniture that its markup or caption declares, or outside the article if one can be
-    found, are out. The first pass classifies the others by length, link density and stop-word density.
-    The second gives each undecided block the class of its nearest decided neighbours, where the edge of
-    an article counts as good and that of a page as bad.
+    Blocks in page furniture that its markup or caption declares are out, as are those around an
+    `article` element that has prose and either the title or most of the page's text. The first pass
+    classifies the others by length, link density and stop-word density. The second gives each undecided
+    block the class of its nearest decided neighbours, where the edge of an article counts as good and
+    that of a page as bad. Any other box that looks like the article is a hint: good blocks outside it stay.
     """
     page = Page(html)
     titles = _titles(page, rules)
     blocks = _without_captioned(page, _outside_furniture(page, titles, rules), rules)
-    inside = _article_elements(page, blocks, titles, rules)
-    if inside:
+    inside, is_declared = _article_elements(page, blocks, titles, rules)
+    if is_declared:
         blocks = _with_title(blocks, inside, titles)
-    classes = [rules.classify(block, bool(inside)) for block in blocks]
-    edge = GOOD if inside or GOOD not in classes else BAD
-    return " ".join(block.text for block, good in zip(blocks, _inherit(blocks, classes, edge)) if good)
+        verdicts = _inherit(blocks, [rules.classify(block, True) for block in blocks], GOOD)
+    elif inside:
+        inside |= {block.element for block in _with_title(blocks, inside, titles)}
+        blocks = _without_side_boxes(page, blocks, inside, rules)
+        verdicts = _judge_around(blocks, _widened(page, blocks, inside, rules), rules)
+    else:
+        classes = [rules.classify(block, False) for block in blocks]
+        verdicts = _inherit(blocks, classes, BAD if GOOD in classes else GOOD)
+    return " ".join(block.text for block in compress(blocks, verdicts))
+
+
+def _judge_around(blocks: Sequence[Block], hinted: Sequence[bool], rules: BlockRules) -> list[bool]:
+    """Whether each block is good, if the `hinted` ones are likely to be the article.
+
+    A long paragraph without stop words is bad there too, unless the whole page is in an unknown language.
+    """
+    classes = [rules.classify(block, hint) for block, hint in zip(blocks, hinted)]
+    places = list(compress(range(len(blocks)), hinted))
+    is_known_language = GOOD in classes
+    within = _inherit(list(compress(blocks, hinted)), list(compress(classes, hinted)), GOOD)
+    for place, good in zip(places, within):
+        block = blocks[place]
+        is_paragraph = len(block.text) >= rules.long_length and block.element.tag not in LISTING_TAGS
+        is_word_list = is_known_language and is_paragraph and not rules.stop_density(block)
+        classes[place] = GOOD if good and not is_word_list else BAD
+    verdicts = _inherit(blocks, classes, BAD)
+    is_label = (block.element.tag == "div" and len(block.text) < rules.short_length for block in blocks)
+    return [good and (hint or not label) for good, hint, label in zip(verdicts, hinted, is_label)]
+
+
+def _widened(page: Page, blocks: Sequence[Block], inside: set[Element], rules: BlockRules) -> list[bool]:
+    """Whether each block is in the article's likely box, or in a later one in which its prose goes on.
+
+    A box with no more than a title and a byline goes on in the next unlinked block, however short.
+    """
+    hinted = [block.element in inside for block in blocks]
+    first = hinted.index(True)
+    later = [place for place in range(first, len(blocks)) if not hinted[place]]
+    verdicts = _judge_around(blocks, hinted, rules)
+    sequels = [place for place in later if verdicts[place] and len(blocks[place].text) >= rules.short_length]
+    if not _has_prose(compress(blocks, hinted), rules):
+        sequels += [place for place in later if rules.classify(blocks[place], True) != BAD][:1]
+        sequels = [place for place in sequels if not blocks[place].text.startswith(COPYRIGHT_MARKS)]
+    branches = _branches(page, inside)
+    boxes = {branches.get(blocks[place].element, blocks[place].element) for place in sequels}
+    boxes |= {box.parent for box in boxes if box.tag == "p"}
+    boxes = {box for box in boxes if box.tag not in ("", "html", "body")}
+    for element in page.elements:
+        if element.parent in boxes:
+            boxes.add(element)
+    for place in later:
+        hinted[place] = blocks[place].element in boxes
+    return hinted
+
+
+def _has_prose(blocks: Iterable[Block], rules: BlockRules) -> bool:
+    return any(len(block.text) >= rules.short_length and block.element.tag not in HEADING_TAGS for block in blocks)
+
+
+def _branches(page: Page, inside: set[Element]) -> dict[Element, Element]:
+    """For each element beside those `inside`, the outermost one around it that holds none of them."""
+    n_inside, branches = _totals(page, ((each, 1) for each in inside)), {}
+    for element in page.elements:
+        if not n_inside[element]:
+            branches[element] = branches.get(element.parent, element)
+    return branches
+
+
+def _without_side_boxes(page: Page, blocks: Sequence[Block], inside: set[Element], rules: BlockRules) -> list[Block]:
+    """Leave out what the markup sets apart from a box that has several paragraphs and most of the prose.
+
+    That is a box of other `article` elements, a box whose heading skips a rank below the article's
+    headings, and, beside an article without headings, a lone `div` of bare text.
+    """
+    own = [block for block in blocks if block.element in inside]
+    root = page.elements[0]
+    has_most = _prose(page, own, rules)[root] >= ARTICLE_SHARE * _prose(page, blocks, rules)[root]
+    if not has_most or sum(_has_prose([block], rules) for block in own) < 2:
+        return list(blocks)
+    rank = max((int(block.element.tag[1]) for block in own if block.element.tag in HEADING_TAGS), default=0)
+    branches = _branches(page, inside)
+    apart = {box for each, box in branches.items() if each.tag == "article" and each is not box}
+    n_blocks = Counter(branches.get(block.element) for block in blocks)
+    openings = {branches[block.element]: block.element for block in reversed(blocks) if block.element in branches}
+    for box, opening in openings.items():
+        skips_rank = opening is not box and opening.tag in HEADING_TAGS and int(opening.tag[1]) > max(rank, 1) + 1
+        is_bare = not rank and opening is box and box.tag == "div" and n_blocks[box] == 1
+        if (skips_rank or is_bare) and not box.is_article:
+            apart.add(box)
+    return [block for block in blocks if branches.get(block.element) not in apart]
 
 
 def _inherit(blocks: Sequence[Block], classes: list[str], edge: str) -> list[bool]:
@@ -218,8 +313,10 @@ def _series(element: Element) -> object:
     return (element.parent, element.tag, element.attributes) if "class" in element.attributes else element
 
 
-def _article_elements(page: Page, blocks: Sequence[Block], titles: set[Element], rules: BlockRules) -> set[Element]:
-    """The elements that make up the article; none if its blocks lie loose in the page's body."""
+def _article_elements(
+    page: Page, blocks: Sequence[Block], titles: set[Element], rules: BlockRules
+) -> tuple[set[Element], bool]:
+    """The article's likely elements, none if it lies loose in the body, and whether the markup declares them."""
     prose = _prose(page, blocks, rules)
     n_blocks = _totals(page, ((block.element, 1) for block in blocks))
     n_titles = _totals(page, ((block.element, 1) for block in blocks if block.element in titles))
@@ -250,4 +347,4 @@ def _article_elements(page: Page, blocks: Sequence[Block], titles: set[Element],
     for element in page.elements:
         if element.parent in inside or _series(element) in continued:
             inside.add(element)
-    return inside
+    return inside, any(signs[:3]) and _has_prose((block for block in blocks if block.element in inside), rules)

@@ -68,6 +68,36 @@ def test_titles_stay_and_unmarked_furniture_goes(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+LEAD = prose("lead", 90)
+BYLINE = "<div class=post-title><h1>Title</h1><p>By X</p></div>"
+INTRO = f"<div class=intro><h1>Title</h1><p>{LEAD}</div>"
+REST = f"{ONE} Short line. {TWO}"
+SPREAD = {
+    "title box": (f"<div class=post>{BYLINE}<div class=post-body>{TEXT}</div></div>", f"Title By X {REST}"),
+    "lead box": (f"{INTRO}<div class=rest>{TEXT}<p>The end.</div>", f"Title {LEAD} {REST} The end."),
+    "lead longer than the body": (f"{INTRO}<div class=rest>{ONE}</div>", f"Title {LEAD} {ONE}"),
+    "headed body": (f"{INTRO}<div><h3>Part</h3>{TEXT}</div>", f"Title {LEAD} Part {REST}"),
+    "loose body": (f"{BYLINE}{TEXT}", f"Title By X {REST}"),
+    "verse": (f"{BYLINE}<div><p>One line<p>and another</div>", "Title By X One line and another"),
+    "last section": (f"<div>{BODY}</div><section><h2>End</h2><p>{THREE}</section>", f"{ARTICLE} End {THREE}"),
+    "lead before the largest box": (f"<div><p>{THREE}</div><div>{TEXT}</div>", f"{THREE} {REST}"),
+    "article of a title alone": (f"<article><h1>Title</h1></article><div>{TEXT}</div>", ARTICLE),
+}
+
+
+@pytest.mark.parametrize("layout", SPREAD)
+def test_an_article_spread_over_boxes_stays_whole(layout):
+    html, expected = SPREAD[layout]
+    assert main_text(f"<body>{MENU}{html}{MENU}<p>© 2024</body>") == expected
+
+
+def test_stop_words_count_in_an_unmarked_box_but_not_for_code_or_other_languages():
+    words = " ".join(f"keyword{n}" for n in range(40))
+    assert main_text(f"<div>{BODY}<p>{words}</div>") == ARTICLE
+    assert main_text(f"<div>{BODY}<pre>{words}</pre></div>") == f"{ARTICLE} {words}"
+    assert main_text(f"<div><h1>Title</h1><p>{words}</div>") == f"Title {words}"
+
+
 def test_an_articles_own_sections_and_notices_stay():
     html = f"<article>{BODY}<h2>Comments on style</h2><p>{THREE}<h2>Licence</h2><p>© 2024 The author</article>"
     assert main_text(html) == f"{ARTICLE} Comments on style {THREE} Licence © 2024 The author"
