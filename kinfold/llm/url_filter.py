@@ -38,7 +38,9 @@ class Propagation:
 
     Each seed starts with rank 1, and each hop passes on the share `damping`. It stops once less than
     the share `tolerance` of the seeds' rank is still moving. A host is blocked if its distrust
-    reaches `min_distrust` and exceeds its trust.
+    reaches `min_distrust` and exceeds its trust. Distrust thins out among the many hosts that link to
+    a hub, so a host is also blocked if its `host_exposure` reaches that limit and its trust is no
+    greater than its distrust.
     """
 
     damping: float = 0.85
@@ -55,18 +57,24 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], propagation: Propagation
 
     The longest rule that fits decides, and of two as long the one that blocks. A host is a seed if
     rules give most of its pages the same verdict. Pages without a rule are judged by their host's
-    `host_ranks`, so one that no seed's rank reaches is allowed. A null URL, or one without `://`,
-    has an empty host and path and no links. Null HTML has no links. Repeated rows are each judged.
+    `host_ranks` and `host_exposure`, so one that no seed reaches is allowed. A null URL, or one without
+    `://`, has an empty host and path and no links. Null HTML has no links. Repeated rows are each judged.
     """
     ruled = with_rules(pages, rules)
     n_allowed, n_blocked = (F.count_if(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK))
     majority = F.when(2 * n_allowed > F.count("*"), True).when(2 * n_blocked > F.count("*"), False)
-    seeds = ruled.groupBy("host").agg(majority.alias("trusted")).dropna()
-    ranks = scratch.save(host_ranks(host_links(pages), seeds, propagation))
+    seeds = scratch.save(ruled.groupBy("host").agg(majority.alias("trusted")).dropna()).rows
+    links = scratch.save(host_links(pages)).rows
+    hosts = host_ranks(links, seeds, propagation).join(host_exposure(links, seeds, propagation), "host", "full")
+    trust, distrust, limit = F.col("trust"), F.col("distrust"), propagation.min_distrust
+    is_distrusted = ((distrust >= limit) & (distrust > trust)) | ((F.col("exposure") >= limit) & (distrust >= trust))
+    flag = "_" + max(ruled.columns, key=len)
+    hosts = scratch.save(hosts.fillna(0.0).select("host", trust, distrust, is_distrusted.alias("is_distrusted")))
+    hosts = hosts.view(hosts.rows.withColumnRenamed("is_distrusted", flag))
 
-    ranked = lookup(ruled.drop("trust", "distrust"), ranks, ["host"], "left").fillna(0.0, ["trust", "distrust"])
-    is_distrusted = (F.col("distrust") >= propagation.min_distrust) & (F.col("distrust") > F.col("trust"))
-    return ranked.withColumn("verdict", F.coalesce("verdict", F.when(is_distrusted, BLOCK).otherwise(ALLOW)))
+    ranked = lookup(ruled.drop("trust", "distrust"), hosts, ["host"], "left").fillna(0.0, ["trust", "distrust"])
+    by_links = F.when(F.col(f"`{flag}`"), BLOCK).otherwise(ALLOW)
+    return ranked.withColumn("verdict", F.coalesce("verdict", by_links)).drop(flag)
 
 
 def with_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -122,6 +130,26 @@ def host_ranks(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pr
     return scratch.read_together(waves).groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust"))
 
 
+def host_exposure(links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:
+    """The `exposure` of each `host` that has any: the chance that a walk from it ends at a blocked seed.
+
+    The walk follows a random link with the chance `damping`, and ends at the first seed. So the figure
+    depends on where a host's own links lead, and not on how many other hosts link there too. It is
+    summed over the walk's lengths until no host gains more than `tolerance`.
+    """
+    edges = scratch.save(links.join(seeds.select(F.col("host").alias("src")), "src", "left_anti")).rows
+    degrees = scratch.save(edges.groupBy("src").count()).rows
+    hubs = cache(partial(find_hot_keys, edges, ["dst"]))
+    wave = partial(scratch.save, most=F.max("exposure"))
+    blocked = seeds.filter(~F.col("trusted")).select(F.col("host").alias("dst")).dropna().distinct()
+    waves = [wave(blocked.withColumn("exposure", F.lit(1.0)))]
+    while waves[-1].n_rows and waves[-1].measures["most"] > propagation.tolerance:
+        reached = lookup(edges, waves[-1], ["dst"], hot_keys=hubs).groupBy("src").agg(F.sum("exposure").alias("sum"))
+        exposure = propagation.damping * F.col("sum") / F.col("count")
+        waves.append(wave(reached.join(degrees, "src").select(F.col("src").alias("dst"), exposure.alias("exposure"))))
+    return scratch.read_together(waves).groupBy(F.col("dst").alias("host")).agg(F.sum("exposure").alias("exposure"))
+
+
 def _host_of(url: Column) -> Column:
     return F.coalesce(_lower_ascii(F.regexp_extract(url, "://([^/?#]*)", 1)), F.lit(""))
 

@@ -53,5 +53,17 @@ def test_a_host_without_a_rule_is_judged_by_its_links(frame, capsys):
     assert {row.host for row in judged.collect() if row.verdict != ALLOW} == {"spam.test", "farm.test", "feeder.test"}
 
 
+def test_the_hosts_around_a_blocked_hub_are_blocked_however_many_they_are(frame):
+    def page(host, *targets):
+        return f"http://{host}.test/", "".join(f"<a href='//{to}.test/'>link</a>" for to in targets)
+
+    farms = [f"farm{n}" for n in range(300)]
+    pages = [page("spam"), *(page(farm, "spam") for farm in farms), page("feeder", "farm0")]
+    pages += [page("good", "press"), page("press", "spam"), page("index", "spam", *(f"site{n}" for n in range(30)))]
+    judged = judge_urls(frame(PAGES, *pages), [Rule(ALLOW, "good.test"), Rule(BLOCK, "spam.test")])
+    blocked = {row.host for row in judged.collect() if row.verdict == BLOCK}
+    assert blocked == {f"{host}.test" for host in ("spam", "feeder", *farms)}
+
+
 def test_no_pages_give_no_verdicts(frame):
     assert judge_urls(frame(PAGES), URL_RULES).collect() == []
