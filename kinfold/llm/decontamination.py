@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ from kinfold.llm.words import ASCII_NON_ALPHANUMERIC, Words, covered, expand, wi
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 FINDINGS = f"n_words bigint, n_hit bigint, spans {SPANS}, item_ids array<string>"
+# A block's `Phrases`, with the numbers packed as 64-bit integers and each item id stored once.
+_BLOCK = "words binary, firsts binary, lengths binary, item_bounds binary, item_codes binary, item_ids array<string>"
 # Symbol 0 ends an index and symbol 1 ends a document, so that no phrase can reach into the next.
 END_OF_DOCUMENT, FIRST_WORD = 1, 2
+SHARD_BYTES, BLOCK_BYTES = 2 << 20, 8 << 20
 
 
 class Phrases(NamedTuple):
@@ -41,31 +45,22 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = 10,
-    shard_bytes: int = 2 << 20,
-    block_bytes: int = 8 << 20,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Mark the words of each `text` that lie in an occurrence of `window` consecutive benchmark words.
 
     Words are parted by all ASCII characters but letters and digits, and A-Z match a-z. `benchmark`
     has `item_id` and `text`; an item shorter than `window` must occur whole. Each shard of about
     `shard_bytes` of documents gets an FM-index over its words, in which all phrases are searched.
-    Documents are never shuffled. The benchmark is broadcast in blocks of about `block_bytes`, and a
-    larger one takes a pass per block.
+    Documents are never shuffled. Executors turn each block of about `block_bytes` of the benchmark
+    into its distinct phrases. These are broadcast, and a larger benchmark takes a pass per block.
 
     Adds `n_words`, `n_hit`, the merged `spans` of hit words as offsets into the UTF-8 bytes, and the
     sorted distinct `item_ids`, as strings, with a null id as the empty string. A null or wordless
     text has no hits, and such an item causes none. Repeated rows each get their own result.
     """
-    found = docs.withColumns({"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    shared = None
-    for items in _blocks(benchmark, block_bytes):
-        if shared is not None:
-            found = scratch.save(found).rows
-            shared.destroy()
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(_phrases(items, window)))
-        search = partial(_search_shard, shared)
-        found = annotate(found, search, FINDINGS, ["spans", "item_ids"], batch_bytes=shard_bytes)
-    return found
+    return _search(docs, _phrase_table(benchmark, window, block_bytes), shard_bytes)
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -75,14 +70,28 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10
     were cut are searched once more. A document is dropped if it has a hit even then, or no word left.
     One without a hit stays as it is, null included. So no text of the result holds a window.
     """
-    found = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, window)
+    table = _phrase_table(benchmark, window, BLOCK_BYTES)
+    found = _search(docs.select(F.struct("*").alias("row"), "text"), table)
     cut = F.when(F.col("n_hit") > 0, _without_spans(F.col("text"), F.col("spans")))
-    again = find_contamination(found.select("row", cut.alias("text")), benchmark, window)
+    again = _search(found.select("row", cut.alias("text")), table)
     left = again.filter(F.isnull("text") | ((F.col("n_words") > 0) & (F.col("n_hit") == 0)))
     row = F.col("row").withField("text", F.coalesce("text", "row.text"))
     return left.select(row.alias("row")).select("row.*")
 
 
+def _search(docs: DataFrame, table: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    found = docs.withColumns({"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
+    shared = None
+    for phrases in _fetch_blocks(table):
+        if shared is not None:
+            found = scratch.save(found).rows
+            shared.destroy()
+        shared = docs.sparkSession.sparkContext.broadcast(tuple(phrases))
+        search = partial(_search_shard, shared)
+        found = annotate(found, search, FINDINGS, ["spans", "item_ids"], batch_bytes=shard_bytes)
+    return found
+
+
 def _without_spans(text: Column, spans: Column) -> Column:
     """The stretches of a text before, between and after its byte `spans`, joined."""
 
@@ -94,19 +103,47 @@ def _without_spans(text: Column, spans: Column) -> Column:
     return F.array_join(F.flatten(F.transform(F.array(text.cast("binary")), stretches)), "")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    """The items in at least one block, each within `block_bytes` unless a single item is longer."""
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+def _phrase_table(benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """A saved row of finished phrases for each `block` of the benchmark."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for block in _blocks(rows, block_bytes):
+            *numbers, item_ids = _phrases(block, window)
+            codes, names = pd.factorize(item_ids)
+            packed = [pa.array([each.astype("<i8").tobytes()]) for each in (*numbers, codes)]
+            listed = pa.array([names.tolist()], pa.list_(pa.string()))
+            yield pa.record_batch([*packed, listed], [*Phrases._fields[:-1], "item_codes", "item_ids"])
+
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.select(item_id, F.col("text").cast("binary")).dropna()
-    n_bytes = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_bytes = items.agg(F.sum(F.length("item_id") + F.length("text"))).first()[0] or 0
+    blocks = items.repartition(n_bytes // block_bytes + 1).mapInArrow(build, _BLOCK)
+    return scratch.save(blocks.withColumn("block", F.monotonically_increasing_id())).rows
+
+
+def _fetch_blocks(table: DataFrame) -> Iterator[Phrases]:
+    """The phrases of one block at a time. An empty benchmark has one empty block, so that words are counted."""
+    numbers = sorted(row.block for row in table.select("block").collect())
+    if not numbers:
+        yield _phrases([], 1)
+    for number in numbers:
+        [(*packed, names)] = table.filter(F.col("block") == number).drop("block").collect()
+        words, firsts, lengths, bounds, codes = (np.frombuffer(each, "<i8").copy() for each in packed)
+        yield Phrases(words.view(np.uint64), firsts, lengths, bounds, np.array(names, object)[codes])
+
+
+def _blocks(items: Iterable[tuple[str, bytes]], block_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
+    """The items in blocks, each within `block_bytes` unless a single item is longer."""
     block, size = [], 0
-    for name, text in items.repartition(n_bytes // block_bytes + 1).toLocalIterator():
+    for name, text in items:
         if block and size + len(name) + len(text) > block_bytes:
             yield block
             block, size = [], 0
-        block.append((name, bytes(text)))
+        block.append((name, text))
         size += len(name) + len(text)
-    yield block
+    if block:
+        yield block
 
 
 def _words(texts: Sequence[bytes]) -> Words:

@@ -80,6 +80,13 @@ def test_cleaned_texts_have_no_hit_and_all_their_other_words(frame):
     assert [(doc_id, *by_brute_force(text)) for doc_id, text in left.collect()] == expected
 
 
+def test_the_benchmark_is_prepared_once_and_only_finished_blocks_are_fetched(frame, saved_sizes, monkeypatch):
+    docs = frame(DOCS, (1, f"Start {QUESTION} end"))
+    monkeypatch.setattr(type(docs), "toLocalIterator", lambda *_: pytest.fail("the items were fetched"))
+    left = remove_contamination(docs, frame(ITEMS, *BENCHMARK)).collect()
+    assert [re.findall(r"\w+", row.text) for row in left] == [["Start", "end"]] and saved_sizes == [1]
+
+
 def test_empty_tables_give_no_hits(frame):
     assert find_contamination(frame(DOCS, (1, "a b")), frame(ITEMS)).select("n_words", "n_hit").collect() == [(2, 0)]
     assert find_contamination(frame(DOCS), frame(ITEMS, *BENCHMARK)).collect() == []
