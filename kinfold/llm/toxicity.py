@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import random
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ from kinfold.llm.words import Words, window_hashes
 
 # Longer words are read in overlapping stretches of this many letters.
 STRETCH = 32
+# A longer run of letters may be several words, so its windows of these lengths are read as well.
+LONG_WORD, WINDOW_LENGTHS = 20, range(4, 13)
 STEM_LENGTHS = (3, 4, 5, 6, 7, STRETCH)
 # A stem can mark toxicity only if it is this many times as common in toxic texts as in clean ones.
 MIN_LIFT = 8
@@ -39,7 +42,8 @@ _SENTENCE_ENDS = np.frombuffer(b".!?\n", np.uint8)
 class Spellings:
     """The words of some texts, each reduced to its lower-case letters: `vocabulary[codes[i]]`.
 
-    That undoes spacing and inserted signs; inserted letters are left to the kernel.
+    That undoes spacing and inserted signs; inserted letters are left to the kernel. `parted` is the
+    vocabulary before `merge_equal`, with a space where signs stood between letters.
     """
 
     def __init__(self, texts: Sequence[bytes]):
@@ -50,7 +54,20 @@ class Spellings:
         examples = np.zeros(len(distinct), np.int64)
         examples[codes] = np.arange(len(codes))
         listed = b"".join(word.replace(b"\n", b"") + b"\n" for word in self.words.spelled(examples))
-        self.codes, self.vocabulary = codes, _NOT_LETTERS.sub("", decode(listed).lower()).split("\n")[:-1]
+        parted = _NOT_LETTERS.sub(" ", decode(listed).lower())
+        self.parted = [word.strip() for word in parted.split("\n")[:-1]]
+        self.codes, self.vocabulary = codes, parted.replace(" ", "").split("\n")[:-1]
+
+    def split_words(self, wholes: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each word that spells one of `wholes` together with the next in its text, and which one."""
+        cuts = [(word[:at], word[at:], number) for number, word in enumerate(wholes) for at in range(1, len(word))]
+        cuts = pd.DataFrame(cuts, columns=["left", "right", "whole"]).drop_duplicates(["left", "right"])
+        halves = pd.Index(pd.concat([cuts["left"], cuts["right"]]).unique())
+        pairs = pd.Index(halves.get_indexer(cuts["left"]) * len(halves) + halves.get_indexer(cuts["right"]))
+        half, owners = halves.get_indexer(self.vocabulary)[self.codes], self.words.owners
+        firsts = np.flatnonzero((half[:-1] >= 0) & (half[1:] >= 0) & (owners[:-1] == owners[1:]))
+        found = pairs.get_indexer(half[firsts] * len(halves) + half[firsts + 1])
+        return firsts[found >= 0], cuts["whole"].to_numpy(int)[found[found >= 0]]
 
     def merge_equal(self) -> None:
         """Give one code to the words that differed only in case or signs."""
@@ -60,19 +77,24 @@ class Spellings:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine for words, unless none could be learned, and logistic weights for `_text_features`."""
+    """A machine for words, unless none could be learned, logistic weights for `_text_features`, and its insults."""
 
     machine: WordSvm | None
     weights: np.ndarray
+    insults: tuple[str, ...] = ()
 
     def scores(self, texts: Sequence[bytes], known: dict[str, float]) -> np.ndarray:
         """Each text's probability of being toxic. `known` keeps the margins of words between calls."""
         spellings = Spellings(texts)
         if len(known) > CACHED_WORDS:
             known.clear()
-        new = list(dict.fromkeys(word for word in spellings.vocabulary if word not in known))
-        known.update(zip(new, _margins(self.machine, new).tolist()))
-        margins = np.array([known[word] for word in spellings.vocabulary])
+        words = [*spellings.parted, *self.insults]
+        new = list(dict.fromkeys(word for word in words if word not in known))
+        known.update(zip(new, _worst_margins(self.machine, new).tolist()))
+        margins = np.array([known[word] for word in words])
+        firsts, insults = spellings.split_words(self.insults)
+        alone, joined = spellings.codes[firsts], insults + len(spellings.parted)
+        spellings.codes[firsts] = np.where(margins[joined] > margins[alone], joined, alone)
         return _sigmoid(_text_features(spellings, margins) @ self.weights)
 
 
@@ -95,8 +117,9 @@ def fit_toxicity(
     spellings = Spellings(sample["text"].tolist())
     spellings.merge_equal()
     machine = _fit_machine(spellings, is_toxic, n_landmarks) if 0 < is_toxic.sum() < len(sample) else None
-    features = _text_features(spellings, _margins(machine, spellings.vocabulary))
-    return ToxicityModel(machine, _fit_logistic(features, is_toxic))
+    margins = _margins(machine, spellings.vocabulary)
+    insults = tuple(word for word, margin in zip(spellings.vocabulary, margins) if margin > 0 and len(word) <= STRETCH)
+    return ToxicityModel(machine, _fit_logistic(_text_features(spellings, margins), is_toxic), insults)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -210,6 +233,27 @@ def _margins(machine: WordSvm | None, words: Sequence[str]) -> np.ndarray:
     return np.minimum(margins, 1)
 
 
+def _worst_margins(machine: WordSvm | None, parted: Sequence[str]) -> np.ndarray:
+    """The greatest of each word's own margin and those of its `_pieces` that fall on the toxic side."""
+    margins = _margins(machine, [word.replace(" ", "") for word in parted])
+    pieces = ((number, piece) for number, word in enumerate(parted) for piece in _pieces(word))
+    while batch := list(islice(pieces, CACHED_WORDS)):
+        owners, spelled = zip(*batch)
+        codes, distinct = pd.factorize(np.array(spelled, object))
+        found = _margins(machine, distinct)[codes]
+        np.maximum.at(margins, np.array(owners)[found > 0], found[found > 0])
+    return margins
+
+
+def _pieces(parted: str) -> Iterator[str]:
+    """A word's parts between signs, and the word-sized windows of each long one."""
+    for part in parted.split(" "):
+        if part != parted:
+            yield part
+        if len(part) > LONG_WORD:
+            yield from (part[at : at + size] for size in WINDOW_LENGTHS for at in range(len(part) - size + 1))
+
+
 def _text_features(spellings: Spellings, margins: np.ndarray) -> np.ndarray:
     """Per text: a constant, and the amount and density of toxic words.
 

@@ -134,6 +134,14 @@ def test_gapped_and_padded_insults_are_caught(frame):
     assert [row.doc_id for row in drop_toxic(docs, toxic_sentences(frame)[1]).collect()] == [99]
 
 
+def test_split_and_glued_insults_are_caught(frame):
+    # Made up for the test: insults that are cut in two or joined to harmless words.
+    hidden = ["id iot", "worth less", "what-a-moron-you-are", "everyoneknowsthatyouareanidiotandnothingelse"]
+    harmless = ["what-a-day-you-had", "everyoneknowsthatyouareapilotandnothingelse"]
+    docs = frame(DOCS, *((n, sentence(1000 + n, word)) for n, word in enumerate(hidden + harmless)))
+    assert [row.doc_id for row in drop_toxic(docs, toxic_sentences(frame)[1]).collect()] == [4, 5]
+
+
 def test_odd_rows_are_kept_with_their_own_columns(frame):
     docs = frame(DOCS, *ODD_ROWS).selectExpr("*", "'mine' AS toxic", "1 AS row")
     assert drop_toxic(docs, toxic_sentences(frame)[1]).collect() == docs.collect()
