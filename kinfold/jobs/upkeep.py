@@ -103,21 +103,30 @@ def compact_archive(archive: Archive, name: str, sort_by: Sequence[str] = ()) ->
     Runs then share files, and can still be read and restored one by one. The new files replace the
     old ones only once every run's count and checksum are found unchanged. Old folders that this very
     `archive` object has written are removed; others are listed by `archive.superseded()`.
+
+    Opening a small file costs far more than its rows do, so the old files are listed and read only once.
     """
     archive.require_settled()
-    rows, run, layout = archive[name], archive.run_column, archive.layout(name)
+    rows, n_files_before = archive.read_in_bulk(name)
+    run, layout = archive.run_column, archive.layout(name)
     layout = replace(layout, partition_by=tuple(key for key in layout.partition_by if key != run))
-    packed = rows.hint("rebalance", *map(column, [*layout.partition_by, *sort_by[:1]]))
-    staged = archive.stage(name, packed.sortWithinPartitions(*layout.partition_by, *sort_by, run), layout)
+    content = fingerprint(rows.schema)
 
     def per_run(table: DataFrame) -> DataFrame:
-        return table.groupBy(column(run)).agg(fingerprint(rows.schema).alias("rows"))
+        return table.groupBy(column(run)).agg(content.alias("rows"))
 
-    unmatched = per_run(rows).union(per_run(archive.read(name, staged))).groupBy(column(run), "rows").count()
-    if altered := unmatched.filter(F.col("count") == 1).take(1):
+    with scratch.scope():
+        gathered = scratch.save(rows, content=content)
+        packed = gathered.rows.hint("rebalance", *map(column, [*layout.partition_by, *sort_by[:1]]))
+        staged = archive.stage(name, packed.sortWithinPartitions(*layout.partition_by, *sort_by, run), layout)
+        written = archive.read(name, staged)
+        unmatched = per_run(gathered.rows).union(per_run(written)).groupBy(column(run), "rows").count()
+        altered = [f"the rows of run {each[0]}" for each in unmatched.filter(F.col("count") == 1).take(1)]
+    # The total was taken from the old files themselves, so it vouches for the gathered copy too.
+    if altered or written.agg(content).first()[0] != gathered.measures["content"]:
         archive.discard_staged()
-        raise VerificationError(f"compacting {name} would change the rows of run {altered[0][0]}")
-    n_files_before, replaced = files.count_input_files(rows), archive.parts(name)
+        raise VerificationError(f"compacting {name} would change {altered[0] if altered else 'its rows'}")
+    replaced = archive.parts(name)
     archive.publish({name: staged})
     archive.remove_unused([part.folder for part in replaced])
     done = Compaction(n_files_before, files.count_input_files(archive[name]))
