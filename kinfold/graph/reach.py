@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinfold import scratch
@@ -10,6 +10,9 @@ from kinfold.functions.rows import union_all
 from kinfold.graph.traversal import LinkIndex, nodes_of, require_node, spread
 from kinfold.operators.joins import lookup
 
+# Nodes are finished from the leaves up for as long as a step finishes this share of those that are left.
+LEAST_FINISHED_SHARE = 0.05
+
 
 def descendants(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each `node` that any of the `sources` reaches, themselves included, with the fewest `hops`."""
@@ -49,23 +52,43 @@ def exclusive_dependants(edges: DataFrame, source: object) -> DataFrame:
 def approx_descendant_counts(edges: DataFrame, log2_entries: int = 10) -> DataFrame:
     """For every `node`, its exact `n_children` and `est_reach`, the nodes it reaches with itself.
 
-    Each node holds a theta sketch of what it reaches and hands it up to its parents until nothing
+    Each node holds a theta sketch of what it reaches. It waits for the sketches of all its children
+    and then hands its own up, so a sketch crosses each link once and finished nodes are not touched
+    again. Only the nodes that cycles or long chains keep waiting exchange sketches until nothing
     changes. Sketches are exact up to 2^log2_entries nodes and never grow beyond that; above it the
     standard error is 2^(-log2_entries / 2).
     """
     upward = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     itself = F.theta_sketch_agg(F.xxhash64("node"), log2_entries).alias("value")
+    estimate = F.theta_sketch_estimate("value").alias("est_reach")
+    ready = F.col("waiting") == 0
+
+    def united(sketches: Column) -> Column:
+        return F.theta_union_agg(sketches, log2_entries)
+
+    start = _child_counts(edges).groupBy("node", "n_children", "waiting").agg(itself)
+    left, results = scratch.save(start, n_ready=F.count_if(ready)), []
+    n_children = F.max("n_children").alias("n_children")
+    folded = n_children, F.sum("waiting").alias("waiting"), united(F.col("value")).alias("value")
     with LinkIndex(upward) as index:
-        sketches = spread(
-            index,
-            nodes_of(edges).groupBy("node").agg(itself),
-            merge=lambda offered: F.theta_union_agg(offered, log2_entries),
-        )
-        estimates = sketches.rows.select("node", F.theta_sketch_estimate("value").alias("est_reach"))
-        children = index.links.distinct().select(F.col("dst").alias("node"), F.lit(True).alias("is_child"))
-        counts = (
-            union_all([estimates, children])
-            .groupBy("node")
-            .agg(F.count("is_child").alias("n_children"), F.max("est_reach").alias("est_reach"))
-        )
-        return scratch.save(counts).rows
+        while left.measures["n_ready"] > LEAST_FINISHED_SHARE * left.n_rows:
+            finished = left.rows.filter(ready)
+            results.append(finished.select("node", "n_children", estimate))
+            followed = index.follow(left.view(finished.select("node", "value")))
+            offers = followed.select(F.col("dst").alias("node"), "value", F.lit(-1).alias("waiting"))
+            merged = union_all([left.rows.filter(~ready), offers]).groupBy("node").agg(*folded)
+            left = scratch.save(merged, n_ready=F.count_if(ready))
+        links_left = scratch.save(index.follow(left.view(left.rows.select("node"))).select("src", "dst"))
+    with LinkIndex(links_left.rows) as index:
+        sketches = spread(index, left.rows, merge=united)
+    rest = union_all([sketches.rows.select("node", estimate), left.rows.select("node", "n_children")])
+    results.append(rest.groupBy("node").agg(n_children, F.max("est_reach").alias("est_reach")))
+    return scratch.save(union_all(results)).rows
+
+
+def _child_counts(edges: DataFrame) -> DataFrame:
+    """Each `node` with its `n_children` and, as `waiting`, its number of links to them, repeats included."""
+    pairs = edges.groupBy("src", "dst").agg(F.count_if(F.col("src") != F.col("dst")).alias("n_links"))
+    ends = pairs.select("n_links", F.posexplode(F.array("src", "dst")).alias("end", "node"))
+    leaving = F.when(F.col("end") == 0, F.col("n_links")).otherwise(0)
+    return ends.groupBy("node").agg(F.count_if(leaving > 0).alias("n_children"), F.sum(leaving).alias("waiting"))

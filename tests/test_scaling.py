@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kinfold import FolderSource, Relation, Seed, cascade, impact_report, scratch
 from kinfold.graph.paths import shortest_paths
+from kinfold.graph.reach import approx_descendant_counts
 from kinfold.graph.structure import graph_levels
 from kinfold.graph.traversal import LinkIndex
 from kinfold.operators.joins import find_hot_keys, lookup
@@ -119,3 +120,18 @@ def test_a_small_frontier_does_not_rewrite_the_nodes_that_are_done(spark, frame,
     edges = star.union(tail).withColumn("cost", F.lit(1))
     assert job(edges).orderBy(F.desc("node")).first()[:2] == (size + 5, 7)
     assert sum(saved_sizes) < 3.1 * size
+
+
+def test_a_sketch_crosses_each_link_of_an_acyclic_graph_once(frame, monkeypatch):
+    crossings, follow = [], LinkIndex.follow
+
+    def follow_and_count(index, frontier):
+        followed = follow(index, frontier)
+        crossings.append(followed.count())
+        return followed
+
+    monkeypatch.setattr(LinkIndex, "follow", follow_and_count)
+    links = [(node // 2, node) for node in range(2, 16)] + [(1, 2), (1, 15)]
+    counts = bag(approx_descendant_counts(frame("src int, dst int", *links)).drop("node"))
+    assert counts == {(3, 15): 1, (2, 7): 2, (2, 3): 4, (0, 1): 8}
+    assert sum(crossings) == len(links)
