@@ -5,11 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kinfold import Relation, Seed
+from kinfold import Relation, Seed, cascade
+from kinfold.jobs.splits import SELECTED, Split
 from kinfold.operators import keysets
-from kinfold.operators.selection import LabelledSelection
+from kinfold.operators.selection import LabelledSelection, with_ancestors
 from kinfold.plans.routes import Routes
-from tests.support import bag
+from kinfold.sources.store import TableStore
+from tests.support import bag, plan_of
 
 
 @pytest.fixture
@@ -44,3 +46,26 @@ def test_bitmaps_keep_lookups_exact(spark, tiny_broadcasts, monkeypatch, key):
     expected = Counter({row: 2 for row in bag(rows) if row[0] % 3 == 0 and None not in row})
     assert bag(keys.members(twice, columns)) == expected
     assert bag(keys.others(twice, columns)) == bag(twice) - expected
+
+
+def test_a_cascade_and_its_parents_are_marked_without_a_shuffle(spark, tiny_broadcasts, capsys):
+    lines = spark.range(4000).selectExpr("id div 2 AS orderid", "id AS productid")
+    tables = {"orders": spark.range(2000).toDF("orderid"), "products": lines.select("productid"), "lines": lines}
+    relations = [Relation.on("orders", "lines", "orderid"), Relation.on("products", "lines", "productid")]
+    wanted = cascade(tables, relations, Seed("orders", F.col("orderid") % 2 == 0))
+    marked = {**tables, **{table: wanted.marked(table, "wanted") for table in wanted.routes.hops}}
+    products = with_ancestors(marked, relations, "wanted").marked("products", "needed")
+    assert bag(products) == Counter((n, n % 4 < 2) for n in range(4000))
+    assert ") Exchange" not in plan_of(marked["lines"], capsys) + plan_of(products, capsys)
+
+
+@pytest.mark.parametrize("chosen, expected", [(None, "3"), ("0", "0")])
+def test_a_split_keeps_a_file_open_for_each_half_unless_told_otherwise(spark, tmp_path, chosen, expected):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, chosen)
+    store = TableStore(session, str(tmp_path))
+    rows = store.put("t", session.range(4, numPartitions=1))
+    assert Split(rows.withColumn(SELECTED, F.col("id") == 1)).stage(store, "t").n_moving == 1
+    assert session.conf.get(setting) == expected
