@@ -69,3 +69,18 @@ def test_a_split_keeps_a_file_open_for_each_half_unless_told_otherwise(spark, tm
     rows = store.put("t", session.range(4, numPartitions=1))
     assert Split(rows.withColumn(SELECTED, F.col("id") == 1)).stage(store, "t").n_moving == 1
     assert session.conf.get(setting) == expected
+
+
+def test_a_circle_does_not_write_its_known_keys_again(spark, tiny_broadcasts, saved_sizes):
+    size, n_more = 1000, 3
+    ids = spark.range(size + 10)
+    tables = {
+        "owners": spark.range(1).toDF("owner"),
+        "orders": ids.selectExpr("id AS orderid", f"bigint(id >= {size}) AS owner", "id AS voucher"),
+        "refunds": ids.selectExpr("id AS orderid", f"nullif(id + 1, {size + n_more}) AS voucher"),
+    }
+    links = [("owners", "orders", "owner"), ("orders", "refunds", "orderid"), ("refunds", "orders", "voucher")]
+    selection = cascade(tables, [Relation.on(*link) for link in links], Seed("owners"))
+    for table in ("orders", "refunds"):
+        assert bag(selection.selected(table).select("orderid")) == Counter((n,) for n in range(size + n_more))
+    assert sum(saved_sizes) < 3.1 * size
